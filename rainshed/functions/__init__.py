@@ -1 +1,4 @@
-"""Column expressions: clock arithmetic, missing values, forecast gates and distributions."""
+"""Column expressions: clock arithmetic, missing values, forecast gates and distributions.
+
+Their text arguments are Spark SQL expressions, most often just column names.
+"""

@@ -10,83 +10,88 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainshed.functions.values import ColumnOrName, as_column, whole_times
-
 HOUR = timedelta(hours=1)
 MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_HOUR = HOUR // MICROSECOND
 
 # A Monday midnight before every real date, so that periods are counted upwards and weeks line up.
-_ORIGIN = datetime(1, 1, 1)
-_UNIX_EPOCH = datetime(1970, 1, 1)
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01'"
+_UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def clock_time(moment: datetime) -> Column:
     """A literal local clock time."""
     if moment.tzinfo is not None:
         raise ValueError(f"{moment} has a time zone; a local clock time is needed here")
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def on_local_clock(instant: datetime, utc_offset_minutes: ColumnOrName) -> Column:
+def on_local_clock(instant: datetime, utc_offset_minutes: str) -> Column:
     """What a clock with the given offset shows at a worldwide instant. No offset means UTC."""
     if instant.tzinfo is None:
         raise ValueError(f"{instant} has no time zone, so it names no worldwide instant")
     utc = clock_time(instant.astimezone(UTC).replace(tzinfo=None))
-    return utc + F.make_dt_interval(mins=F.coalesce(utc_offset_minutes, F.lit(0)))
+    return utc + F.expr(f"INTERVAL 1 MINUTE * coalesce({utc_offset_minutes}, 0)")
 
 
-def as_utc_instant(ts: ColumnOrName) -> Column:
-    """A clock time read as UTC, for operators such as watermarks that only take instants."""
-    return F.timestamp_micros(micros_between(clock_time(_UNIX_EPOCH), ts))
+def to_micros(ts: str) -> Column:
+    """The microseconds from the start of 1970 to a clock time."""
+    return micros_between(_UNIX_EPOCH, ts)
 
 
-def as_utc_clock(instant: ColumnOrName) -> Column:
-    """The inverse of `as_utc_instant`."""
-    return clock_time(_UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+def from_micros(micros: Column) -> Column:
+    return F.expr(_UNIX_EPOCH) + F.expr(_interval(MICROSECOND)) * micros
 
 
-def period_no(ts: ColumnOrName, width: timedelta) -> Column:
+def period_no(ts: str, width: timedelta) -> Column:
     """The running number of the period of the given width that holds `ts`."""
-    return whole_times(as_column(ts) - clock_time(_ORIGIN), width)
+    return F.expr(_periods(_ORIGIN, ts, width))
 
 
-def period_start(ts: ColumnOrName, width: timedelta) -> Column:
-    return clock_time(_ORIGIN) + F.lit(width) * period_no(ts, width)
+def period_start(ts: str, width: timedelta) -> Column:
+    return F.expr(f"{_ORIGIN} + {_interval(width)} * {_periods(_ORIGIN, ts, width)}")
 
 
-def hour_start(ts: ColumnOrName = "ts") -> Column:
+def hour_start(ts: str = "ts") -> Column:
     return period_start(ts, HOUR)
 
 
-def week_start(ts: ColumnOrName) -> Column:
+def week_start(ts: str) -> Column:
     """The date of the Monday on or before `ts`."""
     return period_start(ts, timedelta(weeks=1)).cast("date")
 
 
-def month_start(ts: ColumnOrName) -> Column:
-    return F.trunc(as_column(ts).cast("date"), "month")
+def month_start(ts: str = "ts") -> Column:
+    return F.expr(f"trunc(CAST({ts} AS DATE), 'month')")
 
 
-def is_on_the_hour(ts: ColumnOrName = "ts") -> Column:
-    return micros_between(clock_time(_ORIGIN), ts) % MICROS_PER_HOUR == 0
+def is_on_the_hour(ts: str = "ts") -> Column:
+    return F.expr(f"{_periods(_ORIGIN, ts, MICROSECOND)} % {MICROS_PER_HOUR} = 0")
 
 
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return whole_times(as_column(end) - as_column(start), MICROSECOND)
+def micros_between(start: str, end: str) -> Column:
+    return F.expr(_periods(start, end, MICROSECOND))
 
 
-def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def hours_between(start: str, end: str) -> Column:
     """Elapsed hours, with fractions."""
-    return micros_between(start, end) / MICROS_PER_HOUR
+    return F.expr(f"{_periods(start, end, MICROSECOND)} / {MICROS_PER_HOUR}")
 
 
-def whole_hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def whole_hours_between(start: str, end: str) -> Column:
     """Elapsed hours, fractions cut off."""
-    return whole_times(as_column(end) - as_column(start), HOUR)
+    return F.expr(_periods(start, end, HOUR))
 
 
-def parse_clock_time(text: ColumnOrName, separators: str = "T") -> Column:
+def parse_clock_time(text: str, separators: str = "T") -> Column:
     """The real date and time that start a text, without any offset that follows; else null."""
     shape = rf"^(?!0000)\d{{4}}-\d\d-\d\d[{separators}]\d\d:\d\d:[0-5]\d"
-    return F.when(as_column(text).rlike(shape), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return F.expr(f"if({text} RLIKE r'{shape}', try_cast(left({text}, 19) AS TIMESTAMP_NTZ), NULL)")
+
+
+def _interval(width: timedelta) -> str:
+    return f"INTERVAL {width // MICROSECOND} MICROSECONDS"
+
+
+def _periods(start: str, end: str, width: timedelta) -> str:
+    return f"((({end}) - ({start})) div {_interval(width)})"

@@ -3,36 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainshed.functions.values import ColumnOrName, as_column
 
-
-def sigmoid(logit: ColumnOrName) -> Column:
+def sigmoid(logit: str) -> Column:
     """Log-odds as a probability. An exponential that overflows gives exactly 0."""
-    return 1 / (1 + F.exp(-as_column(logit)))
+    return F.expr(f"1 / (1 + exp(-({logit})))")
 
 
-def not_negative(amount: ColumnOrName) -> Column:
+def not_negative(amount: str) -> Column:
     """The amount, raised to 0. Null stays null, which `greatest` would turn into 0."""
-    amount = as_column(amount)
-    return F.when(amount <= 0, 0.0).otherwise(amount)
+    return F.expr(f"if({amount} <= 0, 0, {amount})")
 
 
-def hard_gate(amount: ColumnOrName, rain_expected: Column) -> Column:
+def hard_gate(amount: str, rain_expected: str) -> Column:
     """All of the amount if rain is expected, else nothing. Evaluation gates this way."""
-    return F.when(rain_expected, not_negative(amount)).otherwise(0.0)
+    return not_negative(f"if({rain_expected}, {amount}, 0)")
 
 
-def soft_gate(amount: ColumnOrName, probability: ColumnOrName) -> Column:
+def soft_gate(amount: str, probability: str) -> Column:
     """The amount weighted by the chance of rain. Serving gates this way."""
-    return not_negative(as_column(amount) * as_column(probability))
+    return not_negative(f"({amount}) * ({probability})")
 
 
-def occurrence(amount: ColumnOrName) -> Column:
+def occurrence(amount: str) -> Column:
     """1 if there is any rain, else 0."""
-    return F.when(as_column(amount) > 0, 1).otherwise(0)
+    return F.expr(f"if({amount} > 0, 1, 0)")
 
 
-def log_loss(logit: ColumnOrName, label: ColumnOrName) -> Column:
-    """ln(1 + e^z) - y * z, arranged so that it stays finite for any z."""
-    z = as_column(logit)
-    return not_negative(z) - z * as_column(label) + F.log1p(F.exp(-F.abs(z)))
+def log_loss(logit: str, amount: str) -> Column:
+    """The loss of log-odds of rain, given what fell, arranged so that it stays finite for any log-odds."""
+    return F.expr(f"greatest(if({amount} > 0, -({logit}), {logit}), 0) + log1p(exp(-abs({logit})))")

@@ -1,6 +1,5 @@
 """Expressions for measured values, where null, NaN and infinity all mean "missing"."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -8,15 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "the input") -> None:
     """Fail with the names of all absent columns before any data is read."""
     present = df.columns
@@ -25,19 +18,29 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "the input"
         raise ValueError(f"{what} lacks the columns {absent}; it has {present}")
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns that are given as SQL expressions on the input's columns."""
+    return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names."""
+    return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]
+
+
+def is_finite(value: str) -> Column:
     """True for a real number, null for null. Spark sorts NaN above infinity, so NaN gives false."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({value}) < double('inf')")
 
 
-def finite(value: ColumnOrName) -> Column:
+def finite(value: str) -> Column:
     """The value if it is a real number, else null."""
-    return F.when(is_finite(value), as_column(value))
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
-def all_present(values: Iterable[ColumnOrName]) -> Column:
+def all_present(values: Iterable[str]) -> Column:
     """True where none of the values is null. Unlike `dropna`, the optimizer can push this down."""
-    return reduce(operator.and_, map(F.isnotnull, values))
+    return F.expr(" AND ".join(f"({value}) IS NOT NULL" for value in values))
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -45,25 +48,19 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def array_sum(values: ColumnOrName) -> Column:
+def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def whole_times(dividend: ColumnOrName, divisor: object) -> Column:
-    """Integer division of numbers or durations, exact where a detour through doubles is not."""
-    return F.call_function("div", as_column(dividend), F.lit(divisor))
-
-
-def steady_mean(value: ColumnOrName) -> Column:
+def steady_mean(value: str) -> Column:
     """Aggregate: the mean, free of rounding noise when all values are the same.
 
     A plain average of copies can be off in the last bit, which would make a stuck sensor look as
     if it varied.
     """
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+    return F.expr(f"if(min({value}) = max({value}), min({value}), avg({value}))")
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
+def parse_decimal(text: str) -> Column:
     """The finite decimal number in a space-padded text, else null."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DECIMAL_NUMBER), finite(trimmed.try_cast("double")))
+    return finite(f"if(trim({text}) RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)")

@@ -4,24 +4,23 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.values import add_up
-from rainshed.operators.series import earlier
+from rainshed.functions.values import named
 
 # Directions in which the normal equations are weaker than this, relatively, count as undetermined.
 _RANK_TOLERANCE = 1e-12
 
 
-def linear_prediction(coefficients: Column, inputs: Sequence[str]) -> Column:
-    """Apply an array of an intercept and one slope per input."""
-    return coefficients[0] + add_up(coefficients[i] * F.col(name) for i, name in enumerate(inputs, start=1))
+def linear_prediction(coefficients: str, inputs: Sequence[str]) -> str:
+    """SQL that applies an array of an intercept and one slope per input."""
+    return " + ".join(f"{coefficients}[{index}] * {name}" for index, name in enumerate(["1", *inputs]))
 
 
 def least_norm_fit(rows: DataFrame, inputs: Sequence[str], target: str) -> list[float] | None:
     """The least-squares coefficients, the shortest if several fit equally; None without rows."""
-    sums = rows.agg(*_product_sums(inputs, target).values()).first()
+    sums = rows.agg(*named(**_product_sums(inputs, target))).first()
     if sums[0] is None:
         return None
     left, right = _normal_equations(np.array([sums], dtype=float), len(inputs))
@@ -46,10 +45,10 @@ def expanding_ridge_fits(
         return pd.Series(list(np.linalg.solve(left + np.diag([0] + [penalty] * n_inputs), right)[..., 0]))
 
     sums = _product_sums(inputs, target)
-    before = earlier(Window.partitionBy(*keys).orderBy(period))
+    before = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
     accumulated = (
         rows.groupBy(*keys, period)
-        .agg(F.count("*").alias("n"), *(total.alias(name) for name, total in sums.items()))
+        .agg(*named(n="count(*)", **sums))
         .select(
             *keys,
             period,
@@ -60,11 +59,11 @@ def expanding_ridge_fits(
     return accumulated.where(F.col("n_train") > 0).withColumn("coefficients", solve("sums")).drop("sums")
 
 
-def _product_sums(inputs: Sequence[str], target: str) -> dict[str, Column]:
+def _product_sums(inputs: Sequence[str], target: str) -> dict[str, str]:
     """The upper triangle of the products of (1, inputs, target), row by row."""
-    terms = [F.lit(1.0), *map(F.col, inputs), F.col(target)]
+    terms = ["1D", *inputs, target]
     pairs = zip(*np.triu_indices(len(terms)), strict=True)
-    return {f"sum_{i}_{j}": F.sum(terms[i] * terms[j]) for i, j in pairs}
+    return {f"sum_{i}_{j}": f"sum({terms[i]} * {terms[j]})" for i, j in pairs}
 
 
 def _normal_equations(sums: np.ndarray, n_inputs: int) -> tuple[np.ndarray, np.ndarray]:

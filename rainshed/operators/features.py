@@ -1,14 +1,16 @@
 """The columns that models learn from. Training and serving share these definitions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import clock_time, hours_between
 from rainshed.functions.gates import occurrence
-from rainshed.operators.segments import overlap_rows, own_rows, segment_window
+from rainshed.functions.values import derive
+from rainshed.operators.segments import over_rows, overlap_rows, own_rows
 from rainshed.operators.series import Series, SeriesFunction, following, numbering, over_series, previous
 from rainshed.operators.skew import first_rows
 from rainshed.weather import RAINFALL, VARIABLES
@@ -78,46 +80,44 @@ def label_rows(complete: DataFrame, series: Series, features: Features) -> DataF
     """
     changing = features.variables if features.deltas else ()
     functions = numbering() | {f"{name}_delta": previous(name) for name in changing}
-    if features.horizon == 1:
+    ahead = features.horizon
+    if ahead == 1:
         rows = with_elapsed_time(complete, series, **functions, target=following(features.target))
     else:
-        segments = overlap_rows(with_elapsed_time(complete, series, **functions), series, after=features.horizon)
-        ahead = F.lead(features.target, features.horizon).over(segment_window(series))
-        rows = own_rows(segments.withColumn("target", ahead))
+        segments = overlap_rows(with_elapsed_time(complete, series, **functions), series, after=ahead)
+        rows = own_rows(derive(segments, target=f"lead({features.target}, {ahead}) {over_rows(series)}"))
 
     first = 1 if features.deltas else 0
-    place, size = F.col("position"), F.col("length")
-    deltas = {f"{name}_delta": F.col(name) - F.col(f"{name}_delta") for name in changing}
-    renumbered = {"position": place - first, "length": size - first - features.horizon}
-    kept = rows.where((place >= first) & (place < size - features.horizon))
-    return kept.withColumns(deltas | renumbered | {"occurrence": occurrence("target")})
+    kept = rows.where(f"position >= {first} AND position < length - {ahead}")
+    deltas = {f"{name}_delta": f"{name} - {name}_delta" for name in changing}
+    renumbered = derive(kept, **deltas, position=f"position - {first}", length=f"length - {first + ahead}")
+    return renumbered.withColumn("occurrence", occurrence("target"))
 
 
 def newest_feature_rows(complete: DataFrame, series: Series, features: Features) -> DataFrame:
     """The last row of each series that has two or more, with the inputs that `label_rows` would give it."""
     window = Window.partitionBy(*series.keys).orderBy(F.desc("ts"))
-    changes = {f"{name}_delta": F.col(name) - F.lead(name).over(window) for name in features.variables}
-    changes["elapsed_time"] = hours_between(F.lead("ts").over(window), "ts")
-    last_two = first_rows(complete, series.keys, 2, F.desc("ts")).withColumns(changes)
-    return last_two.where(F.isnotnull("elapsed_time")).drop("row_no")
+    before = F.lead(F.struct("ts", *features.variables)).over(window)
+    newest = first_rows(complete, series.keys, 2, F.desc("ts")).withColumn("before", before)
+    deltas = {f"{name}_delta": f"{name} - before.{name}" for name in features.variables}
+    rows = derive(newest.where("before IS NOT NULL"), **deltas)
+    return rows.withColumn("elapsed_time", hours_between("before.ts", "ts")).drop("row_no", "before")
 
 
 def with_lags_and_leads(
     df: DataFrame, series: Series, value: str, n_lags: int, horizons: tuple[int, ...]
 ) -> DataFrame:
-    """Rows with `n_lags` rows before and one after: their lags, and `target_<h>` for each horizon."""
+    """Rows with `n_lags` rows before and one after: the lags of a value without nulls, and each `target_<h>`."""
     if n_lags < 1 or min(horizons) < 1:
         raise ValueError("lags and horizons must be at least 1")
-    window = segment_window(series)
     numbered = over_series(df.select(*series.keys, "ts", value), series, **numbering())
     columns = {
-        f"{value}_lags": F.array(*(F.lag(value, k).over(window) for k in range(1, n_lags + 1))),
-        "lookback_hours": hours_between(F.lag("ts", n_lags).over(window), "ts"),
-        "hours_ahead": hours_between("ts", F.lead("ts").over(window)),
-    } | {f"target_{horizon}": F.lead(value, horizon).over(window) for horizon in horizons}
+        f"{value}_lags": F.expr(f"reverse(collect_list({value}) {over_rows(series, -n_lags, -1)})"),
+        "lookback_hours": hours_between(f"lag(ts, {n_lags}) {over_rows(series)}", "ts"),
+        "hours_ahead": hours_between("ts", f"lead(ts) {over_rows(series)}"),
+    } | {f"target_{ahead}": F.expr(f"lead({value}, {ahead}) {over_rows(series)}") for ahead in horizons}
     rows = own_rows(overlap_rows(numbered, series, n_lags, max(horizons)).withColumns(columns))
-    inside = F.col("position").between(n_lags, F.col("length") - 2)
-    return rows.where(inside).select(*series.keys, "ts", value, *columns)
+    return rows.where(f"position BETWEEN {n_lags} AND length - 2").select(*series.keys, "ts", value, *columns)
 
 
 def calendar_columns_seen(complete: DataFrame, series: Series, split_at: datetime) -> DataFrame:
@@ -148,6 +148,6 @@ def calendar_columns_seen(complete: DataFrame, series: Series, split_at: datetim
     )
 
 
-def vector_of(columns: tuple[str, ...], kind: str = "double") -> Column:
-    """The named columns as one array."""
-    return F.expr(f"array({', '.join(f'CAST(`{name}` AS {kind})' for name in columns)})")
+def array_of(columns: Sequence[str], kind: str = "double") -> str:
+    """SQL for the named columns as one array."""
+    return f"CAST(array({', '.join(f'{kind}({name})' for name in columns)}) AS ARRAY<{kind}>)"

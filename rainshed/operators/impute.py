@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rainshed.functions.clock import period_no
-from rainshed.functions.values import add_up, all_present
-from rainshed.operators.series import Series, earlier, latest, lowest, over_series
+from rainshed.functions.clock import MICROSECOND, period_no
+from rainshed.functions.values import all_present, derive, named
+from rainshed.operators.segments import over_time, overlap_time, own_rows
+from rainshed.operators.series import Series, latest, lowest, over_series
 
 FILL_METHODS = ("ffill", "rolling_mean")
 
@@ -33,103 +33,84 @@ def fill_gaps(df: DataFrame, series: Series, value: str, fill: Fill) -> DataFram
     if fill.method == "ffill":
         return over_series(df, series, filled=latest(value))
     trailing = with_trailing_window(df, series, value, fill.window)
-    return trailing.select(*df.columns, F.coalesce(value, "trailing_mean").alias("filled"))
+    return trailing.selectExpr(*df.columns, f"coalesce({value}, trailing_mean) AS filled")
 
 
 def fill_forward(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by each column's latest earlier value; `n_filled` counts a row's replacements."""
-    carried = {name: f"_latest_{name}" for name in columns}
-    rows = over_series(df, series, **{carried[name]: latest(name) for name in columns})
-    n_filled = add_up((F.isnull(name) & F.isnotnull(carried[name])).cast("int") for name in columns)
-    kept = (F.col(carried.get(name, name)).alias(name) for name in df.columns)
-    return rows.select(*kept, n_filled.alias("n_filled"))
+    n_missing = " + ".join(f"int({name} IS NULL)" for name in columns)
+    filled = over_series(derive(df, n_filled=n_missing), series, **{name: latest(name) for name in columns})
+    return derive(filled, n_filled=f"n_filled - ({n_missing})")
 
 
 def clean(wide: DataFrame, series: Series, columns: Sequence[str], drop_year: int | None) -> DataFrame:
     """Remove a year, fill forward across what remains, and drop the start that nothing can fill."""
-    return fill_forward(wide.where(~_in_year(drop_year)), series, columns).where(all_present(columns))
+    return fill_forward(wide.where(f"NOT {_in_year(drop_year)}"), series, columns).where(all_present(columns))
 
 
 def cleaning_losses(
     wide: DataFrame, series: Series, columns: Sequence[str], drop_year: int | None
 ) -> DataFrame:
     """Per series, how many rows `clean` removes for each reason, and when the unfillable ones lie."""
-    removed, ts = _in_year(drop_year), F.col("ts")
-    firsts = {f"_first_{name}": lowest(F.when(~removed & F.isnotnull(name), ts)) for name in columns}
-    fillable = all_present(firsts) & (ts == F.greatest(ts, *firsts))
-    dropped_ts = F.when(~removed & ~fillable, ts)
-    return (
-        over_series(wide, series, **firsts)
-        .groupBy(*series.keys)
-        .agg(
-            F.count_if(removed).alias("n_year_removed"),
-            F.count(dropped_ts).alias("n_dropped"),
-            F.count_if(~removed & fillable).alias("n_kept"),
-            F.min(dropped_ts).alias("dropped_start"),
-            F.max(dropped_ts).alias("dropped_end"),
+    removed = _in_year(drop_year)
+    firsts = {f"_first_{name}": lowest(f"if({removed} OR {name} IS NULL, NULL, ts)") for name in columns}
+    fillable = " AND ".join(f"{first} <= ts" for first in firsts)
+    rows = derive(over_series(wide, series, **firsts), _dropped=f"if({removed} OR {fillable}, NULL, ts)")
+    return rows.groupBy(*series.keys).agg(
+        *named(
+            n_year_removed=f"count_if({removed})",
+            n_dropped="count(_dropped)",
+            n_kept=f"count_if(NOT {removed} AND _dropped IS NULL)",
+            dropped_start="min(_dropped)",
+            dropped_end="max(_dropped)",
         )
     )
 
 
 def with_trailing_window(df: DataFrame, series: Series, value: str, window: timedelta) -> DataFrame:
-    """Add `trailing_mean` and `trailing_last` of the earlier values less than `window` old.
+    """Add `trailing_mean` and `trailing_last` of the earlier values less than `window` old."""
+    frame = over_time(series, MICROSECOND - window, -MICROSECOND)
+    trailing = {"trailing_mean": f"avg({value}) {frame}", "trailing_last": f"last({value}) IGNORE NULLS {frame}"}
+    return own_rows(derive(overlap_time(df, series, before=window), **trailing))
 
-    Spark adds up a sliding frame anew for every row, which is quadratic in dense series. Here time
-    is cut into slices that divide the window. A frame then consists of the end of its oldest
-    slice, some whole slices, and the start of the row's own slice: two running totals and a sum of
-    slice totals. A copy of each value, moved one window ahead, brings the oldest slice to the row.
+
+def dense_trailing_means(df: DataFrame, series: Series, value: str, window: timedelta) -> DataFrame:
+    """The `trailing_mean` at each null value, for series with thousands of rows in a window.
+
+    Spark adds up a sliding frame anew for every row, which is quadratic in such series. Here the
+    window spans a whole number of blocks, so a frame is the end of its oldest block, some whole
+    blocks, and the start of the row's own: two running sums and a sum of block totals. Each null is
+    also placed one window back, where it finds the end of its oldest block.
     """
-    width = series.block if window % series.block == timedelta(0) else window
-    n_slices = window // width
-    group = [*series.keys, "_slice"]
-    rows = df.withColumn("_slice", period_no("ts", width))
-    moved = F.col("_moved")
-    copies = rows.withColumn("_moved", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_at": F.when(moved, F.col("ts") + window).otherwise(F.col("ts")),
-            "_slice": F.when(moved, F.col("_slice") + n_slices).otherwise(F.col("_slice")),
-        }
+    n_blocks, rest = divmod(window, series.block)
+    if rest or n_blocks < 1:
+        raise ValueError(f"the window {window} must be a multiple of the series' block {series.block}")
+    group = [*series.keys, "_block"]
+    rows = df.selectExpr(*series.keys, "ts", f"{value} AS v").withColumn("_block", period_no("ts", series.block))
+    placed = derive(rows, _back=f"explode(if(v IS NULL, array(0, {n_blocks}), array(0)))")
+    moved = derive(placed, _block="_block - _back").withColumn(
+        "_at", period_no("ts", MICROSECOND) % (series.block // MICROSECOND)
     )
-    inside = Window.partitionBy(*group)
-    # A moved value that lands on a row's time is exactly one window old; it sorts behind the row.
-    backwards = earlier(inside.orderBy(F.desc("_at"), "_moved"))
-    forwards = earlier(inside.orderBy("_at"))
-    parts = {
-        "_newest": _totals(F.when(~moved, F.col(value)), forwards),
-        "_oldest": _totals(F.when(moved, F.col(value)), backwards),
-    }
-    framed = copies.withColumns(parts).where(~moved)
-    newest_first = ["_newest", "_oldest"]
-    if n_slices > 1:
-        framed = framed.join(_whole_slices(rows, series, value, n_slices), group, "left")
-        newest_first.insert(1, "_between")
-    amount = add_up(F.zeroifnull(f"{part}.sum") for part in newest_first)
-    count = add_up(F.zeroifnull(f"{part}.n") for part in newest_first)
-    return framed.select(
-        *df.columns,
-        F.try_divide(amount, count).alias("trailing_mean"),
-        F.coalesce(*(f"{part}.last" for part in newest_first)).alias("trailing_last"),
+    inside = f"PARTITION BY {', '.join(group)} ORDER BY _at"
+    before, after = (f"OVER ({inside} {way} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" for way in ("ASC", "DESC"))
+    ends = derive(
+        moved,
+        total=f"if(_back = 0, sum(v) {before}, sum(v) {after})",
+        n=f"if(_back = 0, count(v) {before}, count(v) {after})",
     )
-
-
-def _totals(value: Column, frame: WindowSpec | None = None) -> Column:
-    """The sum, count and newest of the non-null values, of a group or over a window frame."""
-    newest = F.max_by(value, F.when(value.isNotNull(), F.col("ts")))
-    parts = {"sum": F.sum(value), "n": F.count(value), "last": newest}
-    return F.struct(*((part.over(frame) if frame else part).alias(name) for name, part in parts.items()))
-
-
-def _whole_slices(rows: DataFrame, series: Series, value: str, n_slices: int) -> DataFrame:
-    """For each slice, the totals of the slices that lie wholly inside all of its rows' frames."""
-    slices = rows.groupBy(*series.keys, "_slice").agg(_totals(F.col(value)).alias("own"))
-    between = Window.partitionBy(*series.keys).orderBy("_slice").rangeBetween(1 - n_slices, -1)
-    totals = F.struct(
-        F.sum("own.sum").over(between).alias("sum"),
-        F.sum("own.n").over(between).alias("n"),
-        F.last("own.last", ignorenulls=True).over(between).alias("last"),
+    gaps = (
+        ends.where("v IS NULL")
+        .groupBy(*series.keys, "ts")
+        .agg(*named(_block="max(_block)", end_total="sum(total)", end_n="sum(n)"))
     )
-    return slices.select(*series.keys, "_slice", totals.alias("_between"))
+
+    partition = f"PARTITION BY {', '.join(series.keys)}" if series.keys else ""
+    recent = f"OVER ({partition} ORDER BY _block RANGE BETWEEN {max(n_blocks - 1, 1)} PRECEDING AND 1 PRECEDING)"
+    blocks = rows.groupBy(*group).agg(*named(total="sum(v)", n="count(v)")).where(str(n_blocks > 1))
+    between = derive(blocks, total=f"sum(total) {recent}", n=f"sum(n) {recent}")
+    mean = "try_divide(zeroifnull(end_total) + zeroifnull(total), end_n + zeroifnull(n))"
+    return gaps.join(between, group, "left").selectExpr(*series.keys, "ts", f"{mean} AS trailing_mean")
 
 
-def _in_year(year: int | None) -> Column:
-    return F.lit(False) if year is None else F.year("ts") == year
+def _in_year(year: int | None) -> str:
+    return "false" if year is None else f"(year(ts) = {year})"

@@ -5,40 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.gates import log_loss, occurrence
-from rainshed.functions.values import ColumnOrName, as_column
+from rainshed.functions.gates import log_loss
+from rainshed.functions.values import all_present, named
 
 
-def mae(prediction: ColumnOrName, actual: ColumnOrName) -> Column:
-    return F.avg(F.abs(as_column(prediction) - as_column(actual)))
+def mae(prediction: str, actual: str) -> Column:
+    return F.expr(f"avg(abs({_error(prediction, actual)}))")
 
 
-def mse(prediction: ColumnOrName, actual: ColumnOrName) -> Column:
-    error = as_column(prediction) - as_column(actual)
-    return F.avg(error * error)
+def mse(prediction: str, actual: str) -> Column:
+    return F.expr(f"avg(pow({_error(prediction, actual)}, 2))")
 
 
-def rmse(prediction: ColumnOrName, actual: ColumnOrName) -> Column:
+def rmse(prediction: str, actual: str) -> Column:
     return F.sqrt(mse(prediction, actual))
 
 
-def r2(prediction: ColumnOrName, actual: ColumnOrName) -> Column:
+def r2(prediction: str, actual: str) -> Column:
     """Null for fewer than two rows. If the actuals never vary: 1 for a perfect forecast, else 0."""
-    return (
-        F.when(F.count("*") < 2, None)
-        .when(F.min(actual) == F.max(actual), (mae(prediction, actual) == 0).cast("double"))
-        .otherwise(1 - F.try_divide(mse(prediction, actual), F.var_pop(actual)))
-    )
+    error = _error(prediction, actual)
+    return F.expr(f"""
+        CASE WHEN count(*) < 2 THEN NULL
+             WHEN min({actual}) = max({actual}) THEN double(every({error} = 0))
+             ELSE 1 - try_divide(avg(pow({error}, 2)), var_pop({actual})) END
+    """)
 
 
-def accuracy(rain_expected: Column, actual: ColumnOrName) -> Column:
+def accuracy(rain_expected: str, actual: str) -> Column:
     """The share of right rain-or-dry calls, among the rows that make one."""
-    return F.avg((rain_expected == (as_column(actual) > 0)).cast("double"))
+    return F.expr(f"avg(double(({rain_expected}) = ({actual} > 0)))")
+
+
+def mean_log_loss(logit: str, actual: str) -> Column:
+    return F.avg(log_loss(logit, actual))
 
 
-def pinball_loss(quantile: ColumnOrName, actual: ColumnOrName, level: float) -> Column:
-    shortfall = as_column(actual) - as_column(quantile)
-    return F.avg(F.greatest(level * shortfall, (level - 1) * shortfall))
+def pinball_loss(quantile: str, actual: str, level: float) -> Column:
+    excess = _error(quantile, actual)
+    return F.expr(f"avg(greatest(-{level} * {excess}, (1 - {level}) * {excess}))")
 
 
 def error_summary(
@@ -48,16 +52,13 @@ def error_summary(
     actual: str = "actual",
     **more: Column,
 ) -> DataFrame:
-    """`n_pairs`, `mae`, `mse`, `rmse`, `r2` and any further aggregates, over the rows that have both sides."""
+    """`n_pairs`, `mae`, `mse`, `rmse`, `r2` and any further aggregates, over the rows with both sides."""
     measures = {"mae": mae, "mse": mse, "rmse": rmse, "r2": r2}
+    aggregates = {name: measure(prediction, actual) for name, measure in measures.items()} | more
     return (
-        forecasts.where(F.isnotnull(prediction) & F.isnotnull(actual))
+        forecasts.where(all_present([prediction, actual]))
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_pairs"),
-            *(measure(prediction, actual).alias(name) for name, measure in measures.items()),
-            *(aggregate.alias(name) for name, aggregate in more.items()),
-        )
+        .agg(*named(n_pairs="count(*)"), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
 
 
@@ -65,13 +66,19 @@ def occurrence_summary(
     cases: DataFrame, keys: Sequence[str] = (), logit: str = "logit", actual: str = "actual"
 ) -> DataFrame:
     """Confusion counts, accuracy and log-loss of a rain-or-dry classifier. Log-odds of 0 mean dry."""
-    expected, rained = F.col(logit) > 0, F.col(actual) > 0
+    counts = named(
+        n_cases="count(*)",
+        true_pos=f"count_if({logit} > 0 AND {actual} > 0)",
+        false_pos=f"count_if({logit} > 0 AND {actual} <= 0)",
+        true_neg=f"count_if({logit} <= 0 AND {actual} <= 0)",
+        false_neg=f"count_if({logit} <= 0 AND {actual} > 0)",
+    )
     return cases.groupBy(*keys).agg(
-        F.count("*").alias("n_cases"),
-        F.count_if(expected & rained).alias("true_pos"),
-        F.count_if(expected & ~rained).alias("false_pos"),
-        F.count_if(~expected & ~rained).alias("true_neg"),
-        F.count_if(~expected & rained).alias("false_neg"),
-        accuracy(expected, actual).alias("accuracy"),
-        F.avg(log_loss(logit, occurrence(actual))).alias("log_loss"),
+        *counts,
+        accuracy(f"{logit} > 0", actual).alias("accuracy"),
+        mean_log_loss(logit, actual).alias("log_loss"),
     )
+
+
+def _error(prediction: str, actual: str) -> str:
+    return f"(({prediction}) - ({actual}))"

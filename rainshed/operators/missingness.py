@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.distributions import chi_square_tail
-from rainshed.functions.values import add_up
+from rainshed.functions.values import named
+from rainshed.operators.packing import per_row
 from rainshed.operators.series import Series, lowest, over_series
 
 SIGNIFICANCE = 0.05
@@ -37,15 +37,8 @@ def missing_counts(wide: DataFrame, series: Series, columns: Sequence[str]) -> D
 def missing_cells(wide: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """One row per null cell, with the column's least value (or 0) as the `baseline` for a chart."""
     rows = over_series(wide, series, **{f"_lowest_{name}": lowest(name) for name in columns})
-    cells = (
-        F.struct(
-            F.lit(name).alias("reading_type"),
-            F.isnull(name).alias("missing"),
-            F.zeroifnull(f"_lowest_{name}").alias("baseline"),
-        )
-        for name in columns
-    )
-    long = rows.select(*series.keys, "ts", F.inline(F.array(*cells)))
+    cells = ", ".join(f"'{name}', {name} IS NULL, zeroifnull(_lowest_{name})" for name in columns)
+    long = rows.selectExpr("*", f"stack({len(columns)}, {cells}) AS (reading_type, missing, baseline)")
     return long.where("missing").select(*series.keys, "reading_type", "ts", "baseline")
 
 
@@ -64,30 +57,25 @@ def littles_test(wide: DataFrame, series: Series, columns: Sequence[str]) -> Dat
     Spark reduces the rows to the moments of each pattern. With k columns a series has at most 2^k
     of them, and the test's small matrices are solved on those.
     """
-    pairs = combinations_with_replacement(columns, 2)
-    moments = F.struct(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*map(F.min, columns)).alias("lows"),
-        F.array(*map(F.max, columns)).alias("highs"),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances"),
+    moments = {
+        name: f"array({', '.join(f'{function}({column})' for column in columns)})"
+        for name, function in {"means": "avg", "lows": "min", "highs": "max"}.items()
+    }
+    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2))
+    patterns = wide.groupBy(*series.keys, _pattern(columns)).agg(
+        *named(size="count(*)", covariances=f"array({covariances})", **moments)
     )
-
-    @F.pandas_udf("n_variables int, dof int, statistic double, p_value double")
-    def test(groups: pd.Series) -> pd.DataFrame:
-        results = [_littles_statistic(patterns) for patterns in groups]
-        return pd.DataFrame(results, columns=["n_variables", "dof", "statistic", "p_value"])
-
-    patterns = wide.groupBy(*series.keys, _pattern(columns)).agg(moments.alias("moments"))
-    tested = patterns.groupBy(*series.keys).agg(test(F.collect_list("moments")).alias("test"))
-    p_value = F.col("test.p_value")
-    verdict = F.when(p_value > SIGNIFICANCE, "plausibly_mcar").when(p_value.isNotNull(), "not_mcar")
-    return tested.select(*series.keys, "test.*", verdict.otherwise("skipped").alias("verdict"))
+    test = per_row(_littles_statistic, "n_variables int, dof int, statistic double, p_value double")
+    collected = F.collect_list(F.struct("size", "covariances", *moments))
+    verdict = f"""CASE WHEN test.p_value > {SIGNIFICANCE} THEN 'plausibly_mcar'
+                       WHEN test.p_value IS NOT NULL THEN 'not_mcar' ELSE 'skipped' END"""
+    tested = patterns.groupBy(*series.keys).agg(test(collected).alias("test"))
+    return tested.selectExpr(*series.keys, "test.*", f"{verdict} AS verdict")
 
 
 def _pattern(columns: Sequence[str]) -> Column:
-    bits = (F.when(F.isnull(name), 1 << bit).otherwise(0) for bit, name in enumerate(columns))
-    return add_up(bits).alias("pattern")
+    bits = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(columns))
+    return F.expr(f"{bits} AS pattern")
 
 
 def _littles_statistic(patterns: Sequence[dict]) -> tuple[int, int, float | None, float | None]:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import HOUR, MICROSECOND, hour_start, month_start, period_no, whole_hours_between
-from rainshed.functions.values import finite, is_finite
+from rainshed.functions.values import finite, is_finite, named
 from rainshed.operators.resample import is_usable
-from rainshed.operators.series import Series, highest, lowest, over_blocks, over_series, previous, total
+from rainshed.operators.series import Series, over_blocks, over_series, previous, total
 
 # The stations that report at one moment are spread over up to this many tasks.
 _STATION_BLOCKS = 1024
@@ -40,51 +40,37 @@ def outages(readings: DataFrame, series: Series, fill_hours: int) -> DataFrame:
 
 def audit_sensors(readings: DataFrame, series: Series, station: str = "station_id") -> DataFrame:
     """Per station of each series: unusable, repeated and conflicting rows, and its distance from its peers."""
-    value, copies, ts = F.col("value"), F.col("copies"), F.col("ts")
+    sensor = [*series.keys, station]
     # Without a time only the presence of a value matters, so a sensor's untimed rows fold into two.
-    distinct = readings.groupBy(
-        *series.keys,
-        station,
-        ts,
-        F.when(is_usable(), F.col("reading_value")).alias("value"),
-        finite("reading_value").isNull().alias("no_value"),
-    ).agg(F.count("*").alias("copies"))
-
-    usable = F.when(value.isNotNull(), copies)
-    reporter = F.when(value.isNotNull(), F.col(station))
-    peers = {
-        "peer_sum": total(value * copies),
-        "peer_count": total(usable),
-        "first_peer": lowest(reporter),
-        "last_peer": highest(reporter),
-    }
+    distinct = (
+        readings.withColumn("value", finite("if(ts IS NULL, NULL, reading_value)"))
+        .withColumn("no_value", finite("reading_value").isNull())
+        .groupBy(*sensor, "ts", "value", "no_value")
+        .agg(*named(copies="count(*)", usable="count(value)"))
+        .withColumn("moment", F.coalesce(period_no("ts", MICROSECOND), F.lit(-1)))
+    )
+    peers = {"peer_sum": total("value * usable"), "peer_count": total("usable")}
     block = F.pmod(F.hash(station), F.lit(_STATION_BLOCKS))
-    compared = F.when(F.col("first_peer") != F.col("last_peer"), usable)
-    deviation = F.abs(value - F.col("peer_sum") / F.col("peer_count"))
-    keyed = distinct.withColumn("moment", F.coalesce(period_no(ts, MICROSECOND), F.lit(-1)))
-    moments = (
-        over_blocks(keyed, [*series.keys, "moment"], block, [station], peers)
-        .groupBy(*series.keys, station, ts)
-        .agg(
-            F.sum(copies).alias("n_rows"),
-            F.sum(F.when(F.col("no_value"), copies).otherwise(0)).alias("n_no_value"),
-            F.sum(usable).alias("n_usable"),
-            F.count(value).alias("n_distinct"),
-            F.sum(compared * deviation).alias("deviations"),
-            F.sum(compared).alias("n_compared"),
-        )
+    per_moment = named(
+        n_rows="sum(copies)",
+        n_no_value="sum(if(no_value, copies, 0))",
+        n_usable="sum(usable)",
+        n_distinct="count(value)",
+        deviations="sum(usable * abs(value - try_divide(peer_sum, peer_count)))",
+        has_peers="max(peer_count) > sum(usable)",
     )
-    usable_ts = F.when(F.col("n_usable") > 0, ts)
-    return moments.groupBy(*series.keys, station).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(F.when(ts.isNull(), F.col("n_rows")).otherwise(0)).alias("n_no_time"),
-        F.sum("n_no_value").alias("n_no_value"),
-        F.sum(F.zeroifnull(F.col("n_usable") - 1)).alias("n_repeated"),
-        F.count_if(F.col("n_distinct") > 1).alias("n_conflicting"),
-        F.min(usable_ts).alias("first_ts"),
-        F.max(usable_ts).alias("last_ts"),
-        (F.sum("deviations") / F.sum("n_compared")).alias("mean_abs_deviation"),
+    per_sensor = named(
+        n_rows="sum(n_rows)",
+        n_no_time="sum(if(ts IS NULL, n_rows, 0))",
+        n_no_value="sum(n_no_value)",
+        n_repeated="sum(greatest(n_usable - 1, 0))",
+        n_conflicting="count_if(n_distinct > 1)",
+        first_ts="min(ts) FILTER (WHERE n_usable > 0)",
+        last_ts="max(ts) FILTER (WHERE n_usable > 0)",
+        mean_abs_deviation="try_divide(sum(if(has_peers, deviations, 0)), sum(if(has_peers, n_usable, 0)))",
     )
+    compared = over_blocks(distinct, [*series.keys, "moment"], block, [station], peers)
+    return compared.groupBy(*sensor, "ts").agg(*per_moment).groupBy(*sensor).agg(*per_sensor)
 
 
 def value_quantiles(readings: DataFrame, series: Series, levels: Mapping[str, float]) -> DataFrame:

@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import MICROS_PER_HOUR, MICROSECOND, hour_start, micros_between
-from rainshed.functions.values import finite, is_finite, require_columns, steady_mean, whole_times
+from rainshed.functions.clock import MICROS_PER_HOUR, hour_start, micros_between
+from rainshed.functions.values import all_present, derive, finite, is_finite, named, require_columns, steady_mean
 from rainshed.operators.series import Series, over_series, previous
 from rainshed.weather import HOURLY_MEAN, VARIABLES
 
 
 def is_usable(value: str = "reading_value") -> Column:
     """Whether a reading has both a time and a finite value; never null."""
-    return F.col("ts").isNotNull() & F.col(value).isNotNull() & is_finite(value)
+    return all_present(["ts", value]) & is_finite(value)
 
 
 def mean_by_timestamp(readings: DataFrame, series: Series, value: str = "reading_value") -> DataFrame:
     """One row per series and exact time: the mean of its finite values, and their count `n_values`."""
     require_columns(readings, [*series.keys, "ts", value])
     return (
-        readings.where(F.col("ts").isNotNull())
+        readings.where("ts IS NOT NULL")
         .withColumn(value, finite(value))
         .groupBy(*series.keys, "ts")
-        .agg(steady_mean(value).alias(value), F.count(value).alias("n_values"))
+        .agg(*named(**{value: f"avg({value})"}, n_values=f"count({value})"))
     )
 
 
@@ -48,9 +48,8 @@ def merge_variables(
     time is averaged rather than multiplied.
     """
     require_columns(long, [*series.keys, "reading_type", "ts", value])
-    kind = F.col("reading_type")
-    spread = long.where(kind.isin(*variables)).select(
-        *series.keys, "ts", *(F.when(kind == name, finite(value)).alias(name) for name in variables)
+    spread = long.where(F.col("reading_type").isin(*variables)).withColumns(
+        {name: finite(f"if(reading_type = '{name}', {value}, NULL)") for name in variables}
     )
     return spread.groupBy(*series.keys, "ts").agg(*(steady_mean(name).alias(name) for name in variables))
 
@@ -62,24 +61,22 @@ def wide_hours(readings: DataFrame, series: Series, variables: Sequence[str] = V
     return merge_variables(moments.withColumn("ts", hour_start()), series, "reading_value", variables)
 
 
-def time_grid(spans: DataFrame, series: Series, step_micros: int | Column = MICROS_PER_HOUR) -> DataFrame:
+def time_grid(spans: DataFrame, series: Series, step_micros: int | str = MICROS_PER_HOUR) -> DataFrame:
     """Expand rows with `first_ts` and `last_ts` to one row per grid point `ts`.
 
     A span is first cut into pieces that are dealt out, so that many tasks expand a long one.
     """
-    size = series.segment_rows
-    last_point = whole_times(micros_between("first_ts", "last_ts"), step_micros)
-    pieces = spans.withColumn("_start", F.explode(F.sequence(F.lit(0), last_point, F.lit(size))))
-    points = pieces.repartition(*series.keys, "_start").withColumn(
-        "_point", F.explode(F.sequence("_start", F.least(F.col("_start") + size - 1, last_point)))
-    )
-    ts = F.col("first_ts") + F.lit(MICROSECOND) * (F.col("_point") * step_micros)
-    return points.withColumn("ts", ts).drop("first_ts", "last_ts", "_start", "_point")
+    size, last = series.segment_rows, f"_micros div {step_micros}"
+    measured = spans.withColumn("_micros", micros_between("first_ts", "last_ts"))
+    pieces = derive(measured, _start=f"explode(sequence(0, {last}, {size}))").repartition(*series.keys, "_start")
+    points = derive(pieces, _point=f"explode(sequence(_start, least(_start + {size - 1}, {last})))")
+    timed = derive(points, ts=f"first_ts + INTERVAL 1 MICROSECOND * (_point * {step_micros})")
+    return timed.drop("first_ts", "last_ts", "_micros", "_start", "_point")
 
 
 def fill_in_hours(hourly: DataFrame, series: Series) -> DataFrame:
     """Add a row of nulls for every absent hour between a series' first and last."""
-    spans = hourly.groupBy(*series.keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    spans = hourly.groupBy(*series.keys).agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
     return time_grid(spans, series).join(hourly.hint("merge"), [*series.keys, "ts"], "left")
 
 
@@ -88,18 +85,18 @@ def to_regular_grid(df: DataFrame, series: Series) -> DataFrame:
 
     A series of three or more evenly spaced rows keeps its own step (`inferred`); others get an hour.
     """
-    gap = micros_between("previous_ts", "ts")
-    inferred = (F.count("*") >= 3) & (F.min(gap) == F.max(gap))
     spans = (
         over_series(df.select(*series.keys, "ts"), series, previous_ts=previous("ts"))
+        .withColumn("gap", micros_between("previous_ts", "ts"))
         .groupBy(*series.keys)
         .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            inferred.alias("inferred"),
-            F.when(inferred, F.min(gap)).otherwise(MICROS_PER_HOUR).alias("step_micros"),
+            *named(
+                first_ts="min(ts)",
+                last_ts="max(ts)",
+                inferred="count(*) >= 3 AND min(gap) = max(gap)",
+                step=f"if(inferred, min(gap), {MICROS_PER_HOUR})",
+            )
         )
     )
-    step = F.col("step_micros")
-    grid = time_grid(spans, series, step).withColumn("step_seconds", step / 1e6).drop("step_micros")
+    grid = derive(time_grid(spans, series, "step"), step_seconds="step / 1000000").drop("step")
     return grid.join(df.hint("merge"), [*series.keys, "ts"], "left")

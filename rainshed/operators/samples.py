@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import is_on_the_hour, whole_hours_between
-from rainshed.functions.values import whole_times
-from rainshed.operators.features import Features, vector_of, with_calendar
-from rainshed.operators.segments import OWN, overlap_rows, own_rows, segment_window
+from rainshed.functions.values import derive
+from rainshed.operators.features import Features, array_of, with_calendar
+from rainshed.operators.segments import OWN, over_rows, overlap_rows, own_rows
 from rainshed.operators.series import Series, lowest, numbering, over_blocks, over_series, position
 from rainshed.operators.skew import first_rows
 
@@ -22,23 +22,20 @@ def window_rows(numbered: DataFrame, series: Series, lookback: int) -> DataFrame
     if lookback < 1:
         raise ValueError(f"the lookback must be at least 1, not {lookback}")
     segments = overlap_rows(numbered, series, before=lookback - 1)
-    started = segments.withColumn("start_ts", F.lag("ts", lookback - 1).over(segment_window(series)))
-    return started.withColumn(ENDS_WINDOW, F.col(OWN) & F.isnotnull("start_ts"))
-
-
-def window_of(value: Column, series: Series, lookback: int) -> Column:
-    """Over `window_rows`: the value, never null, of each row of the window, oldest first."""
-    return F.collect_list(value).over(segment_window(series).rowsBetween(1 - lookback, 0))
+    started = derive(segments, start_ts=f"lag(ts, {lookback - 1}) {over_rows(series)}")
+    return derive(started, **{ENDS_WINDOW: f"{OWN} AND start_ts IS NOT NULL"})
 
 
 def sequence_arrays(labelled: DataFrame, series: Series, features: Features, lookback: int) -> DataFrame:
-    """One row per window, with its inputs `x` and `elapsed_times` spelled out as arrays."""
-    arrays = {
-        "x": window_of(vector_of(features.step_inputs, "float"), series, lookback),
-        "elapsed_times": window_of(F.col("elapsed_time").cast("float"), series, lookback),
-    }
-    windows = with_calendar(window_rows(labelled, series, lookback)).withColumns(arrays).where(ENDS_WINDOW)
-    return windows.select(*series.keys, "ts", "start_ts", *arrays, "target", "occurrence")
+    """One row per window, with its inputs `x` and `elapsed_times` spelled out as arrays, oldest first."""
+    frame = over_rows(series, 1 - lookback)
+    windows = derive(
+        with_calendar(window_rows(labelled, series, lookback)),
+        x=f"collect_list({array_of(features.step_inputs, 'float')}) {frame}",
+        elapsed_times=f"collect_list(float(elapsed_time)) {frame}",
+    )
+    columns = "ts", "start_ts", "x", "elapsed_times", "target", "occurrence"
+    return windows.where(ENDS_WINDOW).select(*series.keys, *columns)
 
 
 def with_hour_index(df: DataFrame, series: Series) -> DataFrame:
@@ -56,30 +53,22 @@ def encoder_decoder_arrays(indexed: DataFrame, series: Series, features: Feature
     """
     if length < 1:
         raise ValueError(f"the encoder length must be at least 1, not {length}")
-    window, hour = segment_window(series), F.col("time_idx")
-    outside = vector_of(features.outside_variables)
-    step = F.struct(
-        hour.alias("since"),
-        F.lead(hour).over(window).alias("until"),
-        F.col(features.target).alias("target"),
-        outside.alias("outside"),
+    outside, start = array_of(features.outside_variables), f"time_idx - {length}"
+    hours = f"time_idx AS since, lead(time_idx) {over_rows(series)} AS until"
+    segments = overlap_rows(indexed, series, before=length)
+    stepped = derive(segments, _step=f"struct({hours}, {features.target} AS target, {outside} AS outside)")
+    rows = own_rows(derive(stepped, _steps=f"collect_list(_step) {over_rows(series, -length, -1)}"))
+
+    gapless = f"get(_steps, 0).since = {start} AND size(_steps) = {length}"
+    bridged = f"flatten(transform(_steps, s -> array_repeat(s, int(s.until - greatest(s.since, {start})))))"
+    encoded = derive(
+        rows.where(f"get(_steps, 0).since <= {start}"),
+        _encoder=f"if({gapless}, _steps, {bridged})",
+        n_bridged=f"if({gapless}, 0, {length} - size(filter(_steps, s -> s.since >= {start})))",
     )
-    segments = overlap_rows(indexed, series, before=length).withColumn("_step", step)
-    rows = own_rows(segments.withColumn("_steps", F.collect_list("_step").over(window.rowsBetween(-length, -1))))
-
-    steps, start = F.col("_steps"), hour - length
-    oldest = F.get(steps, 0)["since"]
-    gapless = (oldest == start) & (F.size(steps) == length)
-    repeats = F.transform(steps, lambda s: F.array_repeat(s, (s.until - F.greatest(s.since, start)).cast("int")))
-    n_bridged = length - F.size(F.filter(steps, lambda s: s.since >= start))
-    encoded = rows.where(oldest <= start).withColumns(
-        {
-            "_encoder": F.when(gapless, steps).otherwise(F.flatten(repeats)),
-            "n_bridged": F.when(gapless, 0).otherwise(n_bridged),
-        }
+    return encoded.selectExpr(
+        *indexed.columns, "n_bridged", "_encoder.target AS past", f"concat(_encoder.outside, array({outside})) AS known"
     )
-    known = F.concat("_encoder.outside", F.array(outside))
-    return encoded.select(*indexed.columns, "n_bridged", F.col("_encoder.target").alias("past"), known.alias("known"))
 
 
 def deal_into_batches(samples: DataFrame, series: Series, batch_size: int, seed: int) -> DataFrame:
@@ -94,9 +83,8 @@ def deal_into_batches(samples: DataFrame, series: Series, batch_size: int, seed:
     block = F.shiftright("_draw", 64 - (8 * partitions).bit_length())
     drawn = samples.withColumn("_draw", _draw(series, seed))
     placed = over_blocks(drawn, [], block, ["_draw", *series.keys, "ts"], {"_place": position()})
-    place = F.col("_place")
-    dealt = {"batch_no": whole_times(place, batch_size), "slot_no": (place % batch_size).cast("int")}
-    return placed.withColumns(dealt).drop("_draw", "_place")
+    dealt = derive(placed, batch_no=f"_place div {batch_size}", slot_no=f"int(_place % {batch_size})")
+    return dealt.drop("_draw", "_place")
 
 
 def sample_each_series(df: DataFrame, series: Series, size: int, seed: int) -> DataFrame:

@@ -6,59 +6,66 @@ each piece then gives its own rows the answer that a window over the whole serie
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rainshed.functions.clock import HOUR, period_no
-from rainshed.functions.values import ColumnOrName, whole_times
+from rainshed.functions.clock import MICROSECOND, period_no
+from rainshed.functions.values import derive
 from rainshed.operators.series import Series
 
 SEGMENT = "_segment"
 OWN = "_own"
-_HOUR_NO = "_hour_no"
+_MICROS = "_micros"
+_NO_TIME = timedelta(0)
 
 
-def overlap_rows(
-    numbered: DataFrame, series: Series, before: int | Column = 0, after: int | Column = 0
-) -> DataFrame:
+def overlap_rows(numbered: DataFrame, series: Series, before: int = 0, after: int = 0) -> DataFrame:
     """Cut series into segments of equal row count, each with the given number of rows around it.
 
     The input carries the columns of `series.numbering()`.
     """
-    place = F.col("position")
-    first = F.greatest(place - after, F.lit(0))
-    last = F.least(place + before, F.col("length") - 1)
-    return _copy_to_segments(numbered, place, first, last, series.segment_rows)
+    first, last = f"greatest(position - {after}, 0)", f"least(position + {before}, length - 1)"
+    return _copy_to_segments(numbered, "position", first, last, series.segment_rows)
 
 
-def overlap_hours(hourly: DataFrame, series: Series, before: int = 0, after: int = 0) -> DataFrame:
-    """Cut series with times on the hour into blocks, each with the given clock hours around it."""
-    hour = F.col(_HOUR_NO)
-    rows = hourly.withColumn(_HOUR_NO, period_no("ts", HOUR))
-    width = max(series.block, timedelta(hours=before + after + 1)) // HOUR
-    return _copy_to_segments(rows, hour, hour - after, hour + before, width)
+def overlap_time(
+    df: DataFrame, series: Series, before: timedelta = _NO_TIME, after: timedelta = _NO_TIME
+) -> DataFrame:
+    """Cut series into segments of equal duration, each with the given time around it."""
+    rows = df.withColumn(_MICROS, period_no("ts", MICROSECOND))
+    first, last = f"{_MICROS} - {after // MICROSECOND}", f"{_MICROS} + {before // MICROSECOND}"
+    return _copy_to_segments(rows, _MICROS, first, last, max(series.block, before + after) // MICROSECOND)
 
 
-def segment_window(series: Series) -> WindowSpec:
-    """The window over the result of `overlap_rows`."""
-    return Window.partitionBy(*series.keys, SEGMENT).orderBy("ts")
+def over_rows(series: Series, first: int | None = None, last: int = 0) -> str:
+    """The OVER clause for `overlap_rows`; with `first`, the frame from that many rows away to `last`."""
+    frame = "" if first is None else f"ROWS BETWEEN {_bound(first)} AND {_bound(last)}"
+    return f"OVER ({_partition(series)} ORDER BY ts {frame})"
 
 
-def hours_away(value: ColumnOrName, series: Series, hours: int) -> Column:
-    """Over the result of `overlap_hours`: the value exactly so many hours later (or earlier, if < 0)."""
-    return F.max(value).over(hour_frame(series, hours, hours))
+def over_time(series: Series, first: timedelta, last: timedelta) -> str:
+    """The OVER clause for `overlap_time`: the rows from `first` to `last` away; negative is earlier."""
+    frame = f"RANGE BETWEEN {_bound(first // MICROSECOND)} AND {_bound(last // MICROSECOND)}"
+    return f"OVER ({_partition(series)} ORDER BY {_MICROS} {frame})"
 
 
-def hour_frame(series: Series, first: int, last: int) -> WindowSpec:
-    """Over the result of `overlap_hours`: the rows from `first` to `last` clock hours away."""
-    return Window.partitionBy(*series.keys, SEGMENT).orderBy(_HOUR_NO).rangeBetween(first, last)
+def value_at(value: str, series: Series, offset: timedelta) -> str:
+    """For `overlap_time`: SQL for the value exactly `offset` away, null if there is no row then."""
+    return f"max({value}) {over_time(series, offset, offset)}" if offset else value
 
 
 def own_rows(segments: DataFrame) -> DataFrame:
     """Drop the copies again, leaving every input row once."""
-    return segments.where(OWN).drop(SEGMENT, OWN, _HOUR_NO)
+    return segments.where(OWN).drop(SEGMENT, OWN, _MICROS)
+
+
+def _copy_to_segments(df: DataFrame, place: str, first: str, last: str, size: int) -> DataFrame:
+    copies = derive(df, **{SEGMENT: f"explode(sequence(({first}) div {size}, ({last}) div {size}))"})
+    return derive(copies, **{OWN: f"{SEGMENT} = {place} div {size}"})
+
+
+def _partition(series: Series) -> str:
+    return f"PARTITION BY {', '.join([*series.keys, SEGMENT])}"
 
 
-def _copy_to_segments(df: DataFrame, place: Column, first: Column, last: Column, size: int) -> DataFrame:
-    copies = df.withColumn(SEGMENT, F.explode(F.sequence(whole_times(first, size), whole_times(last, size))))
-    return copies.withColumn(OWN, F.col(SEGMENT) == whole_times(place, size))
+def _bound(offset: int) -> str:
+    return f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" if offset else "CURRENT ROW"

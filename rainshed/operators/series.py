@@ -10,18 +10,26 @@ of the job. Here a series is cut into blocks of time instead:
 The rows are shuffled once. Only step 2 sees a key as a whole, at a dozen rows per year of history.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from string import Template
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from rainshed.functions.clock import period_no
-from rainshed.functions.values import ColumnOrName, all_present
+from rainshed.functions.values import all_present, derive, named
 
-_BLOCK = "_block"
+BLOCK = "_block"
+
+_FRAMES = {
+    "ordered": "",
+    "earlier": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    "so_far": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+    "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+}
+_POOLED_MEAN = "try_divide(sum($part.n * $part.mean) OVER $all, sum($part.n) OVER $all)"
 
 
 @dataclass(frozen=True)
@@ -49,11 +57,15 @@ PER_SENSOR = PER_NETWORK.by("station_id", "reading_type")
 
 
 class SeriesFunction(NamedTuple):
-    """A window function, given as its part in each of the three steps."""
+    """A window function, as the SQL expression for each of the three steps.
+
+    `$part` stands for the result of the step before. `$ordered`, `$earlier`, `$so_far` and `$all`
+    are windows: over the blocks of a series in step 2, and over the rows of a block in step 3.
+    """
 
-    summary: Column
-    across_blocks: Callable[[Column, WindowSpec], Column]
-    within_block: Callable[[Column, WindowSpec], Column] = lambda context, rows: context
+    summary: str
+    across_blocks: str
+    within_block: str = "$part"
 
 
 def over_series(df: DataFrame, series: Series, /, **functions: SeriesFunction) -> DataFrame:
@@ -69,47 +81,35 @@ def over_blocks(
     functions: Mapping[str, SeriesFunction],
 ) -> DataFrame:
     """Like `over_series`, for groups that are cut by any `block` number that rises with `order`."""
-    group = [*keys, _BLOCK]
-    context_names = {name: f"_context_{name}" for name in functions}
+    group, held = [*keys, BLOCK], {f"_context_{name}": function for name, function in functions.items()}
+    rows, context = blocks_with_context(df, keys, block, held)
+    results = {
+        name: _fill_in(function.within_block, f"_context_{name}", group, order)
+        for name, function in functions.items()
+    }
+    return derive(rows.join(context, group, "left"), **results).drop(BLOCK, *held)
+
+
+def blocks_with_context(
+    df: DataFrame, keys: Sequence[str], block: Column, functions: Mapping[str, SeriesFunction]
+) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 and 2: the rows, partitioned by block, and a row per block to be joined to them."""
+    group = [*keys, BLOCK]
     # With the join's null checks made up front, both of its sides can read the same shuffle.
-    rows = df.withColumn(_BLOCK, block).where(all_present(group)).repartition(*group)
-    summaries = rows.groupBy(*group).agg(
-        *(function.summary.alias(context_names[name]) for name, function in functions.items())
-    )
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
-    context = summaries.withColumns(
-        {held: functions[name].across_blocks(F.col(held), across) for name, held in context_names.items()}
-    )
-    within = Window.partitionBy(*group).orderBy(*order)
-    results = {name: functions[name].within_block(F.col(held), within) for name, held in context_names.items()}
-    joined = rows.join(context.hint("shuffle_hash"), group, "left")
-    return joined.withColumns(results).drop(_BLOCK, *context_names.values())
-
-
-def earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def throughout(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = df.withColumn(BLOCK, block).where(all_present(group)).repartition(*group)
+    summaries = rows.groupBy(*group).agg(*named(**{name: one.summary for name, one in functions.items()}))
+    context = {name: _fill_in(one.across_blocks, name, keys, [BLOCK]) for name, one in functions.items()}
+    return rows, derive(summaries, **context).hint("shuffle_hash")
 
 
 def position() -> SeriesFunction:
     """The number of earlier rows."""
-    return SeriesFunction(
-        F.count("*"),
-        lambda size, blocks: F.sum(size).over(so_far(blocks)) - size,
-        lambda start, rows: start + F.row_number().over(rows) - 1,
-    )
+    return SeriesFunction("count(*)", "sum($part) OVER $so_far - $part", "$part + row_number() OVER $ordered - 1")
 
 
 def length() -> SeriesFunction:
     """The number of rows in the series."""
-    return _whole_series(F.count("*"), F.sum)
+    return SeriesFunction("count(*)", "sum($part) OVER $all")
 
 
 def numbering() -> dict[str, SeriesFunction]:
@@ -117,88 +117,71 @@ def numbering() -> dict[str, SeriesFunction]:
     return {"position": position(), "length": length()}
 
 
-def previous(value: ColumnOrName) -> SeriesFunction:
+def previous(value: str) -> SeriesFunction:
     """The value one row back, however long ago."""
-    return SeriesFunction(
-        F.max_by(value, "ts"),
-        lambda last, blocks: F.lag(last).over(blocks),
-        lambda outside, rows: _neighbour(value, outside, rows, F.lag),
-    )
+    return _neighbour(value, "max_by", "lag")
 
 
-def following(value: ColumnOrName) -> SeriesFunction:
+def following(value: str) -> SeriesFunction:
     """The value one row ahead, however much later."""
-    return SeriesFunction(
-        F.min_by(value, "ts"),
-        lambda first, blocks: F.lead(first).over(blocks),
-        lambda outside, rows: _neighbour(value, outside, rows, F.lead),
-    )
+    return _neighbour(value, "min_by", "lead")
 
 
-def latest(value: ColumnOrName) -> SeriesFunction:
+def latest(value: str) -> SeriesFunction:
     """The newest non-null value at or before the row."""
-    return _newest(value, so_far)
+    return _newest(value, "$so_far")
 
 
-def latest_before(value: ColumnOrName) -> SeriesFunction:
+def latest_before(value: str) -> SeriesFunction:
     """The newest non-null value before the row."""
-    return _newest(value, earlier)
+    return _newest(value, "$earlier")
 
 
-def running_sum(value: ColumnOrName) -> SeriesFunction:
-    """The sum of the values up to and including the row; nulls add nothing."""
-    return SeriesFunction(
-        F.sum(value),
-        lambda part, blocks: F.sum(part).over(earlier(blocks)),
-        lambda carried, rows: F.zeroifnull(carried) + F.zeroifnull(F.sum(value).over(so_far(rows))),
-    )
+def total(value: str) -> SeriesFunction:
+    return SeriesFunction(f"sum({value})", "sum($part) OVER $all")
 
 
-def total(value: ColumnOrName) -> SeriesFunction:
-    return _whole_series(F.sum(value), F.sum)
+def lowest(value: str) -> SeriesFunction:
+    return SeriesFunction(f"min({value})", "min($part) OVER $all")
 
 
-def lowest(value: ColumnOrName) -> SeriesFunction:
-    return _whole_series(F.min(value), F.min)
+def highest(value: str) -> SeriesFunction:
+    return SeriesFunction(f"max({value})", "max($part) OVER $all")
 
 
-def highest(value: ColumnOrName) -> SeriesFunction:
-    return _whole_series(F.max(value), F.max)
+def span(value: str) -> SeriesFunction:
+    """The distance between the extreme values; exactly 0 if the series never changes."""
+    extremes = f"struct(min({value}) AS low, max({value}) AS high)"
+    return SeriesFunction(extremes, "max($part.high) OVER $all - min($part.low) OVER $all")
 
 
-def mean(value: ColumnOrName) -> SeriesFunction:
-    return SeriesFunction(F.struct(F.count(value).alias("n"), F.avg(value).alias("mean")), _pooled_mean)
+def mean(value: str) -> SeriesFunction:
+    return SeriesFunction(f"struct(count({value}) AS n, avg({value}) AS mean)", _POOLED_MEAN)
 
 
-def sample_stddev(value: ColumnOrName) -> SeriesFunction:
+def sample_stddev(value: str) -> SeriesFunction:
     """Pooled from the spread within and between blocks, which avoids subtracting large squares."""
-
-    def pooled(part: Column, blocks: WindowSpec) -> Column:
-        squares = part["n"] * (part["variance"] + (part["mean"] - _pooled_mean(part, blocks)) ** 2)
-        everywhere = throughout(blocks)
-        return F.sqrt(F.try_divide(F.sum(squares).over(everywhere), F.sum(part["n"]).over(everywhere) - 1))
-
-    moments = F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
-    return SeriesFunction(F.struct(*moments), pooled)
-
-
-def _newest(value: ColumnOrName, frame: Callable[[WindowSpec], WindowSpec]) -> SeriesFunction:
+    squares = f"$part.n * ($part.variance + pow($part.mean - {_POOLED_MEAN}, 2))"
     return SeriesFunction(
-        F.max_by(value, F.when(F.isnotnull(value), F.col("ts"))),
-        lambda last, blocks: F.last(last, ignorenulls=True).over(earlier(blocks)),
-        lambda carried, rows: F.coalesce(F.last(value, ignorenulls=True).over(frame(rows)), carried),
+        f"struct(count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance)",
+        f"sqrt(try_divide(sum({squares}) OVER $all, sum($part.n) OVER $all - 1))",
     )
 
 
-def _whole_series(summary: Column, combine: Callable[[Column], Column]) -> SeriesFunction:
-    return SeriesFunction(summary, lambda part, blocks: combine(part).over(throughout(blocks)))
+def _neighbour(value: str, edge: str, shift: str) -> SeriesFunction:
+    inside = f"if({shift}(ts) OVER $ordered IS NULL, $part, {shift}({value}) OVER $ordered)"
+    return SeriesFunction(f"{edge}({value}, ts)", f"{shift}($part) OVER $ordered", inside)
 
 
-def _pooled_mean(part: Column, blocks: WindowSpec) -> Column:
-    everywhere = throughout(blocks)
-    return F.try_divide(F.sum(part["n"] * part["mean"]).over(everywhere), F.sum(part["n"]).over(everywhere))
+def _newest(value: str, frame: str) -> SeriesFunction:
+    return SeriesFunction(
+        f"max_by({value}, if(({value}) IS NOT NULL, ts, NULL))",
+        "last($part) IGNORE NULLS OVER $earlier",
+        f"coalesce(last({value}) IGNORE NULLS OVER {frame}, $part)",
+    )
 
 
-def _neighbour(value: ColumnOrName, outside: Column, rows: WindowSpec, shift: Callable) -> Column:
-    at_edge = shift("ts").over(rows).isNull()
-    return F.when(at_edge, outside).otherwise(shift(value).over(rows))
+def _fill_in(step: str, part: str, partition: Sequence[str], order: Sequence[str]) -> str:
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    windows = {name: f"({partition_by} ORDER BY {', '.join(order)} {frame})" for name, frame in _FRAMES.items()}
+    return Template(step).safe_substitute(windows, part=f"`{part}`")

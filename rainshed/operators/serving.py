@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import whole_hours_between
-from rainshed.functions.values import all_present
-from rainshed.operators.features import Features, vector_of, with_calendar
+from rainshed.functions.clock import HOUR, whole_hours_between
+from rainshed.functions.values import all_present, derive, named
+from rainshed.operators.features import Features, array_of, with_calendar
 from rainshed.operators.samples import ENDS_WINDOW
-from rainshed.operators.segments import SEGMENT, hours_away, overlap_hours, own_rows
+from rainshed.operators.segments import SEGMENT, overlap_time, own_rows, value_at
 from rainshed.operators.series import Series
 from rainshed.operators.skew import first_rows
 
@@ -18,10 +18,9 @@ def with_validity(wide: DataFrame, series: Series, features: Features, settled_o
     With `settled_only`, the hour after must have the target as well. That keeps out the newest
     hour, whose mean still changes as readings come in.
     """
-    deltas = {f"{name}_delta": F.col(name) - hours_away(name, series, -1) for name in features.variables}
-    settled = hours_away(features.target, series, 1).isNotNull() if settled_only else F.lit(True)
-    blocks = overlap_hours(wide, series, before=1, after=int(settled_only))
-    rows = own_rows(blocks.withColumns(deltas | {"valid": settled}))
+    deltas = {f"{name}_delta": f"{name} - {value_at(name, series, -HOUR)}" for name in features.variables}
+    settled = f"{value_at(features.target, series, HOUR)} IS NOT NULL" if settled_only else "true"
+    rows = own_rows(derive(overlap_time(wide, series, before=HOUR, after=HOUR), **deltas, valid=settled))
     return rows.withColumn("valid", F.col("valid") & all_present(deltas))
 
 
@@ -37,14 +36,14 @@ def newest_window_rows(hours: DataFrame, series: Series, lookback: int) -> DataF
 def serving_windows(hours: DataFrame, series: Series, features: Features, lookback: int) -> DataFrame:
     """Per series: `n_hours` spanned, `n_valid` hours, and the newest window `x` if there is one."""
     counts = hours.groupBy(*series.keys).agg(
-        (whole_hours_between(F.min("ts"), F.max("ts")) + 1).alias("n_hours"),
+        (whole_hours_between("min(ts)", "max(ts)") + 1).alias("n_hours"),
         F.count_if("valid").alias("n_valid"),
     )
-    steps = F.sort_array(F.collect_list(F.struct("ts", vector_of(features.step_inputs).alias("inputs"))))
+    steps = f"sort_array(collect_list(struct(ts, {array_of(features.step_inputs)} AS inputs)))"
     windows = (
         with_calendar(newest_window_rows(hours, series, lookback))
         .groupBy(*series.keys)
-        .agg(F.min("ts").alias("window_start"), F.max("ts").alias("window_end"), steps["inputs"].alias("x"))
+        .agg(*named(window_start="min(ts)", window_end="max(ts)", x=f"{steps}.inputs"))
     )
     return counts.join(windows, list(series.keys), "left")
 

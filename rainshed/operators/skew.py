@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.values import ColumnOrName
-
 # Lookup rows are a few numbers wide, so this many fit into some tens of megabytes.
 BROADCAST_ROWS = 500_000
 SALTS = 128
@@ -32,7 +30,7 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def first_rows(df: DataFrame, keys: Sequence[str], count: int, *order: ColumnOrName) -> DataFrame:
+def first_rows(df: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows of each key in the given order, numbered from 1 in `row_no`.
 
     Spark applies such a limit (up to `spark.sql.optimizer.windowGroupLimitThreshold`) in every map

@@ -7,19 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import clock_time
-from rainshed.functions.values import whole_times
+from rainshed.functions.values import derive
 
 TRAIN, TEST = "train", "test"
 
 
 def split_at_time(df: DataFrame, at: datetime | Column, shared_boundary: bool = True) -> DataFrame:
     """Rows up to `at` train, later ones test. With a shared boundary, a row at `at` does both."""
-    ts = F.col("ts")
-    at = clock_time(at) if isinstance(at, datetime) else at
-    if not shared_boundary:
-        return df.withColumn("split", F.when(ts <= at, TRAIN).otherwise(TEST))
-    sides = F.when(ts < at, F.lit([TRAIN])).when(ts > at, F.lit([TEST])).otherwise(F.lit([TRAIN, TEST]))
-    return df.withColumn("split", F.explode(sides))
+    rows = df.withColumn("_at", clock_time(at) if isinstance(at, datetime) else at)
+    own_side = f"if(ts <= _at, '{TRAIN}', '{TEST}')"
+    both_sides = f"explode(if(ts = _at, array('{TRAIN}', '{TEST}'), array({own_side})))"
+    return derive(rows, split=both_sides if shared_boundary else own_side).drop("_at")
 
 
 def split_off_latest(numbered: DataFrame, test_share: float) -> DataFrame:
@@ -28,10 +26,8 @@ def split_off_latest(numbered: DataFrame, test_share: float) -> DataFrame:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
     # In floating point, 100 * 0.29 falls just short of 29.
     share = Fraction(test_share).limit_denominator(10**6)
-    n_test = whole_times(F.col("length") * share.numerator, share.denominator)
-    return numbered.withColumn(
-        "split", F.when(F.col("position") < F.col("length") - n_test, TRAIN).otherwise(TEST)
-    )
+    n_test = f"length * {share.numerator} div {share.denominator}"
+    return derive(numbered, split=f"if(position < length - {n_test}, '{TRAIN}', '{TEST}')")
 
 
 def side(df: DataFrame, name: str) -> DataFrame:

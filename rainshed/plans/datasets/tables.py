@@ -16,19 +16,19 @@ from rainshed.operators.features import (
     with_elapsed_time,
     with_lags_and_leads,
 )
-from rainshed.operators.impute import clean, with_trailing_window
+from rainshed.operators.impute import clean, dense_trailing_means
 from rainshed.operators.missingness import missing_counts
 from rainshed.operators.resample import fill_in_hours, mean_by_timestamp, wide_hours
 from rainshed.operators.series import (
     PER_NETWORK,
     Series,
     following,
-    highest,
     latest_before,
     lowest,
     mean,
     numbering,
     sample_stddev,
+    span,
 )
 from rainshed.operators.splits import TRAIN, split_at_time
 from rainshed.plans.inputs import PER_SIDE, complete_rows, labelled_sides
@@ -122,17 +122,16 @@ def hour_index_normalised(
 ) -> DataFrame:
     """Give complete rows an hour index, and a target normalised per network from the train side alone."""
     sides = split_at_time(complete_rows(spark, data_dir), split_at, shared_boundary=False)
-    trained = F.when(F.col("split") == TRAIN, F.col(target))
+    trained = f"if(split = '{TRAIN}', {target}, NULL)"
     rows = with_elapsed_time(
         sides,
         PER_NETWORK,
         origin=lowest("ts"),
         target_center=mean(trained),
         spread=sample_stddev(trained),
-        low=lowest(trained),
-        high=highest(trained),
+        span=span(trained),
     )
-    scale = F.when(F.col("low") == F.col("high"), 1.0).otherwise(F.col("spread"))
+    scale = F.when(F.col("span") == 0, 1.0).otherwise(F.col("spread"))
     return rows.select(
         "network_id",
         "ts",
@@ -164,19 +163,17 @@ def pooled_series_features(
     """Treat all stations' readings as one long irregular series, fill it, and derive order-based features."""
     readings = read_table(spark, data_dir, "station_readings").where(F.col("reading_type") == variable)
     pooled = mean_by_timestamp(readings, POOLED).select("ts", F.col("reading_value").alias("observed"))
-    trailing = with_trailing_window(pooled, POOLED, "observed", timedelta(hours=window_hours))
+    fills = dense_trailing_means(pooled, POOLED, "observed", timedelta(hours=window_hours))
     ordered = with_elapsed_time(
         pooled, POOLED, **numbering(), before=latest_before("observed"), after=following("observed")
     )
-    seq_no, carried = F.col("position") + 1, F.coalesce("observed", "before")
-    fills = trailing.where(F.isnull("observed")).select("ts", "trailing_mean")
-    return ordered.join(fills, "ts", "left").select(
+    return ordered.join(fills, "ts", "left").selectExpr(
         "ts",
-        seq_no.alias("seq_no"),
+        "position + 1 AS seq_no",
         "observed",
-        carried.alias("carried"),
-        F.coalesce("observed", "trailing_mean").alias("rolling_filled"),
+        "coalesce(observed, before) AS carried",
+        "coalesce(observed, trailing_mean) AS rolling_filled",
         "elapsed_time",
-        (carried - F.col("before")).alias("delta"),
-        F.when(seq_no < F.col("length"), F.coalesce("after", carried)).alias("target"),
+        "carried - before AS delta",
+        "if(seq_no < length, coalesce(after, carried), NULL) AS target",
     )

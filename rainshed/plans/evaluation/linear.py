@@ -31,7 +31,7 @@ def rolling_origin_backtest(
     ahead = over_series(complete_rows(spark, data_dir), PER_NETWORK, target=following(RAINFALL), due=following("ts"))
     rows = ahead.where(F.isnotnull("due")).withColumn("week_start", week_start("due"))
     fits = expanding_ridge_fits(rows, PER_NETWORK.keys, "week_start", VARIABLES, "target", penalty)
-    forecast = not_negative(linear_prediction(F.col("coefficients"), VARIABLES))
+    forecast = not_negative(linear_prediction("coefficients", VARIABLES))
     return (
         rows.join(fits.where(F.col("n_train") >= min_train_rows).hint("shuffle_hash"), week)
         .withColumn("forecast", forecast)
@@ -72,8 +72,11 @@ def stacked_forecast(
     weights = least_norm_fit(cases.where(~in_holdout & F.isnotnull("actual")), models, "actual")
     write_json(spark, folder.path("blend.json"), weights and dict(zip(["intercept", *models], weights, strict=True)))
 
-    blend = not_negative(linear_prediction(F.lit(weights).cast("array<double>"), models))
-    holdout = cases.where(in_holdout & F.lit(weights is not None)).withColumn("blend", blend)
+    holdout = (
+        cases.withColumn("weights", F.lit(weights).cast("array<double>"))
+        .where(in_holdout & F.isnotnull("weights"))
+        .withColumn("blend", not_negative(linear_prediction("weights", models)))
+    )
     contenders = holdout.unpivot("actual", ["blend", *models], "model_name", "prediction")
     folder.store("metrics", error_summary(contenders, ["model_name"]))
     return holdout.select("network_id", "ts", "actual", F.col("blend").alias("prediction"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.clock import clock_time
 from rainshed.functions.gates import hard_gate, sigmoid, soft_gate
-from rainshed.functions.values import all_present, whole_times
+from rainshed.functions.values import all_present
 from rainshed.operators.metrics import accuracy, error_summary, mae, occurrence_summary, rmse
 from rainshed.operators.series import PER_NETWORK, over_series, position
 from rainshed.operators.splits import split_at_time
@@ -26,16 +26,19 @@ def gated_forecast_errors(spark: SparkSession, data_dir: str, *, model_name: str
     Forecasts without an observation stay, with null errors.
     """
     outputs = outputs_with_actuals(spark, data_dir).where(F.col("model_name") == model_name)
-    hard, soft = hard_gate("amount", F.col("logit") > 0), soft_gate("amount", sigmoid("logit"))
-    return outputs.where(all_present(["amount", "logit"])).select(
-        "network_id",
-        "ts",
-        "actual",
-        sigmoid("logit").alias("probability"),
-        hard.alias("hard_prediction"),
-        soft.alias("soft_prediction"),
-        F.abs(hard - F.col("actual")).alias("hard_error"),
-        F.abs(soft - F.col("actual")).alias("soft_error"),
+    gates = {"hard": hard_gate("amount", "logit > 0"), "soft": soft_gate("amount", "probability")}
+    return (
+        outputs.where(all_present(["amount", "logit"]))
+        .withColumn("probability", sigmoid("logit"))
+        .withColumns(gates)
+        .selectExpr(
+            "network_id",
+            "ts",
+            "actual",
+            "probability",
+            *(f"{gate} AS {gate}_prediction" for gate in gates),
+            *(f"abs({gate} - actual) AS {gate}_error" for gate in gates),
+        )
     )
 
 
@@ -54,7 +57,7 @@ def sliced_error_metrics(spark: SparkSession, data_dir: str, *, slice_rows: int
     """Cut each model's forecasts into slices by position and measure each, to see where it goes wrong."""
     if slice_rows < 1:
         raise ValueError(f"a slice must hold at least one row, not {slice_rows}")
-    slice_no = whole_times("position", slice_rows).cast("int")
+    slice_no = F.expr(f"int(position div {slice_rows})")
     return (
         over_series(_pairs(spark, data_dir), PER_MODEL, position=position())
         .groupBy(*PER_MODEL.keys, slice_no.alias("slice_no"))
@@ -82,7 +85,7 @@ def model_comparison(
             F.count_distinct("network_id").alias("n_networks"),
             mae("prediction", "actual").alias("mae"),
             rmse("prediction", "actual").alias("rmse"),
-            accuracy(F.col("logit") > 0, "actual").alias("accuracy"),
+            accuracy("logit > 0", "actual").alias("accuracy"),
         )
     )
     # The window sees one row per model.

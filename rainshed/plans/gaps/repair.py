@@ -5,13 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.operators.impute import (
-    Fill,
-    clean,
-    cleaning_losses,
-    fill_gaps,
-    with_trailing_window,
-)
+from rainshed.operators.impute import Fill, clean, cleaning_losses, fill_gaps, with_trailing_window
 from rainshed.operators.metrics import mae, rmse
 from rainshed.operators.resample import mean_by_timestamp
 from rainshed.operators.series import PER_NETWORK, PER_SENSOR, PER_VARIABLE, latest, over_series
@@ -48,7 +42,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of every raw sensor series with its last value; `value_ts` says how old that is."""
     means = mean_by_timestamp(read_table(spark, data_dir, "station_readings"), PER_SENSOR)
     observed = means.select(*PER_SENSOR.keys, "ts", F.col("reading_value").alias("observed"))
-    observed_ts = F.when(F.isnotnull("observed"), F.col("ts"))
+    observed_ts = "if(observed IS NOT NULL, ts, NULL)"
     return over_series(observed, PER_SENSOR, filled=latest("observed"), value_ts=latest(observed_ts))
 
 

@@ -23,14 +23,9 @@ def api_readings_flatten(spark: SparkSession, data_dir: str, output_dir: str | N
     network and variable the entries that have no real timestamp.
     """
     folder = JobFolder.open(spark, output_dir, "api_readings_flatten")
-    typed = feed.with_typed_entries(_parse(read_table(spark, data_dir, "api_pages")))
-    with cached(typed.dropDuplicates(["page_id"])) as pages:
-        n_untimed = F.array_size(F.filter("entries.ts", lambda ts: ts.isNull()))
-        skipped = (
-            pages.where(feed.unusable_reason().isNull())
-            .groupBy(*PER_VARIABLE.keys)
-            .agg(F.sum(F.zeroifnull(n_untimed)).alias("n_entries"))
-        )
+    with cached(_each_page_once(read_table(spark, data_dir, "api_pages"))) as pages:
+        untimed = feed.usable_entries(pages).where("ts IS NULL")
+        skipped = untimed.groupBy(*PER_VARIABLE.keys).agg(F.count("*").alias("n_entries"))
         readings, *_ = run_together(
             spark,
             lambda: folder.store("readings", feed.station_readings(pages).drop("fetched_at")),
@@ -75,8 +70,8 @@ def live_history_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
             values = series_values(spark, data_dir).withColumnRenamed("value", HOURLY_MEAN)
             history.write(values.withColumn("origin", F.lit("kept")), 0)
 
-    with cached(_entry_means(read_table(spark, data_dir, "api_pages"))) as pages:
-        means = mean_by_hour(_entries(pages).where(is_usable()), PER_VARIABLE)
+    with cached(_each_page_once(read_table(spark, data_dir, "api_pages"))) as pages:
+        means = mean_by_hour(feed.entry_means(pages).where(is_usable()), PER_VARIABLE)
         live, *_ = run_together(
             spark,
             lambda: folder.store("live_hours", means),
@@ -101,13 +96,13 @@ def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:
     recent = lookup_join(
         use_all_cores(pages, "page_id"), days, ["network_id", "request_date"], "semi", spread_by="page_id"
     )
-    with cached(feed.with_entry_means(feed.parse_pages(recent)).dropDuplicates(["page_id"])) as parsed:
+    with cached(feed.parse_pages(recent).dropDuplicates(["page_id"])) as parsed:
         failed = (
             parsed.where(F.isnotnull("failure"))
             .groupBy("fetch_id", "network_id", "endpoint", "request_date", "failure")
             .agg(F.count("*").alias("n_pages"))
         )
-        entries = _entries(parsed.join(failed, "fetch_id", "anti"))
+        entries = feed.entry_means(parsed.join(failed, "fetch_id", "anti"))
         hours, _ = run_together(
             folder.spark,
             lambda: folder.store("live_hours", wide_hours(entries, PER_NETWORK)),
@@ -120,10 +115,5 @@ def _parse(pages: DataFrame) -> DataFrame:
     return feed.parse_pages(use_all_cores(pages, "page_id"))
 
 
-def _entry_means(pages: DataFrame) -> DataFrame:
-    """Each page once. Copies are dropped after parsing, when a page is a fraction of its size."""
-    return feed.with_entry_means(_parse(pages)).dropDuplicates(["page_id"])
-
-
-def _entries(pages: DataFrame) -> DataFrame:
-    return pages.where(feed.unusable_reason().isNull()).select(*PER_VARIABLE.keys, F.inline("entries"))
+def _each_page_once(pages: DataFrame) -> DataFrame:
+    return _parse(pages).dropDuplicates(["page_id"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import is_on_the_hour
-from rainshed.functions.values import all_present, is_finite
+from rainshed.functions.values import all_present, finite, is_finite, steady_mean
 from rainshed.operators.features import Features, label_rows
-from rainshed.operators.resample import mean_by_timestamp, merge_variables
+from rainshed.operators.resample import merge_variables
 from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
 from rainshed.operators.splits import split_at_time
 from rainshed.sources.tables import read_table
@@ -54,5 +54,5 @@ def labelled_sides(spark: SparkSession, data_dir: str, features: Features, split
 
 
 def _one_value_per_time(hourly: DataFrame) -> DataFrame:
-    means = mean_by_timestamp(hourly, PER_VARIABLE, HOURLY_MEAN)
-    return means.select(*PER_VARIABLE.keys, "ts", F.col(HOURLY_MEAN).alias("value"))
+    values = hourly.withColumn("value", finite(HOURLY_MEAN))
+    return values.groupBy(*PER_VARIABLE.keys, "ts").agg(steady_mean("value").alias("value"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.clock import HOUR
 from rainshed.functions.gates import sigmoid, soft_gate
-from rainshed.functions.values import all_present, is_finite
+from rainshed.functions.values import is_finite
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.operators.series import PER_NETWORK
 from rainshed.operators.serving import history_records, newest_window_rows, serving_windows, with_validity
@@ -103,10 +103,10 @@ def forecast_chart_rows(
     """Give a dashboard its rows: each network's latest observations, and the forecast for the hour after."""
     latest = first_rows(observed_rainfall(spark, data_dir), PER_NETWORK.keys, n_observations, F.desc("ts"))
     outputs = newest_outputs(read_table(spark, data_dir, "model_outputs").where(F.col("model_name") == model_name))
-    forecasts = outputs.where(all_present(["amount", "logit"])).select(
+    forecasts = outputs.withColumn("probability", sigmoid("logit")).select(
         "network_id",
         (F.col("ts") - HOUR).alias("ts"),
-        F.round(soft_gate("amount", sigmoid("logit")), _DECIMALS).alias("next_hour"),
+        F.round(soft_gate("amount", "probability"), _DECIMALS).alias("next_hour"),
     )
     ts, forecast = F.col("ts"), F.when(F.col("row_no") == 1, F.col("next_hour"))
     points = F.stack(F.lit(2), ts, "actual", F.lit("Actual"), ts + HOUR, forecast, F.lit("Predicted"))

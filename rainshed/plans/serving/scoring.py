@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.functions.gates import hard_gate
-from rainshed.functions.values import all_present, finite
+from rainshed.functions.values import all_present, is_finite
 from rainshed.models.forest import ForestSettings
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.models.persistence import load_model
@@ -48,7 +48,7 @@ def recurrent_hurdle_scores(
     forecaster = RecurrentForecaster.load(read_checkpoint(spark, data_dir, checkpoint))
     rows = window_rows(labelled_sides(spark, data_dir, FEATURES, split_at), _SCORING_SEGMENTS, lookback)
     scored = forecaster.score_two_parts(rows, _SCORING_SEGMENTS, [*PER_SIDE.keys, "ts", "target"], lookback)
-    gated = scored.withColumn("prediction", hard_gate("amount", F.col("probability") > 0.5))
+    gated = scored.withColumn("prediction", hard_gate("amount", "probability > 0.5"))
     folder = JobFolder.open(spark, output_dir, "recurrent_hurdle_scores")
     return publish_forecasts(folder, gated, "target", per=["split"])
 
@@ -84,7 +84,7 @@ def seasonal_forecast_from_saved(
     """
     folder = JobFolder.open(spark, output_dir, "seasonal_forecast_from_saved")
     saved = read_table(spark, data_dir, "seasonal_models")
-    usable = all_present(map(finite, MODEL_TERMS)) & (F.col("sigma2") >= 0)
+    usable = (is_finite(" + ".join(MODEL_TERMS)) & (F.col("sigma2") >= 0)).eqNullSafe(True)
     latest = first_rows(saved.where(usable), PER_NETWORK.keys, 1, F.desc("saved_at"), F.desc("model_id"))
     rows, models, _ = run_together(
         spark,

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Many jobs start with the same stages, whose compiled code the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import parse_clock_time
-from rainshed.functions.values import parse_decimal
+from rainshed.functions.values import derive, parse_decimal
 from rainshed.operators.skew import lookup_join, use_all_cores
 from rainshed.sources.storage import exists, stage
 from rainshed.sources.tables import read_table, table_path
@@ -37,30 +37,23 @@ def read_archive(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFr
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `station_code`, `ts` and `reading_value` to each line, and a `reason` if it is unusable."""
-
-    def field(name: str) -> Column:
-        return _unquote(F.get("fields", F.col(f"layout.{name}")))
-
-    typed = lines.withColumn("fields", _split_fields(F.col("line"))).withColumns(
-        {
-            "station_code": F.nullif(field("station_id"), F.lit("")),
-            "ts": parse_clock_time(field("timestamp"), separators="T "),
-            "reading_value": parse_decimal(field("reading_value")),
-        }
-    )
-    reason = (
-        F.when(F.isnull("fields"), "open_quote")
-        .when(F.array_size("fields") != F.col("layout.n_fields"), "field_count")
-        .when(F.isnull("ts"), "bad_timestamp")
+    fields = derive(lines, fields=_split_fields("line"))
+    texts = derive(fields, **{name: _unquote(f"get(fields, layout.{name})") for name in _WANTED_FIELDS})
+    typed = texts.withColumns(
+        {"ts": parse_clock_time("timestamp", separators="T "), "reading_value": parse_decimal("reading_value")}
     )
-    return typed.withColumn("reason", reason).drop("fields", "layout")
+    reason = """CASE WHEN fields IS NULL THEN 'open_quote'
+                     WHEN size(fields) != layout.n_fields THEN 'field_count'
+                     WHEN ts IS NULL THEN 'bad_timestamp' END"""
+    parsed = derive(typed, station_code="nullif(station_id, '')", reason=reason)
+    return parsed.drop("fields", "layout", "timestamp", "station_id")
 
 
 def _from_table(archive_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = archive_files.where(F.col("file_name").endswith(".csv"))
     lines = (
         use_all_cores(files, "file_id")
-        .withColumn("layout", _layout(F.substring_index("csv_text", "\n", 1)))
+        .withColumn("layout", _layout(r"substring_index(csv_text, '\n', 1)"))
         .select(*FILE_COLUMNS, "layout", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.col("line") != ""))
     )
@@ -83,7 +76,7 @@ def _from_folders(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataF
         F.regexp_extract("file_path", _FOLDER_LAYOUT, 2).alias("reading_type"),
         "file_name",
         F.xxhash64("header").alias("header_hash"),
-        _layout(F.col("header")).alias("layout"),
+        _layout("header").alias("layout"),
     )
     files = stage(files, "archive-headers")
     if misplaced := files.where(F.isnull("network_id")).first():
@@ -97,20 +90,21 @@ def _from_folders(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataF
     return files.select(*FILE_COLUMNS), lines.where(F.col("line") != "")
 
 
-def _layout(header: Column) -> Column:
+def _layout(header: str) -> Column:
     """A file's number of fields, and the index of each wanted one (-1 if it is absent)."""
-    names = F.transform(_split_fields(F.regexp_replace(header, r"^﻿|\r\z", "")), _unquote)
-    indexes = ((F.array_position(names, name) - 1).cast("int").alias(name) for name in _WANTED_FIELDS)
-    return F.struct(F.array_size(names).alias("n_fields"), *indexes)
+    bare = rf"regexp_replace({header}, r'^\x{{FEFF}}|\r\z', '')"
+    names = f"transform({_split_fields(bare)}, field -> {_unquote('field')})"
+    indexes = ", ".join(f"int(array_position({names}, '{name}')) - 1 AS {name}" for name in _WANTED_FIELDS)
+    return F.expr(f"struct(array_size({names}) AS n_fields, {indexes})")
 
 
-def _split_fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if a quote stays open."""
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(n_quotes % 2 == 0, quoted)
+def _split_fields(line: str) -> str:
+    """SQL for a line's fields, still quoted; null if a quote stays open."""
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                    WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0
+                    THEN regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}') END"""
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _unquote(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if({field} LIKE '"%"', {inner}, {field})"""

@@ -1,10 +1,9 @@
 """Logged JSON pages of the live feed, as typed rows. Works on tables and on streams."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rainshed.functions.clock import parse_clock_time
-from rainshed.functions.values import array_sum, finite
+from rainshed.functions.values import derive
 
 # The supported endpoints and the variable that each delivers.
 ENDPOINT_VARIABLES = {
@@ -15,98 +14,81 @@ ENDPOINT_VARIABLES = {
     "rainfall": "rainfall",
 }
 
-# The field `data` of a body. Values stay variants until it is known that they are numbers.
-PAYLOAD_SCHEMA = """struct<
-    readings: array<struct<timestamp: string, data: array<struct<stationId: string, value: variant>>>>,
-    paginationToken: string
->"""
+# Parsers stop at the end of the first value. Inside an envelope, text after the body is an error too.
+_ENVELOPE = """if(http_status = 200, '{"body":[' || body_text || '],"end":true}', NULL)"""
+_ENVELOPE_FIELDS = """
+    body: array<struct<data: struct<
+        readings: array<struct<timestamp: string, data: array<struct<stationId: string, value: {value}>>>>,
+        paginationToken: string
+    >>>,
+    end: boolean
+"""
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit'
+)"""
+_USABLE = "failure IS NULL AND reading_type IS NOT NULL"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace each body by its `entries` and `next_token`, or say in `failure` why it has none.
 
-    `reading_type` is null for an unsupported endpoint.
+    `reading_type` is null for an unsupported endpoint. The few bodies that do not fit the declared
+    schema are parsed again as variants. That tells invalid JSON from a field of the wrong type,
+    which costs only that field.
     """
-    # The parser stops at the end of the first value. In an envelope, text after it is an error too.
-    envelope = F.concat(F.lit('{"body":['), F.col("body_text"), F.lit('],"end":true}'))
-    parsed = F.try_variant_get(
-        F.try_parse_json(F.when(F.col("http_status") == 200, envelope)),
-        "$",
-        f"struct<body: array<struct<data: {PAYLOAD_SCHEMA}>>, end: boolean>",
+    typed = f"from_json({_ENVELOPE}, 'struct<{_ENVELOPE_FIELDS.format(value='double')}, misfit: string>', {_STRICT_JSON})"
+    loose = f"try_cast(try_parse_json(_typed.misfit) AS struct<{_ENVELOPE_FIELDS.format(value='variant')}>)"
+    # Generators keep later filters from being pushed below the parsers, where each would run them again.
+    opened = derive(derive(pages, _typed=f"explode(array({typed}))"), _loose=f"explode(array({loose}))")
+
+    number = "if(schema_of_variant(i.value) IN ('STRING', 'BOOLEAN'), NULL, try_cast(i.value AS DOUBLE))"
+    items = f"transform(e.data, i -> struct(i.stationId AS stationId, {number} AS value))"
+    readings = f"transform(_loose.body[0].data.readings, e -> struct(e.timestamp AS timestamp, {items} AS data))"
+    body = f"""CASE WHEN _typed.misfit IS NULL AND _typed.end AND size(_typed.body) = 1 THEN _typed.body[0]
+                    WHEN _loose.end AND size(_loose.body) = 1
+                    THEN struct(struct({readings} AS readings, _loose.body[0].data.paginationToken) AS data) END"""
+    variables = ", ".join(f"'{endpoint}', '{name}'" for endpoint, name in ENDPOINT_VARIABLES.items())
+    parsed = derive(
+        derive(opened, _body=body),
+        reading_type=f"try_element_at(map({variables}), endpoint)",
+        failure="""CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status != 200 THEN 'http_error'
+                        WHEN _body IS NULL THEN 'invalid_json' END""",
+        entries="_body.data.readings",
+        next_token="nullif(_body.data.paginationToken, '')",
     )
-    # A generator keeps later filters from being pushed below the parser, where each would run it again.
-    opened = pages.withColumn("_parsed", F.explode(F.array(parsed)))
-    valid = F.col("_parsed.end") & (F.array_size("_parsed.body") == 1)
-    payload = F.get("_parsed.body", 0)["data"]
-    failure = (
-        F.when(F.isnull("http_status"), "timeout")
-        .when(F.col("http_status") != 200, "http_error")
-        .when(~valid.eqNullSafe(True), "invalid_json")
-    )
-    variables = F.create_map(*(F.lit(text) for pair in ENDPOINT_VARIABLES.items() for text in pair))
-    columns = {
-        "reading_type": F.try_element_at(variables, F.col("endpoint")),
-        "failure": failure,
-        "entries": F.when(valid, payload["readings"]),
-        "next_token": F.when(valid, F.nullif(payload["paginationToken"], F.lit(""))),
-    }
-    return opened.withColumns(columns).drop("_parsed", "body_text")
-
-
-def unusable_reason() -> Column:
-    """Why a parsed page gives no readings; null if it does."""
-    return F.coalesce("failure", F.when(F.isnull("reading_type"), "unsupported_endpoint"))
+    return parsed.drop("_typed", "_loose", "_body", "body_text")
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
-    pages = parsed.select("page_id", "fetch_id", "network_id", "endpoint", unusable_reason().alias("reason"))
-    return pages.where(F.isnotnull("reason"))
-
-
-def with_typed_entries(parsed: DataFrame) -> DataFrame:
-    """Turn each of the `entries` into its clock time `ts` and its `items` of station code and value."""
-
-    def typed_item(item: Column) -> Column:
-        return F.struct(item["stationId"].alias("station_code"), _number(item["value"]).alias("reading_value"))
+    """The pages that give no readings, with the `reason`."""
+    reason = "coalesce(failure, 'unsupported_endpoint') AS reason"
+    return parsed.where(f"NOT ({_USABLE})").selectExpr("page_id", "fetch_id", "network_id", "endpoint", reason)
 
-    def typed_entry(entry: Column) -> Column:
-        items = F.transform(entry["data"], typed_item)
-        return F.struct(parse_clock_time(entry["timestamp"]).alias("ts"), items.alias("items"))
 
-    return parsed.withColumn("entries", F.transform("entries", typed_entry))
+def usable_entries(parsed: DataFrame) -> DataFrame:
+    """One row per entry of the usable pages: its `entry_no`, its clock time `ts` if real, and its `items`."""
+    entries = parsed.where(_USABLE).selectExpr("*", "posexplode(entries) AS (_index, _entry)")
+    timed = entries.withColumn("ts", parse_clock_time("_entry.timestamp"))
+    return derive(timed, entry_no="_index + 1", items="_entry.data").drop("entries", "_index", "_entry")
 
 
-def with_entry_means(parsed: DataFrame) -> DataFrame:
-    """Reduce each of the `entries` to its clock time `ts` and its stations' mean `reading_value`."""
+def entry_means(parsed: DataFrame) -> DataFrame:
+    """The `usable_entries` with the mean of their stations' numbers as `reading_value`."""
+    numbers = derive(usable_entries(parsed), items="array_compact(items.value)")
+    return derive(numbers, reading_value="try_divide(aggregate(items, 0D, (sum, v) -> sum + v), size(items))")
 
-    def numbers(entry: Column) -> Column:
-        values = F.array_compact(F.transform(entry["data"], lambda item: _number(item["value"])))
-        return F.struct(parse_clock_time(entry["timestamp"]).alias("ts"), values.alias("values"))
 
-    def entry_mean(entry: Column) -> Column:
-        mean = F.try_divide(array_sum(entry["values"]), F.size(entry["values"]))
-        return F.struct(entry["ts"].alias("ts"), mean.alias("reading_value"))
-
-    return parsed.withColumn("entries", F.transform(F.transform("entries", numbers), entry_mean))
-
-
-def station_readings(typed: DataFrame) -> DataFrame:
-    """One row per station value on the usable pages of `with_typed_entries`, with its place on the page."""
-    entries = typed.where(unusable_reason().isNull()).select("*", F.posexplode("entries").alias("e", "entry"))
-    items = entries.where(F.isnotnull("entry.ts")).select("*", F.posexplode("entry.items").alias("i", "item"))
-    return items.select(
+def station_readings(parsed: DataFrame) -> DataFrame:
+    """One row per item of the `usable_entries` that have a time, with its place on the page."""
+    items = usable_entries(parsed).where("ts IS NOT NULL").selectExpr("*", "posexplode(items) AS (index, item)")
+    return items.selectExpr(
         "page_id",
-        (F.col("e") + 1).alias("entry_no"),
-        (F.col("i") + 1).alias("item_no"),
+        "entry_no",
+        "index + 1 AS item_no",
         "network_id",
         "reading_type",
-        "entry.ts",
-        "item.station_code",
-        "item.reading_value",
+        "ts",
+        "item.stationId AS station_code",
+        "item.value AS reading_value",
         "fetched_at",
     )
-
-
-def _number(value: Column) -> Column:
-    """A JSON number. A cast alone would also let texts and booleans through."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(value.try_cast("double")))

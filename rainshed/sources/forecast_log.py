@@ -24,4 +24,4 @@ def newest_outputs(outputs: DataFrame) -> DataFrame:
 def prediction() -> Column:
     """What one of the `newest_outputs` forecasts: its amount, gated if it has log-odds. Null without one."""
     gated = F.isnotnull("amount") & F.isnotnull("logit")
-    return F.when(gated, hard_gate("amount", F.col("logit") > 0)).otherwise(F.col("amount"))
+    return F.when(gated, hard_gate("amount", "logit > 0")).otherwise(F.col("amount"))

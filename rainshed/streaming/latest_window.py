@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rainshed.functions.clock import as_utc_clock, as_utc_instant
+from rainshed.functions.clock import from_micros, to_micros
 from rainshed.functions.values import is_finite
 from rainshed.operators.series import PER_VARIABLE
 from rainshed.sources.storage import JobFolder
@@ -50,7 +50,7 @@ def stream_latest_window(
         .where(is_finite(HOURLY_MEAN))
         .select(
             *_KEYS,
-            F.unix_micros(as_utc_instant("ts")).alias("micros"),
+            to_micros("ts").alias("micros"),
             F.col(HOURLY_MEAN).alias("total"),
             F.lit(1.0).alias("count"),
         )
@@ -80,7 +80,7 @@ def stream_latest_window(
         {
             "n_values": F.size("micros"),
             "status": F.when(F.size("micros") == size, "ready").otherwise("insufficient"),
-            "buffer_times": F.transform("micros", lambda micros: as_utc_clock(F.timestamp_micros(micros))),
+            "buffer_times": F.transform("micros", from_micros),
             "buffer_values": F.zip_with("totals", "counts", lambda total, count: total / count),
         }
     )

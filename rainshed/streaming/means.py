@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import HOUR, as_utc_clock, as_utc_instant, clock_time, hour_start
+from rainshed.functions.clock import HOUR, clock_time, from_micros, hour_start, to_micros
 from rainshed.operators.resample import is_usable
 from rainshed.session import run_together
 from rainshed.sources.hourly_store import SERIES_KEYS, HourlyStore
@@ -96,7 +96,7 @@ def stream_closed_hours(
     moments = (
         stream_table(spark, data_dir, "station_readings", files_per_batch)
         .where(is_usable())
-        .withColumn("event_time", as_utc_instant("ts"))
+        .withColumn("event_time", F.timestamp_micros(to_micros("ts")))
         .withWatermark("event_time", f"{watermark_hours} hours")
         .groupBy(*SERIES_KEYS, F.window("event_time", "1 hour"), "ts")
         .agg(F.avg("reading_value").alias("mean"), F.count("*").alias("n"))
@@ -104,7 +104,7 @@ def stream_closed_hours(
     hours = (
         moments.groupBy(*SERIES_KEYS, F.window("window", "1 hour"))
         .agg(F.avg("mean").alias(HOURLY_MEAN), F.sum("n").alias("n_readings"))
-        .withColumn("ts", as_utc_clock("window.start"))
+        .withColumn("ts", from_micros(F.unix_micros("window.start")))
     )
     consume(hours, folder, closed.write, every_seconds)
     return closed.changes(*closed.versions()).drop("version")
