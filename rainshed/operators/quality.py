@@ -75,7 +75,7 @@ def audit_sensors(readings: DataFrame, series: Series, station: str = "station_i
 
 def value_quantiles(readings: DataFrame, series: Series, levels: Mapping[str, float]) -> DataFrame:
     """Per series, the exact count and extremes of its finite values, and the named approximate quantiles."""
-    value = F.col("reading_value")
+    value = "reading_value"
     sketched = (
         readings.where(is_finite(value))
         .groupBy(*series.keys)

@@ -44,17 +44,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     number = "if(schema_of_variant(i.value) IN ('STRING', 'BOOLEAN'), NULL, try_cast(i.value AS DOUBLE))"
     items = f"transform(e.data, i -> struct(i.stationId AS stationId, {number} AS value))"
     readings = f"transform(_loose.body[0].data.readings, e -> struct(e.timestamp AS timestamp, {items} AS data))"
-    body = f"""CASE WHEN _typed.misfit IS NULL AND _typed.end AND size(_typed.body) = 1 THEN _typed.body[0]
-                    WHEN _loose.end AND size(_loose.body) = 1
-                    THEN struct(struct({readings} AS readings, _loose.body[0].data.paginationToken) AS data) END"""
+    body = f"""CASE
+        WHEN _typed.misfit IS NULL AND _typed.end AND size(_typed.body) = 1
+        THEN struct(_typed.body[0].data.readings, _typed.body[0].data.paginationToken)
+        WHEN _loose.end AND size(_loose.body) = 1
+        THEN struct({readings} AS readings, _loose.body[0].data.paginationToken)
+    END"""
     variables = ", ".join(f"'{endpoint}', '{name}'" for endpoint, name in ENDPOINT_VARIABLES.items())
     parsed = derive(
         derive(opened, _body=body),
         reading_type=f"try_element_at(map({variables}), endpoint)",
         failure="""CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status != 200 THEN 'http_error'
                         WHEN _body IS NULL THEN 'invalid_json' END""",
-        entries="_body.data.readings",
-        next_token="nullif(_body.data.paginationToken, '')",
+        entries="_body.readings",
+        next_token="nullif(_body.paginationToken, '')",
     )
     return parsed.drop("_typed", "_loose", "_body", "body_text")
 
