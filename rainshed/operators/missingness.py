@@ -85,22 +85,23 @@ def _littles_statistic(patterns: Sequence[dict]) -> tuple[int, int, float | None
     )
     varying = np.fmin.reduce(lows) < np.fmax.reduce(highs)
     present = ~np.isnan(means) & varying
+    # Patterns that differ only in a constant column form one group.
+    groups = np.unique(present[present.any(axis=1)], axis=0)
     n_variables = int(varying.sum())
-    dof = int(present.sum()) - n_variables
+    dof = int(groups.sum()) - n_variables
     if n_variables < 2 or dof == 0:
         return n_variables, dof, None, None
 
     centre, covariance = _pairwise_moments(sizes, present, np.nan_to_num(means), np.nan_to_num(covariances))
     statistic = 0.0
-    for size, pattern_mean, has in zip(sizes, means, present, strict=True):
-        if not has.any():
-            continue
+    for has in groups:
         spread = np.sqrt(covariance.diagonal()[has])
         correlation = covariance[np.ix_(has, has)] / np.outer(spread, spread)
         if not np.isfinite(correlation).all() or np.linalg.matrix_rank(correlation, _SINGULAR) < has.sum():
             return n_variables, dof, None, None
-        distance = (pattern_mean - centre)[has] / spread
-        statistic += size * distance @ np.linalg.solve(correlation, distance)
+        members = (present == has).all(axis=1)
+        distance = (np.average(means[members], axis=0, weights=sizes[members]) - centre)[has] / spread
+        statistic += sizes[members].sum() * distance @ np.linalg.solve(correlation, distance)
     return n_variables, dof, statistic, chi_square_tail(statistic, dof)
 
 

@@ -103,7 +103,7 @@ def step_inputs(rows) -> np.ndarray:
 
 
 def sigmoid(z):
-    return 1 / (1 + np.exp(-z))
+    return np.exp(-np.logaddexp(0, -z))
 
 
 def recurrent_output(tensors: dict, head: str, x: np.ndarray, elapsed: np.ndarray) -> np.ndarray:

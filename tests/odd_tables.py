@@ -62,7 +62,7 @@ def hourly_series() -> list[tuple]:
         # Pauses within 2016, and crosses an hour that the tests' time zone skips.
         2: hours(datetime(2015, 12, 30), 60) + hours(datetime(2016, 12, 31), 60) + hours(datetime(2017, 3, 11), 60),
         3: hours(NEW_YEAR - 130 * HOUR, 170),
-        4: hours(NEW_YEAR - 120 * HOUR, 150),
+        4: hours(NEW_YEAR - 140 * HOUR, 180),
         5: hours(NEW_YEAR + 5 * HOUR, 45),
         6: hours(datetime(1969, 12, 31, 22), 4),
         7: [NEW_YEAR],
@@ -75,7 +75,7 @@ def hourly_series() -> list[tuple]:
                     continue
                 if network == 4 and variable in ("rainfall", "wind_speed"):
                     value = 0.0 if variable == "rainfall" else 0.1
-                elif network <= 3 and draw.random() < 0.02 or (network, ts) == (2, datetime(2017, 1, 1)):
+                if (network <= 4 and draw.random() < 0.02) or (network, ts) == (2, datetime(2017, 1, 1)):
                     value = draw.choice(NOT_NUMBERS)
                 rows += [(network, variable, ts, value)] * draw.choice([1] * 20 + [2, 3])
                 if network == 1 and draw.random() < 0.02:
