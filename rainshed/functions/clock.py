@@ -1,20 +1,20 @@
 """Arithmetic on local clock times (`timestamp_ntz`).
 
 Spark's `date_trunc`, `unix_micros` and `timestampdiff` pass through the session's time zone, which
-shifts clock times inside a daylight-saving gap. Everything here works on durations from a fixed
-origin instead, so no result depends on the session.
+shifts clock times inside a daylight-saving gap. Everything here works on durations and on time
+windows instead, so no result depends on the session.
 """
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_HOUR = HOUR // MICROSECOND
 
-# A Monday midnight before every real date, so that periods are counted upwards and weeks line up.
+# A midnight before every real date, so that periods are counted upwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01'"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
@@ -49,7 +49,11 @@ def period_no(ts: str, width: timedelta) -> Column:
 
 
 def period_start(ts: str, width: timedelta) -> Column:
-    return F.expr(f"{_ORIGIN} + {_interval(width)} * {_periods(_ORIGIN, ts, width)}")
+    """The start of the period of the given width that holds `ts`.
+
+    This is a Spark time window, which is plain integer arithmetic. Selecting it drops rows without a time.
+    """
+    return F.window(ts, f"{width // MICROSECOND} microseconds")["start"]
 
 
 def hour_start(ts: str = "ts") -> Column:
@@ -58,15 +62,16 @@ def hour_start(ts: str = "ts") -> Column:
 
 def week_start(ts: str) -> Column:
     """The date of the Monday on or before `ts`."""
-    return period_start(ts, timedelta(weeks=1)).cast("date")
+    return F.expr(f"trunc(CAST({ts} AS DATE), 'week')")
 
 
 def month_start(ts: str = "ts") -> Column:
     return F.expr(f"trunc(CAST({ts} AS DATE), 'month')")
 
 
-def is_on_the_hour(ts: str = "ts") -> Column:
-    return F.expr(f"{_periods(_ORIGIN, ts, MICROSECOND)} % {MICROS_PER_HOUR} = 0")
+def on_the_hour(df: DataFrame) -> DataFrame:
+    """The rows whose `ts` is exactly the start of an hour."""
+    return df.withColumn("_hour", hour_start()).where("ts = _hour").drop("_hour")
 
 
 def micros_between(start: str, end: str) -> Column:

@@ -48,10 +48,6 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def steady_mean(value: str) -> Column:
     """Aggregate: the mean, free of rounding noise when all values are the same.
 

@@ -92,7 +92,8 @@ def dense_trailing_means(df: DataFrame, series: Series, value: str, window: time
         "_at", period_no("ts", MICROSECOND) % (series.block // MICROSECOND)
     )
     inside = f"PARTITION BY {', '.join(group)} ORDER BY _at"
-    before, after = (f"OVER ({inside} {way} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" for way in ("ASC", "DESC"))
+    so_far = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before, after = f"OVER ({inside} ASC {so_far})", f"OVER ({inside} DESC {so_far})"
     ends = derive(
         moved,
         total=f"if(_back = 0, sum(v) {before}, sum(v) {after})",
@@ -113,4 +114,7 @@ def dense_trailing_means(df: DataFrame, series: Series, value: str, window: time
 
 
 def _in_year(year: int | None) -> str:
-    return "false" if year is None else f"(year(ts) = {year})"
+    """As a range of times, which unlike `year(ts)` reaches the file scan."""
+    if year is None:
+        return "false"
+    return f"(ts >= TIMESTAMP_NTZ '{year:04}-01-01' AND ts < TIMESTAMP_NTZ '{year + 1:04}-01-01')"

@@ -7,11 +7,13 @@ on Spark moves whole arrays, and NumPy takes all lags of one in a few calls.
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from rainshed.functions.clock import period_no
+from rainshed.functions.clock import period_start
 from rainshed.functions.values import derive, named
 from rainshed.operators.segments import SEGMENT
 from rainshed.operators.series import BLOCK, Series, SeriesFunction, blocks_with_context, numbering
@@ -23,7 +25,7 @@ def pack_blocks(df: DataFrame, series: Series, columns: Sequence[str], **statist
     `position` is that of the block's first row. `length` and the statistics are the whole series'.
     """
     group = [*series.keys, BLOCK]
-    rows, context = blocks_with_context(df, series.keys, period_no("ts", series.block), numbering() | statistics)
+    rows, context = blocks_with_context(df, series.keys, period_start("ts", series.block), numbering() | statistics)
     packed = rows.groupBy(*group).agg(*named(_rows=f"sort_array(collect_list(struct(ts, {', '.join(columns)})))"))
     arrays = packed.selectExpr(*group, *(f"_rows.{name} AS {name}" for name in columns))
     return arrays.join(context, group, "left").drop(BLOCK)
@@ -53,6 +55,11 @@ def cut_segments(blocks: DataFrame, series: Series, columns: Sequence[str], befo
     )
 
 
+def sum_of_arrays(column: str) -> Column:
+    """Aggregate: the element-wise sum of equally long arrays, combined before the shuffle like any sum."""
+    return vector_to_array(Summarizer.sum(array_to_vector(column)))
+
+
 def per_row(kernel: Callable, returns: str) -> Callable[..., Column]:
     """An Arrow-batched UDF of a function on one packed row, which gets its arrays as NumPy arrays."""
     kind = DataType.fromDDL(returns)

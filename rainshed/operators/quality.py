@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import HOUR, MICROSECOND, hour_start, month_start, period_no, whole_hours_between
 from rainshed.functions.values import finite, is_finite, named
 from rainshed.operators.resample import is_usable
-from rainshed.operators.series import Series, over_blocks, over_series, previous, total
+from rainshed.operators.series import BLOCK, Series, blocks_with_context, over_series, previous, total
 
 # The stations that report at one moment are spread over up to this many tasks.
-_STATION_BLOCKS = 1024
+_STATION_BLOCKS = 64
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 5000
 # 2^14 registers estimate a distinct count with a standard error under 1%.
@@ -69,8 +69,10 @@ def audit_sensors(readings: DataFrame, series: Series, station: str = "station_i
         last_ts="max(ts) FILTER (WHERE n_usable > 0)",
         mean_abs_deviation="try_divide(sum(if(has_peers, deviations, 0)), sum(if(has_peers, n_usable, 0)))",
     )
-    compared = over_blocks(distinct, [*series.keys, "moment"], block, [station], peers)
-    return compared.groupBy(*sensor, "ts").agg(*per_moment).groupBy(*sensor).agg(*per_sensor)
+    moment = [*series.keys, "moment"]
+    rows, totals = blocks_with_context(distinct, moment, block, peers)
+    compared = rows.join(totals, [*moment, BLOCK], "left").groupBy(*moment, BLOCK, station, "ts").agg(*per_moment)
+    return compared.groupBy(*sensor).agg(*per_sensor)
 
 
 def value_quantiles(readings: DataFrame, series: Series, levels: Mapping[str, float]) -> DataFrame:
@@ -86,8 +88,8 @@ def value_quantiles(readings: DataFrame, series: Series, levels: Mapping[str, fl
             F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
-    named = {name: F.col("quantiles")[index] for index, name in enumerate(levels)}
-    return sketched.withColumns(named).drop("quantiles")
+    quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(levels)}
+    return sketched.withColumns(quantiles).drop("quantiles")
 
 
 def station_coverage(readings: DataFrame) -> DataFrame:
@@ -95,14 +97,14 @@ def station_coverage(readings: DataFrame) -> DataFrame:
 
     The readings are sketched once per month; the sketches are then merged for 'all'.
     """
-    station_hour = F.xxhash64("station_id", period_no("ts", HOUR))
     months = (
         readings.where(is_usable())
+        .withColumn("station_hour", F.xxhash64("station_id", hour_start()))
         .groupBy("reading_type", month_start("ts").alias("month"))
         .agg(
             F.count("*").alias("n_readings"),
             F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("stations"),
-            F.hll_sketch_agg(station_hour, _SKETCH_BITS).alias("station_hours"),
+            F.hll_sketch_agg("station_hour", _SKETCH_BITS).alias("station_hours"),
         )
     )
     periods = F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))
@@ -111,7 +113,13 @@ def station_coverage(readings: DataFrame) -> DataFrame:
         .groupBy("reading_type", "period")
         .agg(
             F.sum("n_readings").alias("n_readings"),
-            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"),
-            F.hll_sketch_estimate(F.hll_union_agg("station_hours")).alias("approx_station_hours"),
+            _estimate("stations").alias("approx_stations"),
+            _estimate("station_hours").alias("approx_station_hours"),
         )
     )
+
+
+def _estimate(sketches: str) -> Column:
+    """Aggregate: the distinct count. Merged with itself, a sketch forgets the order in which its rows came."""
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

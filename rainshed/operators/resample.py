@@ -32,11 +32,13 @@ def mean_by_hour(readings: DataFrame, series: Series, value: str = "reading_valu
 
     Averaging in two steps gives every moment the same weight, however many stations reported then.
     """
-    return (
-        mean_by_timestamp(readings, series, value)
-        .groupBy(*series.keys, hour_start().alias("ts"))
-        .agg(F.avg(value).alias(HOURLY_MEAN), F.count(value).alias("n_timestamps"))
-    )
+    return moments_to_hours(mean_by_timestamp(readings, series, value), series, value)
+
+
+def moments_to_hours(moments: DataFrame, series: Series, value: str = "reading_value") -> DataFrame:
+    """The second step of `mean_by_hour`, for rows that already are one per series and time."""
+    hours = moments.groupBy(*series.keys, hour_start().alias("ts"))
+    return hours.agg(F.avg(value).alias(HOURLY_MEAN), F.count(value).alias("n_timestamps"))
 
 
 def merge_variables(
@@ -75,7 +77,10 @@ def time_grid(spans: DataFrame, series: Series, step_micros: int | str = MICROS_
 
 
 def fill_in_hours(hourly: DataFrame, series: Series) -> DataFrame:
-    """Add a row of nulls for every absent hour between a series' first and last."""
+    """Add a row of nulls for every absent hour between a series' first and last.
+
+    The input is read twice, so stage it first if it is costly to compute.
+    """
     spans = hourly.groupBy(*series.keys).agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
     return time_grid(spans, series).join(hourly.hint("merge"), [*series.keys, "ts"], "left")
 

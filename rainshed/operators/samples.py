@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import is_on_the_hour, whole_hours_between
+from rainshed.functions.clock import on_the_hour, whole_hours_between
 from rainshed.functions.values import derive
 from rainshed.operators.features import Features, array_of, with_calendar
 from rainshed.operators.segments import OWN, over_rows, overlap_rows, own_rows
 from rainshed.operators.series import Series, lowest, numbering, over_blocks, over_series, position
-from rainshed.operators.skew import first_rows
+from rainshed.operators.skew import first_rows, shuffle_partitions
 
 ENDS_WINDOW = "ends_window"
 
@@ -40,7 +40,7 @@ def sequence_arrays(labelled: DataFrame, series: Series, features: Features, loo
 
 def with_hour_index(df: DataFrame, series: Series) -> DataFrame:
     """Keep the rows on the hour, number them, and add `time_idx`, the hours since the series began."""
-    rows = over_series(df.where(is_on_the_hour()), series, **numbering(), _origin=lowest("ts"))
+    rows = over_series(on_the_hour(df), series, **numbering(), _origin=lowest("ts"))
     return rows.withColumn("time_idx", whole_hours_between("_origin", "ts")).drop("_origin")
 
 
@@ -79,8 +79,7 @@ def deal_into_batches(samples: DataFrame, series: Series, batch_size: int, seed:
     """
     if batch_size < 1:
         raise ValueError(f"the batch size must be at least 1, not {batch_size}")
-    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.shiftright("_draw", 64 - (8 * partitions).bit_length())
+    block = F.shiftright("_draw", 64 - (8 * shuffle_partitions(samples)).bit_length())
     drawn = samples.withColumn("_draw", _draw(series, seed))
     placed = over_blocks(drawn, [], block, ["_draw", *series.keys, "ts"], {"_place": position()})
     dealt = derive(placed, batch_no=f"_place div {batch_size}", slot_no=f"int(_place % {batch_size})")

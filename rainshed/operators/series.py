@@ -7,7 +7,8 @@ of the job. Here a series is cut into blocks of time instead:
 2. a window over the summaries tells each block what the other blocks contribute;
 3. that context is joined back, and a window inside the block finishes the job.
 
-The rows are shuffled once. Only step 2 sees a key as a whole, at a dozen rows per year of history.
+Only step 2 sees a key as a whole, at a dozen rows per year of history. Steps 1 and 3 share one
+shuffle of the rows if they need the same columns; otherwise step 1 has a narrower one of its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from rainshed.functions.clock import period_no
+from rainshed.functions.clock import period_start
 from rainshed.functions.values import all_present, derive, named
 
 BLOCK = "_block"
@@ -70,7 +71,7 @@ class SeriesFunction(NamedTuple):
 
 def over_series(df: DataFrame, series: Series, /, **functions: SeriesFunction) -> DataFrame:
     """Add or replace one column per function, all in the same pass."""
-    return over_blocks(df, series.keys, period_no("ts", series.block), ["ts"], functions)
+    return over_blocks(df, series.keys, period_start("ts", series.block), ["ts"], functions)
 
 
 def over_blocks(
@@ -104,12 +105,13 @@ def blocks_with_context(
 
 def position() -> SeriesFunction:
     """The number of earlier rows."""
-    return SeriesFunction("count(*)", "sum($part) OVER $so_far - $part", "$part + row_number() OVER $ordered - 1")
+    within_block = "$part + row_number() OVER $ordered - 1"
+    return SeriesFunction("count(ts)", "sum($part) OVER $so_far - $part", within_block)
 
 
 def length() -> SeriesFunction:
     """The number of rows in the series."""
-    return SeriesFunction("count(*)", "sum($part) OVER $all")
+    return SeriesFunction("count(ts)", "sum($part) OVER $all")
 
 
 def numbering() -> dict[str, SeriesFunction]:
@@ -145,10 +147,6 @@ def lowest(value: str) -> SeriesFunction:
     return SeriesFunction(f"min({value})", "min($part) OVER $all")
 
 
-def highest(value: str) -> SeriesFunction:
-    return SeriesFunction(f"max({value})", "max($part) OVER $all")
-
-
 def span(value: str) -> SeriesFunction:
     """The distance between the extreme values; exactly 0 if the series never changes."""
     extremes = f"struct(min({value}) AS low, max({value}) AS high)"

@@ -47,3 +47,12 @@ def use_all_cores(scan: DataFrame, spread_by: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, spread_by) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_evenly(df: DataFrame, *spread_by: str) -> DataFrame:
+    """Shuffle rows that are small for the work they hold, into partitions that are not merged by size."""
+    return df.repartition(shuffle_partitions(df), *spread_by)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

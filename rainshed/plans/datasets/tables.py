@@ -75,13 +75,14 @@ def readings_to_training_table(
 ) -> DataFrame:
     """Go the whole way from station readings to train and test tables: aggregate, clean, label, split.
 
-    Writes `hourly`, `missingness` (from before the filling) and `table`, divided into the two
-    sides. Run again on the same output folder, it reuses the stages that are finished.
+    Writes `measured_hours`, the gapless `hourly`, `missingness` (from before the filling) and `table`,
+    divided into the two sides. Run again on the same output folder, it reuses the finished stages.
     """
     folder = JobFolder.open(spark, output_dir, "readings_to_training_table")
     folder.pin_settings(data_dir=data_dir, split_at=split_at, drop_year=drop_year)
     readings = read_table(spark, data_dir, "station_readings")
-    hourly = folder.store_once("hourly", fill_in_hours(wide_hours(readings, PER_NETWORK), PER_NETWORK))
+    measured = folder.store_once("measured_hours", wide_hours(readings, PER_NETWORK))
+    hourly = folder.store_once("hourly", fill_in_hours(measured, PER_NETWORK))
 
     features = Features()
     labelled = label_rows(clean(hourly, PER_NETWORK, VARIABLES, drop_year), PER_NETWORK, features)

@@ -11,8 +11,8 @@ from rainshed.operators.resample import mean_by_timestamp
 from rainshed.operators.series import PER_NETWORK, PER_SENSOR, PER_VARIABLE, latest, over_series
 from rainshed.operators.splits import split_at_time
 from rainshed.plans.inputs import PER_SIDE, merged_rows, series_values, variable_series
-from rainshed.session import cached, run_together
-from rainshed.sources.storage import JobFolder
+from rainshed.session import run_together
+from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.tables import read_table
 from rainshed.weather import PATCHY_YEAR, RAINFALL, SPLIT_AT, VARIABLES
 
@@ -29,12 +29,12 @@ def clean_hourly_table(
     network's first and last dropped time.
     """
     folder = JobFolder.open(spark, output_dir, "clean_hourly_table")
-    with cached(merged_rows(spark, data_dir)) as wide:
-        cleaned, _ = run_together(
-            spark,
-            lambda: folder.store("cleaned", clean(wide, PER_NETWORK, VARIABLES, drop_year)),
-            lambda: folder.store("dropped", cleaning_losses(wide, PER_NETWORK, VARIABLES, drop_year)),
-        )
+    wide = stage(merged_rows(spark, data_dir), "merged-rows")
+    cleaned, _ = run_together(
+        spark,
+        lambda: folder.store("cleaned", clean(wide, PER_NETWORK, VARIABLES, drop_year)),
+        lambda: folder.store("dropped", cleaning_losses(wide, PER_NETWORK, VARIABLES, drop_year)),
+    )
     return cleaned
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.operators.resample import fill_in_hours, mean_by_hour
+from rainshed.operators.resample import fill_in_hours, moments_to_hours
 from rainshed.operators.series import PER_VARIABLE
-from rainshed.session import cached, run_together
+from rainshed.session import run_together
 from rainshed.sources.archive import FILE_COLUMNS, read_archive
 from rainshed.sources.archive_store import ArchiveStore
 from rainshed.sources.hourly_csv import write_hourly_csv
-from rainshed.sources.storage import JobFolder
+from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.tables import read_table
 
 
@@ -49,8 +49,9 @@ def archive_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
 def archive_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all yearly CSV files into one typed readings table, and set unusable lines aside.
 
-    Writes `readings` (by variable and year), `rejected` (with file and reason) and `files`. Loading
-    a file again replaces its rows and leaves those of other files alone. Returns the whole table.
+    Writes `files`, and `lines`, divided into readings (by variable and year) and rejected lines (with
+    file and reason). Loading a file again replaces its rows and leaves those of other files alone.
+    Returns all stored readings.
     """
     store = ArchiveStore(JobFolder.open(spark, output_dir, "archive_csv_ingest"))
     store.load(*read_archive(spark, data_dir))
@@ -65,13 +66,17 @@ def archive_to_hourly_files(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = JobFolder.open(spark, output_dir, "archive_to_hourly_files")
     _, parsed = read_archive(spark, data_dir)
-    with cached(parsed.drop("line", "station_code")) as lines:
-        means = mean_by_hour(lines.where(F.isnull("reason")), PER_VARIABLE).drop("n_timestamps")
-        unusable = lines.where(F.isnotnull("reason")).groupBy(*FILE_COLUMNS, "reason").count()
-        hourly, _ = run_together(
-            spark,
-            lambda: folder.store("hourly", fill_in_hours(means, PER_VARIABLE)),
-            lambda: folder.store("unusable_lines", unusable.withColumnRenamed("count", "n_lines")),
-        )
+    # One pass gives both a mean per series and time, and a count per file and reason.
+    usable = F.isnull("reason")
+    origin = (F.when(~usable, F.col(name)).alias(name) for name in ("file_id", "file_name"))
+    groups = parsed.groupBy(*PER_VARIABLE.keys, F.when(usable, F.col("ts")).alias("ts"), *origin, "reason")
+    tallies = stage(groups.agg(F.avg("reading_value").alias("reading_value"), F.count("*").alias("n_lines")), "tallies")
+
+    means = moments_to_hours(tallies.where(usable), PER_VARIABLE).drop("n_timestamps")
+    hourly, _ = run_together(
+        spark,
+        lambda: folder.store("hourly", fill_in_hours(means, PER_VARIABLE)),
+        lambda: folder.store("unusable_lines", tallies.where(~usable).select(*FILE_COLUMNS, "reason", "n_lines")),
+    )
     write_hourly_csv(hourly, folder.path("hourly_csv"))
     return hourly

@@ -8,9 +8,9 @@ from rainshed.operators.resample import fill_in_hours, is_usable, mean_by_hour,
 from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
 from rainshed.operators.skew import lookup_join, use_all_cores
 from rainshed.plans.inputs import series_values
-from rainshed.session import cached, run_together
+from rainshed.session import run_together
 from rainshed.sources import feed
-from rainshed.sources.storage import JobFolder
+from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.tables import read_table
 from rainshed.sources.versioned import KeyedTable
 from rainshed.weather import HOURLY_MEAN
@@ -23,15 +23,15 @@ def api_readings_flatten(spark: SparkSession, data_dir: str, output_dir: str | N
     network and variable the entries that have no real timestamp.
     """
     folder = JobFolder.open(spark, output_dir, "api_readings_flatten")
-    with cached(_each_page_once(read_table(spark, data_dir, "api_pages"))) as pages:
-        untimed = feed.usable_entries(pages).where("ts IS NULL")
-        skipped = untimed.groupBy(*PER_VARIABLE.keys).agg(F.count("*").alias("n_entries"))
-        readings, *_ = run_together(
-            spark,
-            lambda: folder.store("readings", feed.station_readings(pages).drop("fetched_at")),
-            lambda: folder.store("unusable_pages", feed.unusable_pages(pages)),
-            lambda: folder.store("skipped_entries", skipped),
-        )
+    pages = _each_page_once(_parse(read_table(spark, data_dir, "api_pages")))
+    untimed = feed.usable_entries(pages).where("ts IS NULL")
+    skipped = untimed.groupBy(*PER_VARIABLE.keys).agg(F.count("*").alias("n_entries"))
+    readings, *_ = run_together(
+        spark,
+        lambda: folder.store("readings", feed.station_readings(pages).drop("fetched_at")),
+        lambda: folder.store("unusable_pages", feed.unusable_pages(pages)),
+        lambda: folder.store("skipped_entries", skipped),
+    )
     return readings
 
 
@@ -70,14 +70,12 @@ def live_history_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
             values = series_values(spark, data_dir).withColumnRenamed("value", HOURLY_MEAN)
             history.write(values.withColumn("origin", F.lit("kept")), 0)
 
-    with cached(_each_page_once(read_table(spark, data_dir, "api_pages"))) as pages:
-        means = mean_by_hour(feed.entry_means(pages).where(is_usable()), PER_VARIABLE)
-        live, *_ = run_together(
-            spark,
-            lambda: folder.store("live_hours", means),
-            lambda: folder.store("unusable_pages", feed.unusable_pages(pages)),
-            store_history,
-        )
+    def store_live_hours() -> DataFrame:
+        pages = _each_page_once(feed.with_entry_means(_parse(read_table(spark, data_dir, "api_pages"))))
+        folder.store("unusable_pages", feed.unusable_pages(pages))
+        return folder.store("live_hours", mean_by_hour(feed.usable_entries(pages).where(is_usable()), PER_VARIABLE))
+
+    live, _ = run_together(spark, store_live_hours, store_history)
     known = history.read(only=lambda rows: rows.join(live, key, "semi")).select(*key, "origin")
     origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
     history.write(live.join(known, key, "left").withColumn("origin", origin), history.next_version())
@@ -96,18 +94,15 @@ def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:
     recent = lookup_join(
         use_all_cores(pages, "page_id"), days, ["network_id", "request_date"], "semi", spread_by="page_id"
     )
-    with cached(feed.parse_pages(recent).dropDuplicates(["page_id"])) as parsed:
-        failed = (
-            parsed.where(F.isnotnull("failure"))
-            .groupBy("fetch_id", "network_id", "endpoint", "request_date", "failure")
-            .agg(F.count("*").alias("n_pages"))
-        )
-        entries = feed.entry_means(parsed.join(failed, "fetch_id", "anti"))
-        hours, _ = run_together(
-            folder.spark,
-            lambda: folder.store("live_hours", wide_hours(entries, PER_NETWORK)),
-            lambda: folder.store("failed_fetches", failed),
-        )
+    parsed = _each_page_once(feed.with_entry_means(feed.parse_pages(recent)))
+    failed = parsed.where(F.isnotnull("failure"))
+    report = failed.groupBy("fetch_id", "network_id", "endpoint", "request_date", "failure")
+    whole = lookup_join(parsed, failed.select("fetch_id").distinct(), ["fetch_id"], "anti", spread_by="page_id")
+    hours, _ = run_together(
+        folder.spark,
+        lambda: folder.store("live_hours", wide_hours(feed.usable_entries(whole), PER_NETWORK)),
+        lambda: folder.store("failed_fetches", report.agg(F.count("*").alias("n_pages"))),
+    )
     return hours
 
 
@@ -115,5 +110,6 @@ def _parse(pages: DataFrame) -> DataFrame:
     return feed.parse_pages(use_all_cores(pages, "page_id"))
 
 
-def _each_page_once(pages: DataFrame) -> DataFrame:
-    return _parse(pages).dropDuplicates(["page_id"])
+def _each_page_once(parsed: DataFrame) -> DataFrame:
+    """Staged, so that several results can follow from one parse, each reading only its own columns."""
+    return stage(parsed.dropDuplicates(["page_id"]), "parsed-pages")

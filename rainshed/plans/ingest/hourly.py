@@ -16,7 +16,7 @@ from rainshed.operators.resample import (
 from rainshed.operators.series import PER_NETWORK, PER_SENSOR, PER_VARIABLE
 from rainshed.sources.hourly_csv import read_hourly_csv
 from rainshed.sources.hourly_store import HourlyStore
-from rainshed.sources.storage import JobFolder, write_json
+from rainshed.sources.storage import JobFolder, stage, write_json
 from rainshed.sources.tables import read_table
 from rainshed.weather import HOURLY_MEAN
 
@@ -36,7 +36,7 @@ def readings_to_hourly(spark: SparkSession, data_dir: str, output_dir: str | Non
     `hourly`, divided by variable.
     """
     means = mean_by_hour(read_table(spark, data_dir, "station_readings"), PER_VARIABLE)
-    hourly = fill_in_hours(means, PER_VARIABLE).fillna({"n_timestamps": 0})
+    hourly = fill_in_hours(stage(means, "hourly-means"), PER_VARIABLE).fillna({"n_timestamps": 0})
     return JobFolder.open(spark, output_dir, "readings_to_hourly").store("hourly", hourly, ["reading_type"])
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import is_on_the_hour
+from rainshed.functions.clock import on_the_hour
 from rainshed.functions.values import all_present, finite, is_finite, steady_mean
 from rainshed.operators.features import Features, label_rows
 from rainshed.operators.resample import merge_variables
@@ -25,7 +25,7 @@ def series_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def values_on_the_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `series_values` that exist and lie exactly on the hour."""
     hourly = read_table(spark, data_dir, "hourly_series")
-    return _one_value_per_time(hourly.where(is_finite(HOURLY_MEAN) & is_on_the_hour()))
+    return _one_value_per_time(on_the_hour(hourly.where(is_finite(HOURLY_MEAN))))
 
 
 def variable_series(spark: SparkSession, data_dir: str, variable: str = RAINFALL) -> DataFrame:

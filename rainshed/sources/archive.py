@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.clock import parse_clock_time
 from rainshed.functions.values import derive, parse_decimal
-from rainshed.operators.skew import lookup_join, use_all_cores
+from rainshed.operators.skew import lookup_join, spread_evenly
 from rainshed.sources.storage import exists, stage
 from rainshed.sources.tables import read_table, table_path
 
@@ -17,6 +17,8 @@ FILE_COLUMNS = ("file_id", "network_id", "reading_type", "file_name")
 
 _WANTED_FIELDS = ("timestamp", "station_id", "reading_value")
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
+# Up to 128K characters, and on to the end of the line.
+_RUN_OF_LINES = r"(?s).{1,131072}+[^\n]*+\n?"
 _FOLDER_LAYOUT = r"/(?:network_id=)?(\d+)/(?:reading_type=)?([^/]+)/[^/]+$"
 
 
@@ -50,14 +52,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _from_table(archive_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A file is a single cell here. It is dealt out in runs of lines, so that many tasks parse a long one."""
     files = archive_files.where(F.col("file_name").endswith(".csv"))
+    runs = files.select(
+        *FILE_COLUMNS,
+        _layout(r"substring_index(csv_text, '\n', 1)").alias("layout"),
+        F.regexp_extract_all("csv_text", F.lit(_RUN_OF_LINES), 0).alias("runs"),
+    ).select(*FILE_COLUMNS, "layout", F.posexplode_outer("runs").alias("run_no", "text"))
     lines = (
-        use_all_cores(files, "file_id")
-        .withColumn("layout", _layout(r"substring_index(csv_text, '\n', 1)"))
-        .select(*FILE_COLUMNS, "layout", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line"))
-        .where((F.col("line_no") > 0) & (F.col("line") != ""))
+        spread_evenly(runs, "file_id", "run_no")
+        .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
+        .where("(run_no > 0 OR line_no > 0) AND line != ''")
     )
-    return files.select(*FILE_COLUMNS), lines.drop("line_no")
+    return files.select(*FILE_COLUMNS), lines.select(*FILE_COLUMNS, "layout", "line")
 
 
 def _from_folders(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

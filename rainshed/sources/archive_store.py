@@ -4,25 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.operators.skew import lookup_join
-from rainshed.session import cached, run_together
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.versioned import KeyedTable, VersionedTable
 
 
 class ArchiveStore:
-    """Every load is a new version. `files` says which load is the current one for each file."""
+    """Every load is a new version of `lines`. `files` says which load is the current one for each file.
+
+    Readings and rejected lines are two partitions of `lines`, so one pass over the archive writes both.
+    """
 
     def __init__(self, folder: JobFolder) -> None:
-        self._spark = folder.spark
-        self._accepted = VersionedTable(
+        self._lines = VersionedTable(
             folder.spark,
-            folder.path("readings"),
-            "file_id bigint, network_id bigint, reading_type string, station_code string, "
-            "ts timestamp_ntz, reading_value double, year int",
-            partition_by=["reading_type", "year"],
-        )
-        self._rejected = VersionedTable(
-            folder.spark, folder.path("rejected"), "file_id bigint, file_name string, reason string, line string"
+            folder.path("lines"),
+            "file_id bigint, network_id bigint, station_code string, ts timestamp_ntz, reading_value double, "
+            "file_name string, reason string, line string, kind string, reading_type string, year int",
+            partition_by=["kind", "reading_type", "year"],
         )
         self.files = KeyedTable(
             folder.spark, folder.path("files"), "file_id bigint, file_name string, load_no int", keys=["file_id"]
@@ -30,26 +28,27 @@ class ArchiveStore:
 
     def load(self, files: DataFrame, parsed_lines: DataFrame) -> None:
         """Store the lines of the given files. The load takes effect when `files` is written, last."""
-        load_no = self.files.next_version()
-        rejected = F.isnotnull("reason")
-        with cached(parsed_lines.withColumn("line", F.when(rejected, F.col("line")))) as lines:
-            run_together(
-                self._spark,
-                lambda: self._accepted.write(lines.where(~rejected).withColumn("year", F.year("ts")), load_no),
-                lambda: self._rejected.write(lines.where(rejected), load_no),
-            )
+        load_no, rejected = self.files.next_version(), F.isnotnull("reason")
+        sorted_out = {
+            "kind": F.when(rejected, "rejected").otherwise("readings"),
+            "year": F.when(~rejected, F.year("ts")),
+            "line": F.when(rejected, F.col("line")),
+        }
+        self._lines.write(parsed_lines.withColumns(sorted_out), load_no)
         self.files.write(files.withColumn("load_no", F.lit(load_no)), load_no)
 
     def readings(self) -> DataFrame:
-        return self._current(self._accepted, spread_by="ts").drop("year")
+        rows = self._current("readings", spread_by="ts")
+        return rows.select("file_id", "network_id", "reading_type", "station_code", "ts", "reading_value")
 
     def rejected_lines(self) -> DataFrame:
-        return self._current(self._rejected, spread_by="line")
+        return self._current("rejected", spread_by="line").select("file_id", "file_name", "reason", "line")
 
-    def _current(self, table: VersionedTable, spread_by: str) -> DataFrame:
+    def _current(self, kind: str, spread_by: str) -> DataFrame:
         loads = self.files.versions()
-        rows = table.changes(*loads)
-        if len(loads) > 1:
-            current = self.files.read().select("file_id", F.col("load_no").alias("version"))
-            rows = lookup_join(rows, current, ["file_id", "version"], "semi", spread_by)
-        return rows.select(*table.columns)
+        # A folder name cannot tell an empty text from null.
+        rows = self._lines.changes(*loads).where(F.col("kind") == kind).fillna({"reading_type": ""})
+        if len(loads) == 1:
+            return rows
+        current = self.files.read().select("file_id", F.col("load_no").alias("version"))
+        return lookup_join(rows, current, ["file_id", "version"], "semi", spread_by)

@@ -36,7 +36,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     schema are parsed again as variants. That tells invalid JSON from a field of the wrong type,
     which costs only that field.
     """
-    typed = f"from_json({_ENVELOPE}, 'struct<{_ENVELOPE_FIELDS.format(value='double')}, misfit: string>', {_STRICT_JSON})"
+    declared = f"struct<{_ENVELOPE_FIELDS.format(value='double')}, misfit: string>"
+    typed = f"from_json({_ENVELOPE}, '{declared}', {_STRICT_JSON})"
     loose = f"try_cast(try_parse_json(_typed.misfit) AS struct<{_ENVELOPE_FIELDS.format(value='variant')}>)"
     # Generators keep later filters from being pushed below the parsers, where each would run them again.
     opened = derive(derive(pages, _typed=f"explode(array({typed}))"), _loose=f"explode(array({loose}))")
@@ -68,22 +69,23 @@ def unusable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"NOT ({_USABLE})").selectExpr("page_id", "fetch_id", "network_id", "endpoint", reason)
 
 
-def usable_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry of the usable pages: its `entry_no`, its clock time `ts` if real, and its `items`."""
-    entries = parsed.where(_USABLE).selectExpr("*", "posexplode(entries) AS (_index, _entry)")
-    timed = entries.withColumn("ts", parse_clock_time("_entry.timestamp"))
-    return derive(timed, entry_no="_index + 1", items="_entry.data").drop("entries", "_index", "_entry")
+def with_entry_means(parsed: DataFrame) -> DataFrame:
+    """Shrink each entry of the parsed pages to its timestamp and the mean `reading_value` of its stations."""
+    numbers = "array_compact(e.data.value)"
+    mean = f"try_divide(aggregate({numbers}, 0D, (sum, v) -> sum + v), array_size({numbers}))"
+    return derive(parsed, entries=f"transform(entries, e -> struct(e.timestamp AS timestamp, {mean} AS reading_value))")
 
 
-def entry_means(parsed: DataFrame) -> DataFrame:
-    """The `usable_entries` with the mean of their stations' numbers as `reading_value`."""
-    numbers = derive(usable_entries(parsed), items="array_compact(items.value)")
-    return derive(numbers, reading_value="try_divide(aggregate(items, 0D, (sum, v) -> sum + v), size(items))")
+def usable_entries(parsed: DataFrame) -> DataFrame:
+    """One row per entry of the usable pages: its `entry_no`, its fields, and its clock time `ts` if that is real."""
+    entries = parsed.where(_USABLE).selectExpr("*", "posexplode(entries) AS (_index, _entry)")
+    fields = entries.selectExpr("* EXCEPT (entries, _index, _entry)", "_index + 1 AS entry_no", "_entry.*")
+    return fields.withColumn("ts", parse_clock_time("timestamp"))
 
 
 def station_readings(parsed: DataFrame) -> DataFrame:
     """One row per item of the `usable_entries` that have a time, with its place on the page."""
-    items = usable_entries(parsed).where("ts IS NOT NULL").selectExpr("*", "posexplode(items) AS (index, item)")
+    items = usable_entries(parsed).where("ts IS NOT NULL").selectExpr("*", "posexplode(data) AS (index, item)")
     return items.selectExpr(
         "page_id",
         "entry_no",

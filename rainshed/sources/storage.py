@@ -28,9 +28,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet in place of what an earlier run wrote there."""
-    if partition_by:
-        # Rebalancing keeps small partitions in one file each and spreads large ones over many tasks.
-        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
 

@@ -99,8 +99,9 @@ class KeyedTable(VersionedTable):
         """Upsert rows with distinct keys."""
         _, versions = self._live(version - 1)
         if len(versions) >= self.compact_after:
-            write_table(self.read(version - 1), self._folder("snapshot", version - 1), self.partition_by)
-        super().write(rows, version)
+            snapshot = self._in_few_files(self.read(version - 1))
+            write_table(snapshot, self._folder("snapshot", version - 1), self.partition_by)
+        super().write(self._in_few_files(rows), version)
 
     def read(
         self, up_to: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
@@ -118,6 +119,10 @@ class KeyedTable(VersionedTable):
         merged = (self.merge(name).alias(name) for name in self.columns if name not in group)
         return rows.groupBy(*group).agg(*merged).select(*self.columns)
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing keeps a small partition in one file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _live(self, up_to: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the versions after it."""
         snapshots = self._committed("snapshot", up_to=up_to)[-1:]

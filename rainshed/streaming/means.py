@@ -54,20 +54,20 @@ def stream_late_readings(
         VersionedTable(spark, folder.path(name), table_schema("station_readings"))
         for name in ("late_readings", "quarantine")
     )
-    published_at, late = hour_start() + (HOUR + timedelta(hours=grace_hours)), F.col("late")
+    delay, late = HOUR + timedelta(hours=grace_hours), F.col("late")
 
     def apply(batch: DataFrame, version: int) -> None:
-        readings = batch.withColumn("late", F.col("received_at") > published_at)
+        readings = batch.where(is_usable()).withColumn("late", F.col("received_at") > hour_start() + delay)
         run_together(
             spark,
             lambda: store.apply(readings, version),
-            lambda: late_readings.write(readings.where(is_usable() & late), version),
-            lambda: quarantine.write(readings.where(~is_usable()), version),
+            lambda: late_readings.write(readings.where(late), version),
+            lambda: quarantine.write(batch.where(~is_usable()), version),
         )
 
     consume(stream_table(spark, data_dir, "station_readings", files_per_batch), folder, apply, every_seconds)
     hours = store.hours.read()
-    published = hours if as_of is None else hours.where(published_at <= clock_time(as_of))
+    published = hours if as_of is None else hours.where(F.col("ts") + delay <= clock_time(as_of))
     return published.groupBy(*SERIES_KEYS, "ts").agg(
         F.max(F.when(~late, F.col(HOURLY_MEAN))).alias("published_mean"),
         F.sum(F.when(~late, F.col("n_readings")).otherwise(0)).alias("n_on_time"),

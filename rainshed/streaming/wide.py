@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.clock import HOUR, clock_time, month_start
 from rainshed.functions.gates import soft_gate
+from rainshed.functions.values import named
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.operators.impute import fill_forward
 from rainshed.operators.resample import fill_in_hours, merge_variables
@@ -46,13 +47,12 @@ def stream_gap_filled_hours(
         partition_by=["month"],
         keys=["network_id", "ts"],
     )
-    spans = KeyedTable(
-        spark, folder.path("spans"), "network_id bigint, since timestamp_ntz, last_ts timestamp_ntz", keys=["network_id"]
-    )
+    spans_schema = "network_id bigint, since timestamp_ntz, last_ts timestamp_ntz"
+    spans = KeyedTable(spark, folder.path("spans"), spans_schema, keys=["network_id"])
 
     def apply(batch: DataFrame, version: int) -> None:
         store.apply(batch.where(F.col("reading_type").isin(*VARIABLES)), version)
-        touched = store.hours.changes(version).groupBy("network_id").agg(F.min("ts").alias("low"), F.max("ts").alias("high"))
+        touched = store.hours.changes(version).groupBy("network_id").agg(*named(low="min(ts)", high="max(ts)"))
         # `since` is the last hour that stays as it is.
         bounds = {"since": F.least(F.col("low") - HOUR, "last_ts"), "last_ts": F.greatest("high", "last_ts")}
         spans.write(touched.join(spans.read(version - 1), "network_id", "left").withColumns(bounds), version)

@@ -5,7 +5,6 @@ from datetime import datetime
 # The measured variables, in the order in which models receive them.
 VARIABLES = ("wind_speed", "air_temperature", "wind_direction", "humidity", "rainfall")
 RAINFALL = "rainfall"
-OUTSIDE_VARIABLES = tuple(name for name in VARIABLES if name != RAINFALL)
 
 HOURLY_MEAN = "reading_value_hourly_mean"
 
