@@ -15,6 +15,7 @@ from rainshed.plans.training import (
     encoder_decoder,
     forest,
     hurdle,
+    pretraining,
     quantiles,
     recurrent,
     resumable,
@@ -95,7 +96,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         encoder_decoder.train_encoder_decoder,
         encoder_decoder.train_exogenous_transformer,
         recurrent.train_time_aware_recurrent,
-        recurrent.sequence_pretraining,
+        recurrent.train_single_head_recurrent,
+        pretraining.sequence_pretraining,
         quantiles.multi_step_quantile_forecast,
     ),
     "serving": (

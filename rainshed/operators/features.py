@@ -72,14 +72,14 @@ def with_elapsed_time(df: DataFrame, series: Series, **more: SeriesFunction) ->
     return rows.withColumn("elapsed_time", elapsed).drop("_previous_ts")
 
 
-def label_rows(complete: DataFrame, series: Series, features: Features) -> DataFrame:
+def label_rows(complete: DataFrame, series: Series, features: Features, **more: SeriesFunction) -> DataFrame:
     """Add elapsed time, deltas, `target` and `occurrence`, and drop the rows that lack any of them.
 
     Neighbours are rows, not hours, so they reach across gaps; only the elapsed time shows that.
-    The result is numbered for `overlap_rows`.
+    The result is numbered for `overlap_rows`. Further series functions share the same pass.
     """
     changing = features.variables if features.deltas else ()
-    functions = numbering() | {f"{name}_delta": previous(name) for name in changing}
+    functions = numbering() | {f"{name}_delta": previous(name) for name in changing} | more
     ahead = features.horizon
     if ahead == 1:
         rows = with_elapsed_time(complete, series, **functions, target=following(features.target))

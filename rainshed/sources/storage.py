@@ -4,6 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -73,23 +74,21 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(int(number) for name, _, number in names if name == prefix and number.isdigit())
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small document such as a run's settings. Times are written as text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small document such as a run's settings. Times are written as text."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
 
 
 @dataclass(frozen=True)
@@ -123,6 +122,6 @@ class JobFolder:
         if not exists(self.spark, self.path("settings.json")):
             self.write_settings(**settings)
             return
-        earlier = read_json(self.spark, self.path("settings.json"))
-        if earlier != json.loads(json.dumps(settings, default=str)):
+        earlier = json.loads(read_bytes(self.spark, self.path("settings.json")))
+        if earlier | json.loads(json.dumps(settings, default=str)) != earlier:
             raise ValueError(f"{self.root} holds work done with other settings: {earlier}")

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -13,11 +14,12 @@ from rainshed.models.neural.forecaster import RecurrentForecaster
 from rainshed.models.neural.layers import Pass
 from rainshed.plans.serving.live import live_rain_forecast
 from rainshed.plans.serving.scoring import recurrent_hurdle_scores, recurrent_single_head_scores
-from rainshed.plans.training.recurrent import sequence_pretraining, train_time_aware_recurrent
+from rainshed.plans.training.pretraining import sequence_pretraining
+from rainshed.plans.training.recurrent import train_single_head_recurrent, train_time_aware_recurrent
 from rainshed.sources.tables import read_table
 from rainshed.weather import VARIABLES
 from tests import by_hand
-from tests.support import add_rows, assert_same_rows, frame_of, run_statement, table_rows
+from tests.support import add_rows, assert_same_rows, frame_of, root_mean_square, run_statement, table_rows
 
 # The models compute in single precision.
 PRECISION = 3e-6
@@ -78,8 +80,9 @@ def test_damaged_checkpoint_is_refused(spark, odd_dir, tmp_path, damage, complai
         (head, epoch, *(damage(*tensor) if tensor[0].endswith("fc1.weight") else tensor))
         for head, epoch, *tensor in table_rows(odd_dir, "checkpoint_tensors")
     ]
+    tensors = read_table(spark, add_rows(tmp_path, "checkpoint_tensors", rows), "checkpoint_tensors")
     with pytest.raises(ValueError, match=complaint):
-        RecurrentForecaster.load(read_table(spark, add_rows(tmp_path, "checkpoint_tensors", rows), "checkpoint_tensors"))
+        RecurrentForecaster.load(tensors)
 
 
 @pytest.mark.parametrize(
@@ -87,7 +90,7 @@ def test_damaged_checkpoint_is_refused(spark, odd_dir, tmp_path, damage, complai
     [
         (recurrent.regressor(3), (5, 6, 4)),
         (recurrent.single_head(3), (5, 6, 4)),
-        (attention_forecaster(6, 2, width=8, n_heads=2, patch=3), (5, 1, 6 + 7 * 2)),
+        (attention_forecaster(6, 2, width=8, n_heads=2, max_patch=3), (5, 1, 6 + 7 * 2)),
     ],
     ids=["regressor", "single_head", "attention"],
 )
@@ -133,13 +136,32 @@ def assert_beats_constant_forecasts(tensors, data_dir):
 
 def test_trained_checkpoint_has_skill_and_loads(spark, sample_dir, tmp_path):
     assert_beats_constant_forecasts(train_time_aware_recurrent(spark, sample_dir, tmp_path), sample_dir)
-    RecurrentForecaster.load(spark.read.parquet(str(tmp_path / "checkpoint")))
+    scores = recurrent_hurdle_scores(spark, sample_dir, checkpoint=str(tmp_path / "checkpoint_tensors"))
+    assert_same_rows(scores.where("split = 'test'").drop("split"), pq.read_table(tmp_path / "forecasts"), PRECISION)
     epochs = json.loads((tmp_path / "settings.json").read_text())["epochs"]
     for _, losses in pd.read_parquet(tmp_path / "losses").sort_values("epoch_no").groupby("head_name"):
         assert list(losses.epoch_no) == list(range(1, epochs + 1))
         assert losses.train_loss.iloc[-1] < losses.train_loss.iloc[0] and losses.val_loss.notna().all()
 
 
+def test_single_head_learns_another_target_and_reports_losses_in_its_unit(spark, sample_dir, tmp_path):
+    found = train_single_head_recurrent(spark, sample_dir, tmp_path, target="humidity", deltas=False).toPandas()
+    error = root_mean_square(found.prediction - found.target)
+    assert error < 0.7 * found.target.std()
+    assert pd.read_parquet(tmp_path / "losses").val_loss.iloc[-1] == pytest.approx(error**2, rel=1e-4)
+
+
+def test_resumed_recurrent_training_ends_where_an_unbroken_run_does(spark, odd_dir, tmp_path):
+    unbroken = train_time_aware_recurrent(spark, odd_dir, tmp_path, epochs=3).toArrow()
+    # The same folder, so the new run must pass over the checkpoints of the longer one.
+    train_time_aware_recurrent(spark, odd_dir, tmp_path, epochs=1)
+    assert_same_rows(train_time_aware_recurrent(spark, odd_dir, tmp_path, epochs=3, resume=True), unbroken, PRECISION)
+    assert list(pd.read_parquet(tmp_path / "losses").epoch_no) == [1, 1, 2, 2, 3, 3]
+    assert sorted(path.name for path in (tmp_path / "checkpoints/run=2").iterdir()) == ["epoch=1", "epoch=3"]
+    with pytest.raises(ValueError, match="other settings"):
+        train_time_aware_recurrent(spark, odd_dir, tmp_path, lookback=12, resume=True)
+
+
 def test_pretrained_encoder_predicts_changes_and_gives_a_head_start(spark, sample_dir, tmp_path):
     report = sequence_pretraining(spark, sample_dir, tmp_path / "encoder").toPandas()
     assert set(report.source) == {"hourly_series", "station_readings"}
@@ -150,5 +172,5 @@ def test_pretrained_encoder_predicts_changes_and_gives_a_head_start(spark, sampl
         train_time_aware_recurrent(spark, sample_dir, tmp_path / name, epochs=1, **settings)
         return pd.read_parquet(tmp_path / name / "losses").sort_values("head_name").val_loss.to_numpy()
 
-    warm = losses_after_one_epoch("warm", encoder=str(tmp_path / "encoder/checkpoint"))
+    warm = losses_after_one_epoch("warm", encoder=str(tmp_path / "encoder/checkpoint_tensors"))
     assert (warm < losses_after_one_epoch("cold")).all()

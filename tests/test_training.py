@@ -119,10 +119,10 @@ def test_resumed_training_ends_where_an_unbroken_run_does(spark, sample_dir, tmp
     folder = tmp_path / "unbroken"
     unbroken = train_resume_from_checkpoint(spark, sample_dir, folder, stops=(60,)).toPandas()
     pd.testing.assert_frame_equal(unbroken, history[:6].assign(resumed=False))
-    checkpoint = folder / "checkpoints/epoch=70/state.json"
+    checkpoint = folder / "checkpoints/run=1/epoch=70/state.npz"
     checkpoint.parent.mkdir()
     # Made up for the test: a checkpoint that a crash cut short.
-    checkpoint.write_text('{"epoch_no": 70, "progr')
+    checkpoint.write_bytes((folder / "checkpoints/run=1/epoch=60/state.npz").read_bytes()[:-100])
     continued = train_resume_from_checkpoint(spark, sample_dir, folder, stops=(70,)).toPandas()
     pd.testing.assert_frame_equal(continued, history[:7].assign(resumed=[False] * 6 + [True]))
 
