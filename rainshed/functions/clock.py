@@ -19,11 +19,15 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01'"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
-def clock_time(moment: datetime) -> Column:
-    """A literal local clock time."""
+def clock_literal(moment: datetime) -> str:
+    """SQL for a local clock time."""
     if moment.tzinfo is not None:
         raise ValueError(f"{moment} has a time zone; a local clock time is needed here")
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+
+def clock_time(moment: datetime) -> Column:
+    return F.expr(clock_literal(moment))
 
 
 def on_local_clock(instant: datetime, utc_offset_minutes: str) -> Column:

@@ -33,6 +33,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         hourly.timestamp_means,
         hourly.readings_to_hourly,
         hourly.station_regular_grid,
+        hourly.import_hourly_folder,
         hourly.merge_hourly_folder,
         hourly.hourly_incremental_upsert,
         feed.api_readings_flatten,
@@ -65,6 +66,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         stationarity.seasonal_difference,
         stationarity.adf_test,
         stationarity.kpss_test,
+        stationarity.stationarity_report,
         stationarity.differencing_order,
         profiles.rain_climatology,
         profiles.reading_quantiles_approx,
@@ -82,6 +84,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         sequences.sequence_samples,
         sequences.shuffled_training_batches,
         sequences.encoder_decoder_samples,
+        sequences.scaled_encoder_samples,
     ),
     "training": (
         configured.train_from_config,
@@ -91,6 +94,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         hurdle.train_hurdle_ensemble,
         resumable.train_resume_from_checkpoint,
         seasonal.train_seasonal_arima,
+        seasonal.train_any_order_seasonal,
         seasonal.seasonal_order_search,
         seasonal.seasonal_exogenous_forecast,
         encoder_decoder.train_encoder_decoder,
@@ -112,6 +116,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "evaluation": (
         logged.gated_forecast_errors,
+        logged.forecast_errors,
         logged.regression_metrics,
         logged.occurrence_metrics,
         logged.sliced_error_metrics,

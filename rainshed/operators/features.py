@@ -65,6 +65,12 @@ def with_calendar(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", *(f"CAST({test} AS INT) AS {name}" for name, test in _CALENDAR_FLAGS.items()))
 
 
+def calendar_columns_in(df: DataFrame) -> list[str]:
+    """The one-hot columns that any row would switch on."""
+    seen = df.selectExpr(*(f"any({test}) AS {name}" for name, test in _CALENDAR_FLAGS.items())).first()
+    return [name for name in CALENDAR_COLUMNS if seen[name]]
+
+
 def with_elapsed_time(df: DataFrame, series: Series, **more: SeriesFunction) -> DataFrame:
     """Add the hours since the previous row (0 on the first), and any other series functions."""
     rows = over_series(df, series, _previous_ts=previous("ts"), **more)

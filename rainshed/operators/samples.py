@@ -7,7 +7,7 @@ from rainshed.functions.clock import on_the_hour, whole_hours_between
 from rainshed.functions.values import derive
 from rainshed.operators.features import Features, array_of, with_calendar
 from rainshed.operators.segments import OWN, over_rows, overlap_rows, own_rows
-from rainshed.operators.series import Series, lowest, numbering, over_blocks, over_series, position
+from rainshed.operators.series import Series, SeriesFunction, lowest, numbering, over_blocks, over_series, position
 from rainshed.operators.skew import first_rows, shuffle_partitions
 
 ENDS_WINDOW = "ends_window"
@@ -38,9 +38,9 @@ def sequence_arrays(labelled: DataFrame, series: Series, features: Features, loo
     return windows.where(ENDS_WINDOW).select(*series.keys, *columns)
 
 
-def with_hour_index(df: DataFrame, series: Series) -> DataFrame:
+def with_hour_index(df: DataFrame, series: Series, **more: SeriesFunction) -> DataFrame:
     """Keep the rows on the hour, number them, and add `time_idx`, the hours since the series began."""
-    rows = over_series(on_the_hour(df), series, **numbering(), _origin=lowest("ts"))
+    rows = over_series(on_the_hour(df), series, **numbering(), _origin=lowest("ts"), **more)
     return rows.withColumn("time_idx", whole_hours_between("_origin", "ts")).drop("_origin")
 
 

@@ -31,6 +31,7 @@ _FRAMES = {
     "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
 }
 _POOLED_MEAN = "try_divide(sum($part.n * $part.mean) OVER $all, sum($part.n) OVER $all)"
+_POOLED_SPAN = "max($part.high) OVER $all - min($part.low) OVER $all"
 
 
 @dataclass(frozen=True)
@@ -149,20 +150,24 @@ def lowest(value: str) -> SeriesFunction:
 
 def span(value: str) -> SeriesFunction:
     """The distance between the extreme values; exactly 0 if the series never changes."""
-    extremes = f"struct(min({value}) AS low, max({value}) AS high)"
-    return SeriesFunction(extremes, "max($part.high) OVER $all - min($part.low) OVER $all")
+    return SeriesFunction(f"struct(min({value}) AS low, max({value}) AS high)", _POOLED_SPAN)
 
 
 def mean(value: str) -> SeriesFunction:
     return SeriesFunction(f"struct(count({value}) AS n, avg({value}) AS mean)", _POOLED_MEAN)
 
 
-def sample_stddev(value: str) -> SeriesFunction:
-    """Pooled from the spread within and between blocks, which avoids subtracting large squares."""
+def sample_stddev(value: str, if_constant: float | None = None) -> SeriesFunction:
+    """Pooled from the spread within and between blocks, which avoids subtracting large squares.
+
+    `if_constant` stands in for the result where there is only one distinct value.
+    """
     squares = f"$part.n * ($part.variance + pow($part.mean - {_POOLED_MEAN}, 2))"
+    pooled = f"sqrt(try_divide(sum({squares}) OVER $all, sum($part.n) OVER $all - 1))"
+    moments = f"count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance"
     return SeriesFunction(
-        f"struct(count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance)",
-        f"sqrt(try_divide(sum({squares}) OVER $all, sum($part.n) OVER $all - 1))",
+        f"struct({moments}, min({value}) AS low, max({value}) AS high)",
+        pooled if if_constant is None else f"if({_POOLED_SPAN} = 0, {if_constant}D, {pooled})",
     )
 
 

@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import clock_time
+from rainshed.functions.clock import clock_literal, clock_time
 from rainshed.functions.values import derive
+from rainshed.operators.series import SeriesFunction, mean, sample_stddev
 
 TRAIN, TEST = "train", "test"
 
@@ -32,3 +33,13 @@ def split_off_latest(numbered: DataFrame, test_share: float) -> DataFrame:
 
 def side(df: DataFrame, name: str) -> DataFrame:
     return df.where(F.col("split") == name)
+
+
+def train_side_scales(value: str, at: datetime) -> dict[str, SeriesFunction]:
+    """Series functions for `target_center` and `target_scale`, from the rows up to `at` alone.
+
+    They are the mean and the sample standard deviation, which is 1 if the values never vary. Both
+    are null for a series that starts later.
+    """
+    known = f"if(ts <= {clock_literal(at)}, {value}, NULL)"
+    return {"target_center": mean(known), "target_scale": sample_stddev(known, if_constant=1.0)}

@@ -21,15 +21,17 @@ _WITH_TARGET = (*VARIABLES, "target")
 _FLAT = 1e-9
 
 
-def autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 40) -> DataFrame:
+def autocorrelation(spark: SparkSession, data_dir: str, *, variable: str | None = None, max_lag: int = 40) -> DataFrame:
     """Measure each hourly series' autocorrelation, with its 95% band. Gaps are closed up."""
-    lags = correlogram(values_on_the_hour(spark, data_dir), PER_VARIABLE, "value", max_lag)
+    lags = correlogram(values_on_the_hour(spark, data_dir, variable), PER_VARIABLE, "value", max_lag)
     return lags.select(*PER_VARIABLE.keys, "lag_no", "n", "acf", "band")
 
 
-def partial_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 40) -> DataFrame:
+def partial_autocorrelation(
+    spark: SparkSession, data_dir: str, *, variable: str | None = None, max_lag: int = 40
+) -> DataFrame:
     """Measure each hourly series' partial autocorrelation, up to half its length, to choose AR orders."""
-    lags = correlogram(values_on_the_hour(spark, data_dir), PER_VARIABLE, "value", max_lag)
+    lags = correlogram(values_on_the_hour(spark, data_dir, variable), PER_VARIABLE, "value", max_lag)
     return lags.where(2 * F.col("lag_no") <= F.col("n")).select(*PER_VARIABLE.keys, "lag_no", "n", "pacf")
 
 
@@ -37,7 +39,7 @@ def seasonal_correlogram(
     spark: SparkSession, data_dir: str, *, variable: str = RAINFALL, period: int = 24, cycles: int = 3
 ) -> DataFrame:
     """Show what correlation is left after ordinary and seasonal differencing, to choose seasonal orders."""
-    values = values_on_the_hour(spark, data_dir).where(F.col("reading_type") == variable)
+    values = values_on_the_hour(spark, data_dir, variable)
     differenced = difference(values, PER_NETWORK, "value", Differencing(period=period))
     lag = F.col("lag_no")
     return (

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.operators.features import Features
+from rainshed.functions.clock import HOUR
+from rainshed.functions.values import derive
+from rainshed.operators.features import Features, label_rows
 from rainshed.operators.samples import (
     ENDS_WINDOW,
     deal_into_batches,
@@ -14,27 +16,40 @@ from rainshed.operators.samples import (
     window_rows,
     with_hour_index,
 )
-from rainshed.operators.series import PER_NETWORK
-from rainshed.operators.splits import TRAIN, side, split_at_time
+from rainshed.operators.series import PER_NETWORK, SeriesFunction
+from rainshed.operators.splits import TRAIN, side, split_at_time, train_side_scales
 from rainshed.plans.inputs import PER_SIDE, complete_rows, labelled_sides
-from rainshed.weather import LOOKBACK, RAINFALL, SEED, SPLIT_AT
+from rainshed.weather import LOOKBACK, RAINFALL, SEED, SPLIT_AT, VARIABLES
 
 
 def sequence_samples(
     spark: SparkSession,
     data_dir: str,
     *,
+    variables: tuple[str, ...] = VARIABLES,
+    target: str = RAINFALL,
     lookback: int = LOOKBACK,
     horizon: int = 1,
-    target: str = RAINFALL,
+    deltas: bool = True,
     split_at: datetime = SPLIT_AT,
+    straddle: bool = False,
+    max_gap_hours: float | None = None,
 ) -> DataFrame:
     """Cut each network's feature rows into overlapping samples for the recurrent models.
 
     A sample is `lookback` consecutive rows of one side, labelled by the target of its last row.
+    With `straddle`, a test sample may begin on the train side. `max_gap_hours` leaves out samples
+    with a longer elapsed time in any row.
     """
-    features = Features(target=target, horizon=horizon)
-    return sequence_arrays(labelled_sides(spark, data_dir, features, split_at), PER_SIDE, features, lookback)
+    features = Features(variables, target, horizon, deltas)
+    labelled = label_rows(complete_rows(spark, data_dir, variables), PER_NETWORK, features)
+    if straddle:
+        samples = split_at_time(sequence_arrays(labelled, PER_NETWORK, features, lookback), split_at)
+    else:
+        samples = sequence_arrays(split_at_time(labelled, split_at), PER_SIDE, features, lookback)
+    if max_gap_hours is not None:
+        samples = samples.where(F.array_max("elapsed_times") <= max_gap_hours)
+    return samples.select(*PER_SIDE.keys, *samples.drop(*PER_SIDE.keys).columns)
 
 
 def shuffled_training_batches(
@@ -77,7 +92,43 @@ def encoder_decoder_samples(
     )
 
 
-def indexed_sides(spark: SparkSession, data_dir: str, split_at: datetime) -> DataFrame:
+def scaled_encoder_samples(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: int = LOOKBACK,
+    prediction_length: int = 3,
+    target: str = RAINFALL,
+    split_at: datetime = SPLIT_AT,
+) -> DataFrame:
+    """Build encoder-decoder samples for several hours ahead, with the target normalised per network.
+
+    `ts` and `time_idx` are the first decoder hour's. `relative_time_idx` counts the hours of
+    `known_features` from there, in encoder lengths. Absent hours are bridged from the past, but the
+    last decoder hour is always observed. A network without train rows stays unscaled.
+    """
+    if lookback < 1 or prediction_length < 1:
+        raise ValueError("the encoder and the decoder each need at least one hour")
+    sides = indexed_sides(spark, data_dir, split_at, **train_side_scales(target, split_at))
+    sides = sides.fillna({"target_center": 0.0, "target_scale": 1.0})
+    scaled = derive(sides, **{target: f"try_divide({target} - target_center, target_scale)"})
+    # A sample is built at its last hour, from one long encoder whose end then moves to the decoder.
+    moved = prediction_length - 1
+    return encoder_decoder_arrays(scaled, PER_SIDE, Features(target=target), lookback + moved).select(
+        *PER_SIDE.keys,
+        (F.col("ts") - moved * HOUR).alias("ts"),
+        (F.col("time_idx") - moved).alias("time_idx"),
+        F.lit(lookback).alias("encoder_length"),
+        F.lit([hour / lookback for hour in range(-lookback, prediction_length)]).alias("relative_time_idx"),
+        "target_center",
+        "target_scale",
+        F.slice("past", 1, lookback).alias("encoder_target"),
+        F.array_append(F.slice("past", lookback + 1, moved), F.col(target)).alias("decoder_target"),
+        F.col("known").alias("known_features"),
+    )
+
+
+def indexed_sides(spark: SparkSession, data_dir: str, split_at: datetime, **more: SeriesFunction) -> DataFrame:
     """The complete rows on the hour, indexed from each network's start and then split without overlap."""
-    indexed = with_hour_index(complete_rows(spark, data_dir), PER_NETWORK)
+    indexed = with_hour_index(complete_rows(spark, data_dir), PER_NETWORK, **more)
     return split_at_time(indexed, split_at, shared_boundary=False)

@@ -10,6 +10,7 @@ from rainshed.functions.values import all_present
 from rainshed.operators.features import (
     CALENDAR_COLUMNS,
     Features,
+    calendar_columns_in,
     calendar_columns_seen,
     label_rows,
     with_calendar,
@@ -19,19 +20,9 @@ from rainshed.operators.features import (
 from rainshed.operators.impute import clean, dense_trailing_means
 from rainshed.operators.missingness import missing_counts
 from rainshed.operators.resample import fill_in_hours, mean_by_timestamp, wide_hours
-from rainshed.operators.series import (
-    PER_NETWORK,
-    Series,
-    following,
-    latest_before,
-    lowest,
-    mean,
-    numbering,
-    sample_stddev,
-    span,
-)
-from rainshed.operators.splits import TRAIN, split_at_time
-from rainshed.plans.inputs import PER_SIDE, complete_rows, labelled_sides
+from rainshed.operators.series import PER_NETWORK, Series, following, latest_before, lowest, numbering
+from rainshed.operators.splits import split_at_time, split_off_latest, train_side_scales
+from rainshed.plans.inputs import PER_SIDE, complete_rows
 from rainshed.session import run_together
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import read_table
@@ -46,21 +37,33 @@ def supervised_table(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    variables: tuple[str, ...] = VARIABLES,
     target: str = RAINFALL,
     horizon: int = 1,
     deltas: bool = True,
     occurrence: bool = True,
+    seen_calendar_only: bool = False,
     split_at: datetime = SPLIT_AT,
+    shared_boundary: bool = True,
+    test_share: float | None = None,
 ) -> DataFrame:
     """Build the table that models learn from: values, elapsed time, deltas, calendar flags and target.
 
-    Features are made before splitting, and the row at `split_at` is on both sides. Writes `table`,
-    divided into the two sides.
+    Features are made before splitting. With a `shared_boundary` the row at `split_at` is on both
+    sides; a `test_share` holds out each network's latest rows instead. `seen_calendar_only` leaves
+    out flags that no row switches on. Writes `table`, divided into the two sides.
     """
-    features = Features(target=target, horizon=horizon, deltas=deltas)
+    features = Features(variables, target, horizon, deltas)
+    complete = complete_rows(spark, data_dir, variables)
+    labelled = label_rows(complete, PER_NETWORK, features)
+    if test_share is None:
+        sides = split_at_time(labelled, split_at, shared_boundary)
+    else:
+        sides = split_off_latest(labelled, test_share)
     labels = ["target", "occurrence"] if occurrence else ["target"]
-    table = with_calendar(labelled_sides(spark, data_dir, features, split_at)).select(
-        *PER_SIDE.keys, "ts", *VARIABLES, "elapsed_time", *labels, *features.delta_columns, *CALENDAR_COLUMNS
+    calendar = calendar_columns_in(complete) if seen_calendar_only else CALENDAR_COLUMNS
+    table = with_calendar(sides).select(
+        *PER_SIDE.keys, "ts", *variables, "elapsed_time", *labels, *features.delta_columns, *calendar
     )
     return JobFolder.open(spark, output_dir, "supervised_table").store("table", table, ["split"])
 
@@ -123,17 +126,7 @@ def hour_index_normalised(
 ) -> DataFrame:
     """Give complete rows an hour index, and a target normalised per network from the train side alone."""
     sides = split_at_time(complete_rows(spark, data_dir), split_at, shared_boundary=False)
-    trained = f"if(split = '{TRAIN}', {target}, NULL)"
-    rows = with_elapsed_time(
-        sides,
-        PER_NETWORK,
-        origin=lowest("ts"),
-        target_center=mean(trained),
-        spread=sample_stddev(trained),
-        span=span(trained),
-    )
-    scale = F.when(F.col("span") == 0, 1.0).otherwise(F.col("spread"))
-    return rows.select(
+    return with_elapsed_time(sides, PER_NETWORK, origin=lowest("ts"), **train_side_scales(target, split_at)).select(
         "network_id",
         "ts",
         whole_hours_between("origin", "ts").alias("time_idx"),
@@ -141,8 +134,8 @@ def hour_index_normalised(
         "split",
         target,
         "target_center",
-        scale.alias("target_scale"),
-        F.try_divide(F.col(target) - F.col("target_center"), scale).alias(f"{target}_scaled"),
+        "target_scale",
+        F.try_divide(F.col(target) - F.col("target_center"), "target_scale").alias(f"{target}_scaled"),
     )
 
 

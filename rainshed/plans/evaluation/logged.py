@@ -42,6 +42,18 @@ def gated_forecast_errors(spark: SparkSession, data_dir: str, *, model_name: str
     )
 
 
+def forecast_errors(spark: SparkSession, data_dir: str, *, start: int = 0, stop: int | None = None) -> DataFrame:
+    """List every model's forecasts beside the observations, as a chart of both curves and their error needs.
+
+    The pairs of a network and model are numbered from 0 in time order. `start` and `stop` zoom in
+    on the positions from the one up to, but not including, the other.
+    """
+    numbered = over_series(_pairs(spark, data_dir), PER_MODEL, position=position()).where(F.col("position") >= start)
+    shown = numbered if stop is None else numbered.where(F.col("position") < stop)
+    error = F.abs(F.col("prediction") - F.col("actual"))
+    return shown.select(*PER_MODEL.keys, "position", "ts", "actual", "prediction", error.alias("abs_error"))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute MAE, MSE, RMSE and R² of every model's logged forecasts in every network."""
     return error_summary(outputs_with_actuals(spark, data_dir), PER_MODEL.keys)

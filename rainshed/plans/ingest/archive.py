@@ -10,7 +10,7 @@ from rainshed.sources.archive import FILE_COLUMNS, read_archive
 from rainshed.sources.archive_store import ArchiveStore
 from rainshed.sources.hourly_csv import write_hourly_csv
 from rainshed.sources.storage import JobFolder, stage
-from rainshed.sources.tables import read_table
+from rainshed.sources.tables import read_table, table_entry
 
 
 def archive_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def archive_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 def archive_to_hourly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn yearly CSV files into a gapless hourly series per network and variable.
 
-    Writes `hourly_csv` (a folder per variable), the same rows as the table `hourly`, and
+    Writes `hourly_csv` (a folder per variable), the same rows as the table `hourly_series`, and
     `unusable_lines` (counts per file and reason), each in place of an earlier run's.
     """
     folder = JobFolder.open(spark, output_dir, "archive_to_hourly_files")
@@ -75,7 +75,7 @@ def archive_to_hourly_files(spark: SparkSession, data_dir: str, output_dir: str
     means = moments_to_hours(tallies.where(usable), PER_VARIABLE).drop("n_timestamps")
     hourly, _ = run_together(
         spark,
-        lambda: folder.store("hourly", fill_in_hours(means, PER_VARIABLE)),
+        lambda: folder.store(table_entry("hourly_series"), fill_in_hours(means, PER_VARIABLE)),
         lambda: folder.store("unusable_lines", tallies.where(~usable).select(*FILE_COLUMNS, "reason", "n_lines")),
     )
     write_hourly_csv(hourly, folder.path("hourly_csv"))

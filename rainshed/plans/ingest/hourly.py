@@ -17,8 +17,8 @@ from rainshed.operators.series import PER_NETWORK, PER_SENSOR, PER_VARIABLE
 from rainshed.sources.hourly_csv import read_hourly_csv
 from rainshed.sources.hourly_store import HourlyStore
 from rainshed.sources.storage import JobFolder, stage, write_json
-from rainshed.sources.tables import read_table
-from rainshed.weather import HOURLY_MEAN
+from rainshed.sources.tables import read_table, table_entry
+from rainshed.weather import HOURLY_MEAN, VARIABLES
 
 DELIVERY_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 1, 5))
 
@@ -33,11 +33,12 @@ def readings_to_hourly(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Aggregate station readings to a gapless hourly series per network and variable.
 
     An hour's value is the mean of its per-timestamp means; an hour without any is null. Writes
-    `hourly`, divided by variable.
+    the table `hourly_series`, divided by variable, from which analysis and training can go on.
     """
     means = mean_by_hour(read_table(spark, data_dir, "station_readings"), PER_VARIABLE)
     hourly = fill_in_hours(stage(means, "hourly-means"), PER_VARIABLE).fillna({"n_timestamps": 0})
-    return JobFolder.open(spark, output_dir, "readings_to_hourly").store("hourly", hourly, ["reading_type"])
+    folder = JobFolder.open(spark, output_dir, "readings_to_hourly")
+    return folder.store(table_entry("hourly_series"), hourly, ["reading_type"])
 
 
 def station_regular_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +48,36 @@ def station_regular_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.select(*PER_SENSOR.keys, "ts", "step_seconds", "inferred", "reading_value")
 
 
+def import_hourly_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    network_id: int | None = None,
+    time_column: str = "timestamp",
+    value_column: str = HOURLY_MEAN,
+) -> DataFrame:
+    """Turn hourly CSV files, one set per variable, into the table `hourly_series` that other jobs read.
+
+    Give `network_id` if the files have no such column.
+    """
+    hourly = read_hourly_csv(spark, data_dir, network_id, time_column, value_column).where(F.isnotnull("ts"))
+    return JobFolder.open(spark, output_dir, "import_hourly_folder").store(table_entry("hourly_series"), hourly)
+
+
 def merge_hourly_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, network_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    network_id: int | None = None,
+    variables: tuple[str, ...] = VARIABLES,
 ) -> DataFrame:
     """Merge a folder of hourly CSV files, one set per variable, into a wide table that loses no time.
 
     Give `network_id` if the files have no such column. Writes `wide`.
     """
-    wide = merge_variables(read_hourly_csv(spark, data_dir, network_id), PER_NETWORK)
+    wide = merge_variables(read_hourly_csv(spark, data_dir, network_id), PER_NETWORK, variables=variables)
     return JobFolder.open(spark, output_dir, "merge_hourly_folder").store("wide", wide)
 
 

@@ -1,5 +1,6 @@
 """The views of the input tables that many jobs start from."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ def series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_value_per_time(read_table(spark, data_dir, "hourly_series"))
 
 
-def values_on_the_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `series_values` that exist and lie exactly on the hour."""
+def values_on_the_hour(spark: SparkSession, data_dir: str, variable: str | None = None) -> DataFrame:
+    """The `series_values` that exist and lie exactly on the hour, of one variable or of all."""
     hourly = read_table(spark, data_dir, "hourly_series")
+    if variable is not None:
+        hourly = hourly.where(F.col("reading_type") == variable)
     return _one_value_per_time(on_the_hour(hourly.where(is_finite(HOURLY_MEAN))))
 
 
@@ -38,19 +41,20 @@ def observed_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return variable_series(spark, data_dir).where(F.isnotnull("value")).withColumnRenamed("value", "actual")
 
 
-def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per network and time, with a column for each of the five variables."""
-    return merge_variables(read_table(spark, data_dir, "hourly_series"), PER_NETWORK)
+def merged_rows(spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """One row per network and time, with a column for each variable."""
+    return merge_variables(read_table(spark, data_dir, "hourly_series"), PER_NETWORK, variables=variables)
 
 
-def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `merged_rows` that have all five variables."""
-    return merged_rows(spark, data_dir).where(all_present(VARIABLES))
+def complete_rows(spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """The `merged_rows` that have every variable."""
+    return merged_rows(spark, data_dir, variables).where(all_present(variables))
 
 
 def labelled_sides(spark: SparkSession, data_dir: str, features: Features, split_at: datetime) -> DataFrame:
     """The `complete_rows` with features and target, split by time; the boundary row is on both sides."""
-    return split_at_time(label_rows(complete_rows(spark, data_dir), PER_NETWORK, features), split_at)
+    labelled = label_rows(complete_rows(spark, data_dir, features.variables), PER_NETWORK, features)
+    return split_at_time(labelled, split_at)
 
 
 def _one_value_per_time(hourly: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rainshed.functions.values import all_present, is_finite
 from rainshed.models.forest import ForestSettings
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.models.persistence import load_model
-from rainshed.models.seasonal import MODEL_TERMS, forecast_seasonal
+from rainshed.models.seasonal.first_order import MODEL_TERMS, forecast_seasonal
 from rainshed.operators.differencing import Differencing
 from rainshed.operators.features import Features, label_rows, newest_feature_rows, with_calendar
 from rainshed.operators.resample import wide_hours

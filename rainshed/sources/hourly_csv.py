@@ -17,13 +17,19 @@ def write_hourly_csv(hourly: DataFrame, folder: str) -> None:
     writer.partitionBy("reading_type").csv(folder, header=True)
 
 
-def read_hourly_csv(spark: SparkSession, folder: str, network_id: int | None = None) -> DataFrame:
-    """All hourly files below a folder in one scan, in the shape of the table `hourly_series`.
+def read_hourly_csv(
+    spark: SparkSession,
+    folder: str,
+    network_id: int | None = None,
+    time_column: str = "timestamp",
+    value_column: str = HOURLY_MEAN,
+) -> DataFrame:
+    """One hourly file, or all below a folder in one scan, in the shape of the table `hourly_series`.
 
     Give `network_id` if the files belong to one network and have no column for it. A file whose
     header differs from the declared one fails the read. Offsets on timestamps are dropped.
     """
-    columns = f"timestamp string, {HOURLY_MEAN} double"
+    columns = f"`{time_column}` string, `{value_column}` double"
     files = spark.read.csv(
         str(folder),
         schema=f"network_id bigint, {columns}" if network_id is None else columns,
@@ -38,6 +44,6 @@ def read_hourly_csv(spark: SparkSession, folder: str, network_id: int | None = N
     return files.select(
         F.col("network_id") if network_id is None else F.lit(network_id).cast("bigint").alias("network_id"),
         variable.otherwise(F.regexp_extract(path, _FILE_STEM, 1)).alias("reading_type"),
-        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
-        HOURLY_MEAN,
+        F.col(f"`{time_column}`").cast("timestamp_ntz").alias("ts"),
+        F.col(f"`{value_column}`").alias(HOURLY_MEAN),
     )

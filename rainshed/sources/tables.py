@@ -80,8 +80,13 @@ SCHEMAS = {
 }
 
 
+def table_entry(name: str) -> str:
+    """A job that stores a table under this entry makes its output folder a data folder for other jobs."""
+    return f"{name}.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{table_entry(name)}"
 
 
 def table_schema(name: str) -> str:

@@ -106,7 +106,8 @@ def station_readings() -> list[tuple]:
     tick = timedelta(milliseconds=1500)
     rows += [(4, 1, "", NEW_YEAR + k * tick, float(k), NEW_YEAR) for k in range(4)]
     rows += [(4, 2, "rainfall", NEW_YEAR + k * HOUR, value, NEW_YEAR) for k, value in ((200, 1.0), (224, None))]
-    rows += [(5, 1, "rainfall", None, None, NEW_YEAR), (6, 1, "rainfall", datetime(1969, 12, 31, 23, 30), None, NEW_YEAR)]
+    rows.append((5, 1, "rainfall", None, None, NEW_YEAR))
+    rows.append((6, 1, "rainfall", datetime(1969, 12, 31, 23, 30), None, NEW_YEAR))
     draw.shuffle(rows)
     return rows
 
@@ -185,7 +186,8 @@ def api_pages() -> list[tuple]:
         for day in (today - timedelta(back) for back in days):
             for endpoint, variable in {**ENDPOINT_VARIABLES, "Rainfall": "rainfall"}.items():
                 listed = entries(variable, day, n_hours)
-                log(network, endpoint, day, (None, 200, page_body(listed[:9], "t")), ("t", 200, page_body(listed[8:], "")))
+                first, second = page_body(listed[:9], "t"), page_body(listed[8:], "")
+                log(network, endpoint, day, (None, 200, first), ("t", 200, second))
 
     good = entries("rainfall", today, 2)
     when = "2024-01-10T03:10:00"
@@ -197,12 +199,13 @@ def api_pages() -> list[tuple]:
         {"timestamp": when},
         None,
         "text",
-        {"timestamp": when, "data": [{"stationId": "W1", "value": value} for value in ("0.2", "NaN", True, None, 7, 8)]},
+        {"timestamp": when, "data": [{"stationId": "W1", "value": v} for v in ("0.2", "NaN", True, None, 7, 8)]},
         {"timestamp": when, "data": [None, 3, {"value": 1e2}, {"stationId": "W9", "value": [1]}]},
     ]
     log(1, "rainfall", today, (None, 200, page_body(misfits)))
     log(1, "rainfall", today, (None, 200, page_body(good, "a")), ("a", 200, page_body(good)[:-20]))
-    log(1, "rainfall", today, (None, 200, page_body(good, "a")), ("a", 200, page_body(good, "b")), ("b", 200, page_body([], "a")))
+    circle = ("a", 200, page_body(good, "b")), ("b", 200, page_body([], "a"))
+    log(1, "rainfall", today, (None, 200, page_body(good, "a")), *circle)
     log(1, "rainfall", today, (None, 502, "<html>"), (None, 200, page_body(good, "a")), ("A", 200, page_body(good)))
     log(1, "rainfall", today, ("a", 200, page_body(good)), ("", 200, page_body(good)))
     for body in (page_body(good) + " x", page_body(good) + ",{}", page_body(good).replace('"', "'"), "", None):
@@ -224,8 +227,9 @@ def model_outputs() -> list[tuple]:
             for model in ("hurdle", "forest", "transformer", "seasonal", "Forest"):
                 amount = draw.gauss(0.2, 0.3) if draw.random() > 0.05 else draw.choice(NOT_NUMBERS)
                 logit = draw.choice([draw.gauss(0, 2)] * 20 + [0.0, 750.0, -750.0, *NOT_NUMBERS])
-                exact = (network, model) == (4, "Forest")
-                row = (next(output_ids), network, model, ts, 0.0 if exact else amount, logit if model == "hurdle" else None)
+                if (network, model) == (4, "Forest"):
+                    amount = 0.0
+                row = (next(output_ids), network, model, ts, amount, logit if model == "hurdle" else None)
                 rows += [row] * draw.choice([1] * 20 + [2])
     draw.shuffle(rows)
     return rows

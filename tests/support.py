@@ -58,7 +58,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual = actual.toArrow()
     if isinstance(expected, list):
         columns = list(zip(*expected, strict=True)) or [[]] * actual.num_columns
-        arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, actual.schema, strict=True)]
+        typed = zip(columns, actual.schema.types, strict=True)
+        arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
         expected = pa.table(arrays, names=actual.column_names)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows

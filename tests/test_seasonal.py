@@ -8,11 +8,18 @@ import pandas as pd
 import pytest
 
 from rainshed.functions.clock import HOUR
-from rainshed.models.seasonal import fit_seasonal, forecast_seasonal
+from rainshed.models.seasonal.any_order import Orders, fit_any_order
+from rainshed.models.seasonal.first_order import fit_seasonal, forecast_seasonal
+from rainshed.models.seasonal.projection import project_future
 from rainshed.operators.differencing import Differencing
 from rainshed.operators.series import PER_NETWORK, numbering, over_series
 from rainshed.plans.serving.scoring import seasonal_forecast_from_saved
-from rainshed.plans.training.seasonal import seasonal_exogenous_forecast, seasonal_order_search, train_seasonal_arima
+from rainshed.plans.training.seasonal import (
+    seasonal_exogenous_forecast,
+    seasonal_order_search,
+    train_any_order_seasonal,
+    train_seasonal_arima,
+)
 from rainshed.session import small_table
 from rainshed.weather import SPLIT_AT, VARIABLES
 from tests import by_hand
@@ -97,12 +104,14 @@ def test_exogenous_forecast_continues_what_the_regressors_leave(spark, data_dir,
         model, later = models.loc[network], rows[n_train:]
         explained = rows[list(VARIABLES[:4])].to_numpy() @ model.slopes
         rest = (rows.rainfall - explained).to_numpy()[:n_train]
-        levels, margins = by_hand.seasonal_forecast(rest, model.ar, model.ma, model.seasonal_ar, model.sigma2, len(later))
+        terms = model.ar, model.ma, model.seasonal_ar, model.sigma2
+        levels, margins = by_hand.seasonal_forecast(rest, *terms, len(later))
         levels += explained[n_train:]
+        steps = zip(later.ts, later.rainfall, levels, margins, strict=True)
         assert rows.rainfall[:n_train].any() or not levels.any()
         expected += [
             (network, ts, step, actual, level, level - margin, level + margin)
-            for step, (ts, actual, level, margin) in enumerate(zip(later.ts, later.rainfall, levels, margins, strict=True), 1)
+            for step, (ts, actual, level, margin) in enumerate(steps, 1)
         ]
     assert_same_rows(forecasts, expected)
 
@@ -117,7 +126,8 @@ def test_long_series_in_many_segments_recovers_its_model(spark):
     rows = [(1, datetime(2020, 1, 1) + t * HOUR, y[t], outside[t]) for t in range(len(y))]
     series, schema = PER_NETWORK.in_segments_of(1000), "network_id bigint, ts timestamp_ntz, value double, x double"
     history, future = (
-        over_series(small_table(spark, part, schema), series, **numbering()) for part in (rows[:n_train], rows[n_train:])
+        over_series(small_table(spark, part, schema), series, **numbering())
+        for part in (rows[:n_train], rows[n_train:])
     )
     models = fit_seasonal(history, series, Differencing(), regressors=["x"]).cache()
     model = models.first()
@@ -130,3 +140,59 @@ def test_long_series_in_many_segments_recovers_its_model(spark):
     found = forecast_seasonal(models, history, future, series, Differencing(), ["x"]).orderBy("ts").toPandas()
     np.testing.assert_allclose(found.forecast, levels + (y - rest)[n_train:], atol=1e-6)
     np.testing.assert_allclose(found.upper_95 - found.forecast, margins, rtol=1e-9)
+
+
+def test_higher_orders_are_recovered_and_forecast_by_their_recursion(spark):
+    def expected_next(y, e, ar, seasonal_ma):
+        """The (2, 0, 0)(0, 1, 1, 6) model."""
+        return y[-6] + ar[0] * (y[-1] - y[-7]) + ar[1] * (y[-2] - y[-8]) + seasonal_ma * e[-6]
+
+    def continued(y, e, shocks, *terms):
+        y, e = list(y), list(e)
+        for shock in shocks:
+            y.append(expected_next(y, e, *terms) + shock)
+            e.append(shock)
+        return np.array(y[-len(shocks) :])
+
+    n_train, n_test, rest = 6000, 900, [0.0] * 8
+    y = continued(rest, rest, np.random.default_rng(0).normal(size=n_train + n_test), (0.5, -0.3), -0.6)
+    rows = [(1, datetime(2020, 1, 1) + t * HOUR, value) for t, value in enumerate(y)]
+    series, schema = PER_NETWORK.in_segments_of(700), "network_id bigint, ts timestamp_ntz, value double"
+    models = fit_any_order(small_table(spark, rows[:n_train], schema), series, Orders((2, 0, 0), (0, 1, 1, 6))).cache()
+    model = models.first()
+    assert (*model.ar, *model.seasonal_ma, model.sigma2) == pytest.approx((0.5, -0.3, -0.6, 1), abs=0.04)
+
+    terms, errors = (model.ar, model.seasonal_ma[0]), list(rest)
+    for t in range(8, n_train):
+        errors.append(y[t] - expected_next(y[:t], errors, *terms))
+    future = over_series(small_table(spark, rows[n_train:], schema), series, **numbering())
+    found = project_future(models, future, series).orderBy("ts").toPandas()
+    np.testing.assert_allclose(found.forecast, continued(y[:n_train], errors, np.zeros(n_test), *terms), atol=1e-8)
+    responses = continued(rest, rest, np.eye(n_test)[0], *terms)
+    margins = 1.959964 * np.sqrt(model.sigma2 * np.cumsum(responses**2))
+    np.testing.assert_allclose(found.upper_95 - found.forecast, margins, rtol=1e-9)
+
+
+def test_any_order_fit_leaves_the_least_variance(spark, data_dir):
+    def variance(y, ar, ma, seasonal_ar):
+        """What the model's filter, cut off after 1050 lags, leaves of the differenced series."""
+        w = np.diff(y[24:] - y[:-24])
+        weights = np.convolve(np.convolve([1, -ar], [1, *[0] * 23, -seasonal_ar]), (-ma) ** np.arange(1051))
+        return np.sum(np.convolve(w, weights[:1051]) ** 2) / len(w)
+
+    sides = rainfall_sides(data_dir)
+    rivals = {model.network_id: model for model in train_seasonal_arima(spark, data_dir).collect()}
+    models = train_any_order_seasonal(spark, data_dir, pdq=(1, 1, 1), seasonal_pdq=(1, 1, 0, 24)).collect()
+    assert {model[:3] for model in models} == {model[:3] for model in rivals.values()}
+    for model in models:
+        y, terms = sides[model.network_id][0], np.array([*model.ar, *model.ma, *model.seasonal_ar])
+        assert model.sigma2 == pytest.approx(variance(y, *terms), rel=1e-8)
+        nearby = np.clip(terms + np.array(list(product((-0.03, 0, 0.03), repeat=3))), -0.99, 0.99)
+        assert model.sigma2 <= 1.0001 * min(variance(y, *other) for other in (*nearby, rivals[model.network_id][3:6]))
+
+
+def test_model_without_coefficients_repeats_the_last_value(spark, odd_dir, tmp_path):
+    train_any_order_seasonal(spark, odd_dir, tmp_path, pdq=(0, 1, 0), seasonal_pdq=(0, 0, 0, 24))
+    forecasts = pd.read_parquet(tmp_path / "forecasts")
+    last_values = {network: y[-1] for network, (y, _) in rainfall_sides(odd_dir).items() if len(y)}
+    assert len(forecasts) and (forecasts.forecast == forecasts.network_id.map(last_values)).all()

@@ -15,7 +15,7 @@ from rainshed.operators.series import Series
 from rainshed.operators.stationarity import dickey_fuller, kpss
 from rainshed.plans.analysis.correlation import pairplot_sample, partial_autocorrelation, seasonal_correlogram
 from rainshed.plans.analysis.profiles import reading_quantiles_approx, station_coverage_approx
-from rainshed.plans.analysis.stationarity import adf_test, differencing_order, kpss_test
+from rainshed.plans.analysis.stationarity import adf_test, differencing_order, kpss_test, stationarity_report
 from rainshed.plans.gaps.reports import mcar_test
 from rainshed.session import small_table
 from rainshed.weather import VARIABLES
@@ -78,6 +78,22 @@ def test_kpss(spark, data_dir):
     assert_same_rows(kpss_test(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("d", [0, 1])
+def test_report_joins_both_tests(spark, odd_dir, d):
+    report = stationarity_report(spark, odd_dir, d=d).toPandas().set_index(["network_id", "reading_type"])
+    assert {"stationary", "untested"} < set(report.verdict)
+    for key, x in each_series(odd_dir):
+        x = (x.diff()[x.index.to_series().diff() == HOUR] if d else x).to_numpy()
+        if fit := by_hand.dickey_fuller(x):
+            row, kpss_stat = report.loc[key], by_hand.kpss(x)[1]
+            assert (row.n, row.adf_stat, row.kpss_stat) == pytest.approx((len(x), fit[1], kpss_stat))
+            assert -3.8 < row.adf_critical_1 < -3.43 < row.adf_critical_5 < -2.86 < row.adf_critical_10 < -2.56
+            votes = int(row.adf_p < 0.05) + int(kpss_stat <= 0.463)
+            assert row.verdict == ("unit_root", "inconclusive", "stationary")[votes]
+        else:
+            assert report.verdict.get(key) == ("untested" if len(x) else None)
+
+
 def test_differencing_order(spark, data_dir):
     def last_trial(x):
         for d in range(3):
@@ -106,7 +122,7 @@ def test_segments_shorter_than_the_lags_change_nothing(spark, statistic):
     noise = np.random.default_rng(0).normal(size=(300, 2))
     rows = [(datetime(2023, 1, 1) + k * HOUR, u, v) for k, (u, v) in enumerate(noise.cumsum(axis=0) + 3 * noise)]
     df = small_table(spark, rows, "ts timestamp_ntz, u double, v double").selectExpr("*", "month(ts) AS key")
-    in_pieces = statistic(df, Series(("key",), timedelta(hours=11), segment_rows=6))
+    in_pieces = statistic(df, Series(("key",), timedelta(hours=11), segment_rows=4))
     assert_same_rows(in_pieces, statistic(df, Series(("key",))).toArrow())
 
 
@@ -165,6 +181,13 @@ def test_coverage_estimates_are_close(spark, data_dir):
         assert station_hours == pytest.approx(len(rows.drop_duplicates(["station_id", "hour"])), rel=0.05, abs=2)
 
 
+def test_repeated_and_reordered_rows_leave_coverage_estimates_alone(spark, sample_dir, tmp_path):
+    rows = [row for row in table_rows(sample_dir, "station_readings") if row[2] == "rainfall"]
+    once = station_coverage_approx(spark, add_rows(tmp_path, "station_readings", rows)).drop("n_readings").toArrow()
+    repeated = station_coverage_approx(spark, add_rows(tmp_path, "station_readings", rows[::-2]))
+    assert_same_rows(repeated.drop("n_readings"), once)
+
+
 def test_pairplot_sample_is_even_and_reproducible(spark, odd_dir, tmp_path):
     merged = frame_of("merged_rows", odd_dir)
     eligible = merged.assign(target=merged.groupby("network_id").rainfall.shift(-1)).dropna()

@@ -65,7 +65,8 @@ def forecasts_by_hand(data_dir) -> list[tuple]:
     for network, rows in frame_of("station_grid", data_dir).groupby("network_id"):
         window = rows.assign(**{f"{name}_delta": rows[name].diff() for name in VARIABLES}).dropna().tail(24)
         if len(window) == 24:
-            (amount,), (chance,) = by_hand.two_part_output(data_dir, by_hand.step_inputs(window)[None], np.ones((1, 24)))
+            inputs = by_hand.step_inputs(window)[None]
+            (amount,), (chance,) = by_hand.two_part_output(data_dir, inputs, np.ones((1, 24)))
             outcomes[network] = "success", window.ts.max() + HOUR, chance, max(0, amount * chance)
     assert {outcome[0] for outcome in outcomes.values()} == {"success", "insufficient"}
     return [(network, *outcome) for network, outcome in outcomes.items()]
@@ -117,6 +118,7 @@ def test_late_and_unusable_readings_are_set_aside(spark, odd_dir, tmp_path):
 
 
 def test_closed_hour_is_final(spark, tmp_path):
-    for rows in ([reading(0, 1.0), reading(20, 1.0), reading(40, 1.0)], [reading(0, 9.0), reading(20, 3.0), reading(60, 1.0)]):
+    for batch in ({0: 1.0, 20: 1.0, 40: 1.0}, {0: 9.0, 20: 3.0, 60: 1.0}):
+        rows = [reading(hour, value) for hour, value in batch.items()]
         closed = stream_closed_hours(spark, add_rows(tmp_path, "station_readings", rows), tmp_path / "out")
     assert_same_rows(closed, [(1, "rainfall", NEW_YEAR, 1.0, 1), (1, "rainfall", NEW_YEAR + 20 * HOUR, 2.0, 2)])

@@ -95,9 +95,8 @@ def test_holdout_of_one_network_never_changes_forecasts_for_another(spark, odd_d
         (network, name, ts, value + 50 if network == 5 else value)
         for network, name, ts, value in table_rows(odd_dir, "hourly_series")
     ]
-    first, second = (
-        job(spark, data_dir).where("network_id != 5") for data_dir in (odd_dir, add_rows(tmp_path, "hourly_series", altered))
-    )
+    data_dirs = odd_dir, add_rows(tmp_path, "hourly_series", altered)
+    first, second = (job(spark, data_dir).where("network_id != 5") for data_dir in data_dirs)
     assert not first.isEmpty()
     assert_same_rows(first, second.toArrow(), 1e-6)
 
