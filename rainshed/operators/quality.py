@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import HOUR, MICROSECOND, hour_start, month_start, period_no, whole_hours_between
+from rainshed.functions.clock import HOUR, hour_start, month_start, whole_hours_between
 from rainshed.functions.values import finite, is_finite, named
 from rainshed.operators.resample import is_usable
-from rainshed.operators.series import BLOCK, Series, blocks_with_context, over_series, previous, total
+from rainshed.operators.series import Series, over_series, previous
 
 # The stations that report at one moment are spread over up to this many tasks.
-_STATION_BLOCKS = 64
+_STATION_SALTS = 32
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 5000
 # 2^14 registers estimate a distinct count with a standard error under 1%.
@@ -40,24 +40,34 @@ def outages(readings: DataFrame, series: Series, fill_hours: int) -> DataFrame:
 
 def audit_sensors(readings: DataFrame, series: Series, station: str = "station_id") -> DataFrame:
     """Per station of each series: unusable, repeated and conflicting rows, and its distance from its peers."""
-    sensor = [*series.keys, station]
+    sensor, moment = [*series.keys, station], [*series.keys, "ts"]
+    salt = F.pmod(F.hash(station), F.lit(_STATION_SALTS))
+    # A moment's mean is copied once per salt that its stations have.
+    peers = (
+        readings.where(is_usable())
+        .groupBy(*moment)
+        .agg(
+            *named(peer_mean="avg(reading_value)", shared=f"min({station}) < max({station})"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1), salt)).alias("salts"),
+        )
+        .where("shared")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STATION_SALTS - 1))))
+        .where("getbit(salts, salt) = 1")
+        .select(*moment, "salt", "peer_mean")
+    )
     # Without a time only the presence of a value matters, so a sensor's untimed rows fold into two.
     distinct = (
         readings.withColumn("value", finite("if(ts IS NULL, NULL, reading_value)"))
         .withColumn("no_value", finite("reading_value").isNull())
         .groupBy(*sensor, "ts", "value", "no_value")
         .agg(*named(copies="count(*)", usable="count(value)"))
-        .withColumn("moment", F.coalesce(period_no("ts", MICROSECOND), F.lit(-1)))
     )
-    peers = {"peer_sum": total("value * usable"), "peer_count": total("usable")}
-    block = F.pmod(F.hash(station), F.lit(_STATION_BLOCKS))
     per_moment = named(
         n_rows="sum(copies)",
         n_no_value="sum(if(no_value, copies, 0))",
         n_usable="sum(usable)",
         n_distinct="count(value)",
-        deviations="sum(usable * abs(value - try_divide(peer_sum, peer_count)))",
-        has_peers="max(peer_count) > sum(usable)",
+        deviations="sum(usable * abs(value - peer_mean))",
     )
     per_sensor = named(
         n_rows="sum(n_rows)",
@@ -67,12 +77,10 @@ def audit_sensors(readings: DataFrame, series: Series, station: str = "station_i
         n_conflicting="count_if(n_distinct > 1)",
         first_ts="min(ts) FILTER (WHERE n_usable > 0)",
         last_ts="max(ts) FILTER (WHERE n_usable > 0)",
-        mean_abs_deviation="try_divide(sum(if(has_peers, deviations, 0)), sum(if(has_peers, n_usable, 0)))",
+        mean_abs_deviation="sum(deviations) / sum(n_usable) FILTER (WHERE deviations IS NOT NULL)",
     )
-    moment = [*series.keys, "moment"]
-    rows, totals = blocks_with_context(distinct, moment, block, peers)
-    compared = rows.join(totals, [*moment, BLOCK], "left").groupBy(*moment, BLOCK, station, "ts").agg(*per_moment)
-    return compared.groupBy(*sensor).agg(*per_sensor)
+    compared = distinct.withColumn("salt", salt).join(peers.hint("merge"), [*moment, "salt"], "left")
+    return compared.groupBy(*moment, "salt", station).agg(*per_moment).groupBy(*sensor).agg(*per_sensor)
 
 
 def value_quantiles(readings: DataFrame, series: Series, levels: Mapping[str, float]) -> DataFrame:

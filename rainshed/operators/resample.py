@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import MICROS_PER_HOUR, hour_start, micros_between
+from rainshed.functions.clock import MICROS_PER_HOUR, hour_start, micros_between, period_start
 from rainshed.functions.values import all_present, derive, finite, is_finite, named, require_columns, steady_mean
-from rainshed.operators.series import Series, over_series, previous
+from rainshed.operators.series import BLOCK, Series
+from rainshed.operators.skew import computed_once, spread_evenly
 from rainshed.weather import HOURLY_MEAN, VARIABLES
 
 
@@ -70,7 +71,7 @@ def time_grid(spans: DataFrame, series: Series, step_micros: int | str = MICROS_
     """
     size, last = series.segment_rows, f"_micros div {step_micros}"
     measured = spans.withColumn("_micros", micros_between("first_ts", "last_ts"))
-    pieces = derive(measured, _start=f"explode(sequence(0, {last}, {size}))").repartition(*series.keys, "_start")
+    pieces = spread_evenly(derive(measured, _start=f"explode(sequence(0, {last}, {size}))"), *series.keys, "_start")
     points = derive(pieces, _point=f"explode(sequence(_start, least(_start + {size - 1}, {last})))")
     timed = derive(points, ts=f"first_ts + INTERVAL 1 MICROSECOND * (_point * {step_micros})")
     return timed.drop("first_ts", "last_ts", "_micros", "_start", "_point")
@@ -90,18 +91,24 @@ def to_regular_grid(df: DataFrame, series: Series) -> DataFrame:
 
     A series of three or more evenly spaced rows keeps its own step (`inferred`); others get an hour.
     """
-    spans = (
-        over_series(df.select(*series.keys, "ts"), series, previous_ts=previous("ts"))
-        .withColumn("gap", micros_between("previous_ts", "ts"))
-        .groupBy(*series.keys)
-        .agg(
-            *named(
-                first_ts="min(ts)",
-                last_ts="max(ts)",
-                inferred="count(*) >= 3 AND min(gap) = max(gap)",
-                step=f"if(inferred, min(gap), {MICROS_PER_HOUR})",
-            )
-        )
-    )
+    rows = computed_once(df.where(all_present([*series.keys, "ts"])), [*series.keys, "ts"])
+    # Gaps are all equal if the least of them, taken once per gap, makes up the whole span.
+    evenly_spaced = F.col("least_gap") * (F.col("n") - 1) == micros_between("first_ts", "last_ts")
+    spans = _spacing(rows, series).withColumn("inferred", (F.col("n") >= 3) & evenly_spaced)
+    spans = derive(spans, step=f"if(inferred, least_gap, {MICROS_PER_HOUR})").drop("n", "least_gap")
     grid = derive(time_grid(spans, series, "step"), step_seconds="step / 1000000").drop("step")
-    return grid.join(df.hint("merge"), [*series.keys, "ts"], "left")
+    return grid.join(rows.hint("merge"), [*series.keys, "ts"], "left")
+
+
+def _spacing(df: DataFrame, series: Series) -> DataFrame:
+    """Per series: `first_ts`, `last_ts`, its `n` rows, and their `least_gap` in microseconds.
+
+    Rows are merged into blocks and blocks into series in the same way.
+    """
+    parts = df.selectExpr(*series.keys, "ts AS first_ts", "ts AS last_ts", "1 AS n", "bigint(NULL) AS least_gap")
+    parts = parts.withColumn(BLOCK, period_start("first_ts", series.block))
+    merged = named(first_ts="min(first_ts)", last_ts="max(last_ts)", n="sum(n)", least_gap="min(least(least_gap, gap))")
+    for group in ([*series.keys, BLOCK], series.keys):
+        ordered = parts.withColumn("before", F.lag("last_ts").over(Window.partitionBy(*group).orderBy("first_ts")))
+        parts = ordered.withColumn("gap", micros_between("before", "first_ts")).groupBy(*group).agg(*merged)
+    return parts

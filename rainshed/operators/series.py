@@ -7,8 +7,7 @@ of the job. Here a series is cut into blocks of time instead:
 2. a window over the summaries tells each block what the other blocks contribute;
 3. that context is joined back, and a window inside the block finishes the job.
 
-Only step 2 sees a key as a whole, at a dozen rows per year of history. Steps 1 and 3 share one
-shuffle of the rows if they need the same columns; otherwise step 1 has a narrower one of its own.
+The rows are shuffled once. Only step 2 sees a key as a whole, at a dozen rows per year of history.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 
 from rainshed.functions.clock import period_start
 from rainshed.functions.values import all_present, derive, named
+from rainshed.operators.skew import computed_once
 
 BLOCK = "_block"
 
@@ -98,7 +98,7 @@ def blocks_with_context(
     """Steps 1 and 2: the rows, partitioned by block, and a row per block to be joined to them."""
     group = [*keys, BLOCK]
     # With the join's null checks made up front, both of its sides can read the same shuffle.
-    rows = df.withColumn(BLOCK, block).where(all_present(group)).repartition(*group)
+    rows = computed_once(df.withColumn(BLOCK, block).where(all_present(group)).repartition(*group), group)
     summaries = rows.groupBy(*group).agg(*named(**{name: one.summary for name, one in functions.items()}))
     context = {name: _fill_in(one.across_blocks, name, keys, [BLOCK]) for name, one in functions.items()}
     return rows, derive(summaries, **context).hint("shuffle_hash")
@@ -140,10 +140,6 @@ def latest_before(value: str) -> SeriesFunction:
     return _newest(value, "$earlier")
 
 
-def total(value: str) -> SeriesFunction:
-    return SeriesFunction(f"sum({value})", "sum($part) OVER $all")
-
-
 def lowest(value: str) -> SeriesFunction:
     return SeriesFunction(f"min({value})", "min($part) OVER $all")
 

@@ -1,4 +1,4 @@
-"""Per-key lookups and top-k selections that stay balanced when one key holds most rows."""
+"""Lookups, top-k selections and shuffles that stay balanced when one key holds most rows."""
 
 from collections.abc import Sequence
 
@@ -54,5 +54,15 @@ def spread_evenly(df: DataFrame, *spread_by: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *spread_by)
 
 
+def computed_once(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let the branches of one query share the shuffle by `keys` behind a frame.
+
+    Spark reuses a shuffle only for branches that take the same columns from it, and otherwise
+    repeats everything before it. It does not prune columns that pass through a generator.
+    """
+    payload = F.struct(*(name for name in shuffled.columns if name not in keys))
+    return shuffled.select(*keys, F.inline(F.array(payload))).select(*shuffled.columns)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,7 @@ from rainshed.operators.series import PER_NETWORK, Series, following, latest_bef
 from rainshed.operators.splits import split_at_time, split_off_latest, train_side_scales
 from rainshed.plans.inputs import PER_SIDE, complete_rows
 from rainshed.session import run_together
-from rainshed.sources.storage import JobFolder
+from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.tables import read_table
 from rainshed.weather import LOOKBACK, PATCHY_YEAR, RAINFALL, SPLIT_AT, VARIABLES
 
@@ -156,7 +156,7 @@ def pooled_series_features(
 ) -> DataFrame:
     """Treat all stations' readings as one long irregular series, fill it, and derive order-based features."""
     readings = read_table(spark, data_dir, "station_readings").where(F.col("reading_type") == variable)
-    pooled = mean_by_timestamp(readings, POOLED).select("ts", F.col("reading_value").alias("observed"))
+    pooled = stage(mean_by_timestamp(readings, POOLED).selectExpr("ts", "reading_value AS observed"), "pooled-series")
     fills = dense_trailing_means(pooled, POOLED, "observed", timedelta(hours=window_hours))
     ordered = with_elapsed_time(
         pooled, POOLED, **numbering(), before=latest_before("observed"), after=following("observed")

@@ -46,7 +46,6 @@ def test_series_functions_equal_plain_windows(rows):
         "ahead": (S.following("v"), f"lead(v) OVER ({PLAIN})"),
         "carried": (S.latest("v"), f"last(v, true) OVER ({PLAIN})"),
         "before": (S.latest_before("v"), f"lag(v) IGNORE NULLS OVER ({PLAIN})"),
-        "total": (S.total("v"), "sum(v) OVER (PARTITION BY key)"),
         "low": (S.lowest("v"), "min(v) OVER (PARTITION BY key)"),
         "span": (S.span("v"), "max(v) OVER (PARTITION BY key) - min(v) OVER (PARTITION BY key)"),
         "mean": (S.mean("v"), "avg(v) OVER (PARTITION BY key)"),

@@ -43,12 +43,19 @@ def test_windows_over_rows_never_span_a_whole_series(plan_of, name):
     assert windows and all(re.search("_block|_segment", window) for window in windows)
 
 
-@pytest.mark.parametrize("name", ["autocorrelation", "adf_test", "forward_fill", "sequence_samples"])
+@pytest.mark.parametrize(
+    "name", ["autocorrelation", "adf_test", "forward_fill", "sequence_samples", "cross_correlation", "pair_histograms"]
+)
 def test_block_summaries_share_the_scan_and_shuffle_of_the_rows(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1 and re.search(r"ReusedExchange.*_block.*REPARTITION_BY_COL", plan)
 
 
+def test_regular_grid_reads_once_and_is_expanded_by_many_tasks(plan_of):
+    plan = plan_of("station_regular_grid")
+    assert plan.count("FileScan") == 1 and re.search("_start.*REPARTITION_BY_NUM", plan)
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*EqualTo\(reading_type,humidity\)", plan_of("adf_test", variable="humidity"))
     assert not re.search("ReadSchema:.*(station_id|received_at)", plan_of("timestamp_means"))
