@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from rainshed.jobs import JOBS, Job
@@ -21,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as problem:
         parser.error(str(problem))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rainshed").setLevel(logging.INFO)
     spark = build_session(request.master)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, request.data_dir, request.output, **settings)

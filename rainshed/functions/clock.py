@@ -53,11 +53,10 @@ def period_no(ts: str, width: timedelta) -> Column:
 
 
 def period_start(ts: str, width: timedelta) -> Column:
-    """The start of the period of the given width that holds `ts`.
-
-    This is a Spark time window, which is plain integer arithmetic. Selecting it drops rows without a time.
-    """
-    return F.window(ts, f"{width // MICROSECOND} microseconds")["start"]
+    """The start of the period of the given width that holds `ts`, by Spark's cheap time window arithmetic."""
+    # A window on a null time would drop the whole row.
+    window = F.window(F.expr(f"coalesce({ts}, {_UNIX_EPOCH})"), f"{width // MICROSECOND} microseconds")
+    return F.when(F.isnotnull(ts), window["start"])
 
 
 def hour_start(ts: str = "ts") -> Column:

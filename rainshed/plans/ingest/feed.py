@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainshed.functions.clock import month_start
 from rainshed.operators.chains import follow_tokens
 from rainshed.operators.resample import fill_in_hours, is_usable, mean_by_hour, wide_hours
 from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
@@ -12,7 +13,7 @@ from rainshed.session import run_together
 from rainshed.sources import feed
 from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.tables import read_table
-from rainshed.sources.versioned import KeyedTable
+from rainshed.sources.versioned import KeyedTable, touched_by
 from rainshed.weather import HOURLY_MEAN
 
 
@@ -63,23 +64,24 @@ def live_history_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = JobFolder.open(spark, output_dir, "live_history_merge")
     key = [*PER_VARIABLE.keys, "ts"]
     schema = f"network_id bigint, reading_type string, ts timestamp_ntz, {HOURLY_MEAN} double, origin string"
-    history = KeyedTable(spark, folder.path("history"), schema, keys=key)
+    history = KeyedTable(spark, folder.path("history"), f"{schema}, month date", partition_by=["month"], keys=key)
 
     def store_history() -> None:
         if not history.versions():
             values = series_values(spark, data_dir).withColumnRenamed("value", HOURLY_MEAN)
-            history.write(values.withColumn("origin", F.lit("kept")), 0)
+            history.write(values.withColumns({"origin": F.lit("kept"), "month": month_start()}), 0)
 
     def store_live_hours() -> DataFrame:
         pages = _each_page_once(feed.with_entry_means(_parse(read_table(spark, data_dir, "api_pages"))))
         folder.store("unusable_pages", feed.unusable_pages(pages))
-        return folder.store("live_hours", mean_by_hour(feed.usable_entries(pages).where(is_usable()), PER_VARIABLE))
+        means = mean_by_hour(feed.usable_entries(pages).where(is_usable()), PER_VARIABLE)
+        return folder.store("live_hours", means.withColumn("month", month_start()))
 
     live, _ = run_together(spark, store_live_hours, store_history)
-    known = history.read(only=lambda rows: rows.join(live, key, "semi")).select(*key, "origin")
+    known = history.read(only=touched_by(live, **{name: F.col(name) for name in key})).select(*key, "origin")
     origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
     history.write(live.join(known, key, "left").withColumn("origin", origin), history.next_version())
-    return history.read()
+    return history.read().drop("month")
 
 
 def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:

@@ -1,6 +1,7 @@
 """Where jobs put their results. Every path goes through Hadoop, so any shared file system works."""
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`."""
@@ -31,6 +34,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Write Parquet in place of what an earlier run wrote there."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    logger.info("wrote %s", path)
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -111,8 +115,10 @@ class JobFolder:
 
     def store_once(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like `store`, but a table that an earlier run has finished is taken as it is."""
-        finished = is_committed(self.spark, self.path(name))
-        return (_read_back if finished else store)(df, self.path(name), partition_by)
+        if not is_committed(self.spark, self.path(name)):
+            return self.store(name, df, partition_by)
+        logger.info("reusing %s", self.path(name))
+        return _read_back(df, self.path(name), partition_by)
 
     def write_settings(self, **settings: Any) -> None:
         write_json(self.spark, self.path("settings.json"), settings)

@@ -87,8 +87,8 @@ def stream_closed_hours(
     """Append each hour's mean once, when the newest reading is `watermark_hours` past its end.
 
     This suits readers that cannot take corrections: state is dropped as hours close, and readings
-    for a closed hour are ignored. All networks share the watermark, so it must exceed the
-    difference between their local clocks, which can reach 26 hours. Writes `closed_hours`.
+    for a closed hour are only counted, in `batches`. All networks share the watermark, so it must
+    exceed the difference between their local clocks, which can reach 26 hours. Writes `closed_hours`.
     """
     folder = JobFolder.open(spark, output_dir, "stream_closed_hours")
     schema = f"network_id bigint, reading_type string, ts timestamp_ntz, {HOURLY_MEAN} double, n_readings bigint"

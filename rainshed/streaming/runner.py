@@ -3,8 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from rainshed.sources.storage import JobFolder
+from rainshed.sources.storage import JobFolder, write_json
+
+_RECORD_EVERY_SECONDS = 30
 
 
 def consume(
@@ -18,6 +21,7 @@ def consume(
 
     After a failure Spark hands over the same batch under the same number. An `apply` that writes
     that number's version of its tables, and reads none beyond it, neither loses nor doubles a row.
+    `batches` gets a record per batch: how long it took, and how many groups a watermark dropped.
     """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     query = (
@@ -27,7 +31,23 @@ def consume(
         .trigger(**trigger)
         .start()
     )
+    recorded = -1
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_RECORD_EVERY_SECONDS):
+            recorded = _record_batches(query, folder, after=recorded)
+        _record_batches(query, folder, after=recorded)
     finally:
         query.stop()
+
+
+def _record_batches(query: StreamingQuery, folder: JobFolder, after: int) -> int:
+    """Returns the number of the last recorded batch. A trigger that found no data ran none."""
+    batches = [one for one in query.recentProgress if one.batchId > after and "addBatch" in one.durationMs]
+    for batch in batches:
+        record = {
+            "started_at": batch.timestamp,
+            "seconds": batch.batchDuration / 1000,
+            "n_groups_dropped_as_late": sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+        }
+        write_json(folder.spark, folder.path(f"batches/{batch.batchId}.json"), record)
+    return max((batch.batchId for batch in batches), default=after)

@@ -1,16 +1,14 @@
 """Streams that maintain what follows from the wide hourly table: filled hours, and forecasts."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import HOUR, clock_time, month_start
+from rainshed.functions.clock import HOUR, month_start
 from rainshed.functions.gates import soft_gate
 from rainshed.functions.values import named
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.operators.impute import fill_forward
-from rainshed.operators.resample import fill_in_hours, merge_variables
+from rainshed.operators.resample import fill_in_hours, is_usable, merge_variables
 from rainshed.operators.series import PER_NETWORK
 from rainshed.operators.serving import newest_window_rows, with_validity
 from rainshed.operators.skew import lookup_join
@@ -58,9 +56,13 @@ def stream_gap_filled_hours(
         spans.write(touched.join(spans.read(version - 1), "network_id", "left").withColumns(bounds), version)
 
         starts = spans.changes(version).select("network_id", "since")
-        hours, before = _rows_since(starts, (store.hours, version), (filled, version - 1))
-        fresh = merge_variables(hours.where(F.col("ts") > F.col("since")), PER_NETWORK)
-        seeds = before.where(F.col("ts") == F.col("since")).select(*fresh.columns, F.lit(True).alias("is_seed"))
+        hours, before = run_together(
+            spark,
+            lambda: _rows_since(store.hours, version, starts, "ts > since"),
+            lambda: _rows_since(filled, version - 1, starts, "ts = since"),
+        )
+        fresh = merge_variables(hours, PER_NETWORK)
+        seeds = before.select(*fresh.columns, F.lit(True).alias("is_seed"))
         grid = fill_in_hours(fresh.unionByName(seeds, allowMissingColumns=True), PER_NETWORK)
         rebuilt = fill_forward(grid, PER_NETWORK, VARIABLES).where(F.isnull("is_seed"))
         filled.write(rebuilt.withColumn("month", month_start("ts")), version)
@@ -95,14 +97,17 @@ def stream_rain_forecast(
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        since = F.coalesce(F.col("start_ts") - HOUR, clock_time(datetime.min))
-        known = batch.select("network_id").distinct().join(forecasts.read(version - 1), "network_id", "left")
+        measured = F.col("reading_type").isin(*VARIABLES)
+        touched = batch.groupBy("network_id").agg(F.min(F.when(measured & is_usable(), F.col("ts"))).alias("earliest"))
+        # Until a network has a window, `start_ts` is the time of its first reading.
+        start = F.when(F.col("status") == "success", F.col("start_ts")).otherwise(F.least("start_ts", "earliest"))
+        known = touched.join(forecasts.read(version - 1), "network_id", "left")
         starts, _ = run_together(
             spark,
-            lambda: folder.store("touched_networks", known.select("network_id", since.alias("since"))),
-            lambda: store.apply(batch.where(F.col("reading_type").isin(*VARIABLES)), version),
+            lambda: folder.store("touched_networks", known.select("network_id", (start - HOUR).alias("since"))),
+            lambda: store.apply(batch.where(measured), version),
         )
-        (recent,) = _rows_since(starts, (store.hours, version))
+        recent = _rows_since(store.hours, version, starts, "ts >= since")
         hours = with_validity(merge_variables(recent, PER_NETWORK), PER_NETWORK, FEATURES, settled_only=False)
         rows = newest_window_rows(hours, PER_NETWORK, LOOKBACK)
         scored = forecaster.score_two_parts(rows, PER_NETWORK, ["network_id", "ts", "start_ts"])
@@ -110,6 +115,7 @@ def stream_rain_forecast(
             "status": F.when(F.isnull("ts"), "insufficient").otherwise("success"),
             "forecast_ts": F.col("ts") + HOUR,
             "predicted_rainfall_mm": soft_gate("amount", "probability"),
+            "start_ts": F.coalesce("start_ts", F.col("since") + HOUR),
         }
         forecasts.write(scored.join(starts, "network_id", "right").withColumns(results), version)
 
@@ -117,11 +123,12 @@ def stream_rain_forecast(
     return forecasts.read().drop("start_ts")
 
 
-def _rows_since(starts: DataFrame, *tables: tuple[KeyedTable, int]) -> list[DataFrame]:
-    """Each table as of a version, cut to the networks of `starts` and to their rows from `since` on."""
+def _rows_since(table: KeyedTable, version: int, starts: DataFrame, condition: str) -> DataFrame:
+    """A table as of a version, cut to the networks of `starts` by a condition that no row before `since` meets."""
     first_month = starts.agg(F.min(month_start("since")).cast("string")).first()[0]
-    in_reach = F.col("month") >= F.lit(first_month).cast("date")
-    return [
-        lookup_join(table.read(version).where(in_reach), starts, ["network_id"]).where(F.col("ts") >= F.col("since"))
-        for table, version in tables
-    ]
+
+    def in_reach(rows: DataFrame) -> DataFrame:
+        recent = rows.where(F.col("month") >= F.lit(first_month).cast("date"))
+        return lookup_join(recent, starts, ["network_id"]).where(condition)
+
+    return table.read(version, in_reach)

@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,8 @@ from tests import odd_tables
 
 # Short queries finish before the JVM's optimising compiler pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+TESTS_AT_ONCE = 6
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -45,3 +49,32 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["odd_dir", "sample_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_together(request, tmp_path_factory):
+    """Run a module's tests marked `together` side by side, since one small Spark job leaves most cores idle."""
+
+    def argument(test: pytest.Function, name: str):
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "data_dir":
+            return request.getfixturevalue(parameters[name])
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(TESTS_AT_ONCE)
+    for test in request.session.items:
+        if test.module is request.module and test.get_closest_marker("together"):
+            arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+            test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that `start_together` has started is waited for instead of called."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -21,6 +21,8 @@ from rainshed.weather import VARIABLES
 from tests import by_hand
 from tests.support import add_rows, assert_same_rows, frame_of, root_mean_square, run_statement, table_rows
 
+pytestmark = pytest.mark.together
+
 # The models compute in single precision.
 PRECISION = 3e-6
 
@@ -157,7 +159,7 @@ def test_resumed_recurrent_training_ends_where_an_unbroken_run_does(spark, odd_d
     train_time_aware_recurrent(spark, odd_dir, tmp_path, epochs=1)
     assert_same_rows(train_time_aware_recurrent(spark, odd_dir, tmp_path, epochs=3, resume=True), unbroken, PRECISION)
     assert list(pd.read_parquet(tmp_path / "losses").epoch_no) == [1, 1, 2, 2, 3, 3]
-    assert sorted(path.name for path in (tmp_path / "checkpoints/run=2").iterdir()) == ["epoch=1", "epoch=3"]
+    assert sorted(path.name for path in tmp_path.glob("checkpoints/run=2/epoch=*")) == ["epoch=1", "epoch=3"]
     with pytest.raises(ValueError, match="other settings"):
         train_time_aware_recurrent(spark, odd_dir, tmp_path, lookback=12, resume=True)
 

@@ -20,6 +20,8 @@ from rainshed.operators.splits import split_off_latest
 from rainshed.session import small_table
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.together
+
 TINY = S.Series(("key",), block=timedelta(hours=5), segment_rows=7)
 START = datetime(2023, 3, 10)
 SCHEMA = "key int, ts timestamp_ntz, v double"

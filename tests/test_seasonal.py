@@ -25,6 +25,8 @@ from rainshed.weather import SPLIT_AT, VARIABLES
 from tests import by_hand
 from tests.support import assert_same_rows, frame_of, root_mean_square
 
+pytestmark = pytest.mark.together
+
 
 def rainfall_sides(data_dir) -> dict:
     """Per network, its filled train values and its later rows."""

@@ -22,6 +22,8 @@ from rainshed.weather import VARIABLES
 from tests import by_hand
 from tests.support import add_rows, assert_same_rows, frame_of, table_rows
 
+pytestmark = pytest.mark.together
+
 
 def each_series(data_dir):
     for key, rows in frame_of("values_on_the_hour", data_dir).groupby(["network_id", "reading_type"]):

@@ -10,6 +10,8 @@ from rainshed.sources.storage import stage
 from rainshed.sources.versioned import KeyedTable, greatest_by, newest
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.together
+
 SCHEMA = "key int, v bigint"
 
 

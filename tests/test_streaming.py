@@ -1,5 +1,6 @@
 """Streams give the batch result, however their rows are ordered, cut into batches, stopped or replayed."""
 
+import json
 import random
 
 import numpy as np
@@ -17,6 +18,8 @@ from tests import by_hand
 from tests.odd_tables import NEW_YEAR
 from tests.support import add_rows, assert_same_rows, frame_of, run_statement, table_rows
 
+pytestmark = pytest.mark.together
+
 
 def in_three_parts(rows: list[tuple]) -> list[list[tuple]]:
     """Each network's rows roughly in time order, with one row in ten in the wrong part."""
@@ -122,3 +125,14 @@ def test_closed_hour_is_final(spark, tmp_path):
         rows = [reading(hour, value) for hour, value in batch.items()]
         closed = stream_closed_hours(spark, add_rows(tmp_path, "station_readings", rows), tmp_path / "out")
     assert_same_rows(closed, [(1, "rainfall", NEW_YEAR, 1.0, 1), (1, "rainfall", NEW_YEAR + 20 * HOUR, 2.0, 2)])
+    batches = [json.loads(file.read_text()) for file in (tmp_path / "out/batches").glob("*.json")]
+    assert sum(batch["n_groups_dropped_as_late"] for batch in batches) == 1
+
+
+def test_hours_that_trickle_in_backwards_complete_a_window(spark, odd_dir, tmp_path):
+    add_rows(tmp_path, "checkpoint_tensors", table_rows(odd_dir, "checkpoint_tensors"))
+    add_rows(tmp_path, "station_readings", [(2, 1, "rainfall", None, None, NEW_YEAR)])
+    for hours in (range(10, 20), range(10), range(20, 25)):
+        add_rows(tmp_path, "station_readings", [reading(hour, hour % 3, name) for hour in hours for name in VARIABLES])
+        forecasts = stream_rain_forecast(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(forecasts, forecasts_by_hand(tmp_path), 3e-6)

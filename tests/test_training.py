@@ -19,6 +19,8 @@ from rainshed.plans.training.resumable import train_resume_from_checkpoint
 from rainshed.weather import SPLIT_AT, VARIABLES
 from tests.support import add_rows, assert_same_rows, frame_of, root_mean_square, run_statement, table_rows
 
+pytestmark = pytest.mark.together
+
 
 def train_and_test(name: str, data_dir, label: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     rows = run_statement(name, data_dir).select(["network_id", "ts", label, "split"]).to_pandas()
