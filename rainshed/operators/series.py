@@ -7,7 +7,7 @@ of the job. Here a series is cut into blocks of time instead:
 2. a window over the summaries tells each block what the other blocks contribute;
 3. that context is joined back, and a window inside the block finishes the job.
 
-The rows are shuffled once. Only step 2 sees a key as a whole, at a dozen rows per year of history.
+The rows are shuffled once. Only step 2 sees a key as a whole, at one row per block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,7 +55,8 @@ class Series:
 
 PER_NETWORK = Series(("network_id",))
 PER_VARIABLE = PER_NETWORK.by("reading_type")
-PER_SENSOR = PER_NETWORK.by("station_id", "reading_type")
+# A sensor may report every few seconds, so its blocks are short.
+PER_SENSOR = Series(("network_id", "station_id", "reading_type"), block=timedelta(days=1))
 
 
 class SeriesFunction(NamedTuple):

@@ -40,13 +40,13 @@ def first_rows(df: DataFrame, keys: Sequence[str], count: int, *order: Column |
     return ranked.where(F.col("row_no") <= count)
 
 
-def use_all_cores(scan: DataFrame, spread_by: str) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly parsing.
 
     Text compresses so well that a few splits can hold much work. A large scan is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, spread_by) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def spread_evenly(df: DataFrame, *spread_by: str) -> DataFrame:
@@ -65,4 +65,7 @@ def computed_once(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's setting, but on a single machine no more than its cores."""
+    spark = df.sparkSession
+    configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured

@@ -93,9 +93,7 @@ def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:
     """
     today = F.max("request_date")
     days = pages.groupBy("network_id").agg(F.explode(F.array(today, today - 1)).alias("request_date"))
-    recent = lookup_join(
-        use_all_cores(pages, "page_id"), days, ["network_id", "request_date"], "semi", spread_by="page_id"
-    )
+    recent = lookup_join(use_all_cores(pages), days, ["network_id", "request_date"], "semi", spread_by="page_id")
     parsed = _each_page_once(feed.with_entry_means(feed.parse_pages(recent)))
     failed = parsed.where(F.isnotnull("failure"))
     report = failed.groupBy("fetch_id", "network_id", "endpoint", "request_date", "failure")
@@ -109,7 +107,7 @@ def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:
 
 
 def _parse(pages: DataFrame) -> DataFrame:
-    return feed.parse_pages(use_all_cores(pages, "page_id"))
+    return feed.parse_pages(use_all_cores(pages))
 
 
 def _each_page_once(parsed: DataFrame) -> DataFrame:

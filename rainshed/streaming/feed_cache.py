@@ -44,7 +44,7 @@ def stream_api_cache(
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        with cached(feed.parse_pages(use_all_cores(batch, "page_id"))) as pages:
+        with cached(feed.parse_pages(use_all_cores(batch))) as pages:
             readings = feed.station_readings(pages).where(all_present(["station_code", "reading_value"]))
             run_together(
                 spark,
