@@ -1,13 +1,11 @@
 """Folders of hourly CSV files that are kept apart by variable."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.weather import HOURLY_MEAN
 
-# A file's variable is named by its folder `reading_type=<variable>`, or else by its stem.
-_VARIABLE_FOLDER = r"/reading_type=([^/]+)/"
-_FILE_STEM = r"([^/]+)\.csv$"
+_VARIABLE_FOLDER = "/reading_type="
 
 
 def write_hourly_csv(hourly: DataFrame, folder: str) -> None:
@@ -38,12 +36,22 @@ def read_hourly_csv(
         pathGlobFilter="*.csv",
         recursiveFileLookup=True,
     )
-    path = F.col("_metadata.file_path")
-    in_folder = path.contains("/reading_type=")
-    variable = F.when(in_folder, F.regexp_extract(path, _VARIABLE_FOLDER, 1))
     return files.select(
         F.col("network_id") if network_id is None else F.lit(network_id).cast("bigint").alias("network_id"),
-        variable.otherwise(F.regexp_extract(path, _FILE_STEM, 1)).alias("reading_type"),
+        _variable_of_file().alias("reading_type"),
         F.col(f"`{time_column}`").cast("timestamp_ntz").alias("ts"),
         F.col(f"`{value_column}`").alias(HOURLY_MEAN),
     )
+
+
+def _variable_of_file() -> Column:
+    """A file's variable is named by its folder `reading_type=<variable>`, or else by its stem."""
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(path, _VARIABLE_FOLDER, -1), "/", 1)
+    stem = F.substring_index("_metadata.file_name", ".csv", 1)
+    # Paths are escaped as URIs, and Spark has escaped a partition value once before that.
+    return F.when(path.contains(_VARIABLE_FOLDER), _unescaped(_unescaped(folder))).otherwise(_unescaped(stem))
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -6,7 +6,6 @@ therefore leaves the table as it was, and repeating a version never doubles its
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from rainshed.sources.storage import is_committed, numbered_folders, write_table
 
+_FILES_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -87,8 +88,8 @@ class KeyedTable(VersionedTable):
     """A table with one row per key, in which writing a version upserts its rows.
 
     `merge` gives the aggregate by which a column's versions combine when the table is read.
-    Partition columns must follow from the keys. After `compact_after` versions a snapshot is
-    written, and readers no longer open the folders before it.
+    Keys are never null, and partition columns follow from them. After `compact_after` versions a
+    snapshot is written, and readers no longer open the folders before it.
     """
 
     keys: Sequence[str]
@@ -108,10 +109,17 @@ class KeyedTable(VersionedTable):
     ) -> DataFrame:
         """The table as it was after a version. `only` picks keys before their versions are merged."""
         snapshots, versions = self._live(up_to)
-        parts = [self._read("version", versions), *(self._read("snapshot", [n]) for n in snapshots)]
-        rows = reduce(DataFrame.unionByName, parts)
-        rows = only(rows) if only else rows
-        return self.combine(rows) if len(snapshots + versions) > 1 else rows.select(*self.columns)
+        base = self._read("snapshot", snapshots) if snapshots else self._read("version", versions[:1])
+        later = versions if snapshots else versions[1:]
+        if not later:
+            return (only(base) if only else base).select(*self.columns)
+        changes = self._read("version", later)
+        if self.merge is newest and not only:
+            # The base is most of the table. While the changes are few, Spark need not shuffle it.
+            untouched = base.join(changes, list(self.keys), "anti")
+            return untouched.select(*self.columns).unionByName(self.combine(changes))
+        rows = base.unionByName(changes)
+        return self.combine(only(rows) if only else rows)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Merge the rows of each key into one."""
@@ -120,8 +128,11 @@ class KeyedTable(VersionedTable):
         return rows.groupBy(*group).agg(*merged).select(*self.columns)
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing keeps a small partition in one file and spreads a large one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """Rebalancing gives a small partition a few files, and spreads a large one over many tasks."""
+        if not self.partition_by:
+            return rows
+        dealt = rows.withColumn("_file", F.pmod(F.hash(*self.keys), F.lit(_FILES_PER_PARTITION)))
+        return dealt.hint("rebalance", *self.partition_by, "_file").drop("_file")
 
     def _live(self, up_to: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the versions after it."""
