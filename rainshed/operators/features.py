@@ -32,6 +32,8 @@ class Features:
     deltas: bool = True
 
     def __post_init__(self) -> None:
+        if unfit := [name for name in self.variables if not (name.isascii() and name.isidentifier())]:
+            raise ValueError(f"variables become columns, so they need plain names, unlike {unfit}")
         if self.target not in self.variables:
             raise ValueError(f"the target {self.target!r} is not one of {self.variables}")
         if self.horizon < 1:

@@ -79,7 +79,7 @@ def encoder_decoder_samples(
 
     No sample mixes the two sides, and nothing is scaled.
     """
-    sides = indexed_sides(spark, data_dir, split_at)
+    sides = indexed_sides(complete_rows(spark, data_dir), split_at)
     return encoder_decoder_arrays(sides, PER_SIDE, Features(target=target), lookback).select(
         "network_id",
         "ts",
@@ -109,7 +109,7 @@ def scaled_encoder_samples(
     """
     if lookback < 1 or prediction_length < 1:
         raise ValueError("the encoder and the decoder each need at least one hour")
-    sides = indexed_sides(spark, data_dir, split_at, **train_side_scales(target, split_at))
+    sides = indexed_sides(complete_rows(spark, data_dir), split_at, **train_side_scales(target, split_at))
     sides = sides.fillna({"target_center": 0.0, "target_scale": 1.0})
     scaled = derive(sides, **{target: f"try_divide({target} - target_center, target_scale)"})
     # A sample is built at its last hour, from one long encoder whose end then moves to the decoder.
@@ -128,7 +128,7 @@ def scaled_encoder_samples(
     )
 
 
-def indexed_sides(spark: SparkSession, data_dir: str, split_at: datetime, **more: SeriesFunction) -> DataFrame:
+def indexed_sides(complete: DataFrame, split_at: datetime, **more: SeriesFunction) -> DataFrame:
     """The complete rows on the hour, indexed from each network's start and then split without overlap."""
-    indexed = with_hour_index(complete_rows(spark, data_dir), PER_NETWORK, **more)
+    indexed = with_hour_index(complete, PER_NETWORK, **more)
     return split_at_time(indexed, split_at, shared_boundary=False)

@@ -80,6 +80,16 @@ def test_kpss(spark, data_dir):
     assert_same_rows(kpss_test(spark, data_dir), expected)
 
 
+def test_kpss_bandwidth_may_span_many_segments(spark):
+    # Noise that is differenced too often has next to no long-run variance, which makes the bandwidth huge.
+    values = np.diff(np.random.default_rng(11).normal(size=(12, 402)), 2)
+    rows = [(key, datetime(2023, 1, 1) + k * HOUR, v) for (key, k), v in np.ndenumerate(values)]
+    expected = [(key, *by_hand.kpss(x)) for key, x in enumerate(values)]
+    assert max(lag for _, lag, _ in expected) == 399
+    df, series = small_table(spark, rows, "key int, ts timestamp_ntz, v double"), Series(("key",), 30 * HOUR, 16)
+    assert_same_rows(kpss(df, series, "v").select("key", "used_lag", "kpss_stat"), expected)
+
+
 @pytest.mark.parametrize("d", [0, 1])
 def test_report_joins_both_tests(spark, odd_dir, d):
     report = stationarity_report(spark, odd_dir, d=d).toPandas().set_index(["network_id", "reading_type"])

@@ -10,7 +10,7 @@ from rainshed.models.persistence import load_model
 from rainshed.operators.features import Features
 from rainshed.plans.evaluation.linear import BLENDED_MODELS, rolling_origin_backtest, stacked_forecast
 from rainshed.plans.serving.scoring import saved_forest_scoring
-from rainshed.plans.training.configured import resolve_config, train_forecasters
+from rainshed.plans.training.configured import FORECASTERS, resolve_config, train_forecasters
 from rainshed.plans.training.encoder_decoder import train_encoder_decoder, train_exogenous_transformer
 from rainshed.plans.training.forest import forest_tuning, train_random_forest
 from rainshed.plans.training.hurdle import train_hurdle_ensemble
@@ -202,6 +202,16 @@ def test_configuration_picks_forecasters_and_rejects_unknown_ones(spark, odd_dir
     assert not (tmp_path / "Forest").exists()
 
 
+def test_forecasters_take_other_variables_and_targets(spark, odd_dir, tmp_path):
+    # Network 3 has no humidity, so it takes part only if that variable is left out.
+    settings = {"variables": ["rainfall", "air_temperature"], "target": "air_temperature", "lookback": 10}
+    runs = train_forecasters(spark, odd_dir, tmp_path, **settings, n_trees=3, epochs=1).collect()
+    assert {run.forecast_model for run in runs if run.status == "trained"} == set(FORECASTERS)
+    for name in FORECASTERS:
+        forecasts = pd.read_parquet(tmp_path / name / "forecasts").rename(columns={"forecast": "prediction"})
+        assert forecasts[forecasts.network_id == 3].prediction.mean() == pytest.approx(150, abs=10), name
+
+
 @pytest.mark.parametrize(
     "mistake", [{"lookback": 0}, {"lookback": "24"}, {"target": "snow"}, {"trees": 5}, {"pdq": [2, 1, 1]}]
 )
