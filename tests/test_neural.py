@@ -23,8 +23,10 @@ from tests.support import add_rows, assert_same_rows, frame_of, root_mean_square
 
 pytestmark = pytest.mark.together
 
-# The models compute in single precision.
+# Training computes in single precision.
 PRECISION = 3e-6
+# The samples that scores are checked against are rounded to single precision.
+SAMPLE_PRECISION = 1e-6
 
 
 def test_historical_scores(spark, data_dir):
@@ -34,7 +36,7 @@ def test_historical_scores(spark, data_dir):
     outputs = {"amount": amount, "probability": probability, "prediction": amount.clip(0) * (probability > 0.5)}
     for name, values in outputs.items():
         expected = expected.append_column(name, [values])
-    assert_same_rows(recurrent_hurdle_scores(spark, data_dir), expected, PRECISION)
+    assert_same_rows(recurrent_hurdle_scores(spark, data_dir), expected, SAMPLE_PRECISION)
 
 
 def test_single_head_scores(spark, data_dir):
@@ -48,7 +50,7 @@ def test_single_head_scores(spark, data_dir):
             x = sliding_window_view(by_hand.step_inputs(holdout), 24, axis=0).swapaxes(1, 2)
             outputs = by_hand.recurrent_output(tensors, "single", x, sliding_window_view(holdout.elapsed, 24))
             expected += [(network, *row) for row in zip(holdout.ts[23:], holdout.target[23:], outputs, strict=True)]
-    assert_same_rows(recurrent_single_head_scores(spark, data_dir), expected, PRECISION)
+    assert_same_rows(recurrent_single_head_scores(spark, data_dir), expected)
 
 
 def test_live_forecast_and_its_responses(spark, data_dir, tmp_path):

@@ -76,13 +76,13 @@ def forecasts_by_hand(data_dir) -> list[tuple]:
 
 
 def test_streamed_forecasts(spark, sample_dir):
-    assert_same_rows(stream_rain_forecast(spark, sample_dir), forecasts_by_hand(sample_dir), 3e-6)
+    assert_same_rows(stream_rain_forecast(spark, sample_dir), forecasts_by_hand(sample_dir))
 
 
 def test_streamed_forecasts_survive_a_crash(spark, odd_dir, tmp_path):
     add_rows(tmp_path, "checkpoint_tensors", table_rows(odd_dir, "checkpoint_tensors"))
     forecasts = run_with_a_crash(stream_rain_forecast, spark, odd_dir, tmp_path, ["station_readings"])
-    assert_same_rows(forecasts, forecasts_by_hand(odd_dir), 3e-6)
+    assert_same_rows(forecasts, forecasts_by_hand(odd_dir))
 
 
 def reading(hour: int, value: float, variable: str = "rainfall") -> tuple:
@@ -135,4 +135,4 @@ def test_hours_that_trickle_in_backwards_complete_a_window(spark, odd_dir, tmp_p
     for hours in (range(10, 20), range(10), range(20, 25)):
         add_rows(tmp_path, "station_readings", [reading(hour, hour % 3, name) for hour in hours for name in VARIABLES])
         forecasts = stream_rain_forecast(spark, tmp_path, tmp_path / "out")
-    assert_same_rows(forecasts, forecasts_by_hand(tmp_path), 3e-6)
+    assert_same_rows(forecasts, forecasts_by_hand(tmp_path))
