@@ -78,12 +78,11 @@ def time_grid(spans: DataFrame, series: Series, step_micros: int | str = MICROS_
 
 
 def fill_in_hours(hourly: DataFrame, series: Series) -> DataFrame:
-    """Add a row of nulls for every absent hour between a series' first and last.
-
-    The input is read twice, so stage it first if it is costly to compute.
-    """
-    spans = hourly.groupBy(*series.keys).agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
-    return time_grid(spans, series).join(hourly.hint("merge"), [*series.keys, "ts"], "left")
+    """Add a row of nulls for every absent hour between a series' first and last."""
+    key = [*series.keys, "ts"]
+    rows = computed_once(hourly, key)
+    spans = rows.groupBy(*series.keys).agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
+    return time_grid(spans, series).join(rows.hint("merge"), key, "left")
 
 
 def to_regular_grid(df: DataFrame, series: Series) -> DataFrame:
@@ -91,7 +90,7 @@ def to_regular_grid(df: DataFrame, series: Series) -> DataFrame:
 
     A series of three or more evenly spaced rows keeps its own step (`inferred`); others get an hour.
     """
-    rows = computed_once(df.where(all_present([*series.keys, "ts"])), [*series.keys, "ts"])
+    rows = computed_once(df, [*series.keys, "ts"])
     # Gaps are all equal if the least of them, taken once per gap, makes up the whole span.
     evenly_spaced = F.col("least_gap") * (F.col("n") - 1) == micros_between("first_ts", "last_ts")
     spans = _spacing(rows, series).withColumn("inferred", (F.col("n") >= 3) & evenly_spaced)

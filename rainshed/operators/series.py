@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from rainshed.functions.clock import period_start
-from rainshed.functions.values import all_present, derive, named
+from rainshed.functions.values import derive, named
 from rainshed.operators.skew import computed_once
 
 BLOCK = "_block"
@@ -98,8 +98,7 @@ def blocks_with_context(
 ) -> tuple[DataFrame, DataFrame]:
     """Steps 1 and 2: the rows, partitioned by block, and a row per block to be joined to them."""
     group = [*keys, BLOCK]
-    # With the join's null checks made up front, both of its sides can read the same shuffle.
-    rows = computed_once(df.withColumn(BLOCK, block).where(all_present(group)).repartition(*group), group)
+    rows = computed_once(df.withColumn(BLOCK, block).repartition(*group), group)
     summaries = rows.groupBy(*group).agg(*named(**{name: one.summary for name, one in functions.items()}))
     context = {name: _fill_in(one.across_blocks, name, keys, [BLOCK]) for name, one in functions.items()}
     return rows, derive(summaries, **context).hint("shuffle_hash")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.values import all_present
+
 # Lookup rows are a few numbers wide, so this many fit into some tens of megabytes.
 BROADCAST_ROWS = 500_000
 SALTS = 128
@@ -55,13 +57,15 @@ def spread_evenly(df: DataFrame, *spread_by: str) -> DataFrame:
 
 
 def computed_once(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let the branches of one query share the shuffle by `keys` behind a frame.
+    """Let the branches of one query share the shuffle by `keys`, which are never null, behind a frame.
 
-    Spark reuses a shuffle only for branches that take the same columns from it, and otherwise
-    repeats everything before it. It does not prune columns that pass through a generator.
+    Spark reuses a shuffle only for branches that take the same columns and rows from it, and otherwise
+    repeats everything before it. So the null checks of a later join are made here for all branches,
+    and the other columns pass through a generator, which keeps them from being pruned.
     """
-    payload = F.struct(*(name for name in shuffled.columns if name not in keys))
-    return shuffled.select(*keys, F.inline(F.array(payload))).select(*shuffled.columns)
+    others = [name for name in shuffled.columns if name not in keys]
+    rows = shuffled.where(all_present(keys))
+    return rows.select(*keys, F.inline(F.array(F.struct(*others)))).select(*shuffled.columns) if others else rows
 
 
 def shuffle_partitions(df: DataFrame) -> int:

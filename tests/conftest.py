@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

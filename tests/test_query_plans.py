@@ -6,6 +6,9 @@ import re
 import pytest
 
 from rainshed.jobs import JOBS
+from rainshed.operators.resample import fill_in_hours, mean_by_hour, wide_hours
+from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
+from rainshed.sources.tables import read_table
 
 SINGLE_QUERIES = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
 # These order all rows as one series. Only the summaries of their blocks meet in one task.
@@ -13,12 +16,17 @@ KEYLESS = {"pooled_series_features", "shuffled_training_batches"}
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
+def session(spark):
+    """Plans as they are for tables too large to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
 
+
+@pytest.fixture
+def plan_of(session, odd_dir, capsys):
     def explained(name: str, **settings) -> str:
         JOBS[name](session, odd_dir, **settings).explain()
         return capsys.readouterr().out
@@ -51,6 +59,12 @@ def test_block_summaries_share_the_scan_and_shuffle_of_the_rows(plan_of, name):
     assert plan.count("FileScan") == 1 and re.search(r"ReusedExchange.*_block.*REPARTITION_BY_COL", plan)
 
 
+@pytest.mark.parametrize(("to_hours", "series"), [(mean_by_hour, PER_VARIABLE), (wide_hours, PER_NETWORK)])
+def test_gapless_hours_take_one_scan_of_the_readings(session, odd_dir, capsys, to_hours, series):
+    fill_in_hours(to_hours(read_table(session, odd_dir, "station_readings"), series), series).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_regular_grid_reads_once_and_is_expanded_by_many_tasks(plan_of):
     plan = plan_of("station_regular_grid")
     assert plan.count("FileScan") == 1 and re.search("_start.*REPARTITION_BY_NUM", plan)
