@@ -28,6 +28,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]
 
 
+def carried(*names: str) -> list[Column]:
+    """Aggregates that keep columns which are constant within a group.
+
+    Grouping by them instead is unsafe: after a lost executor, a recomputed mean can differ in its last bit.
+    """
+    return [F.max(name).alias(name) for name in names]
+
+
 def is_finite(value: str) -> Column:
     """True for a real number, null for null. Spark sorts NaN above infinity, so NaN gives false."""
     return F.expr(f"abs({value}) < double('inf')")

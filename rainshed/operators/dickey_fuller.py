@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.distributions import normal_cdf
-from rainshed.functions.values import add_up, derive, named
+from rainshed.functions.values import add_up, carried, derive, named
 from rainshed.operators.packing import cut_segments, per_row
 from rainshed.operators.segments import SEGMENT
 from rainshed.operators.series import Series
@@ -41,15 +41,15 @@ def dickey_fuller_statistics(blocks: DataFrame, series: Series, value: str, min_
     triangle = per_row(_triangle, "array<double>")(value, "mean", "max_lag")
     # The rows that only shorter lags can use end in this segment.
     opening = F.expr(f"if({SEGMENT} = max_lag div {series.segment_rows}, slice({value}, 1, max_lag + 1), NULL)")
-    whole = [*series.keys, "length", "mean", "max_lag"]
-    stack = named(triangles="flatten(collect_list(triangle))", opening="first(opening) IGNORE NULLS")
+    stack = carried("length", "mean", "max_lag")
+    stack += named(triangles="flatten(collect_list(triangle))", opening="first(opening) IGNORE NULLS")
     test = per_row(_test, "used_lag int, n_obs bigint, adf_stat double, p_value double")
     return (
         segments.withColumns({"triangle": triangle, "opening": opening})
-        .groupBy(*whole, F.expr(f"{SEGMENT} div {_TRIANGLES_PER_MERGE}"))
+        .groupBy(*series.keys, F.expr(f"{SEGMENT} div {_TRIANGLES_PER_MERGE}"))
         .agg(*stack)
         .withColumn("triangle", per_row(_merged_triangle, "array<double>")("triangles", "max_lag"))
-        .groupBy(*whole)
+        .groupBy(*series.keys)
         .agg(*stack)
         .withColumn("test", test("length", F.lit(min_length), "mean", "max_lag", "triangles", "opening"))
         .selectExpr(*series.keys, "length AS n", "test.*")

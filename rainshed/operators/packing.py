@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from rainshed.functions.clock import period_start
-from rainshed.functions.values import derive, named
+from rainshed.functions.values import carried, derive, named
 from rainshed.operators.segments import SEGMENT
 from rainshed.operators.series import BLOCK, Series, SeriesFunction, blocks_with_context, numbering
 
@@ -42,13 +42,15 @@ def cut_segments(blocks: DataFrame, series: Series, columns: Sequence[str], befo
     first = f"greatest({SEGMENT} * {size} - ({before}), position)"
     stop = f"least(({SEGMENT} + 1) * {size}, {end})"
     cuts = ", ".join(f"slice({name}, {first} - position + 1, {stop} - {first}) AS {name}" for name in columns)
-    group = [name for name in blocks.columns if name not in ("position", *columns)] + [SEGMENT]
+    group = [*series.keys, SEGMENT]
+    others = blocks.drop(*series.keys, "position", *columns).columns
     return (
         derive(blocks, **{SEGMENT: f"explode({reached})"})
         .groupBy(*group)
-        .agg(*named(_cuts=f"sort_array(collect_list(struct(position, {cuts})))"))
+        .agg(*carried(*others), *named(_cuts=f"sort_array(collect_list(struct(position, {cuts})))"))
         .selectExpr(
             *group,
+            *others,
             f"least(length - {SEGMENT} * {size}, {size}) AS n_own",
             *(f"flatten(_cuts.{name}) AS {name}" for name in columns),
         )

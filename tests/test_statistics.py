@@ -10,8 +10,12 @@ import pytest
 
 from rainshed.functions.clock import HOUR
 from rainshed.functions.distributions import chi_square_tail
+from rainshed.functions.values import derive
 from rainshed.operators.correlation import correlogram, cross_correlogram
-from rainshed.operators.series import Series
+from rainshed.operators.dickey_fuller import dickey_fuller_statistics
+from rainshed.operators.kpss import kpss_statistics
+from rainshed.operators.packing import pack_blocks
+from rainshed.operators.series import Series, mean, span
 from rainshed.operators.stationarity import dickey_fuller, kpss
 from rainshed.plans.analysis.correlation import pairplot_sample, partial_autocorrelation, seasonal_correlogram
 from rainshed.plans.analysis.profiles import reading_quantiles_approx, station_coverage_approx
@@ -138,6 +142,17 @@ def test_segments_shorter_than_the_lags_change_nothing(spark, statistic):
     assert_same_rows(in_pieces, statistic(df, Series(("key",))).toArrow())
 
 
+@pytest.mark.parametrize("statistics", [dickey_fuller_statistics, kpss_statistics])
+def test_blocks_recomputed_after_a_failure_may_differ_by_rounding(spark, statistics):
+    values = np.random.default_rng(0).normal(size=300)
+    rows = [(1, datetime(2023, 1, 1) + k * HOUR, v) for k, v in enumerate(values)]
+    df, series = small_table(spark, rows, "key int, ts timestamp_ntz, v double"), Series(("key",), 11 * HOUR, 64)
+    blocks = pack_blocks(df, series, ["v"], mean=mean("v"), span=span("v"))
+    # A task that is run again adds in another order, so its sums can be off in the last bits.
+    mixed = derive(blocks, **{name: f"{name} * (1 + position % 2 * 1e-15)" for name in ("mean", "span")})
+    assert_same_rows(statistics(mixed, series, "v", 30), statistics(blocks, series, "v", 30).toArrow())
+
+
 def test_littles_test(spark, data_dir):
     def by_definition(rows):
         data = rows[[name for name in VARIABLES if rows[name].nunique() > 1]]
