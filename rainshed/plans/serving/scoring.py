@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,13 @@ from rainshed.operators.splits import TEST, side, split_off_latest
 from rainshed.plans.inputs import PER_SIDE, complete_rows, labelled_sides
 from rainshed.plans.training.forest import train_and_save_forest
 from rainshed.plans.training.reporting import no_forecasts, publish_forecasts
-from rainshed.plans.training.seasonal import FORECAST_COLUMNS, LONG_SEGMENTS, filled_sides, history_and_future
+from rainshed.plans.training.seasonal import (
+    FORECAST_COLUMNS,
+    LONG_SEGMENTS,
+    filled_sides,
+    history_and_future,
+    read_seasonal_run,
+)
 from rainshed.session import run_together
 from rainshed.sources.checkpoints import read_checkpoint
 from rainshed.sources.storage import JobFolder, stage
@@ -75,24 +82,33 @@ def recurrent_single_head_scores(
 
 
 def seasonal_forecast_from_saved(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split_at: datetime = SPLIT_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_dir: str | None = None,
+    split_at: datetime = SPLIT_AT,
 ) -> DataFrame:
     """Forecast each network's whole holdout, with 95% intervals, from its latest usable seasonal model.
 
-    Writes `forecasts`, `metrics` per network, and the failed fits that were passed over as
-    `unusable_models`.
+    The models are those of the table `seasonal_models`, or of the `train_seasonal_arima` run in
+    `run_dir`. Writes `forecasts`, `metrics` per network, and the failed fits that were passed over
+    as `unusable_models`.
     """
     folder = JobFolder.open(spark, output_dir, "seasonal_forecast_from_saved")
-    saved = read_table(spark, data_dir, "seasonal_models")
+    if run_dir:
+        saved, variable, differencing = read_seasonal_run(spark, run_dir)
+    else:
+        saved, variable, differencing = read_table(spark, data_dir, "seasonal_models"), RAINFALL, Differencing()
     usable = (is_finite(" + ".join(MODEL_TERMS)) & (F.col("sigma2") >= 0)).eqNullSafe(True)
     latest = first_rows(saved.where(usable), PER_NETWORK.keys, 1, F.desc("saved_at"), F.desc("model_id"))
     rows, models, _ = run_together(
         spark,
-        lambda: filled_sides(spark, data_dir, RAINFALL, split_at),
+        lambda: filled_sides(spark, data_dir, variable, split_at),
         lambda: stage(latest.select("network_id", "model_id", *MODEL_TERMS), "latest-models"),
         lambda: folder.store("unusable_models", saved.where(~usable)),
     )
-    projected = forecast_seasonal(models, *history_and_future(rows), LONG_SEGMENTS, Differencing())
+    projected = forecast_seasonal(models, *history_and_future(rows), LONG_SEGMENTS, differencing)
     forecasts = projected.select("network_id", "ts", "model_id", *FORECAST_COLUMNS)
     return publish_forecasts(folder, forecasts, "actual", "forecast", per=["network_id"])
 
@@ -107,7 +123,7 @@ def saved_forest_scoring(
     """
     folder, features = JobFolder.open(spark, output_dir, "saved_forest_scoring"), Features()
 
-    def saved_model():
+    def saved_model() -> PipelineModel | None:
         if model_dir:
             return load_model(model_dir, features.row_inputs)
         history = with_calendar(stage(labelled_sides(spark, data_dir, features, SPLIT_AT), "forest-rows"))

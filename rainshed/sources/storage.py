@@ -123,11 +123,19 @@ class JobFolder:
     def write_settings(self, **settings: Any) -> None:
         write_json(self.spark, self.path("settings.json"), settings)
 
+    def read_settings(self) -> dict[str, Any] | None:
+        """The recorded settings; None if there are none, or if a crash cut their file short."""
+        path = self.path("settings.json")
+        try:
+            return json.loads(read_bytes(self.spark, path)) if exists(self.spark, path) else None
+        except json.JSONDecodeError:
+            logger.warning("passing over the unfinished settings %s", path)
+            return None
+
     def pin_settings(self, **settings: Any) -> None:
         """Record the settings of a resumable job, and refuse to continue work begun under others."""
-        if not exists(self.spark, self.path("settings.json")):
+        earlier = self.read_settings()
+        if earlier is None:
             self.write_settings(**settings)
-            return
-        earlier = json.loads(read_bytes(self.spark, self.path("settings.json")))
-        if earlier | json.loads(json.dumps(settings, default=str)) != earlier:
+        elif earlier | json.loads(json.dumps(settings, default=str)) != earlier:
             raise ValueError(f"{self.root} holds work done with other settings: {earlier}")

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from rainshed.functions.clock import HOUR
@@ -96,6 +97,15 @@ def test_forecasts_from_saved_models(spark, data_dir):
     assert_same_rows(seasonal_forecast_from_saved(spark, data_dir), expected)
 
 
+def test_a_training_run_can_be_served(spark, odd_dir, tmp_path):
+    train_seasonal_arima(spark, odd_dir, tmp_path, target="humidity", pdq=(1, 0, 1), seasonal_pdq=(1, 1, 0, 12))
+    served = seasonal_forecast_from_saved(spark, odd_dir, run_dir=str(tmp_path)).drop("model_id")
+    assert not served.isEmpty()
+    assert_same_rows(served, pq.read_table(tmp_path / "forecasts"))
+    with pytest.raises(ValueError, match="no seasonal training run"):
+        seasonal_forecast_from_saved(spark, odd_dir, run_dir=odd_dir)
+
+
 def test_exogenous_forecast_continues_what_the_regressors_leave(spark, data_dir, tmp_path):
     forecasts = seasonal_exogenous_forecast(spark, data_dir, tmp_path)
     models, expected = pd.read_parquet(tmp_path / "models").set_index("network_id"), []

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainshed.session import small_table
-from rainshed.sources.storage import stage
+from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.versioned import KeyedTable, greatest_by, newest
 from tests.support import assert_same_rows
 
@@ -37,6 +37,14 @@ def test_unfinished_version_is_ignored_and_then_replaced(spark, tmp_path):
     assert_same_rows(table.read(), [(0, 10)])
 
 
+def test_settings_cut_short_do_not_block_a_restart(spark, tmp_path):
+    # Made up for the test: a file that a crash cut short.
+    (tmp_path / "settings.json").write_text('{"size": 2')
+    folder = JobFolder.open(spark, tmp_path, "job")
+    folder.pin_settings(size=24)
+    assert folder.read_settings() == {"size": 24}
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

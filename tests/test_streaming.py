@@ -2,6 +2,8 @@
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -104,6 +106,30 @@ def test_fills_are_extended_and_repaired_batch_by_batch(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "out/filled_hours/version=3")) == 101
 
 
+def test_running_stream_picks_up_new_files(spark, tmp_path):
+    def wait_for(batch: int) -> None:
+        deadline = time.monotonic() + 300
+        while not (tmp_path / f"out/progress/commits/{batch}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    session = spark.newSession()
+    add_rows(tmp_path, "station_readings", [reading(0, 1.0)])
+    add_rows(tmp_path / "later", "station_readings", [reading(0, 3.0)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_hourly_means, session, tmp_path, tmp_path / "out", every_seconds=0.5)
+        try:
+            wait_for(0)
+            # A file must appear whole, so it is written elsewhere first.
+            written = tmp_path / "later/station_readings.parquet/part-0.parquet"
+            written.rename(tmp_path / "station_readings.parquet/part-1.parquet")
+            wait_for(1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), [(1, "rainfall", NEW_YEAR, 2.0, 1, 2)])
+
+
 def test_unusable_newer_forecast_withdraws_its_day(spark, tmp_path):
     add_rows(tmp_path, "hourly_series", [(1, "rainfall", NEW_YEAR, 1.0)])
     for number, amount, expected in ((1, 3.0, [("forest", NEW_YEAR.date(), 1, 2.0, 2.0, 2.0)]), (2, None, [])):
