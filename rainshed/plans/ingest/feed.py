@@ -64,12 +64,14 @@ def live_history_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = JobFolder.open(spark, output_dir, "live_history_merge")
     key = [*PER_VARIABLE.keys, "ts"]
     schema = f"network_id bigint, reading_type string, ts timestamp_ntz, {HOURLY_MEAN} double, origin string"
-    history = KeyedTable(spark, folder.path("history"), f"{schema}, month date", partition_by=["month"], keys=key)
+    history = KeyedTable(spark, folder.path("history"), f"{schema}, month date", keys=key)
 
     def store_history() -> None:
         if not history.versions():
             values = series_values(spark, data_dir).withColumnRenamed("value", HOURLY_MEAN)
-            history.write(values.withColumns({"origin": F.lit("kept"), "month": month_start()}), 0)
+            kept = values.withColumns({"origin": F.lit("kept"), "month": month_start()})
+            # A folder per month would shred a long, thin history. Sorted, Parquet's statistics skip old months.
+            history.write(kept.sortWithinPartitions("month"), 0)
 
     def store_live_hours() -> DataFrame:
         pages = _each_page_once(feed.with_entry_means(_parse(read_table(spark, data_dir, "api_pages"))))

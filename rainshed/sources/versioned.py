@@ -74,9 +74,9 @@ def greatest_by(*precedence: str) -> Callable[[str], Column]:
 
 
 def touched_by(changes: DataFrame, **units: Column) -> Callable[[DataFrame], DataFrame]:
-    """A filter for tables divided by `month`: the rows that share a unit, such as an hour, with a change.
+    """A filter for tables divided or sorted by `month`: the rows that share a unit, such as an hour, with a change.
 
-    The changes' months, a dozen per year at most, are fetched so that other folders stay unread.
+    The changes' months, a dozen per year at most, are fetched so that other months stay unread.
     """
     months = [row.month for row in changes.select("month").distinct().collect()]
     touched = changes.withColumns(units).select(*units).distinct()
