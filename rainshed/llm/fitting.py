@@ -37,12 +37,14 @@ def draw_per_label(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
 def collect_texts(drawn: DataFrame, max_bytes: int) -> tuple[pa.Array, list]:
     """The `text` and `label` of drawn rows, for as long as a label's texts stay within its share of `max_bytes`.
 
-    A text that alone exceeds the share comes last. If its label has no other, its start stands in for it.
+    Copies count once. A text that alone exceeds the share is used only if its label has no other, and then in part.
     """
     allowed, size = F.ceil(F.col("share") * max_bytes).cast("int"), F.octet_length("text")
     in_turn = Window.partitionBy("label").orderBy(size > allowed, "place", F.xxhash64("text"))
     sample = (
         drawn.where(size > 0)
+        .groupBy("label", "share", "text")
+        .agg(F.min("place").alias("place"))
         .withColumn("reached", F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
         .where((F.col("reached") <= allowed) | (F.col("reached") == size))
         .select("label", "reached", F.left("text", allowed).alias("text"))

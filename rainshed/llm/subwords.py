@@ -43,6 +43,14 @@ class Bags:
         per_token = np.bincount(self.use_token, (slopes / np.maximum(self.sizes, 1))[self.use_text], self.n_tokens)
         return np.bincount(self.gram_bucket, per_token[self.gram_token], buckets)
 
+    def buckets_by_text(self) -> Iterator[np.ndarray]:
+        ordered = self.gram_bucket[np.argsort(self.gram_token, kind="stable")]
+        lengths = np.bincount(self.gram_token, minlength=self.n_tokens)
+        ends = lengths.cumsum()
+        for tokens in np.split(self.use_token, np.searchsorted(self.use_text, np.arange(1, self.n_texts))):
+            shifts = np.repeat(ends[tokens] - lengths[tokens].cumsum(), lengths[tokens])
+            yield ordered[shifts + np.arange(len(shifts))]
+
     def only(self, buckets: np.ndarray) -> "Bags":
         """The bags for tables that list just these sorted buckets and are 0 elsewhere."""
         grams = np.isin(self.gram_bucket, buckets)
@@ -80,7 +88,7 @@ class Subwords:
         """The token and the bucket of every n-gram in a list of tokens."""
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.string())), " ")
         points = np.frombuffer(f" {joined[0].as_py()} ".encode("utf-32-le"), np.uint32)
-        token = np.cumsum(points == _BOUNDARY) - 1
+        token = np.cumsum(points == _BOUNDARY, dtype=np.int32) - 1
         is_letter = np.bincount(points) > 0
         is_letter[is_letter] = [unicodedata.category(chr(point))[0] in "LM" for point in np.flatnonzero(is_letter)]
         letter = is_letter[points]
@@ -95,7 +103,7 @@ class Subwords:
             if length >= self.shortest:
                 tokens.append(token[: len(usable)][usable])
                 buckets.append((hashes[usable] * _SCATTER) >> np.uint32(32 - self.bits))
-        return np.concatenate(tokens), np.concatenate(buckets, dtype=np.intp)
+        return np.concatenate(tokens, dtype=np.intp), np.concatenate(buckets, dtype=np.intp)
 
     def batches(self, texts: pa.Array) -> Iterator[tuple[slice, "Bags | LongBag"]]:
         """The bags of all texts, a stretch of rows at a time."""
