@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+
 # The standard normal quantile that bounds a central 95% interval.
 Z_95 = 1.959964
 
@@ -10,6 +12,21 @@ def normal_cdf(x: float) -> float:
     return 0.5 * math.erfc(-x / math.sqrt(2))
 
 
+# Beyond this distance from 0, the distribution function is 0 or 1 in double precision.
+_FAR, _POINTS_PER_UNIT = 9, 128
+_NORMAL_TABLE = np.array([normal_cdf(x) for x in np.linspace(-_FAR, _FAR, 2 * _FAR * _POINTS_PER_UNIT + 1)])
+
+
+def normal_cdf_of_array(x: np.ndarray) -> np.ndarray:
+    """`normal_cdf` to about 1e-14, by four Taylor terms from the nearest point of a table."""
+    inside = np.fmax(np.fmin(x, _FAR), -_FAR)
+    near = np.rint(inside * _POINTS_PER_UNIT) / _POINTS_PER_UNIT
+    step, square = inside - near, near * near
+    terms = step * (1 + step * (-near / 2 + step * ((square - 1) / 6 + step * near * (3 - square) / 24)))
+    tabulated = _NORMAL_TABLE[((near + _FAR) * _POINTS_PER_UNIT).astype(np.intp)]
+    return (tabulated + np.exp(-square / 2) / math.sqrt(2 * math.pi) * terms).astype(x.dtype)
+
+
 def chi_square_tail(statistic: float, dof: int) -> float:
     """P(X > statistic). For whole degrees of freedom the incomplete gamma function is a finite sum."""
     if statistic <= 0:

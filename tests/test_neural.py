@@ -8,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from rainshed.functions.distributions import normal_cdf, normal_cdf_of_array
 from rainshed.models.neural import recurrent
 from rainshed.models.neural.attention import attention_forecaster
 from rainshed.models.neural.forecaster import RecurrentForecaster
-from rainshed.models.neural.layers import Pass
+from rainshed.models.neural.layers import Architecture, Pass, linear_shapes
+from rainshed.models.neural.training import Optimizer, Progress, sharded
+from rainshed.models.neural.windows import Model, Windows
+from rainshed.operators.series import PER_NETWORK
 from rainshed.plans.serving.live import live_rain_forecast
 from rainshed.plans.serving.scoring import recurrent_hurdle_scores, recurrent_single_head_scores
 from rainshed.plans.training.pretraining import sequence_pretraining
@@ -178,3 +182,32 @@ def test_pretrained_encoder_predicts_changes_and_gives_a_head_start(spark, sampl
 
     warm = losses_after_one_epoch("warm", encoder=str(tmp_path / "encoder/checkpoint_tensors"))
     assert (warm < losses_after_one_epoch("cold")).all()
+
+
+@pytest.mark.parametrize(("n_windows", "n_shards"), [(900, 1), (9000, 9)])
+def test_steps_take_the_batch_size_however_many_shards_there_are(spark, n_windows, n_shards):
+    def in_full_batch(outputs, labels):
+        assert len(outputs) <= 50
+        return np.full(outputs.shape, len(outputs) == 50), np.zeros_like(outputs)
+
+    architecture = Architecture(linear_shapes("out", 1, 1), lambda run: lambda steps: run.linear("out")(steps[:, 0]))
+    samples = spark.range(n_windows).selectExpr("1 AS network_id", "id AS ts", "array(1.0) AS sample")
+    windows, optimizer = Windows.of_samples(samples, PER_NETWORK, "sample"), Optimizer(50, shard_windows=1000)
+    with sharded(windows, n_windows, optimizer, label="sample") as shards:
+        start = Progress.start(Model.untrained(architecture, 0))
+        _, share = shards.train(architecture, start, "label", in_full_batch, range(1, 2))
+    assert shards.layout.n_shards == n_shards and share > 0.95
+
+
+@pytest.mark.parametrize(("networks", "n_shards"), [({4}, 1), ({1, 2, 4}, 4)])
+def test_more_data_is_trained_as_long_in_batches_as_large(spark, odd_dir, tmp_path, networks, n_shards):
+    rows = [row for row in table_rows(odd_dir, "hourly_series") if row[0] in networks]
+    train_single_head_recurrent(spark, add_rows(tmp_path, "hourly_series", rows), tmp_path / "run", shard_windows=200)
+    settings = json.loads((tmp_path / "run/settings.json").read_text())
+    assert [settings[name] for name in ("epochs", "batch_size", "dropout", "n_shards")] == [10, 1024, 0.2, n_shards]
+    assert len(pd.read_parquet(tmp_path / "run/losses")) == 10
+
+
+def test_normal_distribution_of_arrays_is_exact():
+    points = np.append(np.random.default_rng(0).uniform(-12, 12, 5000), [-np.inf, np.inf])
+    np.testing.assert_allclose(normal_cdf_of_array(points), list(map(normal_cdf, points)), rtol=0, atol=2e-14)

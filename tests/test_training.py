@@ -128,6 +128,15 @@ def test_resumed_training_ends_where_an_unbroken_run_does(spark, sample_dir, tmp
     pd.testing.assert_frame_equal(continued, history[:7].assign(resumed=[False] * 6 + [True]))
 
 
+def test_the_distance_between_checkpoints_does_not_change_the_model(spark, odd_dir, tmp_path):
+    def weights(every: int) -> np.ndarray:
+        folder = tmp_path / str(every)
+        train_resume_from_checkpoint(spark, odd_dir, folder, stops=(4,), checkpoint_every=every, shard_windows=200)
+        return np.load(folder / "checkpoints/run=1/epoch=4/state.npz")["two_parts"]
+
+    np.testing.assert_allclose(weights(4), weights(2), rtol=1e-6)
+
+
 def test_quantile_forecasts_are_ordered_and_sharper_than_constants(spark, sample_dir):
     rain = frame_of("complete_rows", sample_dir)[["network_id", "ts", "rainfall"]]
     origins = pd.concat(rain.assign(horizon=h, due=rain.ts + pd.Timedelta(hours=h)) for h in (1, 3, 6))
