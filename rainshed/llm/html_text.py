@@ -160,14 +160,14 @@ def main_text(html: str) -> str:
     candidates = [element for element in page.elements if element.points]
     if not candidates:
         return ""
-    best = _best_container(candidates)
+    best = _keep_best_container(candidates)
     before_best = True
     for element in page.elements:
         if element is best:
-            element.kept, before_best = True, False
+            before_best = False
         elif element.parent is best.parent:
             element.kept = _continues(element, best, before_best)
-        elif element.parent:
+        elif element.parent and not element.kept:
             is_menu = element.tag not in _PARAGRAPHS and element.tag in _BLOCKS and element.link_density() > 0.6
             element.kept = element.parent.kept and not (is_menu and element.tag not in ("tr", "header"))
     return "\n\n".join(text for element, text, _ in blocks if element.kept)
@@ -208,16 +208,15 @@ def _pass_points(element: _Element, text: str) -> None:
             break
 
 
-def _best_container(candidates: list[_Element]) -> _Element:
+def _keep_best_container(candidates: list[_Element]) -> _Element:
     """The highest score, widened to the article that it is a section of and through wrappers with no other text."""
     best = max(candidates, key=lambda one: one.score() + one.is_article * min(_ARTICLE_BONUS, one.score() * 0.9))
-    if best.tag != "article" and best.article:
-        best = best.article
-    points = best.points
-    while best.parent and best.parent.chars == best.chars:
+    whole = best if best.tag == "article" else best.article or best
+    best.kept = True
+    while not whole.kept or (best.parent and best.parent.chars == best.chars):
         best.parent.is_article |= best.is_article
+        best.parent.points, best.parent.kept = best.points, True
         best = best.parent
-    best.points = points
     return best
 
 
