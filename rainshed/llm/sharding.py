@@ -73,11 +73,12 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 16) ->
 
     Documents are ordered by a hash of their text, which shuffles them and keeps copies together. The
     shards are balanced by bytes (`law`), so there is no `grown_shard`: another shard count deals anew.
+    A null text has the size and checksum of an empty one.
     """
     listing = read_corpus(spark, data_dir, "documents").select(
         "doc_id",
         stored_bytes("text").alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     sharded = assign_shards(stage(listing, "document-listing"), shards, key="text_hash", size="size")

@@ -35,7 +35,7 @@ def test_documents_are_listed_with_their_checksums_in_even_shards(spark, sample_
 
 def test_a_key_with_a_third_of_the_rows_is_divided_and_order_is_kept(spark):
     draw = random.Random(1)
-    records = [(no, "hot" if no % 3 == 0 else f"{draw.getrandbits(30):x}z", draw.randint(1, 99)) for no in range(30_000)]
+    records = [(no, f"{draw.getrandbits(30):x}z" if no % 3 else "hot", draw.randint(1, 99)) for no in range(30_000)]
     table = small_table(spark, records, RECORDS)
     rows, again = (
         assign_shards(layout, 7, key="name", size="weight").toPandas().sort_values(["shard", "slot"], ignore_index=True)
@@ -74,7 +74,7 @@ def test_nulls_repeats_and_clashing_names(spark, tmp_path):
 def test_null_and_empty_texts_have_size_one(spark, tmp_path):
     data_dir = write_table(spark, tmp_path, "documents", [(1, None, None, None), (2, "", "en", "web")], DOCUMENTS)
     rows = document_shards(spark, data_dir).select("doc_id", "size", "text_crc32", "law", "grown_shard").collect()
-    assert sorted(map(tuple, rows)) == [(1, 1, None, "bytes", None), (2, 1, 0, "bytes", None)]
+    assert sorted(map(tuple, rows)) == [(1, 1, 0, "bytes", None), (2, 1, 0, "bytes", None)]
 
 
 def test_no_records_give_no_rows_and_no_shards_are_refused(spark):
