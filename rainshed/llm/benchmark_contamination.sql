@@ -2,7 +2,8 @@ WITH tokenised AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
 ), grams AS (
     SELECT id AS item_id, least(len(words), 13) AS n,
         unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS gram

@@ -20,7 +20,7 @@ from rainshed.llm.frames import pack, read_corpus, unpack
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("p pre li dt dd th td caption figcaption address summary".split())
 _GROUPINGS = frozenset("ul ol dl table thead tbody tfoot tr blockquote figure hgroup details".split())
-_CONTAINERS = frozenset("body main article section div center header footer nav aside menu form fieldset dialog".split())
+_CONTAINERS = frozenset("body main article section div center header footer nav aside menu form dialog".split())
 _BLOCKS = _PARAGRAPHS | _GROUPINGS | _CONTAINERS | {"hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset(

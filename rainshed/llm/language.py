@@ -135,7 +135,7 @@ def _named_families(examples: Mapping[str, pa.Array], families: Mapping[str, str
 
 def _related_languages(examples: Mapping[str, pa.Array]) -> list[list[str]]:
     """Merge the two most alike groups until n languages form √n families, which needs the fewest duels per text."""
-    profiles = [_SUBWORDS.bags(texts).gradient(np.ones(len(texts)) / len(texts), _BUCKETS) for texts in examples.values()]
+    profiles = [_SUBWORDS.bags(own).gradient(np.ones(len(own)) / len(own), _BUCKETS) for own in examples.values()]
     roots = np.sqrt(np.reshape(profiles, (-1, _BUCKETS)))
     likeness, names = roots @ roots.T, list(examples)
     groups = [[number] for number in range(len(names))]

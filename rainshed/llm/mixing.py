@@ -3,6 +3,7 @@
 Each source's documents are laid end to end in a seeded order, once per epoch, and this stream is cut
 into blocks of equal length. The mix has a fixed number of seats, one per block, which go to the sources
 by highest quotients, shard after shard. A seeded draw then decides which blocks fill a source's seats.
+Only tables with a few rows per source are ever ranked in one task.
 """
 
 from collections.abc import Sequence

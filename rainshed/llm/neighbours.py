@@ -35,7 +35,7 @@ _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored `vectors` (`id`, `vector`, `partition`), the `router` that placed them, and the partitions' `sizes`."""
+    """The stored `vectors` (`id`, `vector`, `partition`), the `router` that placed them, and each partition's size."""
 
     vectors: DataFrame
     router: Router

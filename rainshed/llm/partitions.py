@@ -39,7 +39,8 @@ class Router:
             loss = -np.vdot(wanted, np.log(chances + 1e-30)) / len(points) + _PENALTY * np.vdot(weights, weights)
             return loss, [points.T @ slopes + 2 * _PENALTY * weights, slopes.sum(axis=0)]
 
-        return cls(*minimise(cross_entropy, [np.zeros((points.shape[1], partitions)), np.zeros(partitions)], _FIT_STEPS))
+        start = [np.zeros((points.shape[1], partitions)), np.zeros(partitions)]
+        return cls(*minimise(cross_entropy, start, _FIT_STEPS))
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         return _directions(vectors) @ self.weights + self.bias

@@ -27,7 +27,9 @@ def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -
     return files.select("path", "length")
 
 
-def count_tokens(files: DataFrame, separator: int, *, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def count_tokens(
+    files: DataFrame, separator: int, *, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
     """One row per document of the listed `files` (`path`, `length`), whose ids have the NumPy type `dtype`.
 
     Gives the `path`, the document's number `doc_no` in its file and its `first_token` (both from 0), its
@@ -69,7 +71,8 @@ def _scan_blocks(
 def _stitch(scanned: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     after_last = F.expr("block_start + try_element_at(separators, -1) + 1")
-    carried = scanned.select("path", "block_start", F.size("separators").alias("count"), after_last.alias("next")).select(
+    summaries = scanned.select("path", "block_start", F.size("separators").alias("count"), after_last.alias("next"))
+    carried = summaries.select(
         "path",
         "block_start",
         F.zeroifnull(F.sum("count").over(earlier)).alias("docs_before"),

@@ -17,7 +17,8 @@ LINKS = "".join(f'<li><a href="/{no}">Another story, number {no}, that you may l
 
 PAGES = {
     "landmarks": (
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main><aside>{CHATTER}</aside><footer>c</footer>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main>"
+        f"<aside>{CHATTER}</aside><footer>c</footer>",
         BOTH,
     ),
     "no hints at all": (f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div>All rights kept</div>", BOTH),
@@ -38,14 +39,19 @@ PAGES = {
         ["Flood", *BOTH * 3, "End."],
     ),
     "siblings of the best container": (
-        f"<h1>Flood</h1><div class='part'>{BODY}</div><div class='ad'>{CHATTER}</div><div class='part'><p>End.</p></div>"
+        f"<h1>Flood</h1><div class='part'>{BODY}</div><div class='ad'>{CHATTER}</div>"
+        "<div class='part'><p>End.</p></div>"
         f"<div><ul>{LINKS}</ul></div>",
         ["Flood", *BOTH, "End."],
     ),
-    "a form around the whole page": (f"<form><div class='has-sidebar'><h1>Flood</h1>{BODY}</div></form>", ["Flood", *BOTH]),
+    "a form around the whole page": (
+        f"<form><div class='has-sidebar'><h1>Flood</h1>{BODY}</div></form>",
+        ["Flood", *BOTH],
+    ),
     "a table as the layout": (f"<table><tr><td><ul>{LINKS}</ul></td><td>{BODY}</td></tr></table>", BOTH),
     "references, inline markup and breaks": (
-        "<div><p> Fish &amp;\n\t<i>chi</i>ps&nbsp;&#8364;5 &lt;b&gt;<br>at <a href=x>Bo's</a><br> <br>Next<!-- c --></div>",
+        "<div><p> Fish &amp;\n\t<i>chi</i>ps&nbsp;&#8364;5 &lt;b&gt;<br>at <a href=x>Bo's</a>"
+        "<br> <br>Next<!-- c --></div>",
         ["Fish & chips €5 <b> at Bo's", "Next"],
     ),
     "unclosed and stray tags": (f"<div></span><p><b>{FIRST}<br><p>{SECOND}</i><![odd]>", BOTH),

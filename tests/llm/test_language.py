@@ -8,7 +8,16 @@ from rainshed.llm.fitting import collect_texts, draw_per_label, minimise
 from rainshed.llm.language import document_languages, fit_language_model, identify_languages, keep_identified
 from rainshed.llm.subwords import Subwords
 from rainshed.session import small_table
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, plan_of, prose, stored, texts_table, with_clashing_columns, write_table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    SYLLABLES,
+    plan_of,
+    prose,
+    stored,
+    texts_table,
+    with_clashing_columns,
+    write_table,
+)
 
 pytestmark = pytest.mark.together
 LABELLED = [(no, prose(no, 40, name), name, None) for no, name in enumerate([*SYLLABLES] * 40)]
@@ -16,7 +25,8 @@ LABELLED = [(no, prose(no, 40, name), name, None) for no, name in enumerate([*SY
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(small_table(spark, [*LABELLED, (-1, "no label", None, None), (-2, "42", "x", None)], DOCUMENTS))
+    useless = [(-1, "no label", None, None), (-2, "42", "x", None)]
+    return fit_language_model(small_table(spark, LABELLED + useless, DOCUMENTS))
 
 
 def test_held_out_sample_documents_are_identified(spark, sample_dir):
@@ -49,7 +59,7 @@ def test_odd_texts_have_defined_results(spark, model):
     assert [tuple(row[1:]) for row in rows[:4]] == [("und", 0.0, "mine")] * 4
     assert [row.lang_pred for row in rows[4:6]] == ["south_b", "south_a"] and rows[6].score < 0.3
     kept = keep_identified(docs.union(docs), model)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.select("doc_id").collect()) == [4, 4, 5, 5]
+    assert kept.columns == docs.columns and sorted(kept.select("doc_id").toPandas().doc_id) == [4, 4, 5, 5]
     assert keep_identified(docs, model, languages=["south_a"]).select("doc_id").collect() == [(5,)]
 
 
@@ -60,7 +70,8 @@ def test_a_text_is_classified_once_and_never_shuffled(spark, model):
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
-    docs = [(no, text, "secret" if zlib.crc32(str(no).encode()) % 4 == 2 else name, None) for no, text, name, _ in LABELLED]
+    held_out = {no for no, *_ in LABELLED if zlib.crc32(str(no).encode()) % 4 == 2}
+    docs = [(no, text, "secret" if no in held_out else name, None) for no, text, name, _ in LABELLED]
     rows = document_languages(spark, write_table(spark, tmp_path, "documents", docs, DOCUMENTS)).collect()
     assert [row.lang_pred for row in sorted(rows)] == [name for _, _, name, _ in LABELLED]
 

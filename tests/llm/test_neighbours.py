@@ -35,7 +35,8 @@ def clustered(count: int, clusters: int) -> np.ndarray:
 
 def test_sample_embeddings_reach_the_recall_with_exact_scores(spark, sample_dir):
     matrix = np.array(stored(sample_dir, "embeddings").sort_by("vec_id")["embedding"].to_pylist())
-    found, truth = sorted(nearest_embeddings(spark, sample_dir).collect()), brute_force(matrix, range(0, len(matrix), 20), 20)
+    found = sorted(nearest_embeddings(spark, sample_dir).collect())
+    truth = brute_force(matrix, range(0, len(matrix), 20), 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.9
     assert [row.score for row in found] == pytest.approx([matrix[row[0]] @ matrix[row[2]] for row in found], abs=1e-14)
 
@@ -73,7 +74,8 @@ def test_unusable_vectors_take_no_part(spark, tmp_path):
     broken = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0, 5.0]), (3, [-3e38, 0.0]), (None, [9.0, 9.0])]
     rows += [(20 * no, vector) for no, vector in enumerate(broken, start=1)]
-    with_clashing_columns(small_table(spark, rows, EMBEDDINGS), "id", "vector").write.parquet(f"{tmp_path}/embeddings.parquet")
+    table = with_clashing_columns(small_table(spark, rows, EMBEDDINGS), "id", "vector")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
     expected = [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, float(np.float32(-3e38)))]
     assert sorted(nearest_embeddings(spark, str(tmp_path)).collect()) == expected
 

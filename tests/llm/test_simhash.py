@@ -82,15 +82,16 @@ def test_documents_get_the_smallest_id_that_they_can_reach(spark, tmp_path):
     classes = classes_of(near_pairs(prints))
     assert any(len({prints[no] for no in group}) > 1 for group in classes)
     found = near_duplicates(spark, write_table(spark, tmp_path, "documents", docs, DOCUMENTS)).collect()
-    assert sorted(map(tuple, found)) == sorted((no, f"{prints[no]:016x}", min(group)) for group in classes for no in group)
+    assert sorted(found) == sorted((no, f"{prints[no]:016x}", min(group)) for group in classes for no in group)
 
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, "a b c"), (2, "a b c"), (5, "A  b c"), (None, "a b c"), (None, "x"), (7, None), (8, ""), (2, "other")]
-    docs = with_clashing_columns(small_table(spark, rows, "doc_id bigint, text string"), "fingerprint", "document", "row")
+    table = small_table(spark, rows, "doc_id bigint, text string")
+    docs = with_clashing_columns(table, "fingerprint", "document", "row")
     kept = keep_one_per_group(docs, near_duplicate_groups(docs))
     assert kept.columns == docs.columns
-    assert sorted((tuple(row[:2]) for row in kept.collect()), key=str) == [(2, "a b c"), (2, "other"), (7, None), (None, "x")]
+    assert sorted((row[:2] for row in kept.collect()), key=str) == [(2, "a b c"), (2, "other"), (7, None), (None, "x")]
 
 
 def test_no_documents_give_no_rows_and_a_huge_ball_is_refused(spark):
