@@ -18,6 +18,11 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "the input"
         raise ValueError(f"{what} lacks the columns {absent}; it has {present}")
 
 
+def require_plain_names(variables: Iterable[str]) -> None:
+    if unfit := [name for name in variables if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"variables become columns, so they need plain names, unlike {unfit}")
+
+
 def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns that are given as SQL expressions on the input's columns."""
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import clock_time, hours_between
 from rainshed.functions.gates import occurrence
-from rainshed.functions.values import derive
+from rainshed.functions.values import derive, require_plain_names
 from rainshed.operators.segments import over_rows, overlap_rows, own_rows
 from rainshed.operators.series import Series, SeriesFunction, following, numbering, over_series, previous
 from rainshed.operators.skew import first_rows
-from rainshed.weather import RAINFALL, VARIABLES
+from rainshed.weather import VARIABLES, choose_target
 
 # The layout is fixed, whatever months and hours the data happen to hold.
 _CALENDAR_FLAGS = {f"m_{month}": f"month(ts) = {month}" for month in range(1, 13)} | {
@@ -24,18 +25,16 @@ CALENDAR_COLUMNS = tuple(_CALENDAR_FLAGS)
 
 @dataclass(frozen=True)
 class Features:
-    """Which variables a model sees, which one it forecasts, and how many rows ahead."""
+    """Which variables a model sees, which one it forecasts (see `choose_target`), and how many rows ahead."""
 
     variables: tuple[str, ...] = VARIABLES
-    target: str = RAINFALL
+    target: str | None = None
     horizon: int = 1
     deltas: bool = True
 
     def __post_init__(self) -> None:
-        if unfit := [name for name in self.variables if not (name.isascii() and name.isidentifier())]:
-            raise ValueError(f"variables become columns, so they need plain names, unlike {unfit}")
-        if self.target not in self.variables:
-            raise ValueError(f"the target {self.target!r} is not one of {self.variables}")
+        require_plain_names(self.variables)
+        object.__setattr__(self, "target", choose_target(self.variables, self.target))
         if self.horizon < 1:
             raise ValueError(f"the horizon must be at least 1, not {self.horizon}")
 
@@ -61,6 +60,16 @@ class Features:
         """Everything that is known about a row."""
         return *self.step_inputs, "elapsed_time"
 
+    def purpose(self, lookback: int = 1) -> dict[str, Any]:
+        """What is saved with a model, and must be the same wherever it is applied."""
+        return {"target": self.target, "horizon": self.horizon, "inputs": list(self.row_inputs), "lookback": lookback}
+
+
+def require_purpose(saved: dict[str, Any], wanted: dict[str, Any]) -> None:
+    differences = [f"{name} {saved.get(name)}, not {one}" for name, one in wanted.items() if saved.get(name) != one]
+    if differences:
+        raise ValueError(f"the saved model takes the {'; '.join(differences)}")
+
 
 def with_calendar(df: DataFrame) -> DataFrame:
     """Add the one-hot month and hour of `ts`."""

@@ -42,6 +42,11 @@ def first_rows(df: DataFrame, keys: Sequence[str], count: int, *order: Column |
     return ranked.where(F.col("row_no") <= count)
 
 
+def fills_all_cores(scan: DataFrame) -> bool:
+    """Whether a scan has a file for every core. Splits would not tell: a file's rows may all lie in one of them."""
+    return len(scan.inputFiles()) >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly parsing.
 

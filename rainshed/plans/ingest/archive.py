@@ -9,7 +9,7 @@ from rainshed.session import run_together
 from rainshed.sources.archive import FILE_COLUMNS, read_archive
 from rainshed.sources.archive_store import ArchiveStore
 from rainshed.sources.hourly_csv import write_hourly_csv
-from rainshed.sources.storage import JobFolder, stage
+from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import read_table, table_entry
 
 
@@ -70,7 +70,8 @@ def archive_to_hourly_files(spark: SparkSession, data_dir: str, output_dir: str
     usable = F.isnull("reason")
     origin = (F.when(~usable, F.col(name)).alias(name) for name in ("file_id", "file_name"))
     groups = parsed.groupBy(*PER_VARIABLE.keys, F.when(usable, F.col("ts")).alias("ts"), *origin, "reason")
-    tallies = stage(groups.agg(F.avg("reading_value").alias("reading_value"), F.count("*").alias("n_lines")), "tallies")
+    tallies = groups.agg(F.avg("reading_value").alias("reading_value"), F.count("*").alias("n_lines"))
+    tallies = folder.stage(tallies, "tallies")
 
     means = moments_to_hours(tallies.where(usable), PER_VARIABLE).drop("n_timestamps")
     hourly, _ = run_together(

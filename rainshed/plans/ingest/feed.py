@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import month_start
 from rainshed.operators.chains import follow_tokens
 from rainshed.operators.resample import fill_in_hours, is_usable, mean_by_hour, wide_hours
 from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
@@ -11,9 +10,10 @@ from rainshed.operators.skew import lookup_join, use_all_cores
 from rainshed.plans.inputs import series_values
 from rainshed.session import run_together
 from rainshed.sources import feed
-from rainshed.sources.storage import JobFolder, stage
+from rainshed.sources.dated import PLACE, PLACE_SCHEMA, touched_by, with_place
+from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import read_table
-from rainshed.sources.versioned import KeyedTable, touched_by
+from rainshed.sources.versioned import KeyedTable
 from rainshed.weather import HOURLY_MEAN
 
 
@@ -24,7 +24,7 @@ def api_readings_flatten(spark: SparkSession, data_dir: str, output_dir: str | N
     network and variable the entries that have no real timestamp.
     """
     folder = JobFolder.open(spark, output_dir, "api_readings_flatten")
-    pages = _each_page_once(_parse(read_table(spark, data_dir, "api_pages")))
+    pages = _each_page_once(folder, _parse(read_table(spark, data_dir, "api_pages")))
     untimed = feed.usable_entries(pages).where("ts IS NULL")
     skipped = untimed.groupBy(*PER_VARIABLE.keys).agg(F.count("*").alias("n_entries"))
     readings, *_ = run_together(
@@ -64,39 +64,36 @@ def live_history_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = JobFolder.open(spark, output_dir, "live_history_merge")
     key = [*PER_VARIABLE.keys, "ts"]
     schema = f"network_id bigint, reading_type string, ts timestamp_ntz, {HOURLY_MEAN} double, origin string"
-    history = KeyedTable(spark, folder.path("history"), f"{schema}, month date", keys=key)
+    # A folder per month would shred a long, thin history. Sorted, Parquet's statistics skip old days.
+    history = KeyedTable(spark, folder.path("history"), f"{schema}, {PLACE_SCHEMA}", keys=key, sort_by=PLACE)
 
     def store_history() -> None:
         if not history.versions():
             values = series_values(spark, data_dir).withColumnRenamed("value", HOURLY_MEAN)
-            kept = values.withColumns({"origin": F.lit("kept"), "month": month_start()})
-            # A folder per month would shred a long, thin history. Sorted, Parquet's statistics skip old months.
-            history.write(kept.sortWithinPartitions("month"), 0)
+            history.write(with_place(values.withColumn("origin", F.lit("kept"))), 0)
 
     def store_live_hours() -> DataFrame:
-        pages = _each_page_once(feed.with_entry_means(_parse(read_table(spark, data_dir, "api_pages"))))
+        pages = _each_page_once(folder, feed.with_entry_means(_parse(read_table(spark, data_dir, "api_pages"))))
         folder.store("unusable_pages", feed.unusable_pages(pages))
         means = mean_by_hour(feed.usable_entries(pages).where(is_usable()), PER_VARIABLE)
-        return folder.store("live_hours", means.withColumn("month", month_start()))
+        return folder.store("live_hours", with_place(means))
 
     live, _ = run_together(spark, store_live_hours, store_history)
-    known = history.read(only=touched_by(live, **{name: F.col(name) for name in key})).select(*key, "origin")
+    known = history.read(only=touched_by(live, reading_type=F.col("reading_type"), ts=F.col("ts")))
     origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
-    history.write(live.join(known, key, "left").withColumn("origin", origin), history.next_version())
-    return history.read().drop("month")
+    upserts = live.join(known.select(*key, "origin"), key, "left").withColumn("origin", origin)
+    history.write(upserts, history.next_version())
+    return history.read().drop(*PLACE)
 
 
-def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:
+def live_hours(pages: DataFrame, folder: JobFolder, endpoint: str | None = None) -> DataFrame:
     """The wide hourly means of each network's latest requested date and the day before.
 
     "Today" comes from the log, not from a clock, so a run can be repeated. A fetch with a failed
-    page is left out whole, because part of a day would bias its means. Writes `live_hours` and
-    `failed_fetches`.
+    page is left out whole, because part of a day would bias its means. Only the wanted dates are
+    read, and with an `endpoint` only its fetches are parsed. Writes `live_hours` and `failed_fetches`.
     """
-    today = F.max("request_date")
-    days = pages.groupBy("network_id").agg(F.explode(F.array(today, today - 1)).alias("request_date"))
-    recent = lookup_join(use_all_cores(pages), days, ["network_id", "request_date"], "semi", spread_by="page_id")
-    parsed = _each_page_once(feed.with_entry_means(feed.parse_pages(recent)))
+    parsed = _each_page_once(folder, feed.with_entry_means(feed.parse_pages(latest_pages(pages, endpoint))))
     failed = parsed.where(F.isnotnull("failure"))
     report = failed.groupBy("fetch_id", "network_id", "endpoint", "request_date", "failure")
     whole = lookup_join(parsed, failed.select("fetch_id").distinct(), ["fetch_id"], "anti", spread_by="page_id")
@@ -108,10 +105,23 @@ def live_hours(pages: DataFrame, folder: JobFolder) -> DataFrame:
     return hours
 
 
+def latest_pages(pages: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """The pages of each network's latest requested date and the day before, with the dates pushed into the scan."""
+    today = F.max("request_date")
+    days = pages.groupBy("network_id").agg(F.explode(F.array(today, today - 1)).alias("request_date"))
+    # A network that has gone stale keeps its own two days, so there can be more dates than two, but not many.
+    dates = [date for (date,) in days.select("request_date").distinct().collect()]
+    recent = pages.where(F.col("request_date").isin(dates))
+    if endpoint:
+        fetches = recent.where(F.col("endpoint") == endpoint).select("fetch_id").distinct()
+        recent = lookup_join(recent, fetches, ["fetch_id"], "semi", spread_by="page_id")
+    return lookup_join(use_all_cores(recent), days, ["network_id", "request_date"], "semi", spread_by="page_id")
+
+
 def _parse(pages: DataFrame) -> DataFrame:
     return feed.parse_pages(use_all_cores(pages))
 
 
-def _each_page_once(parsed: DataFrame) -> DataFrame:
+def _each_page_once(folder: JobFolder, parsed: DataFrame) -> DataFrame:
     """Staged, so that several results can follow from one parse, each reading only its own columns."""
-    return stage(parsed.dropDuplicates(["page_id"]), "parsed-pages")
+    return folder.stage(parsed.dropDuplicates(["page_id"]), "parsed-pages")

@@ -15,7 +15,7 @@ from rainshed.operators.resample import (
 )
 from rainshed.operators.series import PER_NETWORK, PER_SENSOR, PER_VARIABLE
 from rainshed.sources.hourly_csv import read_hourly_csv
-from rainshed.sources.hourly_store import HourlyStore
+from rainshed.sources.hourly_store import DeliveredHours
 from rainshed.sources.storage import JobFolder, write_json
 from rainshed.sources.tables import read_table, table_entry
 from rainshed.weather import HOURLY_MEAN, VARIABLES
@@ -59,10 +59,12 @@ def import_hourly_folder(
 ) -> DataFrame:
     """Turn hourly CSV files, one set per variable, into the table `hourly_series` that other jobs read.
 
-    Give `network_id` if the files have no such column.
+    Columns go by header name; give `network_id` if the files have none for it. Unusable lines are set aside
+    in `hourly_lines`.
     """
-    hourly = read_hourly_csv(spark, data_dir, network_id, time_column, value_column).where(F.isnotnull("ts"))
-    return JobFolder.open(spark, output_dir, "import_hourly_folder").store(table_entry("hourly_series"), hourly)
+    folder = JobFolder.open(spark, output_dir, "import_hourly_folder")
+    hourly = read_hourly_csv(folder, data_dir, network_id, time_column, value_column)
+    return folder.store(table_entry("hourly_series"), hourly)
 
 
 def merge_hourly_folder(
@@ -71,14 +73,18 @@ def merge_hourly_folder(
     output_dir: str | None = None,
     *,
     network_id: int | None = None,
+    time_column: str = "timestamp",
+    value_column: str = HOURLY_MEAN,
     variables: tuple[str, ...] = VARIABLES,
 ) -> DataFrame:
     """Merge a folder of hourly CSV files, one set per variable, into a wide table that loses no time.
 
-    Give `network_id` if the files have no such column. Writes `wide`.
+    Columns go by header name; give `network_id` if the files have none for it. Writes `wide`, and sets
+    unusable lines aside in `hourly_lines`.
     """
-    wide = merge_variables(read_hourly_csv(spark, data_dir, network_id), PER_NETWORK, variables=variables)
-    return JobFolder.open(spark, output_dir, "merge_hourly_folder").store("wide", wide)
+    folder = JobFolder.open(spark, output_dir, "merge_hourly_folder")
+    hourly = read_hourly_csv(folder, data_dir, network_id, time_column, value_column)
+    return folder.store("wide", merge_variables(hourly, PER_NETWORK, variables=variables))
 
 
 def hourly_incremental_upsert(
@@ -91,14 +97,18 @@ def hourly_incremental_upsert(
 ) -> DataFrame:
     """Keep a stored hourly table current delivery by delivery, so that late rows correct old hours.
 
-    The `cutoffs` divide the readings by `received_at` into deliveries 1, 2, ... A run applies those
-    that are still open, up to `last_delivery`, and notes each under `deliveries`.
+    The `cutoffs`, which are full hours, divide the readings by `received_at` into deliveries 1, 2, ... A run
+    applies whatever is new in each, up to `last_delivery`, so readings that arrived since the run before are
+    taken in and nothing counts twice. Later runs may add cutoffs. `arrivals` records what has been applied.
     """
-    if list(cutoffs) != sorted(cutoffs):
-        raise ValueError("the cutoffs must be in time order")
+    if list(cutoffs) != sorted(cutoffs) or any(one.minute or one.second or one.microsecond for one in cutoffs):
+        raise ValueError("the cutoffs must be full hours in time order")
     folder = JobFolder.open(spark, output_dir, "hourly_incremental_upsert")
-    folder.pin_settings(cutoffs=cutoffs)
-    store = HourlyStore(folder)
+    earlier = (folder.read_settings() or {}).get("cutoffs", [])
+    if earlier != [str(one) for one in cutoffs[: len(earlier)]]:
+        raise ValueError(f"{folder.root} holds work done with other settings: the cutoffs must begin with {earlier}")
+    folder.write_settings(cutoffs=cutoffs)
+    store = DeliveredHours(folder)
     readings, received = read_table(spark, data_dir, "station_readings"), F.col("received_at")
     periods = list(zip([None, *cutoffs], [*cutoffs, None], strict=True))[:last_delivery]
     for number, (start, end) in enumerate(periods, start=1):
@@ -106,11 +116,5 @@ def hourly_incremental_upsert(
         store.apply(delivery.where(received < clock_time(end)) if end else delivery, number)
         record = {"received_from": start, "received_before": end}
         write_json(spark, folder.path(f"deliveries/{number}.json"), record)
-    return store.hours.read().select(
-        *PER_VARIABLE.keys,
-        "ts",
-        HOURLY_MEAN,
-        "n_readings",
-        F.col("first_version").alias("first_delivery"),
-        F.col("last_version").alias("last_delivery"),
-    )
+    results = HOURLY_MEAN, "n_readings", "first_delivery", "last_delivery"
+    return store.hours.read().select(*PER_VARIABLE.keys, "ts", *results)

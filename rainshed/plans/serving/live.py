@@ -69,14 +69,22 @@ def live_rain_forecast(
         lambda: live_hours(pages, folder),
     )
     rows = newest_window_rows(with_validity(wide, PER_NETWORK, FEATURES, settled_only), PER_NETWORK, LOOKBACK)
-    amount = F.round(soft_gate("amount", "probability"), _DECIMALS)
-    scored = (
-        forecaster.score_two_parts(rows, PER_NETWORK, ["network_id", "ts"])
-        .select("network_id", "ts", amount.alias("amount"))
-        .join(history_records(wide, PER_NETWORK, RAINFALL), "network_id")
-    )
+    scored = forecaster.score_two_parts(rows, PER_NETWORK, ["network_id", "ts"])
+    return write_responses(folder, pages, wide, scored).drop("rainfall_history", "detail")
+
+
+def write_responses(
+    folder: JobFolder,
+    pages: DataFrame,
+    wide: DataFrame,
+    outputs: DataFrame,
+    if_unscored: str = f"fewer than {LOOKBACK} valid hours",
+) -> DataFrame:
+    """Answer for every network of the feed, from a model's `amount` and `probability` for the window ending at `ts`."""
+    amount = F.round(soft_gate("amount", "probability"), _DECIMALS).alias("amount")
+    scored = outputs.select("network_id", "ts", amount).join(history_records(wide, PER_NETWORK, RAINFALL), "network_id")
     served = is_finite("amount")
-    detail = F.when(F.isnull("ts"), f"fewer than {LOOKBACK} valid hours").when(~served, "the forecast is not finite")
+    detail = F.when(F.isnull("ts"), if_unscored).when(~served, "the forecast is not finite")
     responses = _networks(pages).join(scored, "network_id", "left").select(
         "network_id",
         F.when(served, "success").otherwise("error").alias("status"),
@@ -87,13 +95,14 @@ def live_rain_forecast(
     )
     stored = folder.store("forecasts", responses)
     stored.write.mode("overwrite").json(folder.path("responses"))
-    return stored.drop("rainfall_history", "detail")
+    return stored
 
 
 def live_rain_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each network's rainfall of yesterday and today as the records that a forecast response carries."""
     folder = JobFolder.open(spark, output_dir, "live_rain_history")
-    records = history_records(live_hours(read_table(spark, data_dir, "api_pages"), folder), PER_NETWORK, RAINFALL)
+    hours = live_hours(read_table(spark, data_dir, "api_pages"), folder, endpoint="rainfall")
+    records = history_records(hours, PER_NETWORK, RAINFALL)
     return records.select("network_id", F.size("rainfall_history").alias("n_records"), "rainfall_history")
 
 

@@ -1,22 +1,18 @@
-"""Yearly CSV files of station readings, whose columns differ from file to file.
+"""Yearly CSV files of station readings, whose columns differ from file to file."""
 
-Spark's CSV reader applies one column order to all files, so lines are read as text and each is
-matched to the header of its own file.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import parse_clock_time
 from rainshed.functions.values import derive, parse_decimal
-from rainshed.operators.skew import lookup_join, spread_evenly
-from rainshed.sources.storage import exists, stage
+from rainshed.operators.skew import fills_all_cores, spread_evenly
+from rainshed.sources.csv_lines import layout_of, read_csv_lines, with_fields
+from rainshed.sources.storage import exists
 from rainshed.sources.tables import read_table, table_path
 
 FILE_COLUMNS = ("file_id", "network_id", "reading_type", "file_name")
 
-_WANTED_FIELDS = ("timestamp", "station_id", "reading_value")
-_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
+_WANTED_FIELDS = {name: name for name in ("timestamp", "station_id", "reading_value")}
 # Up to 128K characters, and on to the end of the line.
 _RUN_OF_LINES = r"(?s).{1,131072}+[^\n]*+\n?"
 _FOLDER_LAYOUT = r"/(?:network_id=)?(\d+)/(?:reading_type=)?([^/]+)/[^/]+$"
@@ -39,28 +35,23 @@ def read_archive(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFr
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `station_code`, `ts` and `reading_value` to each line, and a `reason` if it is unusable."""
-    fields = derive(lines, fields=_split_fields("line"))
-    texts = derive(fields, **{name: _unquote(f"get(fields, layout.{name})") for name in _WANTED_FIELDS})
-    typed = texts.withColumns(
+    typed = with_fields(lines, _WANTED_FIELDS).withColumns(
         {"ts": parse_clock_time("timestamp", separators="T "), "reading_value": parse_decimal("reading_value")}
     )
-    reason = """CASE WHEN fields IS NULL THEN 'open_quote'
-                     WHEN size(fields) != layout.n_fields THEN 'field_count'
-                     WHEN ts IS NULL THEN 'bad_timestamp' END"""
-    parsed = derive(typed, station_code="nullif(station_id, '')", reason=reason)
-    return parsed.drop("fields", "layout", "timestamp", "station_id")
+    reason = "coalesce(reason, if(ts IS NULL, 'bad_timestamp', NULL))"
+    return derive(typed, station_code="nullif(station_id, '')", reason=reason).drop("timestamp", "station_id")
 
 
 def _from_table(archive_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A file is a single cell here. It is dealt out in runs of lines, so that many tasks parse a long one."""
+    """A file is a single cell here. If there are too few splits, runs of lines are dealt out to the idle cores."""
     files = archive_files.where(F.col("file_name").endswith(".csv"))
     runs = files.select(
         *FILE_COLUMNS,
-        _layout(r"substring_index(csv_text, '\n', 1)").alias("layout"),
+        layout_of(r"substring_index(csv_text, '\n', 1)", _WANTED_FIELDS).alias("layout"),
         F.regexp_extract_all("csv_text", F.lit(_RUN_OF_LINES), 0).alias("runs"),
     ).select(*FILE_COLUMNS, "layout", F.posexplode_outer("runs").alias("run_no", "text"))
     lines = (
-        spread_evenly(runs, "file_id", "run_no")
+        (runs if fills_all_cores(files) else spread_evenly(runs, "file_id", "run_no"))
         .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
         .where("(run_no > 0 OR line_no > 0) AND line != ''")
     )
@@ -68,50 +59,13 @@ def _from_table(archive_files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _from_folders(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Large files are split between tasks, so headers are picked up first and joined to the lines."""
-    text = spark.read.text(str(input_dir), lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    headers = (
-        text.where(F.col("_metadata.file_block_start") == 0)
-        .select(path, "_metadata.file_name", "value", F.monotonically_increasing_id().alias("order"))
-        .groupBy("file_path", "file_name")
-        .agg(F.min_by("value", "order").alias("header"))
-    )
-    files = headers.select(
-        F.xxhash64("file_path").alias("file_id"),
-        F.regexp_extract("file_path", _FOLDER_LAYOUT, 1).try_cast("bigint").alias("network_id"),
-        F.regexp_extract("file_path", _FOLDER_LAYOUT, 2).alias("reading_type"),
-        "file_name",
-        F.xxhash64("header").alias("header_hash"),
-        _layout("header").alias("layout"),
+    files, lines = read_csv_lines(
+        spark,
+        input_dir,
+        _WANTED_FIELDS,
+        network_id=F.regexp_extract("file_path", _FOLDER_LAYOUT, 1).try_cast("bigint"),
+        reading_type=F.regexp_extract("file_path", _FOLDER_LAYOUT, 2),
     )
-    files = stage(files, "archive-headers")
     if misplaced := files.where(F.isnull("network_id")).first():
         raise ValueError(f"{misplaced.file_name} does not lie in a folder <network_id>/<reading_type>")
-    raw = text.select(F.xxhash64(path).alias("file_id"), "value")
-    lines = (
-        lookup_join(raw, files, ["file_id"], spread_by="value")
-        .where(F.xxhash64("value") != F.col("header_hash"))
-        .select(*FILE_COLUMNS, "layout", F.regexp_replace("value", r"\r\z", "").alias("line"))
-    )
-    return files.select(*FILE_COLUMNS), lines.where(F.col("line") != "")
-
-
-def _layout(header: str) -> Column:
-    """A file's number of fields, and the index of each wanted one (-1 if it is absent)."""
-    bare = rf"regexp_replace({header}, r'^\x{{FEFF}}|\r\z', '')"
-    names = f"transform({_split_fields(bare)}, field -> {_unquote('field')})"
-    indexes = ", ".join(f"int(array_position({names}, '{name}')) - 1 AS {name}" for name in _WANTED_FIELDS)
-    return F.expr(f"struct(array_size({names}) AS n_fields, {indexes})")
-
-
-def _split_fields(line: str) -> str:
-    """SQL for a line's fields, still quoted; null if a quote stays open."""
-    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                    WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0
-                    THEN regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}') END"""
-
-
-def _unquote(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if({field} LIKE '"%"', {inner}, {field})"""
+    return files.select(*FILE_COLUMNS), lines

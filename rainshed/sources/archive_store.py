@@ -34,7 +34,9 @@ class ArchiveStore:
             "year": F.when(~rejected, F.year("ts")),
             "line": F.when(rejected, F.col("line")),
         }
-        self._lines.write(parsed_lines.withColumns(sorted_out), load_no)
+        # Rebalanced, a small partition gets one file instead of one from every task, and a large one is split.
+        clustered = parsed_lines.withColumns(sorted_out).hint("rebalance", *self._lines.partition_by)
+        self._lines.write(clustered, load_no)
         self.files.write(files.withColumn("load_no", F.lit(load_no)), load_no)
 
     def readings(self) -> DataFrame:

@@ -1,8 +1,11 @@
 """Folders of hourly CSV files that are kept apart by variable."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.values import derive
+from rainshed.sources.csv_lines import read_csv_lines, with_fields
+from rainshed.sources.storage import JobFolder
 from rainshed.weather import HOURLY_MEAN
 
 _VARIABLE_FOLDER = "/reading_type="
@@ -16,39 +19,42 @@ def write_hourly_csv(hourly: DataFrame, folder: str) -> None:
 
 
 def read_hourly_csv(
-    spark: SparkSession,
+    output: JobFolder,
     folder: str,
     network_id: int | None = None,
     time_column: str = "timestamp",
     value_column: str = HOURLY_MEAN,
 ) -> DataFrame:
-    """One hourly file, or all below a folder in one scan, in the shape of the table `hourly_series`.
+    """One hourly file, or all below a folder, in the shape of the table `hourly_series`.
 
-    Give `network_id` if the files belong to one network and have no column for it. A file whose
-    header differs from the declared one fails the read. Offsets on timestamps are dropped.
+    Columns go by header name, file by file, and others are ignored. Give `network_id` if the files belong
+    to one network and have no column for it. Offsets on timestamps are dropped, and a value that is no number
+    is null. Writes `hourly_lines`, whose partition `kind=rejected` holds the unusable lines with file and reason.
     """
-    columns = f"`{time_column}` string, `{value_column}` double"
-    files = spark.read.csv(
-        str(folder),
-        schema=f"network_id bigint, {columns}" if network_id is None else columns,
-        header=True,
-        enforceSchema=False,
-        pathGlobFilter="*.csv",
-        recursiveFileLookup=True,
-    )
-    return files.select(
-        F.col("network_id") if network_id is None else F.lit(network_id).cast("bigint").alias("network_id"),
-        _variable_of_file().alias("reading_type"),
-        F.col(f"`{time_column}`").cast("timestamp_ntz").alias("ts"),
-        F.col(f"`{value_column}`").alias(HOURLY_MEAN),
+    wanted = {"ts": time_column, HOURLY_MEAN: value_column}
+    if network_id is None:
+        wanted["network_id"] = "network_id"
+    _, lines = read_csv_lines(output.spark, folder, wanted, reading_type=_variable_of_file())
+    complete = derive(lines, has_columns=" AND ".join(f"layout.{key} >= 0" for key in wanted))
+    typed = derive(
+        with_fields(complete, wanted),
+        network_id=f"try_cast({'network_id' if network_id is None else network_id} AS BIGINT)",
+        ts="try_cast(ts AS TIMESTAMP_NTZ)",
+        **{HOURLY_MEAN: f"try_cast({HOURLY_MEAN} AS DOUBLE)"},
     )
+    reason = """CASE WHEN has_columns IS NOT TRUE THEN 'absent_column' WHEN reason IS NOT NULL THEN reason
+                     WHEN ts IS NULL THEN 'bad_timestamp' WHEN network_id IS NULL THEN 'bad_network' END"""
+    judged = derive(typed, reason=reason).drop("has_columns", "file_id")
+    sorted_out = derive(judged, line="nvl2(reason, line, NULL)", kind="nvl2(reason, 'rejected', 'accepted')")
+    stored = output.store("hourly_lines", sorted_out, ["kind"])
+    return stored.where("kind = 'accepted'").select("network_id", "reading_type", "ts", HOURLY_MEAN)
 
 
 def _variable_of_file() -> Column:
     """A file's variable is named by its folder `reading_type=<variable>`, or else by its stem."""
-    path = F.col("_metadata.file_path")
+    path = F.col("file_path")
     folder = F.substring_index(F.substring_index(path, _VARIABLE_FOLDER, -1), "/", 1)
-    stem = F.substring_index("_metadata.file_name", ".csv", 1)
+    stem = F.substring_index("file_name", ".csv", 1)
     # Paths are escaped as URIs, and Spark has escaped a partition value once before that.
     return F.when(path.contains(_VARIABLE_FOLDER), _unescaped(_unescaped(folder))).otherwise(_unescaped(stem))
 

@@ -1,66 +1,97 @@
-"""A stored table of hourly means that takes readings in any order, however late."""
+"""Stored tables of hourly means that take readings in any order, however late.
 
-from collections.abc import Mapping
+A mean of means cannot be corrected from the mean alone, so `moments` keeps the sum and count of every
+timestamp. New readings change these, and only the hours that they touch are recomputed in `hours`.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import hour_start, month_start
+from rainshed.functions.clock import hour_start
+from rainshed.functions.values import named
 from rainshed.operators.resample import is_usable
-from rainshed.sources.storage import JobFolder
-from rainshed.sources.versioned import KeyedTable, touched_by
+from rainshed.operators.skew import lookup_join
+from rainshed.sources.dated import dated_table, touched_by, with_place
+from rainshed.sources.storage import JobFolder, stage
+from rainshed.sources.versioned import KeyedTable
 from rainshed.weather import HOURLY_MEAN
 
 SERIES_KEYS = {"network_id": "bigint", "reading_type": "string"}
 
-_MOMENT_MERGES = {"total": F.sum, "n_readings": F.sum, "first_version": F.min, "last_version": F.max}
+_SUMS = {"total": "sum(reading_value)", "n_readings": "count(*)"}
 
 
 class HourlyStore:
-    """Hourly means of per-timestamp means, kept current batch by batch.
-
-    A mean of means cannot be corrected from the mean alone, so `moments` keeps the sum and count
-    of every timestamp. A batch adds to these, and recomputes in `hours` only the hours it touches.
-    """
+    """Kept current by the batches of a stream, each of which brings only new readings."""
 
     def __init__(self, folder: JobFolder, keys: Mapping[str, str] = SERIES_KEYS) -> None:
-        self.keys = list(keys)
-        shared = ", ".join(f"{name} {kind}" for name, kind in keys.items()) + (
-            ", ts timestamp_ntz, month date, n_readings bigint, first_version int, last_version int"
-        )
-        layout = {"partition_by": ["month"], "keys": [*keys, "ts"]}
-        self.moments = KeyedTable(
-            folder.spark,
-            folder.path("moments"),
-            f"{shared}, total double",
-            merge=lambda column: _MOMENT_MERGES[column](column),
-            **layout,
-        )
-        self.hours = KeyedTable(
-            folder.spark, folder.path("hours"), f"{shared}, {HOURLY_MEAN} double, n_timestamps bigint", **layout
-        )
+        self.keys, shared = list(keys), _schema(keys)
+        self.moments = dated_table(folder, "moments", f"{shared}, total double", [*keys, "ts"], F.sum)
+        self.hours = dated_table(folder, "hours", f"{shared}, {HOURLY_MEAN} double, n_timestamps bigint", [*keys, "ts"])
 
     def apply(self, readings: DataFrame, version: int) -> None:
         """Merge in a batch of readings, unless that has been done already. Versions follow without gaps."""
         if self.hours.has(version):
             return
-        sums = (
-            readings.where(is_usable())
-            .groupBy(*self.keys, "ts")
-            .agg(F.sum("reading_value").alias("total"), F.count("*").alias("n_readings"))
-        )
-        stamps = {"month": month_start("ts"), "first_version": F.lit(version), "last_version": F.lit(version)}
-        self.moments.write(sums.withColumns(stamps), version)
-
-        moments = self.moments.changes(version)
-        if self.hours.has(version - 1):
-            hour = {name: F.col(name) for name in self.keys} | {"hour": hour_start()}
-            moments = self.moments.read(version, touched_by(moments, **hour))
-        hours = moments.groupBy(*self.keys, "month", hour_start().alias("ts")).agg(
-            F.avg(F.col("total") / F.col("n_readings")).alias(HOURLY_MEAN),
-            F.count("*").alias("n_timestamps"),
-            F.sum("n_readings").alias("n_readings"),
-            F.min("first_version").alias("first_version"),
-            F.max("last_version").alias("last_version"),
+        sums = readings.where(is_usable()).groupBy(*self.keys, "ts").agg(*named(**_SUMS))
+        self.moments.write(with_place(sums), version)
+        self.hours.write(_hours_of(_in_touched_hours(self.moments, self.keys, version), self.keys), version)
+
+
+class DeliveredHours:
+    """Kept current by deliveries, which may be offered again, and may have grown in between.
+
+    `arrivals` records a count and checksum of what was applied for each hour of arrival. A delivery applies only
+    the hours of arrival that differ from this, and their sums replace the earlier ones, so nothing counts twice.
+    """
+
+    def __init__(self, folder: JobFolder) -> None:
+        shared, key = _schema(SERIES_KEYS), [*SERIES_KEYS, "ts"]
+        origin = "arrival timestamp_ntz, delivery int"
+        self.moments = dated_table(folder, "moments", f"{shared}, total double, {origin}", [*key, "arrival"])
+        results = f"{HOURLY_MEAN} double, first_delivery int, last_delivery int"
+        self.hours = dated_table(folder, "hours", f"{shared}, {results}", key)
+        record = f"{origin}, n_readings bigint, checksum bigint"
+        self.arrivals = KeyedTable(folder.spark, folder.path("arrivals"), record, keys=["arrival"])
+
+    def apply(self, readings: DataFrame, delivery: int) -> None:
+        """Merge in all readings of some whole hours of arrival. It takes effect when `arrivals` is written, last."""
+        version = self.arrivals.next_version()
+        origin = {"arrival": hour_start("received_at"), "delivery": F.lit(delivery)}
+        rows = readings.where(is_usable()).withColumns(origin)
+        checksum = F.sum(F.hash(*SERIES_KEYS, "ts", "reading_value")).alias("checksum")
+        offered = rows.groupBy("arrival", "delivery").agg(F.count("*").alias("n_readings"), checksum)
+        unseen = offered.join(self.arrivals.read(), ["arrival", "n_readings", "checksum"], "anti")
+        fresh = stage(unseen, "fresh-arrivals")
+        if fresh.isEmpty():
+            return
+        due = lookup_join(rows, fresh.select("arrival"), ["arrival"], "semi")
+        self.moments.write(with_place(due.groupBy(*self.moments.keys, "delivery").agg(*named(**_SUMS))), version)
+        span = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
+        moments = (
+            _in_touched_hours(self.moments, list(SERIES_KEYS), version)
+            .groupBy(*SERIES_KEYS, "ts")
+            .agg(*named(total="sum(total)", n_readings="sum(n_readings)", **span))
         )
-        self.hours.write(hours, version)
+        deliveries = named(first_delivery="min(first_delivery)", last_delivery="max(last_delivery)")
+        self.hours.write(_hours_of(moments, list(SERIES_KEYS), *deliveries), version)
+        self.arrivals.write(fresh, version)
+
+
+def _schema(keys: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in keys.items()) + ", ts timestamp_ntz, n_readings bigint"
+
+
+def _in_touched_hours(moments: KeyedTable, keys: Sequence[str], version: int) -> DataFrame:
+    changes = moments.changes(version)
+    if not moments.has(version - 1):
+        return changes
+    others = {name: F.col(name) for name in keys if name != "network_id"}
+    return moments.read(version, touched_by(changes, **others, hour=hour_start()))
+
+
+def _hours_of(moments: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    means = named(**{HOURLY_MEAN: "avg(total / n_readings)"}, n_timestamps="count(*)", n_readings="sum(n_readings)")
+    return with_place(moments.groupBy(*keys, hour_start().alias("ts")).agg(*means, *more))

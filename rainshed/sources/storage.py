@@ -75,13 +75,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers n of all folders `<path>/<prefix>=<n>`, ascending."""
+def folder_values(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The values of all folders `<path>/<prefix>=<value>`."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName().partition("=") for status in file_system.listStatus(location))
-    return sorted(int(number) for name, _, number in names if name == prefix and number.isdigit())
+    return [value for name, _, value in names if name == prefix]
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers n of all folders `<path>/<prefix>=<n>`, ascending."""
+    return sorted(int(value) for value in folder_values(spark, path, prefix) if value.isdigit())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -119,6 +124,10 @@ class JobFolder:
     def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return store(df, self.path(name), partition_by)
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Cut a frame's lineage with a table below `staged`, which a rerun replaces."""
+        return self.store(f"staged/{label}", df)
+
     def store_once(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like `store`, but a table that an earlier run has finished is taken as it is."""
         if not is_committed(self.spark, self.path(name)):

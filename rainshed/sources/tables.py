@@ -1,6 +1,7 @@
 """The input tables. A data folder holds each as `<name>.parquet`, a file or a folder of files."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,10 +94,11 @@ def table_schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """The declared columns of a table in their declared types. Fails if one is absent."""
+def conform(df: DataFrame, name: str, optional: Sequence[str] = ()) -> DataFrame:
+    """A table's declared columns in their declared types, and the optional ones that it has. Fails if one is absent."""
     require_columns(df, SCHEMAS[name], f"table {name}")
-    return df.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+    declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
+    return df.selectExpr(*declared, *(column for column in optional if column in df.columns))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

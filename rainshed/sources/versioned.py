@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainshed.sources.storage import is_committed, numbered_folders, write_table
+from rainshed.sources.storage import folder_values, is_committed, numbered_folders, write_table
 
 _FILES_PER_PARTITION = 8
 
@@ -57,8 +57,10 @@ class VersionedTable:
         ]
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+        return self._read_folders(kind, [self._folder(kind, number) for number in numbers])
+
+    def _read_folders(self, kind: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {kind} bigint")
-        folders = [self._folder(kind, number) for number in numbers]
         rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
         return rows.select(*self.columns, F.col(kind).alias("version"))
 
@@ -73,34 +75,25 @@ def greatest_by(*precedence: str) -> Callable[[str], Column]:
     return lambda column: F.max_by(column, F.struct(*precedence))
 
 
-def touched_by(changes: DataFrame, **units: Column) -> Callable[[DataFrame], DataFrame]:
-    """A filter for tables divided or sorted by `month`: the rows that share a unit, such as an hour, with a change.
-
-    The changes' months, a dozen per year at most, are fetched so that other months stay unread.
-    """
-    months = [row.month for row in changes.select("month").distinct().collect()]
-    touched = changes.withColumns(units).select(*units).distinct()
-    return lambda rows: rows.where(F.col("month").isin(months)).withColumns(units).join(touched, list(units), "semi")
-
-
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(VersionedTable):
     """A table with one row per key, in which writing a version upserts its rows.
 
     `merge` gives the aggregate by which a column's versions combine when the table is read.
-    Keys are never null, and partition columns follow from them. After `compact_after` versions a
-    snapshot is written, and readers no longer open the folders before it.
+    Keys are never null, and the partition column, if any, and `sort_by` follow from them. After `compact_after`
+    versions, the partitions that they changed are written as a snapshot, and readers no longer open those versions.
     """
 
     keys: Sequence[str]
     merge: Callable[[str], Column] = newest
-    compact_after: int = 256
+    sort_by: Sequence[str] = ()
+    compact_after: int = 32
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Upsert rows with distinct keys."""
         _, versions = self._live(version - 1)
         if len(versions) >= self.compact_after:
-            snapshot = self._in_few_files(self.read(version - 1))
+            snapshot = self._in_few_files(self.read(version - 1, self._changed_in(versions)))
             write_table(snapshot, self._folder("snapshot", version - 1), self.partition_by)
         super().write(self._in_few_files(rows), version)
 
@@ -109,7 +102,7 @@ class KeyedTable(VersionedTable):
     ) -> DataFrame:
         """The table as it was after a version. `only` picks keys before their versions are merged."""
         snapshots, versions = self._live(up_to)
-        base = self._read("snapshot", snapshots) if snapshots else self._read("version", versions[:1])
+        base = self._read_snapshots(snapshots) if snapshots else self._read("version", versions[:1])
         later = versions if snapshots else versions[1:]
         if not later:
             return (only(base) if only else base).select(*self.columns)
@@ -123,18 +116,35 @@ class KeyedTable(VersionedTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Merge the rows of each key into one."""
-        group = list(dict.fromkeys([*self.keys, *self.partition_by]))
+        group = list(dict.fromkeys([*self.keys, *self.partition_by, *self.sort_by]))
         merged = (self.merge(name).alias(name) for name in self.columns if name not in group)
         return rows.groupBy(*group).agg(*merged).select(*self.columns)
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition a few files, and spreads a large one over many tasks."""
-        if not self.partition_by:
-            return rows
-        dealt = rows.withColumn("_file", F.pmod(F.hash(*self.keys), F.lit(_FILES_PER_PARTITION)))
-        return dealt.hint("rebalance", *self.partition_by, "_file").drop("_file")
+        if self.partition_by:
+            dealt = rows.withColumn("_file", F.pmod(F.hash(*self.sort_by or self.keys), F.lit(_FILES_PER_PARTITION)))
+            rows = dealt.hint("rebalance", *self.partition_by, "_file").drop("_file")
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 
     def _live(self, up_to: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the versions after it."""
-        snapshots = self._committed("snapshot", up_to=up_to)[-1:]
+        """The snapshots, and the versions after the newest of them."""
+        snapshots = self._committed("snapshot", up_to=up_to)
         return snapshots, self._committed("version", max(snapshots, default=-1), up_to)
+
+    def _partitions(self, kind: str, numbers: Sequence[int]) -> dict[str, str]:
+        """Each value of the partition column, with its folder in the last of these versions or snapshots to hold it."""
+        (column,), folders = self.partition_by, [self._folder(kind, number) for number in numbers]
+        found = ((value, folder) for folder in folders for value in folder_values(self.spark, folder, column))
+        return {value: f"{folder}/{column}={value}" for value, folder in found}
+
+    def _changed_in(self, versions: Sequence[int]) -> Callable[[DataFrame], DataFrame] | None:
+        if not self.partition_by:
+            return None
+        changed = F.col(*self.partition_by).cast("string").isin(list(self._partitions("version", versions)))
+        return lambda rows: rows.where(changed)
+
+    def _read_snapshots(self, snapshots: Sequence[int]) -> DataFrame:
+        if not self.partition_by:
+            return self._read("snapshot", snapshots[-1:])
+        return self._read_folders("snapshot", list(self._partitions("snapshot", snapshots).values()))

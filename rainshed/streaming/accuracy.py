@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import month_start
-from rainshed.functions.values import is_finite
+from rainshed.functions.values import is_finite, named
 from rainshed.session import run_together
+from rainshed.sources.dated import PLACE, dated_table, on_days_of, touched_by, with_place
 from rainshed.sources.forecast_log import FORECAST_KEY, newest_outputs, prediction
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import stream_table
-from rainshed.sources.versioned import KeyedTable, greatest_by, touched_by
+from rainshed.sources.versioned import KeyedTable, greatest_by
 from rainshed.streaming.runner import consume
 from rainshed.weather import HOURLY_MEAN, RAINFALL
 
@@ -26,26 +26,15 @@ def stream_forecast_accuracy(
 
     Either side may come first, and either may be revised at any time, which a stream-stream join
     cannot take back. So both are stored, as `forecasts` and `observations`, and a batch recomputes
-    in `daily_errors` the days that it touches.
+    in `error_sums` only the networks and days that it touches. `daily_errors` adds up the sums of those days.
     """
     folder = JobFolder.open(spark, output_dir, "stream_forecast_accuracy")
-    hour = "network_id bigint, ts timestamp_ntz, month date"
-    forecasts = KeyedTable(
-        spark,
-        folder.path("forecasts"),
-        f"{hour}, model_name string, output_id bigint, amount double, logit double",
-        partition_by=["month"],
-        keys=FORECAST_KEY,
-        merge=greatest_by("output_id"),
-    )
-    observations = KeyedTable(
-        spark,
-        folder.path("observations"),
-        f"{hour}, total double, n bigint",
-        partition_by=["month"],
-        keys=["network_id", "ts"],
-        merge=F.sum,
-    )
+    hour, model_hour = "network_id bigint, ts timestamp_ntz", "network_id bigint, ts timestamp_ntz, model_name string"
+    outputs = f"{model_hour}, output_id bigint, amount double, logit double"
+    forecasts = dated_table(folder, "forecasts", outputs, FORECAST_KEY, greatest_by("output_id"))
+    observations = dated_table(folder, "observations", f"{hour}, total double, n bigint", ["network_id", "ts"], F.sum)
+    sums_schema = f"{model_hour}, n bigint, signed double, absolute double, squared double"
+    error_sums = dated_table(folder, "error_sums", sums_schema, FORECAST_KEY)
     daily_errors = KeyedTable(
         spark,
         folder.path("daily_errors"),
@@ -54,31 +43,34 @@ def stream_forecast_accuracy(
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        is_forecast, month = F.isnotnull("output_id"), month_start("ts")
+        is_forecast, midnight = F.isnotnull("output_id"), F.col("day").cast("timestamp_ntz")
         sums = batch.where(~is_forecast).groupBy("network_id", "ts")
-        sums = sums.agg(F.sum(HOURLY_MEAN).alias("total"), F.count("*").alias("n"))
+        sums = sums.agg(*named(total=f"sum({HOURLY_MEAN})", n="count(*)"))
         run_together(
             spark,
-            lambda: forecasts.write(newest_outputs(batch.where(is_forecast)).withColumn("month", month), version),
-            lambda: observations.write(sums.withColumn("month", month), version),
+            lambda: forecasts.write(with_place(newest_outputs(batch.where(is_forecast))), version),
+            lambda: observations.write(with_place(sums), version),
         )
-        day = F.col("ts").cast("date")
         changed = forecasts.changes(version).unionByName(observations.changes(version), allowMissingColumns=True)
-        only = touched_by(changed, day=day) if version else None
-        error = prediction() - F.col("total") / F.col("n")
+        only = touched_by(changed, day=F.col("day")) if version else None
         # A day whose last pair was withdrawn is written with no pairs, which retracts its old row.
-        days = (
+        network_days = (
             forecasts.read(version, only)
-            .join(observations.read(version, only), ["network_id", "ts"], "left")
-            .groupBy("model_name", day.alias("forecast_date"))
-            .agg(
-                F.count(error).alias("n_pairs"),
-                F.avg(error).alias("bias"),
-                F.avg(F.abs(error)).alias("mae"),
-                F.sqrt(F.avg(error * error)).alias("rmse"),
-            )
+            .join(observations.read(version, only).drop(*PLACE), ["network_id", "ts"], "left")
+            .withColumn("e", prediction() - F.col("total") / F.col("n"))
+            .groupBy("network_id", "model_name", midnight.alias("ts"))
+            .agg(*named(n="count(e)", signed="sum(e)", absolute="sum(abs(e))", squared="sum(e * e)"))
+        )
+        error_sums.write(with_place(network_days), version)
+
+        touched_days = on_days_of(error_sums.changes(version))
+        means = {"bias": "signed", "mae": "absolute", "mse": "squared"}
+        days = (
+            error_sums.read(version, lambda rows: rows.where(touched_days))
+            .groupBy("model_name", F.col("day").alias("forecast_date"))
+            .agg(*named(n_pairs="sum(n)", **{name: f"try_divide(sum({one}), sum(n))" for name, one in means.items()}))
         )
-        daily_errors.write(days, version)
+        daily_errors.write(days.withColumn("rmse", F.sqrt("mse")), version)
 
     rainfall = stream_table(spark, data_dir, "hourly_series", files_per_batch).where(
         (F.col("reading_type") == RAINFALL) & is_finite(HOURLY_MEAN)

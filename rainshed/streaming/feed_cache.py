@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainshed.functions.clock import month_start
 from rainshed.functions.values import all_present
 from rainshed.operators.skew import use_all_cores
 from rainshed.session import cached, run_together
 from rainshed.sources import feed
+from rainshed.sources.dated import PLACE, dated_table, with_place
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import stream_table
 from rainshed.sources.versioned import KeyedTable, greatest_by
@@ -27,12 +27,11 @@ def stream_api_cache(
     arrive; a null never replaces a value. Writes `cache`, and `unusable_pages` with the reason.
     """
     folder = JobFolder.open(spark, output_dir, "stream_api_cache")
-    cache = KeyedTable(
-        spark,
-        folder.path("cache"),
+    cache = dated_table(
+        folder,
+        "cache",
         "network_id bigint, reading_type string, station_code string, ts timestamp_ntz, "
-        "reading_value double, page_id bigint, fetched_at timestamp_ntz, month date",
-        partition_by=["month"],
+        "reading_value double, page_id bigint, fetched_at timestamp_ntz",
         keys=["network_id", "reading_type", "station_code", "ts"],
         merge=greatest_by("fetched_at", "page_id", "reading_value"),
     )
@@ -48,9 +47,9 @@ def stream_api_cache(
             readings = feed.station_readings(pages).where(all_present(["station_code", "reading_value"]))
             run_together(
                 spark,
-                lambda: cache.write(cache.combine(readings.withColumn("month", month_start("ts"))), version),
+                lambda: cache.write(cache.combine(with_place(readings)), version),
                 lambda: unusable.write(feed.unusable_pages(pages).distinct(), version),
             )
 
     consume(stream_table(spark, data_dir, "api_pages", files_per_batch), folder, apply, every_seconds)
-    return cache.read().drop("month")
+    return cache.read().drop(*PLACE)

@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import HOUR, clock_time, from_micros, hour_start, to_micros
+from rainshed.functions.clock import HOUR, MICROS_PER_HOUR, clock_time, from_micros, hour_start, to_micros
 from rainshed.operators.resample import is_usable
-from rainshed.session import run_together
+from rainshed.session import cached, run_together, small_table
 from rainshed.sources.hourly_store import SERIES_KEYS, HourlyStore
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import stream_table, table_schema
@@ -15,6 +15,9 @@ from rainshed.sources.versioned import VersionedTable
 from rainshed.streaming.runner import consume
 from rainshed.weather import HOURLY_MEAN
 
+# No local clock is further ahead of UTC.
+_EARLIEST_ZONE = timedelta(hours=14)
+
 
 def stream_hourly_means(
     spark: SparkSession,
@@ -81,21 +84,52 @@ def stream_closed_hours(
     output_dir: str | None = None,
     *,
     watermark_hours: int = 30,
+    max_ahead_hours: float = 3,
     every_seconds: float | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each hour's mean once, when the newest reading is `watermark_hours` past its end.
 
-    This suits readers that cannot take corrections: state is dropped as hours close, and readings
-    for a closed hour are only counted, in `batches`. All networks share the watermark, so it must
-    exceed the difference between their local clocks, which can reach 26 hours. Writes `closed_hours`.
+    This suits readers that cannot take corrections, and state is dropped as hours close. All networks share the
+    watermark, so it must exceed the difference between their local clocks, which can reach 26 hours, and no
+    wrong clock may move it: a reading dated over `max_ahead_hours` after it was received, or after the present,
+    goes to `quarantine`, as does one without a time or value. Readings for an hour that is closed already go
+    to `late_readings`. Writes `closed_hours`.
     """
     folder = JobFolder.open(spark, output_dir, "stream_closed_hours")
+    folder.pin_settings(watermark_hours=watermark_hours)
     schema = f"network_id bigint, reading_type string, ts timestamp_ntz, {HOURLY_MEAN} double, n_readings bigint"
     closed = VersionedTable(spark, folder.path("closed_hours"), schema)
+    late_readings = VersionedTable(spark, folder.path("late_readings"), table_schema("station_readings"))
+    quarantine = VersionedTable(spark, folder.path("quarantine"), f"{late_readings.schema}, reason string")
+    newest_times = VersionedTable(spark, folder.path("newest_times"), "micros bigint")
+
+    def apply(batch: DataFrame, version: int) -> None:
+        with cached(batch):
+            admitted = batch.where("n_readings IS NULL AND reason IS NULL")
+            last_two = newest_times.changes(*range(max(version - 2, 0), version))
+            before = dict(last_two.select("version", "micros").collect())
+            (newest,) = admitted.agg(F.greatest(F.max(to_micros("ts")), F.lit(before.get(version - 1)))).first()
+            # The batch before closed its hours by the readings before it, and Spark drops just what falls into those.
+            waited = F.lit(before.get(version - 2)) - to_micros("hour") >= (watermark_hours + 1) * MICROS_PER_HOUR
+            run_together(
+                spark,
+                lambda: closed.write(batch.where("n_readings IS NOT NULL"), version),
+                lambda: quarantine.write(batch.where("reason IS NOT NULL"), version),
+                lambda: late_readings.write(admitted.withColumn("hour", hour_start()).where(waited), version),
+                lambda: newest_times.write(small_table(spark, [(newest,)], newest_times.schema), version),
+            )
+
+    present = from_micros(F.unix_micros(F.current_timestamp())) + _EARLIEST_ZONE
+    reason = (
+        F.when(~is_usable(), "unusable")
+        .when(F.col("ts") > F.least("received_at", present) + timedelta(hours=max_ahead_hours), "from_the_future")
+        # Spark's watermark starts in 1970, and would drop these without a trace.
+        .when(to_micros("ts") < 0, "before_1970")
+    )
+    readings = stream_table(spark, data_dir, "station_readings", files_per_batch).withColumn("reason", reason)
     moments = (
-        stream_table(spark, data_dir, "station_readings", files_per_batch)
-        .where(is_usable())
+        readings.where(F.isnull("reason"))
         .withColumn("event_time", F.timestamp_micros(to_micros("ts")))
         .withWatermark("event_time", f"{watermark_hours} hours")
         .groupBy(*SERIES_KEYS, F.window("event_time", "1 hour"), "ts")
@@ -106,5 +140,6 @@ def stream_closed_hours(
         .agg(F.avg("mean").alias(HOURLY_MEAN), F.sum("n").alias("n_readings"))
         .withColumn("ts", from_micros(F.unix_micros("window.start")))
     )
-    consume(hours, folder, closed.write, every_seconds)
+    # The readings travel beside the closed hours, so that the batch can set aside those that were left out.
+    consume(hours.drop("window").unionByName(readings, allowMissingColumns=True), folder, apply, every_seconds)
     return closed.changes(*closed.versions()).drop("version")

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import HOUR, month_start
+from rainshed.functions.clock import HOUR
 from rainshed.functions.gates import soft_gate
 from rainshed.functions.values import named
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.operators.impute import fill_forward
-from rainshed.operators.resample import fill_in_hours, is_usable, merge_variables
+from rainshed.operators.resample import fill_in_hours, merge_variables
 from rainshed.operators.series import PER_NETWORK
 from rainshed.operators.serving import newest_window_rows, with_validity
-from rainshed.operators.skew import lookup_join
-from rainshed.session import run_together
+from rainshed.operators.skew import first_rows, lookup_join
 from rainshed.sources.checkpoints import read_checkpoint
+from rainshed.sources.dated import PLACE, dated_table, near, touched_by, with_place
 from rainshed.sources.hourly_store import HourlyStore
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import stream_table
@@ -33,18 +33,13 @@ def stream_gap_filled_hours(
     """Keep a gapless, forward-filled wide hourly table current, repairing fills when late readings arrive.
 
     A batch rebuilds each network that it touches from the first hour that can have changed. The
-    stored row before that hour carries everything older.
+    stored row before that hour carries everything older, so no earlier day is read.
     """
     folder = JobFolder.open(spark, output_dir, "stream_gap_filled_hours")
     store = HourlyStore(folder)
     values = ", ".join(f"{name} double" for name in VARIABLES)
-    filled = KeyedTable(
-        spark,
-        folder.path("filled_hours"),
-        f"network_id bigint, ts timestamp_ntz, {values}, n_filled int, month date",
-        partition_by=["month"],
-        keys=["network_id", "ts"],
-    )
+    schema = f"network_id bigint, ts timestamp_ntz, {values}, n_filled int"
+    filled = dated_table(folder, "filled_hours", schema, ["network_id", "ts"])
     spans_schema = "network_id bigint, since timestamp_ntz, last_ts timestamp_ntz"
     spans = KeyedTable(spark, folder.path("spans"), spans_schema, keys=["network_id"])
 
@@ -55,20 +50,21 @@ def stream_gap_filled_hours(
         bounds = {"since": F.least(F.col("low") - HOUR, "last_ts"), "last_ts": F.greatest("high", "last_ts")}
         spans.write(touched.join(spans.read(version - 1), "network_id", "left").withColumns(bounds), version)
 
-        starts = spans.changes(version).select("network_id", "since")
-        hours, before = run_together(
-            spark,
-            lambda: _rows_since(store.hours, version, starts, "ts > since"),
-            lambda: _rows_since(filled, version - 1, starts, "ts = since"),
+        starts = spans.changes(version).drop("version")
+        days = starts.selectExpr("network_id", "explode(sequence(date(since), date(last_ts))) AS ts")
+        rebuilt_days = near(days)
+        hours = store.hours.read(
+            version, lambda rows: lookup_join(rows.where(rebuilt_days), starts, ["network_id"]).where("ts > since")
         )
+        before = filled.read(version - 1, touched_by(starts.selectExpr("network_id", "since AS ts"), ts=F.col("ts")))
         fresh = merge_variables(hours, PER_NETWORK)
         seeds = before.select(*fresh.columns, F.lit(True).alias("is_seed"))
         grid = fill_in_hours(fresh.unionByName(seeds, allowMissingColumns=True), PER_NETWORK)
         rebuilt = fill_forward(grid, PER_NETWORK, VARIABLES).where(F.isnull("is_seed"))
-        filled.write(rebuilt.withColumn("month", month_start("ts")), version)
+        filled.write(with_place(rebuilt), version)
 
     consume(stream_table(spark, data_dir, "station_readings", files_per_batch), folder, apply, every_seconds)
-    return filled.read().drop("month")
+    return filled.read().drop(*PLACE)
 
 
 def stream_rain_forecast(
@@ -82,53 +78,54 @@ def stream_rain_forecast(
 ) -> DataFrame:
     """Refresh each network's next-hour rainfall forecast as its station readings stream in.
 
-    A valid hour stays valid, so a window only moves forward, and a batch reads no hours from before
-    the networks' current windows. A network without a full window is 'insufficient'.
+    A valid hour stays valid, so each network's newest valid hours are all the state that its window needs. A batch
+    reads only the hours that it touches and their neighbours. A network without a full window is 'insufficient'.
     """
     forecaster = RecurrentForecaster.load(read_checkpoint(spark, data_dir, checkpoint))
     folder = JobFolder.open(spark, output_dir, "stream_rain_forecast")
     store = HourlyStore(folder)
+    step = ", ".join(["ts timestamp_ntz", *(f"{name} double" for name in FEATURES.measurements)])
+    schema = f"network_id bigint, hours array<struct<{step}>>"
+    windows = KeyedTable(spark, folder.path("windows"), schema, keys=["network_id"])
     forecasts = KeyedTable(
         spark,
         folder.path("forecasts"),
-        "network_id bigint, status string, forecast_ts timestamp_ntz, probability double, "
-        "predicted_rainfall_mm double, start_ts timestamp_ntz",
+        "network_id bigint, status string, forecast_ts timestamp_ntz, probability double, predicted_rainfall_mm double",
         keys=["network_id"],
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        measured = F.col("reading_type").isin(*VARIABLES)
-        touched = batch.groupBy("network_id").agg(F.min(F.when(measured & is_usable(), F.col("ts"))).alias("earliest"))
-        # Until a network has a window, `start_ts` is the time of its first reading.
-        start = F.when(F.col("status") == "success", F.col("start_ts")).otherwise(F.least("start_ts", "earliest"))
-        known = touched.join(forecasts.read(version - 1), "network_id", "left")
-        starts, _ = run_together(
-            spark,
-            lambda: folder.store("touched_networks", known.select("network_id", (start - HOUR).alias("since"))),
-            lambda: store.apply(batch.where(measured), version),
-        )
-        recent = _rows_since(store.hours, version, starts, "ts >= since")
-        hours = with_validity(merge_variables(recent, PER_NETWORK), PER_NETWORK, FEATURES, settled_only=False)
+        store.apply(batch.where(F.col("reading_type").isin(*VARIABLES)), version)
+        networks = folder.store("touched_networks", batch.select("network_id").distinct())
+        earlier = windows.read(version - 1, lambda rows: rows.join(networks, "network_id", "semi"))
+        windows.write(_newest_hours(earlier, _revalidated_hours(store, version)), version)
+
+        hours = windows.changes(version).selectExpr("network_id", "inline(hours)", "true AS valid")
         rows = newest_window_rows(hours, PER_NETWORK, LOOKBACK)
-        scored = forecaster.score_two_parts(rows, PER_NETWORK, ["network_id", "ts", "start_ts"])
+        scored = forecaster.score_two_parts(rows, PER_NETWORK, ["network_id", "ts"])
         results = {
             "status": F.when(F.isnull("ts"), "insufficient").otherwise("success"),
             "forecast_ts": F.col("ts") + HOUR,
             "predicted_rainfall_mm": soft_gate("amount", "probability"),
-            "start_ts": F.coalesce("start_ts", F.col("since") + HOUR),
         }
-        forecasts.write(scored.join(starts, "network_id", "right").withColumns(results), version)
+        forecasts.write(scored.join(networks, "network_id", "right").withColumns(results), version)
 
     consume(stream_table(spark, data_dir, "station_readings", files_per_batch), folder, apply, every_seconds)
-    return forecasts.read().drop("start_ts")
+    return forecasts.read()
 
 
-def _rows_since(table: KeyedTable, version: int, starts: DataFrame, condition: str) -> DataFrame:
-    """A table as of a version, cut to the networks of `starts` by a condition that no row before `since` meets."""
-    first_month = starts.agg(F.min(month_start("since")).cast("string")).first()[0]
+def _revalidated_hours(store: HourlyStore, version: int) -> DataFrame:
+    """The valid hours among those that a batch touched and their neighbours, with their current values and deltas."""
+    ts = F.col("ts")
+    around = store.hours.changes(version).select("network_id", F.explode(F.array(ts - HOUR, ts, ts + HOUR)).alias("ts"))
+    hours = store.hours.read(version, touched_by(around, ts=ts) if version else None)
+    return with_validity(merge_variables(hours, PER_NETWORK), PER_NETWORK, FEATURES, settled_only=False).where("valid")
 
-    def in_reach(rows: DataFrame) -> DataFrame:
-        recent = rows.where(F.col("month") >= F.lit(first_month).cast("date"))
-        return lookup_join(recent, starts, ["network_id"]).where(condition)
 
-    return table.read(version, in_reach)
+def _newest_hours(windows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each network's newest `hours`, from its stored ones and the fresh ones, which replace those of the same time."""
+    stored = windows.select("network_id", F.explode("hours").alias("hour"), F.lit(False).alias("is_fresh"))
+    both = stored.union(fresh.select("network_id", F.struct("ts", *FEATURES.measurements), F.lit(True)))
+    current = both.groupBy("network_id", F.col("hour.ts").alias("ts")).agg(F.max_by("hour", "is_fresh").alias("hour"))
+    newest = first_rows(current, PER_NETWORK.keys, LOOKBACK, F.desc("ts"))
+    return newest.groupBy("network_id").agg(F.collect_list("hour").alias("hours"))

@@ -1,5 +1,6 @@
 """Names and defaults of the weather domain that all jobs share."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 # The measured variables, in the order in which models receive them.
@@ -15,3 +16,12 @@ PATCHY_YEAR = 2016
 # Rows of history that a sequence model sees.
 LOOKBACK = 24
 SEED = 1111
+
+
+def choose_target(variables: Sequence[str], target: str | None) -> str:
+    """The named target; else rainfall if it is among the variables; else the first of them."""
+    if target is None and variables:
+        return RAINFALL if RAINFALL in variables else variables[0]
+    if target not in variables:
+        raise ValueError(f"the target {target!r} is not one of {variables}")
+    return target

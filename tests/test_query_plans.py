@@ -8,6 +8,9 @@ import pytest
 from rainshed.jobs import JOBS
 from rainshed.operators.resample import fill_in_hours, mean_by_hour, wide_hours
 from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
+from rainshed.plans.ingest.feed import latest_pages
+from rainshed.sources.dated import dated_table, touched_by, with_place
+from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import read_table
 
 SINGLE_QUERIES = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
@@ -73,3 +76,20 @@ def test_regular_grid_reads_once_and_is_expanded_by_many_tasks(plan_of):
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*EqualTo\(reading_type,humidity\)", plan_of("adf_test", variable="humidity"))
     assert not re.search("ReadSchema:.*(station_id|received_at)", plan_of("timestamp_means"))
+
+
+def test_only_the_wanted_dates_of_the_page_log_are_read(session, odd_dir, capsys):
+    latest_pages(read_table(session, odd_dir, "api_pages")).explain()
+    (scan,) = re.findall(r"FileScan.*ReadSchema.*body_text", capsys.readouterr().out)
+    assert re.search(r"PushedFilters:.*In\(request_date, \[[^]]*2024-01-10", scan)
+
+
+def test_a_change_reads_only_its_day_and_bucket(session, tmp_path, capsys):
+    folder = JobFolder(session, str(tmp_path))
+    table = dated_table(folder, "rows", "network_id bigint, ts timestamp_ntz", ["network_id", "ts"])
+    change = session.sql("SELECT 1L AS network_id, TIMESTAMP_NTZ '2024-03-09 10:00' AS ts")
+    table.write(with_place(change), 0)
+    table.read(only=touched_by(change)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: [^]]*2024-03-01", plan)
+    assert re.search(r"PushedFilters:.*EqualTo\(day,2024-03-09\).*EqualTo\(bucket,", plan)

@@ -27,6 +27,14 @@ def test_versions_merge_the_same_before_and_after_a_snapshot(spark, tmp_path, me
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=3", "version=4"}
 
 
+def test_a_snapshot_holds_only_the_partitions_that_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], keys=["key"], merge=F.sum, compact_after=2)
+    for version, keys in enumerate([(1, 2, 3), (2,), (2,), (2, 4), (), (), (3,)]):
+        table.write(small_table(spark, [(key, 1) for key in keys], SCHEMA), version)
+    assert sorted(path.name for path in tmp_path.glob("snapshot=3/key=*")) == ["key=2", "key=4"]
+    assert_same_rows(table.read(), [(1, 1), (2, 4), (3, 2), (4, 1)])
+
+
 def test_unfinished_version_is_ignored_and_then_replaced(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], merge=F.sum)
     for version in (0, 1):

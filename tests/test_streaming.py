@@ -87,8 +87,8 @@ def test_streamed_forecasts_survive_a_crash(spark, odd_dir, tmp_path):
     assert_same_rows(forecasts, forecasts_by_hand(odd_dir))
 
 
-def reading(hour: int, value: float, variable: str = "rainfall") -> tuple:
-    return 1, 1, variable, NEW_YEAR + hour * HOUR, value, NEW_YEAR
+def reading(hour: int, value: float, variable: str = "rainfall", network: int = 1) -> tuple:
+    return network, 1, variable, NEW_YEAR + hour * HOUR, value, NEW_YEAR + hour * HOUR
 
 
 def test_fills_are_extended_and_repaired_batch_by_batch(spark, tmp_path):
@@ -153,6 +153,50 @@ def test_closed_hour_is_final(spark, tmp_path):
     assert_same_rows(closed, [(1, "rainfall", NEW_YEAR, 1.0, 1), (1, "rainfall", NEW_YEAR + 20 * HOUR, 2.0, 2)])
     batches = [json.loads(file.read_text()) for file in (tmp_path / "out/batches").glob("*.json")]
     assert sum(batch["n_groups_dropped_as_late"] for batch in batches) == 1
+    assert list(pd.read_parquet(tmp_path / "out/late_readings").reading_value) == [9.0]
+
+
+def test_a_wrong_clock_closes_nothing_and_every_reading_is_accounted_for(spark, tmp_path):
+    # Made up for the test: a reading dated years after its arrival, and one whose arrival is misdated as well.
+    strays = [(*reading(62_000, 1.0, network=2)[:-1], NEW_YEAR), reading(900_000, 1.0, network=2), reading(1, None)]
+    batches = [[reading(0, 1.0), *strays], *([reading(no, 1.0) for no in range(stop)] for stop in (40, 60, 80, 100))]
+    for rows in batches:
+        add_rows(tmp_path, "station_readings", rows)
+        time.sleep(0.01)
+    closed = stream_closed_hours(spark, tmp_path, tmp_path / "out", files_per_batch=1).toPandas()
+    late, quarantine = (pd.read_parquet(tmp_path / "out" / name) for name in ("late_readings", "quarantine"))
+    assert sorted(closed.ts) == [NEW_YEAR + hour * HOUR for hour in range(69)]
+    assert sorted(quarantine.reason) == ["from_the_future", "from_the_future", "unusable"]
+    assert len(late) and closed.n_readings.sum() + len(late) == 1 + 40 + 60 + 69 + 69
+
+
+@pytest.mark.parametrize(
+    "job", [stream_hourly_means, stream_gap_filled_hours, stream_rain_forecast, stream_forecast_accuracy]
+)
+def test_one_new_row_reads_no_old_month(spark, odd_dir, tmp_path, job):
+    def add(hours, network, variables):
+        rows = [reading(hour, hour % 5, name, network) for hour in hours for name in variables]
+        add_rows(tmp_path, "station_readings", rows)
+        add_rows(tmp_path, "hourly_series", [(row[0], *row[2:5]) for row in rows])
+        add_rows(tmp_path, "model_outputs", [(no, network, "forest", NEW_YEAR + no * HOUR, 1.0, None) for no in hours])
+
+    add_rows(tmp_path, "checkpoint_tensors", table_rows(odd_dir, "checkpoint_tensors"))
+    year = [*range(0, 8600, 100), *range(8600, 8640)]
+    add(year, 1, VARIABLES)
+    add(year, 2, ["rainfall"])
+    job(spark, tmp_path, tmp_path / "out")
+    old = {file: file.read_bytes() for file in tmp_path.glob("out/*/*/month=*/*.parquet") if "2024-12" not in str(file)}
+    assert old
+    # Deliberately made unreadable while the next batch runs.
+    for file, content in old.items():
+        file.write_bytes(bytes(len(content)))
+    for network in (1, 2):
+        add([8639], network, ["rainfall"])
+    result = job(spark, tmp_path, tmp_path / "out")
+    for file, content in old.items():
+        file.write_bytes(content)
+    expected = forecasts_by_hand(tmp_path) if job is stream_rain_forecast else run_statement(job.__name__, tmp_path)
+    assert_same_rows(result, expected)
 
 
 def test_hours_that_trickle_in_backwards_complete_a_window(spark, odd_dir, tmp_path):
