@@ -1,5 +1,6 @@
 """Seasonal ARIMA models, one per series.
 
 `first_order` fits the usual models, with at most one coefficient of each kind, to their exact least
-squares. `any_order` fits all others approximately. `projection` forecasts with either.
+squares. `any_order` fits all others approximately. `projection` forecasts with either, from the
+state that the fit saved or that `histories` finds for any other history.
 """

@@ -1,23 +1,72 @@
 """The views of the input tables that many jobs start from."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.clock import on_the_hour
-from rainshed.functions.values import all_present, finite, is_finite, steady_mean
+from rainshed.functions.clock import on_local_clock, on_the_hour
+from rainshed.functions.values import all_present, finite, is_finite, require_plain_names, steady_mean
 from rainshed.operators.features import Features, label_rows
 from rainshed.operators.resample import merge_variables
-from rainshed.operators.series import PER_NETWORK, PER_VARIABLE
-from rainshed.operators.splits import split_at_time
+from rainshed.operators.series import PER_NETWORK, PER_VARIABLE, numbering, over_series
+from rainshed.operators.skew import lookup_join
+from rainshed.operators.splits import split_at_time, split_off_latest
 from rainshed.sources.tables import read_table
-from rainshed.weather import HOURLY_MEAN, RAINFALL, VARIABLES
+from rainshed.weather import HOURLY_MEAN, RAINFALL, SPLIT_AT, VARIABLES
 
 PER_SIDE = PER_NETWORK.by("split")
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """Which rows of each network are kept from training: the latest `test_share`, or else those after `split_at`.
+
+    A `split_at` with a time zone is a worldwide instant, read off each network's own clock.
+    """
+
+    split_at: datetime = SPLIT_AT
+    test_share: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.test_share is not None and not 0 <= self.test_share <= 1:
+            raise ValueError(f"the test share must lie between 0 and 1, not {self.test_share}")
+        if self.test_share is not None and self.split_at != SPLIT_AT:
+            raise ValueError("give either split_at or test_share, not both")
+
+    def sides(self, rows: DataFrame, data_dir: str, shared_boundary: bool = True) -> DataFrame:
+        """Add the `split` of rows that are one per network and time."""
+        if self.test_share is not None:
+            numbered = rows if "position" in rows.columns else over_series(rows, PER_NETWORK, **numbering())
+            return split_off_latest(numbered, self.test_share)
+        if self.split_at.tzinfo is None:
+            return split_at_time(rows, self.split_at, shared_boundary)
+        placed = with_local_split(rows, data_dir, self.split_at)
+        return split_at_time(placed, F.col("local_split"), shared_boundary).drop("local_split")
+
+
+def with_local_split(rows: DataFrame, data_dir: str, instant: datetime) -> DataFrame:
+    """Add what each network's clock shows at the instant. A network with no known offset is on UTC."""
+    offsets = read_table(rows.sparkSession, data_dir, "networks").select("network_id", "utc_offset_minutes")
+    placed = lookup_join(rows, offsets, ["network_id"], "left")
+    return placed.withColumn("local_split", on_local_clock(instant, "utc_offset_minutes")).drop("utc_offset_minutes")
+
+
+def require_measured(hourly: DataFrame, variables: Sequence[str]) -> None:
+    """Fail with the names of the variables of which there is no row. Each search stops at the first row."""
+    if absent := [name for name in variables if hourly.where(F.col("reading_type") == name).isEmpty()]:
+        raise ValueError(f"unknown variables {absent}: the hourly series hold none of that name")
+
+
+def hourly_rows_of(spark: SparkSession, data_dir: str, variables: Sequence[str]) -> DataFrame:
+    """The hourly rows of some variables. One of the usual five may be absent, but any other must exist."""
+    hourly = read_table(spark, data_dir, "hourly_series")
+    require_measured(hourly, [name for name in variables if name not in VARIABLES])
+    return hourly.where(F.col("reading_type").isin(*variables))
+
+
 def series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One `value` per network, variable and time: the mean of its finite values, or null."""
     return _one_value_per_time(read_table(spark, data_dir, "hourly_series"))
@@ -25,15 +74,16 @@ def series_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def values_on_the_hour(spark: SparkSession, data_dir: str, variable: str | None = None) -> DataFrame:
     """The `series_values` that exist and lie exactly on the hour, of one variable or of all."""
-    hourly = read_table(spark, data_dir, "hourly_series")
-    if variable is not None:
-        hourly = hourly.where(F.col("reading_type") == variable)
+    if variable is None:
+        hourly = read_table(spark, data_dir, "hourly_series")
+    else:
+        hourly = hourly_rows_of(spark, data_dir, [variable])
     return _one_value_per_time(on_the_hour(hourly.where(is_finite(HOURLY_MEAN))))
 
 
 def variable_series(spark: SparkSession, data_dir: str, variable: str = RAINFALL) -> DataFrame:
     """The `series_values` of one variable, per network and time."""
-    return series_values(spark, data_dir).where(F.col("reading_type") == variable).drop("reading_type")
+    return _one_value_per_time(hourly_rows_of(spark, data_dir, [variable])).drop("reading_type")
 
 
 def observed_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +93,8 @@ def observed_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_rows(spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """One row per network and time, with a column for each variable."""
-    return merge_variables(read_table(spark, data_dir, "hourly_series"), PER_NETWORK, variables=variables)
+    require_plain_names(variables)
+    return merge_variables(hourly_rows_of(spark, data_dir, variables), PER_NETWORK, variables=variables)
 
 
 def complete_rows(spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -51,10 +102,10 @@ def complete_rows(spark: SparkSession, data_dir: str, variables: Sequence[str] =
     return merged_rows(spark, data_dir, variables).where(all_present(variables))
 
 
-def labelled_sides(spark: SparkSession, data_dir: str, features: Features, split_at: datetime) -> DataFrame:
-    """The `complete_rows` with features and target, split by time; the boundary row is on both sides."""
+def labelled_sides(spark: SparkSession, data_dir: str, features: Features, holdout: Holdout) -> DataFrame:
+    """The `complete_rows` with features and target, on their sides; a row at the split time is on both."""
     labelled = label_rows(complete_rows(spark, data_dir, features.variables), PER_NETWORK, features)
-    return split_at_time(labelled, split_at)
+    return holdout.sides(labelled, data_dir)
 
 
 def _one_value_per_time(hourly: DataFrame) -> DataFrame:

@@ -86,6 +86,28 @@ def seasonal_forecast(y, ar, ma, seasonal_ar, sigma2, n_steps: int) -> tuple[np.
     return forecasts, 1.959964 * np.sqrt(sigma2 * np.cumsum(responses**2))
 
 
+def any_order_forecast(y, model, n_steps: int, d: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Like `seasonal_forecast`, for a model with arrays of coefficients, by the recursion over every row."""
+
+    def times(polynomial, coefficients, sign, lag):
+        factor = np.zeros(len(coefficients) * lag + 1)
+        factor[::lag] = [1, *(sign * one for one in coefficients)]
+        return np.convolve(polynomial, factor)
+
+    left = times(times(times(times([1], [1] * d, -1, 1), [1], -1, 24), model.ar, -1, 1), model.seasonal_ar, -1, 24)
+    right = times(times([1], model.ma, 1, 1), model.seasonal_ma, 1, 24)
+
+    def continued(known):
+        values, errors = np.append(known, np.zeros(n_steps)), np.zeros(len(known) + n_steps + len(right))
+        for t in range(len(left) - 1, len(values)):
+            expected = right[1:] @ errors[t - np.arange(1, len(right))] - left[1:] @ values[t - np.arange(1, len(left))]
+            values[t], errors[t] = (values[t], values[t] - expected) if t < len(known) else (expected, 0)
+        return values
+
+    responses = continued([0.0] * len(left) + [1.0])[len(left) : len(left) + n_steps]
+    return continued(y)[len(y) :], 1.959964 * np.sqrt(model.sigma2 * np.cumsum(responses**2))
+
+
 def saved_tensors(data_dir, head: str) -> dict[str, np.ndarray]:
     rows = [row for row in table_rows(data_dir, "checkpoint_tensors") if row[0] == head]
     newest = max(row[1] for row in rows)

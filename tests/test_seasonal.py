@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from rainshed.functions.clock import HOUR
+from rainshed.functions.distributions import chi_square_tail
 from rainshed.models.seasonal.any_order import Orders, fit_any_order
-from rainshed.models.seasonal.first_order import fit_seasonal, forecast_seasonal
+from rainshed.models.seasonal.first_order import fit_seasonal
+from rainshed.models.seasonal.histories import first_order_residuals, with_final_states
 from rainshed.models.seasonal.projection import project_future
 from rainshed.operators.differencing import Differencing
 from rainshed.operators.series import PER_NETWORK, numbering, over_series
-from rainshed.plans.serving.scoring import seasonal_forecast_from_saved
+from rainshed.plans.evaluation.diagnostics import seasonal_residual_diagnostics
+from rainshed.plans.serving.saved_seasonal import seasonal_forecast_from_saved, serve_seasonal_runs
 from rainshed.plans.training.seasonal import (
     seasonal_exogenous_forecast,
     seasonal_order_search,
@@ -24,7 +27,7 @@ from rainshed.plans.training.seasonal import (
 from rainshed.session import small_table
 from rainshed.weather import SPLIT_AT, VARIABLES
 from tests import by_hand
-from tests.support import assert_same_rows, frame_of, root_mean_square
+from tests.support import add_rows, assert_same_rows, frame_of, root_mean_square, table_rows
 
 pytestmark = pytest.mark.together
 
@@ -38,6 +41,13 @@ def rainfall_sides(data_dir) -> dict:
     }
 
 
+def numbered_sides(spark, y, n_train: int, series) -> list:
+    rows = [(1, datetime(2020, 1, 1) + t * HOUR, value) for t, value in enumerate(y)]
+    schema = "network_id bigint, ts timestamp_ntz, value double"
+    parts = rows[:n_train], rows[n_train:]
+    return [over_series(small_table(spark, part, schema), series, **numbering()) for part in parts]
+
+
 def assert_least_squares(y, model, free=(1, 1, 1)):
     """`sigma2` is the model's own error, and a search that zooms in on the best finds none much smaller."""
     errors = by_hand.seasonal_errors(y, model.ar, model.ma, model.seasonal_ar)
@@ -116,6 +126,11 @@ def test_exogenous_forecast_continues_what_the_regressors_leave(spark, data_dir,
         model, later = models.loc[network], rows[n_train:]
         explained = rows[list(VARIABLES[:4])].to_numpy() @ model.slopes
         rest = (rows.rainfall - explained).to_numpy()[:n_train]
+        assert_least_squares(rest, model)
+        table = rows[list(VARIABLES)].to_numpy()[:n_train]
+        filtered = by_hand.seasonal_errors(table, model.ar, model.ma, model.seasonal_ar)
+        best_slopes = np.linalg.lstsq(filtered[:, :4], filtered[:, 4], rcond=1e-9)[0]
+        assert model.sigma2 <= 1.00001 * np.mean((filtered[:, 4] - filtered[:, :4] @ best_slopes) ** 2) + 1e-15
         terms = model.ar, model.ma, model.seasonal_ar, model.sigma2
         levels, margins = by_hand.seasonal_forecast(rest, *terms, len(later))
         levels += explained[n_train:]
@@ -149,9 +164,10 @@ def test_long_series_in_many_segments_recovers_its_model(spark):
     rest = y - model.slopes[0] * outside
     assert model.sigma2 == pytest.approx(np.mean(by_hand.seasonal_errors(rest[:n_train], *terms) ** 2), rel=1e-10)
     levels, margins = by_hand.seasonal_forecast(rest[:n_train], *terms, model.sigma2, n_test)
-    found = forecast_seasonal(models, history, future, series, Differencing(), ["x"]).orderBy("ts").toPandas()
-    np.testing.assert_allclose(found.forecast, levels + (y - rest)[n_train:], atol=1e-6)
-    np.testing.assert_allclose(found.upper_95 - found.forecast, margins, rtol=1e-9)
+    for states in (models, with_final_states(models, history, series, Differencing(), 50, ["x"])):
+        found = project_future(states, future, series, ["x"]).orderBy("ts").toPandas()
+        np.testing.assert_allclose(found.forecast, levels + (y - rest)[n_train:], atol=1e-6)
+        np.testing.assert_allclose(found.upper_95 - found.forecast, margins, rtol=1e-9)
 
 
 def test_higher_orders_are_recovered_and_forecast_by_their_recursion(spark):
@@ -177,8 +193,9 @@ def test_higher_orders_are_recovered_and_forecast_by_their_recursion(spark):
     terms, errors = (model.ar, model.seasonal_ma[0]), list(rest)
     for t in range(8, n_train):
         errors.append(y[t] - expected_next(y[:t], errors, *terms))
-    future = over_series(small_table(spark, rows[n_train:], schema), series, **numbering())
-    found = project_future(models, future, series).orderBy("ts").toPandas()
+    history, future = numbered_sides(spark, y, n_train, series)
+    states = with_final_states(models, history, series, Differencing(0, 1, 6), 8)
+    found = project_future(states, future, series).orderBy("ts").toPandas()
     np.testing.assert_allclose(found.forecast, continued(y[:n_train], errors, np.zeros(n_test), *terms), atol=1e-8)
     responses = continued(rest, rest, np.eye(n_test)[0], *terms)
     margins = 1.959964 * np.sqrt(model.sigma2 * np.cumsum(responses**2))
@@ -187,10 +204,9 @@ def test_higher_orders_are_recovered_and_forecast_by_their_recursion(spark):
 
 def test_any_order_fit_leaves_the_least_variance(spark, data_dir):
     def variance(y, ar, ma, seasonal_ar):
-        """What the model's filter, cut off after 1050 lags, leaves of the differenced series."""
-        w = np.diff(y[24:] - y[:-24])
-        weights = np.convolve(np.convolve([1, -ar], [1, *[0] * 23, -seasonal_ar]), (-ma) ** np.arange(1051))
-        return np.sum(np.convolve(w, weights[:1051]) ** 2) / len(w)
+        """What the model's filter, followed until nothing is left of it, leaves of the differenced series."""
+        shocks = np.convolve(np.convolve([1, -ar], [1, *[0] * 23, -seasonal_ar]), np.diff(y[24:] - y[:-24]))
+        return np.sum(np.convolve(shocks, (-ma) ** np.arange(4000)) ** 2) / (len(y) - 25)
 
     sides = rainfall_sides(data_dir)
     rivals = {model.network_id: model for model in train_seasonal_arima(spark, data_dir).collect()}
@@ -208,3 +224,72 @@ def test_model_without_coefficients_repeats_the_last_value(spark, odd_dir, tmp_p
     forecasts = pd.read_parquet(tmp_path / "forecasts")
     last_values = {network: y[-1] for network, (y, _) in rainfall_sides(odd_dir).items() if len(y)}
     assert len(forecasts) and (forecasts.forecast == forecasts.network_id.map(last_values)).all()
+
+
+def test_a_persistent_seasonal_average_is_carried_through_the_whole_history(spark):
+    shocks, y = np.random.default_rng(1).normal(size=6100), np.zeros(6100)
+    for t in range(24, len(y)):
+        y[t] = y[t - 24] + shocks[t] - 0.95 * shocks[t - 24]
+    series, orders = PER_NETWORK.in_segments_of(500), Orders((0, 0, 1), (0, 1, 1, 24))
+    history, future = numbered_sides(spark, y, 6000, series)
+    fitted = fit_any_order(history.drop("position", "length"), series, orders).cache()
+    # A fit from autocovariances is drawn towards 0 this near the bound, so the recursion is given the true value.
+    assert -0.95 < fitted.first().seasonal_ma[0] < -0.89
+    models = fitted.selectExpr("* EXCEPT (seasonal_ma)", "array(-0.95D) AS seasonal_ma")
+    states = with_final_states(models, history, series, orders.differencing, orders.value_reach)
+    found = project_future(states, future, series).orderBy("ts").toPandas()
+    levels, margins = by_hand.any_order_forecast(y[:6000], models.first(), 100, d=0)
+    np.testing.assert_allclose([found.forecast, found.upper_95], [levels, levels + margins], rtol=0, atol=1e-9)
+
+
+def test_every_kind_of_run_is_served_by_its_recursion_and_as_it_forecast_itself(spark, odd_dir, tmp_path):
+    served = serve_seasonal_runs(spark, odd_dir, tmp_path)
+    found = served.toPandas().sort_values("ts")
+    assert found.groupby("run_name").network_id.agg(set).tolist() == [{1, 4}, {1, 3, 4}, {1, 3, 4}]
+    rainfall = frame_of("series_values", odd_dir).query("reading_type == 'rainfall'")
+    complete = frame_of("complete_rows", odd_dir)
+    for (run, network), rows in found.groupby(["run_name", "network_id"]):
+        model, values = rows.iloc[0], rainfall[rainfall.network_id == network].set_index("ts").value
+        explained = 0 * values.fillna(0)
+        if len(model.slopes):
+            table = complete[complete.network_id == network].set_index("ts")
+            values, explained = table.rainfall, table[list(VARIABLES[:4])] @ model.slopes
+        y, later = (values - explained)[:SPLIT_AT], values.index > SPLIT_AT
+        y = y.fillna(y.rolling("24h").mean()) if run == "train_any_order_seasonal" else y.ffill()
+        levels, margins = by_hand.any_order_forecast(y.dropna(), model, later.sum())
+        assert list(rows.ts) == list(values.index[later])
+        expected = [values[later], levels + explained[later], margins]
+        np.testing.assert_allclose([rows.actual, rows.forecast, rows.upper_95 - rows.forecast], expected, atol=1e-9)
+    for run in ("seasonal_exogenous_forecast", "train_any_order_seasonal"):
+        written = pq.read_table(tmp_path / "runs" / run / "forecasts")
+        assert_same_rows(served.where(served.run_name == run).select(written.column_names), written)
+
+    rain_rows = [row for row in table_rows(odd_dir, "hourly_series") if row[1] == "rainfall"]
+    rain_only = add_rows(tmp_path, "hourly_series", rain_rows)
+    with pytest.raises(ValueError, match="needs regressors.*humidity"):
+        seasonal_forecast_from_saved(spark, rain_only, run_dir=str(tmp_path / "runs/seasonal_exogenous_forecast"))
+
+
+def test_residuals_never_fade_across_segments_when_ma_is_minus_one(spark):
+    y, series = np.random.default_rng(2).normal(size=400), PER_NETWORK.in_segments_of(37)
+    models = small_table(spark, [(1, 0.3, -1.0, -0.4)], "network_id bigint, ar double, ma double, seasonal_ar double")
+    found = first_order_residuals(models, numbered_sides(spark, y, 400, series)[0], series, Differencing(), 50)
+    expected = enumerate(by_hand.seasonal_errors(y, 0.3, -1.0, -0.4), start=50)
+    assert_same_rows(found, [(1, datetime(2020, 1, 1) + t * HOUR, error) for t, error in expected])
+
+
+def test_residual_diagnostics(spark, data_dir):
+    saved = pd.read_parquet(f"{data_dir}/seasonal_models.parquet")
+    usable = saved[np.isfinite(saved[["ar", "ma", "seasonal_ar", "sigma2"]]).all(axis=1) & (saved.sigma2 >= 0)]
+    sides, expected = rainfall_sides(data_dir), []
+    for model in usable.sort_values(["saved_at", "model_id"]).groupby("network_id").tail(1).itertuples():
+        e = by_hand.seasonal_errors(sides.get(model.network_id, [[]])[0], model.ar, model.ma, model.seasonal_ar)
+        n, outcome = len(e), (*[None] * 7, "untested")
+        if n >= 50 and abs(model.ma) <= 1 and np.ptp(e) >= 1e-9:
+            skewness, kurtosis = (np.mean(((e - e.mean()) / e.std()) ** power) for power in (3, 4))
+            q = n * (n + 2) * sum((by_hand.autocovariance(e, k) / e.var()) ** 2 / (n - k) for k in range(1, 49))
+            p, normality = chi_square_tail(q, 45), n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+            verdict = "autocorrelated" if p < 0.05 else "plausibly_white"
+            outcome = e.mean(), e.var(), skewness, kurtosis, normality, q, p, verdict
+        expected += [(model.network_id, model.model_id, n, *outcome)] * (n > 0)
+    assert_same_rows(seasonal_residual_diagnostics(spark, data_dir), expected)
