@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from rainshed.functions.clock import on_the_hour, whole_hours_between
 from rainshed.functions.values import derive
 from rainshed.operators.features import Features, array_of, with_calendar
-from rainshed.operators.segments import OWN, over_rows, overlap_rows, own_rows
+from rainshed.operators.segments import OWN, SEGMENT, over_rows, overlap_rows, own_rows
 from rainshed.operators.series import Series, SeriesFunction, lowest, numbering, over_blocks, over_series, position
-from rainshed.operators.skew import first_rows, shuffle_partitions
+from rainshed.operators.skew import first_rows, shuffle_partitions, spread_evenly
 
 ENDS_WINDOW = "ends_window"
 
 
-def window_rows(numbered: DataFrame, series: Series, lookback: int) -> DataFrame:
+def window_rows(numbered: DataFrame, series: Series, lookback: int, spread: bool = False) -> DataFrame:
     """All windows of `lookback` consecutive rows, without copying a row once per window.
 
     A row marked `ends_window` stands for the window that it ends, from `start_ts` on. The window's
-    other rows come right before it in its segment.
+    other rows come right before it in its segment. With `spread`, the segments are dealt out as
+    costly work on them needs, which saves that work a shuffle of its own.
     """
     if lookback < 1:
         raise ValueError(f"the lookback must be at least 1, not {lookback}")
     segments = overlap_rows(numbered, series, before=lookback - 1)
-    started = derive(segments, start_ts=f"lag(ts, {lookback - 1}) {over_rows(series)}")
+    dealt = spread_evenly(segments, *series.keys, SEGMENT) if spread else segments
+    started = derive(dealt, start_ts=f"lag(ts, {lookback - 1}) {over_rows(series)}")
     return derive(started, **{ENDS_WINDOW: f"{OWN} AND start_ts IS NOT NULL"})
 
 
@@ -44,30 +46,38 @@ def with_hour_index(df: DataFrame, series: Series, **more: SeriesFunction) -> Da
     return rows.withColumn("time_idx", whole_hours_between("_origin", "ts")).drop("_origin")
 
 
-def encoder_decoder_arrays(indexed: DataFrame, series: Series, features: Features, length: int) -> DataFrame:
-    """One sample per row of `with_hour_index` that has `length` clock hours of its series behind it.
+def encoder_decoder_arrays(
+    indexed: DataFrame, series: Series, features: Features, length: int, decoder_length: int = 1
+) -> DataFrame:
+    """One sample per row of `with_hour_index` whose series spans the `length` hours before it and the decoder's.
 
-    `past` holds the target over those hours, `known` the other variables over them and the row's
-    own hour. An absent hour repeats the row before it, and `n_bridged` counts such hours. The last
-    `length` rows always cover the last `length` hours, so no grid is built across long gaps.
+    The decoder's hours begin with the row's own. `past` and `coming` hold the target over the encoder's and
+    the decoder's hours, and `known` the other variables over both. An absent hour repeats the row before
+    it, and `n_bridged` counts such hours. So many rows always cover so many hours, so no grid is built.
     """
-    if length < 1:
-        raise ValueError(f"the encoder length must be at least 1, not {length}")
-    outside, start = array_of(features.outside_variables), f"time_idx - {length}"
+    if min(length, decoder_length) < 1:
+        raise ValueError(f"the encoder and decoder lengths must be at least 1, not {length} and {decoder_length}")
+    ahead, n_hours, outside = decoder_length - 1, length + decoder_length, array_of(features.outside_variables)
+    start, end = f"time_idx - {length}", f"time_idx + {ahead}"
     hours = f"time_idx AS since, lead(time_idx) {over_rows(series)} AS until"
-    segments = overlap_rows(indexed, series, before=length)
+    segments = overlap_rows(indexed, series, before=length, after=ahead)
     stepped = derive(segments, _step=f"struct({hours}, {features.target} AS target, {outside} AS outside)")
-    rows = own_rows(derive(stepped, _steps=f"collect_list(_step) {over_rows(series, -length, -1)}"))
-
-    gapless = f"get(_steps, 0).since = {start} AND size(_steps) = {length}"
-    bridged = f"flatten(transform(_steps, s -> array_repeat(s, int(s.until - greatest(s.since, {start})))))"
-    encoded = derive(
-        rows.where(f"get(_steps, 0).since <= {start}"),
-        _encoder=f"if({gapless}, _steps, {bridged})",
-        n_bridged=f"if({gapless}, 0, {length} - size(filter(_steps, s -> s.since >= {start})))",
+    rows = own_rows(derive(stepped, _steps=f"collect_list(_step) {over_rows(series, -length, ahead)}"))
+
+    first, last = "get(_steps, 0).since", "try_element_at(_steps, -1).since"
+    gapless = f"{first} = {start} AND {last} = {end} AND size(_steps) = {n_hours}"
+    held = f"int(least(s.until, {end} + 1) - greatest(s.since, {start}))"
+    filled = derive(
+        rows.where(f"{first} <= {start} AND {last} >= {end}"),
+        _hours=f"if({gapless}, _steps, flatten(transform(_steps, s -> array_repeat(s, {held}))))",
+        n_bridged=f"if({gapless}, 0, {n_hours} - size(filter(_steps, s -> s.since >= {start} AND s.since <= {end})))",
     )
-    return encoded.selectExpr(
-        *indexed.columns, "n_bridged", "_encoder.target AS past", f"concat(_encoder.outside, array({outside})) AS known"
+    return filled.selectExpr(
+        *indexed.columns,
+        "n_bridged",
+        f"slice(_hours.target, 1, {length}) AS past",
+        f"slice(_hours.target, {length + 1}, {decoder_length}) AS coming",
+        "_hours.outside AS known",
     )
 
 

@@ -101,7 +101,7 @@ def blocks_with_context(
     rows = computed_once(df.withColumn(BLOCK, block).repartition(*group), group)
     summaries = rows.groupBy(*group).agg(*named(**{name: one.summary for name, one in functions.items()}))
     context = {name: _fill_in(one.across_blocks, name, keys, [BLOCK]) for name, one in functions.items()}
-    return rows, derive(summaries, **context).hint("shuffle_hash")
+    return rows, derive(summaries, **context)
 
 
 def position() -> SeriesFunction:
@@ -144,6 +144,25 @@ def lowest(value: str) -> SeriesFunction:
     return SeriesFunction(f"min({value})", "min($part) OVER $all")
 
 
+def highest(value: str) -> SeriesFunction:
+    return SeriesFunction(f"max({value})", "max($part) OVER $all")
+
+
+def total(value: str) -> SeriesFunction:
+    return SeriesFunction(f"sum({value})", "sum($part) OVER $all")
+
+
+def running_total(value: str) -> SeriesFunction:
+    """The sum up to and including the row."""
+    return SeriesFunction(f"sum({value})", "zeroifnull(sum($part) OVER $earlier)", f"$part + sum({value}) OVER $so_far")
+
+
+def remaining_total(value: str) -> SeriesFunction:
+    """The sum over all later rows; exactly 0 if they all are."""
+    later = "(sum({0}) OVER $all - sum({0}) OVER $so_far)"
+    return SeriesFunction(f"sum({value})", later.format("$part"), f"$part + {later.format(value)}")
+
+
 def span(value: str) -> SeriesFunction:
     """The distance between the extreme values; exactly 0 if the series never changes."""
     return SeriesFunction(f"struct(min({value}) AS low, max({value}) AS high)", _POOLED_SPAN)

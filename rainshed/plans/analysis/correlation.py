@@ -14,9 +14,8 @@ from rainshed.operators.differencing import Differencing, difference
 from rainshed.operators.samples import sample_each_series
 from rainshed.operators.series import PER_NETWORK, PER_VARIABLE, following, over_series
 from rainshed.plans.inputs import merged_rows, values_on_the_hour
-from rainshed.weather import RAINFALL, SEED, VARIABLES
+from rainshed.weather import RAINFALL, SEED, VARIABLES, choose_target
 
-_WITH_TARGET = (*VARIABLES, "target")
 # Differences that span no more than this are rounding noise around a constant.
 _FLAT = 1e-9
 
@@ -49,29 +48,56 @@ def seasonal_correlogram(
     )
 
 
-def cross_correlation(spark: SparkSession, data_dir: str, *, max_lag: int = 24) -> DataFrame:
-    """Cross-correlate each variable with the next row's rainfall. Missing values count as 0."""
-    rows = _with_next_rainfall(spark, data_dir).fillna(0.0, _WITH_TARGET)
-    return cross_correlogram(rows, PER_NETWORK, VARIABLES, "target", max_lag)
-
-
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the five variables and the next row's rainfall with each other, per network."""
-    return pairwise_correlation(_with_next_rainfall(spark, data_dir), PER_NETWORK, _WITH_TARGET)
+def cross_correlation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    variables: tuple[str, ...] = VARIABLES,
+    target: str | None = None,
+    max_lag: int = 24,
+) -> DataFrame:
+    """Cross-correlate each variable with the next row's target, by default rainfall. Missing values count as 0."""
+    rows = _with_next_target(spark, data_dir, variables, target).fillna(0.0, [*variables, "target"])
+    return cross_correlogram(rows, PER_NETWORK, variables, ["target"], max_lag).drop("target")
 
 
-def pair_histograms(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, *, variables: tuple[str, ...] = VARIABLES, target: str | None = None
+) -> DataFrame:
+    """Correlate the variables and the next row's target, by default rainfall, with each other, per network."""
+    rows = _with_next_target(spark, data_dir, variables, target)
+    return pairwise_correlation(rows, PER_NETWORK, [*variables, "target"])
+
+
+def pair_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    variables: tuple[str, ...] = VARIABLES,
+    target: str | None = None,
+    bins: int = 10,
+) -> DataFrame:
     """Give the joint distribution of each pair of variables as binned counts: a scatter matrix of any size."""
-    complete = _with_next_rainfall(spark, data_dir).where(all_present(_WITH_TARGET))
-    return joint_histograms(complete, PER_NETWORK, _WITH_TARGET, bins)
-
-
-def pairplot_sample(spark: SparkSession, data_dir: str, *, size: int = 200, seed: int = SEED) -> DataFrame:
+    columns = [*variables, "target"]
+    complete = _with_next_target(spark, data_dir, variables, target).where(all_present(columns))
+    return joint_histograms(complete, PER_NETWORK, columns, bins)
+
+
+def pairplot_sample(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    variables: tuple[str, ...] = VARIABLES,
+    target: str | None = None,
+    size: int = 200,
+    seed: int = SEED,
+) -> DataFrame:
     """Draw a reproducible sample of each network's complete rows, small enough for a scatter matrix."""
-    eligible = _with_next_rainfall(spark, data_dir).where(all_present(_WITH_TARGET))
+    eligible = _with_next_target(spark, data_dir, variables, target).where(all_present([*variables, "target"]))
     counts = eligible.groupBy("network_id").agg(F.count("*").alias("n_eligible"))
     return sample_each_series(eligible, PER_NETWORK, size, seed).join(counts, "network_id")
 
 
-def _with_next_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_series(merged_rows(spark, data_dir), PER_NETWORK, target=following(RAINFALL))
+def _with_next_target(spark: SparkSession, data_dir: str, variables: tuple[str, ...], target: str | None) -> DataFrame:
+    upcoming = following(choose_target(variables, target))
+    return over_series(merged_rows(spark, data_dir, variables), PER_NETWORK, target=upcoming)

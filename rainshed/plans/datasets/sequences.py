@@ -18,7 +18,7 @@ from rainshed.operators.samples import (
 )
 from rainshed.operators.series import PER_NETWORK, SeriesFunction
 from rainshed.operators.splits import TRAIN, side, split_at_time, train_side_scales
-from rainshed.plans.inputs import PER_SIDE, complete_rows, labelled_sides
+from rainshed.plans.inputs import PER_SIDE, Holdout, complete_rows, labelled_sides
 from rainshed.weather import LOOKBACK, RAINFALL, SEED, SPLIT_AT, VARIABLES
 
 
@@ -27,7 +27,7 @@ def sequence_samples(
     data_dir: str,
     *,
     variables: tuple[str, ...] = VARIABLES,
-    target: str = RAINFALL,
+    target: str | None = None,
     lookback: int = LOOKBACK,
     horizon: int = 1,
     deltas: bool = True,
@@ -62,7 +62,7 @@ def shuffled_training_batches(
     split_at: datetime = SPLIT_AT,
 ) -> DataFrame:
     """Shuffle the training windows of all networks reproducibly, and deal them into batches."""
-    train = side(labelled_sides(spark, data_dir, Features(), split_at), TRAIN)
+    train = side(labelled_sides(spark, data_dir, Features(), Holdout(split_at)), TRAIN)
     windows = window_rows(train, PER_NETWORK, lookback).where(ENDS_WINDOW)
     return deal_into_batches(windows.select("network_id", "ts", "start_ts"), PER_NETWORK, batch_size, seed)
 

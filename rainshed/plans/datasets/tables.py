@@ -21,8 +21,8 @@ from rainshed.operators.impute import clean, dense_trailing_means
 from rainshed.operators.missingness import missing_counts
 from rainshed.operators.resample import fill_in_hours, mean_by_timestamp, wide_hours
 from rainshed.operators.series import PER_NETWORK, Series, following, latest_before, lowest, numbering
-from rainshed.operators.splits import split_at_time, split_off_latest, train_side_scales
-from rainshed.plans.inputs import PER_SIDE, complete_rows
+from rainshed.operators.splits import split_at_time, train_side_scales
+from rainshed.plans.inputs import PER_SIDE, Holdout, complete_rows
 from rainshed.session import run_together
 from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.tables import read_table
@@ -38,7 +38,7 @@ def supervised_table(
     output_dir: str | None = None,
     *,
     variables: tuple[str, ...] = VARIABLES,
-    target: str = RAINFALL,
+    target: str | None = None,
     horizon: int = 1,
     deltas: bool = True,
     occurrence: bool = True,
@@ -55,11 +55,7 @@ def supervised_table(
     """
     features = Features(variables, target, horizon, deltas)
     complete = complete_rows(spark, data_dir, variables)
-    labelled = label_rows(complete, PER_NETWORK, features)
-    if test_share is None:
-        sides = split_at_time(labelled, split_at, shared_boundary)
-    else:
-        sides = split_off_latest(labelled, test_share)
+    sides = Holdout(split_at, test_share).sides(label_rows(complete, PER_NETWORK, features), data_dir, shared_boundary)
     labels = ["target", "occurrence"] if occurrence else ["target"]
     calendar = calendar_columns_in(complete) if seen_calendar_only else CALENDAR_COLUMNS
     table = with_calendar(sides).select(

@@ -13,7 +13,7 @@ from rainshed.operators.metrics import error_summary, mae, rmse
 from rainshed.operators.series import PER_NETWORK, following, over_series
 from rainshed.plans.evaluation.logged import outputs_with_actuals
 from rainshed.plans.inputs import complete_rows
-from rainshed.sources.storage import JobFolder, stage, write_json
+from rainshed.sources.storage import JobFolder, write_json
 from rainshed.weather import RAINFALL, SPLIT_AT, VARIABLES
 
 BLENDED_MODELS = ("hurdle", "forest", "transformer", "seasonal")
@@ -33,7 +33,7 @@ def rolling_origin_backtest(
     fits = expanding_ridge_fits(rows, PER_NETWORK.keys, "week_start", VARIABLES, "target", penalty)
     forecast = not_negative(linear_prediction("coefficients", VARIABLES))
     return (
-        rows.join(fits.where(F.col("n_train") >= min_train_rows).hint("shuffle_hash"), week)
+        rows.join(fits.where(F.col("n_train") >= min_train_rows), week)
         .withColumn("forecast", forecast)
         .groupBy(*week, "n_train")
         .agg(
@@ -67,7 +67,7 @@ def stacked_forecast(
             *(F.max(F.when(F.col("model_name") == name, F.col("prediction"))).alias(name) for name in models),
         )
     )
-    cases = stage(side_by_side.where(all_present(models)), "blend-cases")
+    cases = folder.stage(side_by_side.where(all_present(models)), "blend-cases")
     in_holdout = F.col("ts") >= clock_time(split_at)
     weights = least_norm_fit(cases.where(~in_holdout & F.isnotnull("actual")), models, "actual")
     write_json(spark, folder.path("blend.json"), weights and dict(zip(["intercept", *models], weights, strict=True)))

@@ -12,7 +12,7 @@ from rainshed.operators.series import PER_NETWORK, PER_SENSOR, PER_VARIABLE, lat
 from rainshed.operators.splits import split_at_time
 from rainshed.plans.inputs import PER_SIDE, merged_rows, series_values, variable_series
 from rainshed.session import run_together
-from rainshed.sources.storage import JobFolder, stage
+from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import read_table
 from rainshed.weather import PATCHY_YEAR, RAINFALL, SPLIT_AT, VARIABLES
 
@@ -21,7 +21,12 @@ _TIE = 1e-9
 
 
 def clean_hourly_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, drop_year: int | None = PATCHY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    variables: tuple[str, ...] = VARIABLES,
+    drop_year: int | None = PATCHY_YEAR,
 ) -> DataFrame:
     """Clean the wide hourly table: remove a year, fill gaps from the past, drop the unfillable start.
 
@@ -29,11 +34,11 @@ def clean_hourly_table(
     network's first and last dropped time.
     """
     folder = JobFolder.open(spark, output_dir, "clean_hourly_table")
-    wide = stage(merged_rows(spark, data_dir), "merged-rows")
+    wide = folder.stage(merged_rows(spark, data_dir, variables), "merged-rows")
     cleaned, _ = run_together(
         spark,
-        lambda: folder.store("cleaned", clean(wide, PER_NETWORK, VARIABLES, drop_year)),
-        lambda: folder.store("dropped", cleaning_losses(wide, PER_NETWORK, VARIABLES, drop_year)),
+        lambda: folder.store("cleaned", clean(wide, PER_NETWORK, variables, drop_year)),
+        lambda: folder.store("dropped", cleaning_losses(wide, PER_NETWORK, variables, drop_year)),
     )
     return cleaned
 

@@ -12,34 +12,38 @@ from rainshed.sources.tables import read_table
 from rainshed.weather import PATCHY_YEAR, VARIABLES
 
 
-def missingness_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def missingness_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, variables: tuple[str, ...] = VARIABLES
+) -> DataFrame:
     """Report how much of each variable is missing in every network, worst first. Writes `report`."""
-    report = missing_counts(merged_rows(spark, data_dir), PER_NETWORK, VARIABLES)
+    report = missing_counts(merged_rows(spark, data_dir, variables), PER_NETWORK, variables)
     return JobFolder.open(spark, output_dir, "missingness_report").store("report", report)
 
 
-def missing_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_points(spark: SparkSession, data_dir: str, *, variables: tuple[str, ...] = VARIABLES) -> DataFrame:
     """List every missing point of each variable, with the baseline at which a chart marks it."""
-    return missing_cells(merged_rows(spark, data_dir), PER_NETWORK, VARIABLES)
+    return missing_cells(merged_rows(spark, data_dir, variables), PER_NETWORK, variables)
 
 
-def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_patterns(spark: SparkSession, data_dir: str, *, variables: tuple[str, ...] = VARIABLES) -> DataFrame:
     """Show which variables go missing together in each network, and what the weather was like then."""
-    return pattern_means(merged_rows(spark, data_dir), PER_NETWORK, VARIABLES)
+    return pattern_means(merged_rows(spark, data_dir, variables), PER_NETWORK, variables)
 
 
-def mcar_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def mcar_test(spark: SparkSession, data_dir: str, *, variables: tuple[str, ...] = VARIABLES) -> DataFrame:
     """Test per network whether values are missing completely at random.
 
     If they are not, dropping incomplete rows biases a model. A network is 'skipped' if it has too
     few varying columns or patterns, or a singular covariance.
     """
-    return littles_test(merged_rows(spark, data_dir), PER_NETWORK, VARIABLES)
+    return littles_test(merged_rows(spark, data_dir, variables), PER_NETWORK, variables)
 
 
-def dropped_window(spark: SparkSession, data_dir: str, *, drop_year: int | None = PATCHY_YEAR) -> DataFrame:
+def dropped_window(
+    spark: SparkSession, data_dir: str, *, variables: tuple[str, ...] = VARIABLES, drop_year: int | None = PATCHY_YEAR
+) -> DataFrame:
     """Report per network how many rows cleaning removes, and the start that no earlier value can fill."""
-    return cleaning_losses(merged_rows(spark, data_dir), PER_NETWORK, VARIABLES, drop_year)
+    return cleaning_losses(merged_rows(spark, data_dir, variables), PER_NETWORK, variables, drop_year)
 
 
 def outage_spans(spark: SparkSession, data_dir: str, *, fill_hours: int = 24) -> DataFrame:

@@ -1,37 +1,26 @@
-"""Jobs that apply saved models to stored data."""
+"""Jobs that apply saved recurrent models and forests to stored data."""
 
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainshed.functions.gates import hard_gate
-from rainshed.functions.values import all_present, is_finite
+from rainshed.functions.values import all_present
 from rainshed.models.forest import ForestSettings
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.models.persistence import load_model
-from rainshed.models.seasonal.first_order import MODEL_TERMS, forecast_seasonal
-from rainshed.operators.differencing import Differencing
 from rainshed.operators.features import Features, label_rows, newest_feature_rows, with_calendar
 from rainshed.operators.resample import wide_hours
 from rainshed.operators.samples import window_rows
 from rainshed.operators.series import PER_NETWORK
-from rainshed.operators.skew import first_rows
 from rainshed.operators.splits import TEST, side, split_off_latest
-from rainshed.plans.inputs import PER_SIDE, complete_rows, labelled_sides
+from rainshed.plans.inputs import PER_SIDE, Holdout, complete_rows, labelled_sides
 from rainshed.plans.training.forest import train_and_save_forest
 from rainshed.plans.training.reporting import no_forecasts, publish_forecasts
-from rainshed.plans.training.seasonal import (
-    FORECAST_COLUMNS,
-    LONG_SEGMENTS,
-    filled_sides,
-    history_and_future,
-    read_seasonal_run,
-)
 from rainshed.session import run_together
 from rainshed.sources.checkpoints import read_checkpoint
-from rainshed.sources.storage import JobFolder, stage
+from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import read_table
 from rainshed.weather import LOOKBACK, RAINFALL, SPLIT_AT
 
@@ -52,9 +41,10 @@ def recurrent_hurdle_scores(
 
     Writes `forecasts`, and `metrics` per side.
     """
-    forecaster = RecurrentForecaster.load(read_checkpoint(spark, data_dir, checkpoint))
-    rows = window_rows(labelled_sides(spark, data_dir, FEATURES, split_at), _SCORING_SEGMENTS, lookback)
-    scored = forecaster.score_two_parts(rows, _SCORING_SEGMENTS, [*PER_SIDE.keys, "ts", "target"], lookback)
+    forecaster = RecurrentForecaster.load(read_checkpoint(spark, data_dir, checkpoint), lookback=lookback)
+    sides = labelled_sides(spark, data_dir, FEATURES, Holdout(split_at))
+    rows = window_rows(sides, _SCORING_SEGMENTS, lookback, spread=True)
+    scored = forecaster.score_two_parts(rows, _SCORING_SEGMENTS, [*PER_SIDE.keys, "ts", "target"])
     gated = scored.withColumn("prediction", hard_gate("amount", "probability > 0.5"))
     folder = JobFolder.open(spark, output_dir, "recurrent_hurdle_scores")
     return publish_forecasts(folder, gated, "target", per=["split"])
@@ -73,64 +63,39 @@ def recurrent_single_head_scores(
 
     Writes `forecasts` and `metrics`.
     """
-    forecaster = RecurrentForecaster.load(read_checkpoint(spark, data_dir, checkpoint), ["single"])
+    forecaster = RecurrentForecaster.load(read_checkpoint(spark, data_dir, checkpoint), ["single"], lookback=lookback)
     labelled = label_rows(complete_rows(spark, data_dir), PER_NETWORK, FEATURES)
-    rows = window_rows(side(split_off_latest(labelled, test_share), TEST), _SCORING_SEGMENTS, lookback)
-    scored = forecaster.score(rows, _SCORING_SEGMENTS, ["network_id", "ts", "target"], lookback)
+    rows = window_rows(side(split_off_latest(labelled, test_share), TEST), _SCORING_SEGMENTS, lookback, spread=True)
+    scored = forecaster.score(rows, _SCORING_SEGMENTS, ["network_id", "ts", "target"])
     folder = JobFolder.open(spark, output_dir, "recurrent_single_head_scores")
     return publish_forecasts(folder, scored.withColumnRenamed("single", "prediction"), "target")
 
 
-def seasonal_forecast_from_saved(
+def saved_forest_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_dir: str | None = None,
-    split_at: datetime = SPLIT_AT,
-) -> DataFrame:
-    """Forecast each network's whole holdout, with 95% intervals, from its latest usable seasonal model.
-
-    The models are those of the table `seasonal_models`, or of the `train_seasonal_arima` run in
-    `run_dir`. Writes `forecasts`, `metrics` per network, and the failed fits that were passed over
-    as `unusable_models`.
-    """
-    folder = JobFolder.open(spark, output_dir, "seasonal_forecast_from_saved")
-    if run_dir:
-        saved, variable, differencing = read_seasonal_run(spark, run_dir)
-    else:
-        saved, variable, differencing = read_table(spark, data_dir, "seasonal_models"), RAINFALL, Differencing()
-    usable = (is_finite(" + ".join(MODEL_TERMS)) & (F.col("sigma2") >= 0)).eqNullSafe(True)
-    latest = first_rows(saved.where(usable), PER_NETWORK.keys, 1, F.desc("saved_at"), F.desc("model_id"))
-    rows, models, _ = run_together(
-        spark,
-        lambda: filled_sides(spark, data_dir, variable, split_at),
-        lambda: stage(latest.select("network_id", "model_id", *MODEL_TERMS), "latest-models"),
-        lambda: folder.store("unusable_models", saved.where(~usable)),
-    )
-    projected = forecast_seasonal(models, *history_and_future(rows), LONG_SEGMENTS, differencing)
-    forecasts = projected.select("network_id", "ts", "model_id", *FORECAST_COLUMNS)
-    return publish_forecasts(folder, forecasts, "actual", "forecast", per=["network_id"])
-
-
-def saved_forest_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    model_dir: str | None = None,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_rows: int = ForestSettings.min_leaf_rows,
 ) -> DataFrame:
     """Forecast the next hour from each network's newest station readings, where no target exists yet.
 
-    Without `model_dir`, a forest is first trained on the hourly series and saved as `model`. The
-    saved inputs must match the scoring ones by name and order. Writes `forecasts`.
+    Without `model_dir`, a forest of the given depth and leaf size is first trained on the hourly series and
+    saved as `model`. A forest for another target, or with other inputs, is refused. Writes `forecasts`.
     """
     folder, features = JobFolder.open(spark, output_dir, "saved_forest_scoring"), Features()
 
     def saved_model() -> PipelineModel | None:
         if model_dir:
-            return load_model(model_dir, features.row_inputs)
-        history = with_calendar(stage(labelled_sides(spark, data_dir, features, SPLIT_AT), "forest-rows"))
-        return train_and_save_forest(folder, history, features, SPLIT_AT, ForestSettings())
+            return load_model(model_dir, **features.purpose())
+        settings = ForestSettings(max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+        history = folder.stage(labelled_sides(spark, data_dir, features, Holdout()), "forest-rows")
+        return train_and_save_forest(folder, history, features, Holdout(), settings)
 
     hours = wide_hours(read_table(spark, data_dir, "station_readings"), PER_NETWORK)
     newest = newest_feature_rows(hours.where(all_present(features.variables)), PER_NETWORK, features)
-    model, rows = run_together(spark, saved_model, lambda: with_calendar(stage(newest, "newest-rows")))
+    model, rows = run_together(spark, saved_model, lambda: with_calendar(folder.stage(newest, "newest-rows")))
     scored = model.transform(rows) if model else no_forecasts(rows, "prediction")
     return folder.store("forecasts", scored.select("network_id", "ts", RAINFALL, "elapsed_time", "prediction"))

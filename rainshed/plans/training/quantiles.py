@@ -13,7 +13,7 @@ from rainshed.operators.features import with_elapsed_time
 from rainshed.operators.metrics import pinball_loss
 from rainshed.operators.series import PER_NETWORK, previous
 from rainshed.plans.inputs import complete_rows
-from rainshed.sources.storage import JobFolder, stage
+from rainshed.sources.storage import JobFolder
 from rainshed.weather import RAINFALL, SPLIT_AT, VARIABLES
 
 LEVELS = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
@@ -36,13 +36,13 @@ def multi_step_quantile_forecast(
     """
     folder = JobFolder.open(spark, output_dir, "multi_step_quantile_forecast")
     folder.write_settings(horizons=horizons, split_at=split_at, levels=LEVELS)
-    cases = stage(_cases(complete_rows(spark, data_dir), horizons), "quantile-cases")
+    cases = folder.stage(_cases(complete_rows(spark, data_dir), horizons), "quantile-cases")
     train = cases.where(F.col("due") <= clock_time(split_at))
     holdout = cases.where(F.col("ts") > clock_time(split_at))
     if train.isEmpty():
         scored = holdout.withColumn("quantiles", F.lit([0.0] * len(LEVELS)))
     else:
-        tree = save_and_reload(fit_quantile_tree(train, _INPUTS), folder.path("model"))
+        tree = save_and_reload(fit_quantile_tree(train, _INPUTS), folder.path("model"), _INPUTS, target=RAINFALL)
         leaves = folder.store("leaves", leaf_quantiles(tree, train, list(LEVELS.values())))
         scored = predict_quantiles(tree, leaves, holdout)
 

@@ -104,10 +104,11 @@ def test_report_joins_both_tests(spark, odd_dir, d):
             row, kpss_stat = report.loc[key], by_hand.kpss(x)[1]
             assert (row.n, row.adf_stat, row.kpss_stat) == pytest.approx((len(x), fit[1], kpss_stat))
             assert -3.8 < row.adf_critical_1 < -3.43 < row.adf_critical_5 < -2.86 < row.adf_critical_10 < -2.56
+            assert (row.kpss_critical_10, row.kpss_critical_2_5, row.kpss_critical_1) == (0.347, 0.574, 0.739)
             votes = int(row.adf_p < 0.05) + int(kpss_stat <= 0.463)
             assert row.verdict == ("unit_root", "inconclusive", "stationary")[votes]
         else:
-            assert report.verdict.get(key) == ("untested" if len(x) else None)
+            assert (report.verdict[key], report.n[key]) == ("untested", len(x))
 
 
 def test_differencing_order(spark, data_dir):
