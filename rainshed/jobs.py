@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rainshed.plans.analysis import correlation, profiles, stationarity
+from rainshed.plans.analysis import correlation, exploration, profiles, stationarity
 from rainshed.plans.datasets import sequences, splits, tables
-from rainshed.plans.evaluation import linear, logged
+from rainshed.plans.evaluation import diagnostics, linear, logged, verification
 from rainshed.plans.gaps import repair, reports
 from rainshed.plans.ingest import archive, feed, hourly
-from rainshed.plans.serving import live, scoring
+from rainshed.plans.serving import end_to_end, live, saved_seasonal, scoring
 from rainshed.plans.training import (
     configured,
     encoder_decoder,
@@ -71,6 +71,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         profiles.rain_climatology,
         profiles.reading_quantiles_approx,
         profiles.station_coverage_approx,
+        exploration.explore_any_variables,
     ),
     "datasets": (
         tables.supervised_table,
@@ -98,6 +99,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         seasonal.seasonal_order_search,
         seasonal.seasonal_exogenous_forecast,
         encoder_decoder.train_encoder_decoder,
+        encoder_decoder.train_multi_hour_forecaster,
         encoder_decoder.train_exogenous_transformer,
         recurrent.train_time_aware_recurrent,
         recurrent.train_single_head_recurrent,
@@ -111,8 +113,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         live.forecast_chart_rows,
         scoring.recurrent_hurdle_scores,
         scoring.recurrent_single_head_scores,
-        scoring.seasonal_forecast_from_saved,
+        saved_seasonal.seasonal_forecast_from_saved,
         scoring.saved_forest_scoring,
+        saved_seasonal.serve_seasonal_runs,
+        end_to_end.archive_to_served_forecast,
     ),
     "evaluation": (
         logged.gated_forecast_errors,
@@ -123,6 +127,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         logged.model_comparison,
         linear.rolling_origin_backtest,
         linear.stacked_forecast,
+        verification.rain_event_verification,
+        verification.gate_threshold_curve,
+        diagnostics.forest_feature_importance,
+        diagnostics.seasonal_residual_diagnostics,
     ),
     "streaming": (
         means.stream_hourly_means,

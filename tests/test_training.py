@@ -8,10 +8,16 @@ import pytest
 
 from rainshed.models.persistence import load_model
 from rainshed.operators.features import Features
+from rainshed.plans.evaluation.diagnostics import forest_feature_importance
 from rainshed.plans.evaluation.linear import BLENDED_MODELS, rolling_origin_backtest, stacked_forecast
+from rainshed.plans.serving.end_to_end import archive_to_served_forecast
 from rainshed.plans.serving.scoring import saved_forest_scoring
 from rainshed.plans.training.configured import FORECASTERS, resolve_config, train_forecasters
-from rainshed.plans.training.encoder_decoder import train_encoder_decoder, train_exogenous_transformer
+from rainshed.plans.training.encoder_decoder import (
+    train_encoder_decoder,
+    train_exogenous_transformer,
+    train_multi_hour_forecaster,
+)
 from rainshed.plans.training.forest import forest_tuning, train_random_forest
 from rainshed.plans.training.hurdle import train_hurdle_ensemble
 from rainshed.plans.training.quantiles import LEVELS, multi_step_quantile_forecast
@@ -27,12 +33,12 @@ def train_and_test(name: str, data_dir, label: str) -> tuple[pd.DataFrame, pd.Da
     return tuple(rows[rows.split == side].drop(columns="split") for side in ("train", "test"))
 
 
-def assert_covers_and_beats_the_mean(forecasts, train, test, folder):
+def assert_covers_and_beats_the_mean(forecasts, train, test, folder, by=0.1):
     """The first three columns of all three tables are the network, the time and the label."""
     assert_same_rows(forecasts.select(*forecasts.columns[:3]), list(test.itertuples(index=False)))
     found = forecasts.toPandas()
     error = root_mean_square(found.prediction - found.iloc[:, 2])
-    assert error < 0.9 * root_mean_square(train.iloc[:, 2].mean() - test.iloc[:, 2])
+    assert error < (1 - by) * root_mean_square(train.iloc[:, 2].mean() - test.iloc[:, 2])
     assert pd.read_parquet(folder / "metrics").rmse.item() == pytest.approx(error)
     assert json.loads((folder / "settings.json").read_text())["target"] == "rainfall"
     return found
@@ -64,6 +70,59 @@ def test_forest_forecasts_the_holdout_and_new_readings(spark, sample_dir, tmp_pa
     assert_same_rows(saved_forest_scoring(spark, data_dir, model_dir=str(tmp_path / "model")), list(expected), 1e-3)
 
 
+def test_scoring_trains_a_forest_of_the_given_shape_if_none_is_saved(spark, odd_dir, tmp_path):
+    trained = saved_forest_scoring(spark, odd_dir, tmp_path, max_depth=2, min_leaf_rows=30)
+    forest = load_model(str(tmp_path / "model"), Features().row_inputs).stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (100, 2, 30)
+    assert not trained.isEmpty()
+    assert_same_rows(saved_forest_scoring(spark, odd_dir, model_dir=str(tmp_path / "model")), trained.toArrow())
+
+
+def test_importance_finds_the_one_input_that_decides_the_rain(spark, tmp_path):
+    random, times = np.random.default_rng(0), pd.date_range(end="2024-01-20", periods=2000, freq="h")
+    table = pd.DataFrame(random.uniform(size=(2000, 5)), times, VARIABLES).assign(wind_direction=90.0)
+    table["rainfall"] = (table.humidity.shift() > 0.5).astype(float)
+    data_dir = add_rows(tmp_path, "hourly_series", [(1, name, ts, one) for (ts, name), one in table.stack().items()])
+    found = forest_feature_importance(spark, data_dir, max_depth=3).toPandas().set_index("feature")
+    target = table.rainfall.shift(-1)[1:-1]
+    assert len(found) == 13 and set(found.n_test) == {len(target[SPLIT_AT:])}
+    np.testing.assert_allclose(found.baseline_rmse, root_mean_square(target[SPLIT_AT:] - target[:SPLIT_AT].mean()))
+    assert found.split_share.sum() == pytest.approx(1) and found.split_share.humidity > 0.95
+    assert found.shuffled_rmse.humidity == pytest.approx(0.5**0.5, abs=0.06)
+    np.testing.assert_allclose(found.rmse_increase[["wind_direction", "month"]], 0, atol=1e-12)
+
+
+def test_several_hours_are_forecast_from_samples_that_bridge_gaps(spark, data_dir):
+    offsets = pd.read_parquet(f"{data_dir}/networks.parquet").set_index("network_id").utc_offset_minutes.fillna(0)
+    rows, steps = frame_of("complete_rows", data_dir), {False: [], True: []}
+    split = pd.Timestamp("2023-12-31 16:00") + pd.to_timedelta(rows.network_id.map(offsets).fillna(0), "m")
+    for (network, is_test), side in rows[rows.ts == rows.ts.dt.floor("h")].groupby(["network_id", rows.ts > split]):
+        rain = side.set_index("ts").rainfall.asfreq("h", "ffill")
+        hours = list(rain.items())
+        for no in (no for no in rain.index.get_indexer(side.ts) if 24 <= no < len(rain) - 5):
+            steps[is_test] += [(network, hours[no][0], step, *hour) for step, hour in enumerate(hours[no : no + 6], 1)]
+    forecasts = train_multi_hour_forecaster(spark, data_dir)
+    assert_same_rows(forecasts.drop("prediction"), steps[True])
+    if len(steps[False]) >= 6 * 2000:
+        mean = np.mean([step[-1] for step in steps[False]])
+        for _, found in forecasts.toPandas().groupby("step_no"):
+            assert root_mean_square(found.prediction - found.actual) < 0.9 * root_mean_square(mean - found.actual)
+
+
+def test_a_model_trained_on_the_archive_serves_the_feed(spark, sample_dir, tmp_path):
+    found = archive_to_served_forecast(spark, sample_dir, tmp_path)
+    train, test = train_and_test("sequence_samples", tmp_path / "prepared", "target")
+    holdout = found.where("origin = 'holdout'").drop("origin")
+    assert_covers_and_beats_the_mean(holdout, train, test, tmp_path / "trained", by=0.03)
+    windows = run_statement("live_serving_window", sample_dir).to_pandas()
+    hours = frame_of("live_hourly_frame", sample_dir).assign(window_end=lambda rows: rows.ts - pd.Timedelta(hours=1))
+    outcomes = windows.merge(hours)[["network_id", "window_end", "rainfall"]]
+    live = found.where("origin = 'live'")
+    assert_same_rows(live.select("network_id", "ts", "target"), list(outcomes.itertuples(index=False)))
+    assert all(row.prediction == max(0, row.amount * row.probability) for row in live.collect())
+    assert spark.read.json(f"{tmp_path}/served/responses").count() == len(windows)
+
+
 def test_forest_tuning_validates_before_the_holdout(spark, sample_dir, tmp_path):
     trials = forest_tuning(spark, sample_dir, tmp_path).toPandas().sort_values(["rmse", "n_trees", "use_deltas"])
     rows = frame_of("labelled_rows", sample_dir)
