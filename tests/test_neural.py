@@ -199,7 +199,7 @@ def test_steps_take_the_batch_size_however_many_shards_there_are(spark, n_window
     assert shards.layout.n_shards == n_shards and share > 0.95
 
 
-@pytest.mark.parametrize(("networks", "n_shards"), [({4}, 1), ({1, 2, 4}, 4)])
+@pytest.mark.parametrize(("networks", "n_shards"), [({4}, 1), ({1, 2, 4}, 5)])
 def test_more_data_is_trained_as_long_in_batches_as_large(spark, odd_dir, tmp_path, networks, n_shards):
     rows = [row for row in table_rows(odd_dir, "hourly_series") if row[0] in networks]
     train_single_head_recurrent(spark, add_rows(tmp_path, "hourly_series", rows), tmp_path / "run", shard_windows=200)
