@@ -80,8 +80,9 @@ class LanguageModel:
         for rows, bags in _SUBWORDS.batches(texts) if self.families else ():
             family, family_chance = self.between.decide(bags)
             for number in np.unique(family):
-                member, chance = self.within[number].decide(bags)
-                chosen = family == number
+                chosen, contest = family == number, self.within[number]
+                # Picking out a family's texts costs about as much as one duel on all of them.
+                member, chance = contest.decide(bags if chosen.all() or contest.classes < 3 else bags.of_texts(chosen))
                 names[rows][chosen] = np.array(self.families[number], object)[member[chosen]]
                 scores[rows][chosen] = (family_chance * chance)[chosen]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
@@ -94,7 +95,11 @@ class LanguageModel:
             return self.predict(texts)
 
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        return F.when(F.col(text).rlike(r"\p{L}"), language(F.make_valid_utf8(text))).otherwise(undetermined)
+        return F.when(has_letter(text), language(F.make_valid_utf8(text))).otherwise(undetermined)
+
+
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
 
 
 def fit_language_model(
@@ -114,7 +119,7 @@ def fit_language_model(
     it, languages are grouped by how alike their n-grams are. Rows whose language is null, or whose text
     has no letter, teach nothing. If no row is left, the model calls every text `und`.
     """
-    lettered = docs.where(F.col(text).rlike(r"\p{L}"))
+    lettered = docs.where(has_letter(text))
     labelled = lettered.select(id_column, F.col(language).cast("string"), F.make_valid_utf8(text))
     texts, labels = collect_texts(draw_per_label(labelled.toDF("id", "label", "text"), max_rows, seed), max_bytes)
     examples = {name: texts.filter([label == name for label in labels]) for name in sorted(set(labels))}
@@ -134,13 +139,18 @@ def _named_families(examples: Mapping[str, pa.Array], families: Mapping[str, str
 
 
 def _related_languages(examples: Mapping[str, pa.Array]) -> list[list[str]]:
-    """Merge the two most alike groups until n languages form √n families, which needs the fewest duels per text."""
+    """Merge the two most alike groups until n languages form √n families, which needs the fewest duels per text.
+
+    No family grows beyond twice the even size, since its duels grow with the square of its size.
+    """
     profiles = [_SUBWORDS.bags(own).gradient(np.ones(len(own)) / len(own), _BUCKETS) for own in examples.values()]
     roots = np.sqrt(np.reshape(profiles, (-1, _BUCKETS)))
     likeness, names = roots @ roots.T, list(examples)
     groups = [[number] for number in range(len(names))]
-    while len(groups) > round(math.sqrt(len(names))):
-        first, second = max(combinations(groups, 2), key=lambda pair: likeness[np.ix_(*pair)].mean())
+    families = round(math.sqrt(len(names)))
+    while len(groups) > families:
+        pairs = ((a, b) for a, b in combinations(groups, 2) if len(a + b) * families <= 2 * len(names))
+        first, second = max(pairs, key=lambda pair: likeness[np.ix_(*pair)].mean())
         first += second
         groups.remove(second)
     return [[names[number] for number in sorted(group)] for group in groups]

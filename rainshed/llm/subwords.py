@@ -54,13 +54,21 @@ class Bags:
     def only(self, buckets: np.ndarray) -> "Bags":
         """The bags for tables that list just these sorted buckets and are 0 elsewhere."""
         grams = np.isin(self.gram_bucket, buckets)
-        uses = np.isin(self.use_token, self.gram_token[grams])
+        kept = self._part(np.isin(self.use_token, self.gram_token[grams]), grams)
+        return replace(kept, gram_bucket=np.searchsorted(buckets, kept.gram_bucket))
+
+    def of_texts(self, chosen: np.ndarray) -> "Bags":
+        """The same bags with all but the chosen ones emptied, so that no work is spent on those."""
+        uses = chosen[self.use_text]
+        return self._part(uses, np.isin(self.gram_token, self.use_token[uses]))
+
+    def _part(self, uses: np.ndarray, grams: np.ndarray) -> "Bags":
         return replace(
             self,
             use_text=self.use_text[uses],
             use_token=self.use_token[uses],
             gram_token=self.gram_token[grams],
-            gram_bucket=np.searchsorted(buckets, self.gram_bucket[grams]),
+            gram_bucket=self.gram_bucket[grams],
         )
 
 
