@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rainshed.llm.decontamination import find_overlaps, remove_documents
 from rainshed.llm.frames import pack, read_corpus, unpack
-from rainshed.llm.language import fit_language_model, keep_identified
+from rainshed.llm.language import fit_language_model, has_letter, keep_identified
 from rainshed.llm.mixing import mix_sources, repeating_weights, word_count
 from rainshed.llm.sharding import assign_shards, stored_bytes
 from rainshed.llm.simhash import keep_one_per_group, near_duplicate_groups
@@ -23,9 +23,10 @@ from rainshed.sources.storage import JobFolder, is_committed, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop texts that are null, have no letter or resemble none of them.
 
-    A document without `lang` is judged like any other. If none has one, no language is known and none stays.
+    A document without `lang` is judged like any other. If none has one, all that have a letter stay.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    return keep_identified(docs, model) if model.families else docs.where(has_letter("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
