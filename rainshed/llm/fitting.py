@@ -54,6 +54,11 @@ def collect_texts(drawn: DataFrame, max_bytes: int) -> tuple[pa.Array, list]:
     return sample["text"].combine_chunks(), sample["label"].to_pylist()
 
 
+def inner(first: np.ndarray, second: np.ndarray) -> float:
+    """The sum of products. BLAS would wake its threads for each of thousands of these, which costs far more."""
+    return float(np.einsum("i,i", first.ravel(), second.ravel()))
+
+
 def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
     scaled = np.exp(logits - logits.max(axis=axis, keepdims=True))
     return scaled / scaled.sum(axis=axis, keepdims=True)
@@ -76,28 +81,29 @@ def minimise(
     loss, gradient = evaluate(point)
     for _ in range(steps):
         move = -_times_inverse_hessian(gradient, history)
-        while (descent := move @ gradient) < -1e-9 * loss:
+        while (descent := inner(move, gradient)) < -1e-9 * loss:
             new_loss, new_gradient = evaluate(point + move)
             if new_loss <= loss + 1e-4 * descent:
                 break
             move /= 4
         else:
             break
-        if move @ (new_gradient - gradient) > 0:
-            history.append((move, new_gradient - gradient))
+        change = new_gradient - gradient
+        if (curvature := inner(move, change)) > 0:
+            history.append((move, change, curvature))
         point, loss, gradient = point + move, new_loss, new_gradient
     return shaped(point)
 
 
-def _times_inverse_hessian(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _times_inverse_hessian(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
     if not history:
-        return gradient / (np.linalg.norm(gradient) or 1)
+        return gradient / (inner(gradient, gradient) ** 0.5 or 1)
     result, shares = gradient.copy(), []
-    for move, change in reversed(history):
-        shares.append(move @ result / (move @ change))
+    for move, change, curvature in reversed(history):
+        shares.append(inner(move, result) / curvature)
         result -= shares[-1] * change
-    move, change = history[-1]
-    result *= move @ change / (change @ change)
-    for (move, change), share in zip(history, reversed(shares), strict=True):
-        result += (share - change @ result / (move @ change)) * move
+    _, change, curvature = history[-1]
+    result *= curvature / inner(change, change)
+    for (move, change, curvature), share in zip(history, reversed(shares), strict=True):
+        result += (share - inner(change, result) / curvature) * move
     return result

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.llm.fitting import collect_texts, draw_per_label, minimise
+from rainshed.llm.fitting import collect_texts, draw_per_label, inner, minimise
 from rainshed.llm.frames import pack, read_corpus, unpack, with_fields
 from rainshed.llm.subwords import Bags, LongBag, Subwords
 
@@ -62,7 +62,7 @@ def _fit_machine(first: pa.Array, second: pa.Array) -> np.ndarray:
     def objective(weights: np.ndarray) -> tuple[float, list[np.ndarray]]:
         slack = np.maximum(1 - side * bags.means(weights[None])[0], 0)
         gradient = bags.gradient(-2 * importance * slack * side, _BUCKETS) + 2 * _PENALTY * weights
-        return importance @ slack**2 + _PENALTY * weights @ weights, [gradient]
+        return inner(importance, slack**2) + _PENALTY * inner(weights, weights), [gradient]
 
     return minimise(objective, [np.zeros(_BUCKETS)], _STEPS)[0]
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rainshed.llm.fitting import minimise, softmax
+from rainshed.llm.fitting import inner, minimise, softmax
 
 _NEIGHBOURS = 12
 _GRAPH_BLOCK = 256
@@ -36,7 +36,7 @@ class Router:
         def cross_entropy(weights: np.ndarray, bias: np.ndarray) -> tuple[float, list[np.ndarray]]:
             chances = softmax(points @ weights + bias, axis=1)
             slopes = (chances - wanted) / len(points)
-            loss = -np.vdot(wanted, np.log(chances + 1e-30)) / len(points) + _PENALTY * np.vdot(weights, weights)
+            loss = -inner(wanted, np.log(chances + 1e-30)) / len(points) + _PENALTY * inner(weights, weights)
             return loss, [points.T @ slopes + 2 * _PENALTY * weights, slopes.sum(axis=0)]
 
         start = [np.zeros((points.shape[1], partitions)), np.zeros(partitions)]

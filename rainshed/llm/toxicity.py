@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.llm.fitting import collect_texts, draw_per_label, minimise, softmax
+from rainshed.llm.fitting import collect_texts, draw_per_label, inner, minimise, softmax
 from rainshed.llm.frames import pack, read_corpus, unpack
 from rainshed.llm.subwords import Bags, Subwords
 
@@ -83,8 +83,8 @@ def _train(bags: Bags, classes: np.ndarray, seed: int) -> ToxicityModel:
         chances = softmax(bags.means(output @ (leeway * free).T) + bias, axis=0)
         by_logit = importance * (chances - wanted)
         by_table = np.array([bags.gradient(slopes, len(buckets)) for slopes in by_logit])
-        penalty = _PENALTY * (np.vdot(free, free) + np.vdot(output, output))
-        return penalty - np.vdot(importance * wanted, np.log(chances + 1e-30)), [
+        penalty = _PENALTY * (inner(free, free) + inner(output, output))
+        return penalty - inner(importance * wanted, np.log(chances + 1e-30)), [
             leeway * (by_table.T @ output) + 2 * _PENALTY * free,
             by_table @ (leeway * free) + 2 * _PENALTY * output,
             by_logit.sum(axis=1, keepdims=True),
