@@ -24,8 +24,8 @@ class Mix:
     """What a mix takes, and where it goes.
 
     `documents` holds the input rows with `size`, their source's `source_size` and `target`, the tokens
-    `taken` with repeats, and `spans`: the tokens [`start`, `stop`) that fill a `seat` of the source in an
-    `epoch`. `quotas` says per `shard` and `source` how many `seats` it holds, from `first_seat` on.
+    `taken` with repeats, and `spans`: the tokens [`start`, `stop`) of an `epoch` that fill a `seat` of the source
+    in a `shard`. `quotas` says per `shard` and `source` how many `seats` it holds, from `first_seat` on.
     """
 
     documents: DataFrame
@@ -82,10 +82,11 @@ def mix_sources(
     quotas = apportion(targets.select("source", votes.alias("votes")), shards)
 
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
+    seating = F.sum("seats").alias("seats"), F.collect_list("first_seat").alias("first_seats")
     plans = (
         buckets.withColumn("bucket_start", before)
         .join(targets, "source")
-        .join(quotas.groupBy("source").agg(F.sum("seats").alias("seats")), "source", "left")
+        .join(quotas.groupBy("source").agg(*seating), "source", "left")
     )
     in_bucket = Window.partitionBy("source", "bucket").orderBy("draw", "id", "size")
     mixed = (
@@ -94,6 +95,7 @@ def mix_sources(
         .withColumn("offset", F.col("bucket_start") + F.col("reached") - F.col("size"))
         .withColumn("spans", _drawn_spans(block, max_epochs, seed))
         .withColumn("taken", F.expr("aggregate(spans, 0L, (tokens, span) -> tokens + span.stop - span.start)"))
+        .withColumn("spans", F.transform("spans", _with_shard))
     )
     documents = unpack(mixed, "size", "source_size", "target", "taken", "spans")
     return Mix(documents, quotas.withColumn("source", F.col("source.name")), block)
@@ -191,6 +193,10 @@ def _drawn_spans(block: int, max_epochs: int, seed: int) -> Column:
     return F.filter(F.flatten(F.transform(epochs, spans_in)), lambda span: span.seat < F.col("seats"))
 
 
+def _with_shard(span: Column) -> Column:
+    return span.withField("shard", F.size(F.filter("first_seats", lambda first: first <= span.seat)) - 1)
+
+
 def word_count(text: str) -> Column:
     """The number of stretches between ASCII white space; 0 for null."""
     return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("bigint")
