@@ -41,6 +41,8 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Class names that describe an element's topic or state, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -82,7 +84,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Element, str, int]] = []
         self._open, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
-        self.feed(html)
+        self.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_block()
 

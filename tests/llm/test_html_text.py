@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -55,6 +56,7 @@ PAGES = {
         ["Fish & chips €5 <b> at Bo's", "Next"],
     ),
     "unclosed and stray tags": (f"<div></span><p><b>{FIRST}<br><p>{SECOND}</i><![odd]>", BOTH),
+    "impossible references": (f"a&#{'9' * 5000};b&#xD800;", ["a\ufffdb\ufffd"]),
     "bare text": ("Just words", ["Just words"]),
     "only furniture": (f"<title>T</title><nav>{LINKS}</nav><footer>{FIRST}</footer>", []),
     "very deep": ("<div>" * 20_000 + BODY, BOTH),
@@ -68,6 +70,16 @@ def test_the_article_is_kept_and_nothing_else(case):
     assert main_text(page).split("\n\n") == (blocks or [""])
 
 
+def test_any_tag_soup_gives_tidy_blocks_of_its_own_words_in_order():
+    draw = random.Random(0)
+    tags = "p div li ul td tr table h1 article main nav a b br hr form header script body".split()
+    marks = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href>", "<{}/>")] + ["<![x]>"]
+    for _ in range(500):
+        text = main_text("".join(draw.choice([*marks, *[f" {no} "] * 40]) for no in range(60)))
+        numbers = list(map(int, text.split()))
+        assert numbers == sorted(set(numbers)) and re.fullmatch(r"(\d+(( |\n\n)\d+)*)?", text)
+
+
 @pytest.mark.together
 def test_sample_pages_give_exactly_the_blocks_of_their_article_element(spark, sample_dir):
     def article_of(page: str) -> str:
