@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from rainshed.jobs import JOBS, Job
 from rainshed.session import build_session
@@ -13,10 +13,10 @@ from rainshed.sources.storage import JobFolder
 _POSITIONAL = ("spark", "data_dir", "output_dir")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "rainshed") -> None:
+    parser = _parser(jobs, program)
     request = parser.parse_args(arguments)
-    job = JOBS[request.job]
+    job = jobs[request.job]
     try:
         settings = typed_settings(job, dict(map(parse_assignment, request.settings)), given=_POSITIONAL)
     except ValueError as problem:
@@ -34,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(request.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rainshed", description="Hourly weather series on Spark.")
+def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
