@@ -5,164 +5,36 @@ shares. An element's points are discounted by how much of its text is links. The
 together with those of its siblings that look like more of the same article.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.frames import pack, read_corpus, unpack
-
-# HTML elements, by how they shape the text.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | frozenset("p pre li dt dd th td caption figcaption address summary".split())
-_GROUPINGS = frozenset("ul ol dl table thead tbody tfoot tr blockquote figure hgroup details".split())
-_CONTAINERS = frozenset("body main article section div center header footer nav aside menu form dialog".split())
-_BLOCKS = _PARAGRAPHS | _GROUPINGS | _CONTAINERS | {"hr"}
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER_TEXT = frozenset(
-    "title script style noscript template svg canvas iframe object audio video button select textarea".split()
-)
-_FURNITURE = frozenset("nav aside footer menu form dialog".split())
-# Start tags that end an open element of these kinds.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
-# Words in a class, id or role that mark what surrounds an article, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar masthead footer contentinfo copyright
-    sidebar aside complementary widget related recommended trending share sharing social
-    cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search
-    comment comments commentlist reply replies respond discussion""".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Class names that describe an element's topic or state, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# No character has such a number, and Python refuses to convert one of thousands of digits.
-_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from rainshed.llm.html_furniture import remove_furniture
+from rainshed.llm.html_tree import CONTAINERS, GROUPINGS, HEADINGS, Element, Page
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_ARTICLE_BONUS = 25
-_SIBLING_SHARE = 0.2
 _FULL_PARAGRAPH = 25
-
-
-@dataclass(eq=False, repr=False)
-class _Element:
-    tag: str
-    parent: "_Element | None"
-    names: str = ""
-    furniture: bool = False
-    silent: bool = False
-    in_link: bool = False
-    is_article: bool = False
-    block: "_Element | None" = None
-    article: "_Element | None" = None
-    holds_title: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    points: float = 0.0
-    kept: bool = False
-
-    def link_density(self) -> float:
-        return self.link_chars / self.chars if self.chars else 0.0
-
-    def score(self) -> float:
-        return self.points * (1 - self.link_density())
-
-
-class _Page(HTMLParser):
-    """A page's elements, parents first, and its blocks of text with their element and link characters."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.elements = [_Element("body", None)]
-        self.blocks: list[tuple[_Element, str, int]] = []
-        self._open, self._open_tags = self.elements[0], Counter()
-        self._pieces, self._link_chars, self._after_break = [], 0, False
-        self.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
-        self._end_block()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            if self._after_break:
-                self._end_block()
-            self._pieces.append(" ")
-            self._after_break = True
-        elif tag in _BLOCKS and not self._open.silent:
-            self._end_block()
-            self._end_implied(tag)
-        if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open = _describe(tag, dict(attrs), self._open)
-            self._open_tags[tag] += 1
-            self.elements.append(self._open)
-
-    def _end_implied(self, tag: str) -> None:
-        for ended in (("p",), _ENDS["td"] if tag == "tr" else (), _ENDS.get(tag, ())):
-            if (enclosing := (self._open.block or self._open).tag) in ended:
-                self.handle_endtag(enclosing)
-
-    def handle_endtag(self, tag: str) -> None:
-        depth = self._open_tags[tag]
-        while depth and self._open_tags[tag] == depth:
-            if self._open.tag in _BLOCKS and not self._open.silent:
-                self._end_block()
-            self._open_tags[self._open.tag] -= 1
-            self._open = self._open.parent
-
-    def handle_data(self, data: str) -> None:
-        if not self._open.silent:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open.in_link else 0
-            self._after_break = self._after_break and data.isspace()
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers take `<![...>` for a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(start, report)
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._open.block or self._open, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars, self._after_break = [], 0, False
-
-
-def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, article=parent if parent.tag == "article" else parent.article)
-    words, hidden = {tag}, False
-    if attributes:
-        element.names = attributes.get("class") or ""
-        # The id of a heading or section is an anchor that repeats its title.
-        anchor = None if tag in _HEADINGS else attributes.get("id")
-        labels = " ".join(filter(None, (_MODIFIER.sub("", element.names), anchor, attributes.get("role"))))
-        words.update(word.lower() for word in _NAME_WORD.findall(labels))
-        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    element.is_article = "header" not in words and not words.isdisjoint(_ARTICLE_WORDS)
-    page_header = "header" in words and element.article is None and words.isdisjoint(_ARTICLE_WORDS)
-    element.furniture = hidden or page_header or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
-    element.silent = parent.silent or tag in _NEVER_TEXT or (element.furniture and tag not in _BLOCKS)
-    element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    element.block = None if tag in _BLOCKS else parent.block or parent
-    element.holds_title = tag in ("h1", "main")
-    return element
+_ARTICLE_BONUS = 25
+# What a score counts outside the article, on a page that marks one with a title and prose.
+_OUTSIDE_WEIGHT = 0.05
+# The share of the best score that a sibling needs. A container with its own title is more likely to be complete.
+_SIBLING_SHARE, _SIBLING_SHARE_IF_TITLED = 0.2, 0.5
+_MENU_TAGS = (CONTAINERS | GROUPINGS) - {"tr", "header"}
+_MENU_LINK_DENSITY = 0.6
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, separated by empty lines."""
-    page = _Page(html)
-    blocks = _without_furniture(page)
-    _measure(page.elements, blocks)
-    for element, text, link_chars in blocks:
-        if element.tag in _HEADINGS or 2 * link_chars <= len(text):
+    page = Page(html)
+    remove_furniture(page)
+    for element, text, link_chars in page.blocks:
+        if element.tag in HEADINGS or 2 * link_chars <= len(text):
             _pass_points(element, text)
     candidates = [element for element in page.elements if element.points]
     if not candidates:
         return ""
-    best = _keep_best_container(candidates)
+    best = _widen(_best_container(candidates))
     before_best = True
     for element in page.elements:
         if element is best:
@@ -170,37 +42,15 @@ def main_text(html: str) -> str:
         elif element.parent is best.parent:
             element.kept = _continues(element, best, before_best)
         elif element.parent and not element.kept:
-            is_menu = element.tag not in _PARAGRAPHS and element.tag in _BLOCKS and element.link_density() > 0.6
-            element.kept = element.parent.kept and not (is_menu and element.tag not in ("tr", "header"))
-    return "\n\n".join(text for element, text, _ in blocks if element.kept)
-
-
-def _measure(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
-    """Add up the given text, and that of its links, for every subtree."""
-    for element in elements:
-        element.chars = element.link_chars = 0
-    for element, text, link_chars in blocks:
-        element.chars += len(text)
-        element.link_chars += link_chars
-    for element in elements[:0:-1]:
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.holds_title |= element.holds_title
-
+            is_menu = element.tag in _MENU_TAGS and element.link_density() > _MENU_LINK_DENSITY
+            element.kept = element.parent.kept and not is_menu
+    return "\n\n".join(block.text for block in page.blocks if block.element.kept)
 
-def _without_furniture(page: _Page) -> list[tuple[_Element, str, int]]:
-    """The blocks outside menus, adverts and the like. What holds the title and most text only wraps the page."""
-    _measure(page.elements, page.blocks)
-    for element in page.elements[1:]:
-        wraps_page = element.holds_title and element.tag != "header" and 2 * element.chars > page.elements[0].chars
-        element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
-    return [block for block in page.blocks if not block[0].furniture]
 
-
-def _pass_points(element: _Element, text: str) -> None:
+def _pass_points(element: Element, text: str) -> None:
     points = min(len(text) / _FULL_PARAGRAPH, 1) + text.count(",") + text.count("，") + min(len(text) / 100, 3)
     # Lists, tables and quotations are parts of an article, so their points go to what holds them.
-    while element.tag not in _CONTAINERS:
+    while element.tag not in CONTAINERS:
         element = element.parent
         if element.tag == "td":
             break
@@ -210,28 +60,60 @@ def _pass_points(element: _Element, text: str) -> None:
             break
 
 
-def _keep_best_container(candidates: list[_Element]) -> _Element:
-    """The highest score, widened to the article that it is a section of and through wrappers with no other text."""
-    best = max(candidates, key=lambda one: one.score() + one.is_article * min(_ARTICLE_BONUS, one.score() * 0.9))
+def _score(element: Element) -> float:
+    return element.points * (1 - element.link_density())
+
+
+def _best_container(candidates: list[Element]) -> Element:
+    is_marked = any(one.in_story and one.holds_title and one.prose_chars >= _FULL_PARAGRAPH for one in candidates)
+
+    def merit(element: Element) -> float:
+        score = _score(element) * (_OUTSIDE_WEIGHT if is_marked and not element.in_story else 1)
+        return score + element.is_article * min(_ARTICLE_BONUS, score * 0.9)
+
+    return max(candidates, key=merit)
+
+
+def _widen(best: Element) -> Element:
+    """Keep a container, the article that it is a section of, and wrappers that add nothing but its headings."""
     whole = best if best.tag == "article" else best.article or best
     best.kept = True
-    while not whole.kept or (best.parent and best.parent.chars == best.chars):
+    while best.parent and (not whole.kept or _only_wraps(best.parent, best)):
         best.parent.is_article |= best.is_article
         best.parent.points, best.parent.kept = best.points, True
         best = best.parent
     return best
 
 
-def _continues(sibling: _Element, best: _Element, comes_before: bool) -> bool:
+def _only_wraps(parent: Element, child: Element) -> bool:
+    lacks_heading = not child.opening_heading() and child.tag != "article"
+    adds_heading = parent.opening_heading() and parent.prose_chars == child.prose_chars
+    return parent.chars == child.chars or bool(lacks_heading and adds_heading and parent.parent)
+
+
+def _continues(sibling: Element, best: Element, comes_before: bool) -> bool:
     """Whether a sibling of the best container is its title, a loose paragraph, or another part of it."""
-    if sibling.tag in _HEADINGS:
+    if sibling.tag in HEADINGS:
         return comes_before and not best.holds_title if best.is_article else sibling.link_density() < 0.5
-    if best.tag == "article" and sibling.tag != "article":
+    if best.tag in ("article", "main") and sibling.tag != best.tag:
         return False
-    if sibling.tag not in _CONTAINERS and sibling.tag not in ("td", "tr"):
+    if sibling.tag not in CONTAINERS and sibling.tag not in ("td", "tr"):
         return sibling.link_density() < 0.25
-    same_kind = bool(best.names) and (sibling.tag, sibling.names) == (best.tag, best.names)
-    return sibling.score() > (0 if same_kind else max(2, _SIBLING_SHARE * best.score()))
+    if sibling.holds_title and sibling.in_story and comes_before and not best.holds_title:
+        return True
+    if _same_kind(sibling, best):
+        return _score(sibling) > 0
+    if best.is_article and best.holds_title and not (sibling.is_article or sibling.in_story):
+        return False
+    share = _SIBLING_SHARE_IF_TITLED if best.holds_title and not sibling.in_story else _SIBLING_SHARE
+    return _score(sibling) > max(2, share * _score(best))
+
+
+def _same_kind(first: Element, second: Element) -> bool:
+    """Whether they have one tag and class. Without a class, they must be sections or open with like headings."""
+    like_headings = first.opening_heading() is not None and first.opening_heading() == second.opening_heading()
+    is_telling = bool(first.classes) or first.tag == "section" or like_headings
+    return is_telling and (first.tag, first.classes) == (second.tag, second.classes)
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:

@@ -15,6 +15,8 @@ SECOND = "By noon, the water had begun to fall again, to the relief of the farme
 CHATTER = "<p>I think, having read this, that nothing, truly nothing, was ever better written.</p>" * 9
 BODY, BOTH = f"<p>{FIRST}</p><p>{SECOND}</p>", [FIRST, SECOND]
 LINKS = "".join(f'<li><a href="/{no}">Another story, number {no}, that you may like</a></li>' for no in range(9))
+POSTS = "".join(f'<div class="x7"><a href="/u/{no}">reader {no}</a>{CHATTER}</div>' for no in range(3))
+TITLED, STORY = f"<h1>Flood</h1>{BODY}", ["Flood", *BOTH]
 
 PAGES = {
     "landmarks": (
@@ -49,6 +51,54 @@ PAGES = {
         f"<form><div class='has-sidebar'><h1>Flood</h1>{BODY}</div></form>",
         ["Flood", *BOTH],
     ),
+    "a form around a page with no main heading": (
+        f"<form><div><ul>{LINKS}</ul></div><div id=content><h2>Flood</h2>{BODY}</div></form>",
+        STORY,
+    ),
+    "a state in the article's class": (
+        f"<article class='post comments-open'>{TITLED}</article><div id=comments>{CHATTER}</div>",
+        STORY,
+    ),
+    "a wrapper named after its sidebar": (
+        f"<div class='content-sidebar-wrap'><article><h2>Flood</h2>{BODY}</article><aside>{CHATTER}</aside></div>",
+        STORY,
+    ),
+    "such wrappers nested, beside long comments": (
+        f"<form><div class='sidebar-right'><main>{TITLED}</main></div></form><div id=comments>{CHATTER}</div>",
+        STORY,
+    ),
+    "a long sidebar with a main heading": (f"<article>{TITLED}</article><aside><h1>Us</h1>{CHATTER}</aside>", STORY),
+    "comments marked up as articles": (
+        f"<div>{TITLED}</div><div class='comments-wrapper'><article>{CHATTER}</article></div>",
+        STORY,
+    ),
+    "comments known by their heading": (f"<div>{TITLED}</div><div><h3>9 comments</h3>{CHATTER}</div>", STORY),
+    "comments known by their bylines": (f"<div>{TITLED}</div><div>{POSTS}</div>", STORY),
+    "comments nested in the article": (
+        f"<article>{TITLED}<section><h2>Comments</h2><article>{CHATTER}</article></section></article>",
+        STORY,
+    ),
+    "longer unnamed text beside a marked article": (f"<article>{TITLED}</article><div>{CHATTER}</div>", STORY),
+    "an unnamed box beside the main region": (f"<div id=main>{TITLED}</div><div><p>{SECOND}</p></div>", STORY),
+    "a labelled advert": (f"<article>{BODY}<div aria-label='Advertisement'>{CHATTER}</div></article>", BOTH),
+    "the page's header and the article's": (
+        f"<header>Site</header><main><header><h1>Flood</h1></header>{BODY}</main>",
+        STORY,
+    ),
+    "the title in a box of its own": (f"<div><div><h1>Flood</h1></div><div>{BODY}</div></div>", STORY),
+    "title and lead before the body": (
+        f"<div class=post><div class=entry-header><h1>Flood</h1><p>Wet.</div><div class=entry-content>{BODY * 9}</div>",
+        ["Flood", "Wet.", *BOTH * 9],
+    ),
+    "a long chapter and a short one": (
+        f"<div><h1>Flood</h1><div><h2>Night</h2><div>{BODY * 9}</div></div><div><h2>Day</h2><p>Dry.</p></div></div>",
+        ["Flood", "Night", *BOTH * 9, "Day", "Dry."],
+    ),
+    "chapters that sound like furniture": (
+        f"<article>{TITLED}<section id=related-work><h2>Related work</h2>{BODY}</section><h2>Comments</h2>{BODY}",
+        [*STORY, "Related work", *BOTH, "Comments", *BOTH],
+    ),
+    "a comment in code": (f"<div>{BODY}<pre>x <span class=comment># y</span></pre></div>", [*BOTH, "x # y"]),
     "a table as the layout": (f"<table><tr><td><ul>{LINKS}</ul></td><td>{BODY}</td></tr></table>", BOTH),
     "references, inline markup and breaks": (
         "<div><p> Fish &amp;\n\t<i>chi</i>ps&nbsp;&#8364;5 &lt;b&gt;<br>at <a href=x>Bo's</a>"
@@ -59,6 +109,7 @@ PAGES = {
     "impossible references": (f"a&#{'9' * 5000};b&#xD800;", ["a\ufffdb\ufffd"]),
     "bare text": ("Just words", ["Just words"]),
     "only furniture": (f"<title>T</title><nav>{LINKS}</nav><footer>{FIRST}</footer>", []),
+    "only a masthead and comments": (f"<div class=masthead><h1>Site</h1>{FIRST}</div><div id=comments>{CHATTER}", []),
     "very deep": ("<div>" * 20_000 + BODY, BOTH),
     "very long": (f"<article>{BODY * 10_000}</article>", BOTH * 10_000),
 }
@@ -72,7 +123,7 @@ def test_the_article_is_kept_and_nothing_else(case):
 
 def test_any_tag_soup_gives_tidy_blocks_of_its_own_words_in_order():
     draw = random.Random(0)
-    tags = "p div li ul td tr table h1 article main nav a b br hr form header script body".split()
+    tags = "p div li ul td tr table h1 h2 article section main nav a b pre br hr form header script body".split()
     marks = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href>", "<{}/>")] + ["<![x]>"]
     for _ in range(500):
         text = main_text("".join(draw.choice([*marks, *[f" {no} "] * 40]) for no in range(60)))
