@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.clock import HOUR
 from rainshed.functions.gates import soft_gate
-from rainshed.functions.values import named
 from rainshed.models.neural.forecaster import FEATURES, RecurrentForecaster
 from rainshed.operators.impute import fill_forward
-from rainshed.operators.resample import fill_in_hours, merge_variables
+from rainshed.operators.resample import merge_variables, time_grid
 from rainshed.operators.series import PER_NETWORK
 from rainshed.operators.serving import newest_window_rows, with_validity
-from rainshed.operators.skew import first_rows, lookup_join
+from rainshed.operators.skew import first_rows
 from rainshed.sources.checkpoints import read_checkpoint
-from rainshed.sources.dated import PLACE, dated_table, near, touched_by, with_place
+from rainshed.sources.dated import PLACE, dated_table, touched_by, with_place
 from rainshed.sources.hourly_store import HourlyStore
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import stream_table
 from rainshed.sources.versioned import KeyedTable
+from rainshed.streaming.observed_days import ObservedDays
 from rainshed.streaming.runner import consume
 from rainshed.weather import LOOKBACK, VARIABLES
 
@@ -32,36 +32,27 @@ def stream_gap_filled_hours(
 ) -> DataFrame:
     """Keep a gapless, forward-filled wide hourly table current, repairing fills when late readings arrive.
 
-    A batch rebuilds each network that it touches from the first hour that can have changed. The
-    stored row before that hour carries everything older, so no earlier day is read.
+    A reading can change fills only up to its variable's next observation, so a batch rebuilds just these
+    stretches. The stored row before a stretch carries everything older, and no other day is read.
     """
     folder = JobFolder.open(spark, output_dir, "stream_gap_filled_hours")
     store = HourlyStore(folder)
     values = ", ".join(f"{name} double" for name in VARIABLES)
     schema = f"network_id bigint, ts timestamp_ntz, {values}, n_filled int"
     filled = dated_table(folder, "filled_hours", schema, ["network_id", "ts"])
-    spans_schema = "network_id bigint, since timestamp_ntz, last_ts timestamp_ntz"
-    spans = KeyedTable(spark, folder.path("spans"), spans_schema, keys=["network_id"])
+    calendar = ObservedDays(folder)
 
     def apply(batch: DataFrame, version: int) -> None:
         store.apply(batch.where(F.col("reading_type").isin(*VARIABLES)), version)
-        touched = store.hours.changes(version).groupBy("network_id").agg(*named(low="min(ts)", high="max(ts)"))
-        # `since` is the last hour that stays as it is.
-        bounds = {"since": F.least(F.col("low") - HOUR, "last_ts"), "last_ts": F.greatest("high", "last_ts")}
-        spans.write(touched.join(spans.read(version - 1), "network_id", "left").withColumns(bounds), version)
-
-        starts = spans.changes(version).drop("version")
-        days = starts.selectExpr("network_id", "explode(sequence(date(since), date(last_ts))) AS ts")
-        rebuilt_days = near(days)
-        hours = store.hours.read(
-            version, lambda rows: lookup_join(rows.where(rebuilt_days), starts, ["network_id"]).where("ts > since")
-        )
-        before = filled.read(version - 1, touched_by(starts.selectExpr("network_id", "since AS ts"), ts=F.col("ts")))
-        fresh = merge_variables(hours, PER_NETWORK)
-        seeds = before.select(*fresh.columns, F.lit(True).alias("is_seed"))
-        grid = fill_in_hours(fresh.unionByName(seeds, allowMissingColumns=True), PER_NETWORK)
-        rebuilt = fill_forward(grid, PER_NETWORK, VARIABLES).where(F.isnull("is_seed"))
-        filled.write(with_place(rebuilt), version)
+        stretches = folder.store("stretches", calendar.record(store.hours.changes(version), version))
+        days = stretches.selectExpr("network_id", "explode(sequence(date(first_ts), date(last_ts))) AS ts")
+        hours = store.hours.read(version, touched_by(days, day=F.col("ts").cast("date")) if version else None)
+        grid = time_grid(stretches, PER_NETWORK).join(merge_variables(hours, PER_NETWORK), filled.keys, "left")
+
+        edges = stretches.select("network_id", (F.col("first_ts") - HOUR).alias("ts"))
+        seeds = filled.read(version - 1, touched_by(edges, ts=F.col("ts"))).select(*grid.columns)
+        seeded = grid.unionByName(seeds.withColumn("is_seed", F.lit(True)), allowMissingColumns=True)
+        filled.write(with_place(fill_forward(seeded, PER_NETWORK, VARIABLES).where(F.isnull("is_seed"))), version)
 
     consume(stream_table(spark, data_dir, "station_readings", files_per_batch), folder, apply, every_seconds)
     return filled.read().drop(*PLACE)

@@ -106,6 +106,33 @@ def test_fills_are_extended_and_repaired_batch_by_batch(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "out/filled_hours/version=3")) == 101
 
 
+def test_late_readings_repair_only_up_to_the_next_observed_day(spark, tmp_path):
+    daily = [reading(hour, hour % 7) for hour in range(0, 8640, 24)]
+    add_rows(tmp_path, "station_readings", [*daily, reading(0, 80.0, "humidity"), reading(240, 70.0, "humidity")])
+    stream_gap_filled_hours(spark, tmp_path, tmp_path / "out")
+    between = {file: file.read_bytes() for file in tmp_path.glob("out/*/*/month=2024-0[2-9]*/*.parquet")}
+    assert between
+    # Deliberately made unreadable while the next batch runs.
+    for file, content in between.items():
+        file.write_bytes(bytes(len(content)))
+    add_rows(tmp_path, "station_readings", [reading(30, 9.0), reading(130, 75.0, "humidity"), reading(8620, 1.0)])
+    filled = stream_gap_filled_hours(spark, tmp_path, tmp_path / "out")
+    for file, content in between.items():
+        file.write_bytes(content)
+    assert_same_rows(filled, run_statement("stream_gap_filled_hours", tmp_path))
+    rebuilt = sorted(pd.read_parquet(tmp_path / "out/filled_hours/version=1").ts)
+    assert rebuilt == [NEW_YEAR + hour * HOUR for hour in (*range(30, 72), *range(130, 264), *range(8617, 8621))]
+
+
+def test_sparse_readings_in_any_order_give_the_batch_result(spark, tmp_path):
+    draw = random.Random(1)
+    for _ in range(4):
+        places = [(draw.randrange(-400, 400), draw.choice(VARIABLES[:2]), draw.randrange(25)) for _ in range(120)]
+        add_rows(tmp_path, "station_readings", [reading(hour, draw.random(), *series) for hour, *series in places])
+    filled = stream_gap_filled_hours(spark, tmp_path, tmp_path / "out", files_per_batch=1)
+    assert_same_rows(filled, run_statement("stream_gap_filled_hours", tmp_path))
+
+
 def test_running_stream_picks_up_new_files(spark, tmp_path):
     def wait_for(batch: int) -> None:
         deadline = time.monotonic() + 300
