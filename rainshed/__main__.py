@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from rainshed.jobs import JOBS, Job
 from rainshed.session import build_session
 from rainshed.settings import parse_assignment, typed_settings
-from rainshed.sources.storage import JobFolder
+from rainshed.sources.storage import JobFolder, temporary_staging
 
 _POSITIONAL = ("spark", "data_dir", "output_dir")
 
@@ -25,13 +25,14 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS,
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rainshed").setLevel(logging.INFO)
     spark = build_session(request.master)
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, request.data_dir, request.output, **settings)
-    else:
-        result = job(spark, request.data_dir, **settings)
-        if request.output:
-            result = JobFolder.open(spark, request.output, request.job).store(request.job, result)
-    result.show(request.show, truncate=40)
+    with temporary_staging(spark):
+        if "output_dir" in inspect.signature(job).parameters:
+            result = job(spark, request.data_dir, request.output, **settings)
+        else:
+            result = job(spark, request.data_dir, **settings)
+            if request.output:
+                result = JobFolder.open(spark, request.output, request.job).store(request.job, result)
+        result.show(request.show, truncate=40)
 
 
 def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:

@@ -4,8 +4,9 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`."""
@@ -51,7 +54,26 @@ def _read_back(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFra
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Cut a frame's lineage with a table in the shared folder, which outlives any executor."""
-    return store(df, fresh_folder(df.sparkSession, label))
+    path = fresh_folder(df.sparkSession, label)
+    _staged_in_block.get([]).append(path)
+    return store(df, path)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that `stage` made within it, and nothing else.
+
+    Frames that read those tables are of no use afterwards, so the block has to store its results.
+    """
+    made: list[str] = []
+    outer = _staged_in_block.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rainshed.session import small_table
-from rainshed.sources.storage import JobFolder, stage
+from rainshed.session import run_together, small_table
+from rainshed.sources.storage import JobFolder, exists, stage, store, temporary_staging
 from rainshed.sources.versioned import KeyedTable, greatest_by, newest
 from tests.support import assert_same_rows
 
@@ -56,3 +56,22 @@ def test_settings_cut_short_do_not_block_a_restart(spark, tmp_path):
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_block_removes_only_what_was_staged_within_it(spark, tmp_path):
+    earlier = stage(spark.range(3), "earlier")
+    with temporary_staging(spark):
+        working = [stage(earlier, "working"), *run_together(spark, lambda: stage(earlier, "in-a-thread"))]
+        files = [file for table in working for file in table.inputFiles()]
+        result = store(working[0].union(working[1]), str(tmp_path / "result"))
+    assert files and not any(exists(spark, file) for file in files)
+    assert (earlier.count(), result.count(), stage(earlier, "later").count()) == (3, 6, 3)
+
+
+def test_a_failed_block_cleans_up_and_spares_the_block_around_it(spark):
+    with temporary_staging(spark):
+        outer = stage(spark.range(3), "outer")
+        with pytest.raises(LookupError), temporary_staging(spark):
+            files = stage(outer, "inner").inputFiles()
+            raise LookupError
+        assert outer.count() == 3 and not any(exists(spark, file) for file in files)
