@@ -17,7 +17,7 @@ from rainshed.llm.mixing import mix_sources, repeating_weights, word_count
 from rainshed.llm.sharding import assign_shards, stored_bytes
 from rainshed.llm.simhash import keep_one_per_group, near_duplicate_groups
 from rainshed.session import build_session
-from rainshed.sources.storage import JobFolder, is_committed, write_table
+from rainshed.sources.storage import JobFolder, is_committed, temporary_staging, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +66,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Run again on the same output folder, it goes on after the last finished one."""
+    """Apply all stages to `documents`. Run again on the same output folder, it goes on after the last finished one.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     folder = JobFolder.open(spark, output_dir, "corpus-pipeline")
     folder.pin_settings(data_dir=sf_dir, stages=[name for name, _ in STAGES])
     docs = read_corpus(spark, sf_dir, "documents")
     for name, apply in STAGES:
         if not is_committed(spark, folder.path(name)):
-            write_table(apply(spark, docs, sf_dir), folder.path(name))
+            with temporary_staging(spark):
+                write_table(apply(spark, docs, sf_dir), folder.path(name))
         docs = spark.read.parquet(folder.path(name))
     return docs
 
