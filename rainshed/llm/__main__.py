@@ -1,7 +1,18 @@
 """The command line: `python -m rainshed.llm JOB DATA_DIR [--output DIR] [--set NAME=VALUE ...]`."""
 
 from rainshed.__main__ import main
-from rainshed.llm import decontamination, html_text, language, mixing, neighbours, sharding, simhash, toxicity, warc
+from rainshed.llm import (
+    decontamination,
+    html_text,
+    language,
+    mixing,
+    neighbours,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 
 JOBS = {
     job.__name__: job
@@ -15,6 +26,7 @@ JOBS = {
         neighbours.nearest_embeddings,
         mixing.source_mix,
         sharding.document_shards,
+        token_counts.token_file_documents,
     )
 }
 

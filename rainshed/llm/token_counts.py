@@ -97,3 +97,10 @@ def _stitch(scanned: DataFrame) -> DataFrame:
             "document.next <= file_tokens AS terminated",
         )
     )
+
+
+def token_file_documents(
+    spark: SparkSession, data_dir: str, *, separator: int = 50256, dtype: str = "<u2", pattern: str = "*.bin"
+) -> DataFrame:
+    """Index the flat token files below a folder: where each document begins, and how many tokens it has."""
+    return count_tokens(list_token_files(spark, data_dir, pattern), separator, dtype=dtype)

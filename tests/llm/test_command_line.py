@@ -1,3 +1,4 @@
+import numpy as np
 import pandas as pd
 
 from rainshed import __main__ as command_line
@@ -10,3 +11,11 @@ def test_a_corpus_job_runs_by_name_with_its_settings(spark, monkeypatch, tmp_pat
     data_dir = write_table(spark, tmp_path, "documents", [(1, "a b", None, "x"), (2, "c d", None, "y")], DOCUMENTS)
     command_line.main(["source_mix", data_dir, "--output", f"{tmp_path}/out", "--set", "pattern=[3, 1]"], JOBS)
     assert pd.read_parquet(tmp_path / "out/source_mix").sort_values("doc_id").taken.tolist() == [3, 1]
+
+
+def test_token_files_are_indexed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    np.array([5, 6, 0, 0, 7], "<u4").tofile(tmp_path / "tokens.bin")
+    settings = ["--set", "separator=0", "--set", "dtype=<u4"]
+    command_line.main(["token_file_documents", str(tmp_path), "--output", str(tmp_path / "out"), *settings], JOBS)
+    assert list(pd.read_parquet(tmp_path / "out/token_file_documents").sort_values("doc_no").n_tokens) == [2, 0, 1]
