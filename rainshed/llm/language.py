@@ -4,6 +4,7 @@ Both steps are contests between one-versus-one linear support vector machines on
 A machine within a family sees only its two languages, so all its weight goes to what tells them apart.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from rainshed.llm.fitting import collect_texts, draw_per_label, inner, minimise
 from rainshed.llm.frames import pack, read_corpus, unpack, with_fields
+from rainshed.llm.model_files import load_arrays, save_arrays
 from rainshed.llm.subwords import Bags, LongBag, Subwords
 
 UNDETERMINED = "und"
 _SUBWORDS = Subwords(shortest=1, longest=4, bits=16)
 _BUCKETS = 1 << _SUBWORDS.bits
+_KIND = f"language model on {_SUBWORDS}"
 _PENALTY = 1e-5
 _STEPS = 40
 # Turns a margin into log-odds, such that a text on the margin's edge gets 95%.
@@ -97,6 +100,17 @@ class LanguageModel:
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         return F.when(has_letter(text), language(F.make_valid_utf8(text))).otherwise(undetermined)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        within = {f"within_{number}": contest.weights for number, contest in enumerate(self.within)}
+        save_arrays(spark, path, _KIND, families=json.dumps(self.families), between=self.between.weights, **within)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        saved = load_arrays(spark, path, _KIND)
+        families = json.loads(saved["families"].item())
+        within = [Contest(len(family), saved[f"within_{number}"]) for number, family in enumerate(families)]
+        return cls(families, Contest(len(families), saved["between"]), within)
+
 
 def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.frames import read_corpus, uniform
+from rainshed.llm.model_files import load_arrays, save_arrays
 from rainshed.llm.partitions import Router
 from rainshed.operators.skew import first_rows, spread_evenly
 from rainshed.session import small_table
@@ -29,6 +30,7 @@ BLOCK_VALUES = 1 << 20
 _SCORES_AT_ONCE = 1 << 20
 _TRIAL_QUERIES = 256
 _SAMPLE_PER_PARTITION = 32
+_KIND = "vector router"
 _CANDIDATES = "query_id bigint, id bigint, score double, partition int"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -45,6 +47,17 @@ class VectorIndex:
     def width(self) -> int:
         return len(self.router.weights)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The router comes last, so an unfinished index cannot be loaded."""
+        self.vectors.write.parquet(f"{folder}/vectors")
+        save_arrays(self.vectors.sparkSession, f"{folder}/router.npz", _KIND, sizes=self.sizes, **vars(self.router))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        saved = load_arrays(spark, f"{folder}/router.npz", _KIND)
+        sizes = saved.pop("sizes")
+        return cls(spark.read.parquet(f"{folder}/vectors"), Router(**saved), sizes)
+
 
 def usable_vectors(df: DataFrame, *, vector: str = "embedding", id_column: str = "vec_id") -> DataFrame:
     """The rows that take part, as `id` and `vector`: all but null ids, and null, zero and not wholly finite vectors."""

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from rainshed.llm.fitting import collect_texts, draw_per_label, inner, minimise, softmax
 from rainshed.llm.frames import pack, read_corpus, unpack
+from rainshed.llm.model_files import load_arrays, save_arrays
 from rainshed.llm.subwords import Bags, Subwords
 
 THRESHOLD = 0.7
 _SUBWORDS = Subwords(shortest=3, longest=6, bits=21)
 _BUCKETS = 1 << _SUBWORDS.bits
+_KIND = f"toxicity model on {_SUBWORDS}"
 _DIMENSIONS = 8
 _PENALTY = 2e-3
 _STEPS = 80
@@ -45,6 +47,13 @@ class ToxicityModel:
             scores[rows] = softmax(bags.means(tables) + self.bias, axis=0)[1]
         return scores
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, _KIND, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        return cls(**load_arrays(spark, path, _KIND))
+
 
 def fit_toxicity_model(
     docs: DataFrame,
