@@ -7,15 +7,27 @@ named after the sidebar that it makes room for, and a comment thread may have no
 import re
 from itertools import pairwise
 
-from rainshed.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page, name_words
+from rainshed.llm.html_names import name_words
+from rainshed.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Block, Element, Page
 
 # Words that name a part of the layout, and those that name a page's top.
 _LAYOUT_WORDS = frozenset("form wrap wrapper layout container page".split())
 _TOP_WORDS = frozenset("header masthead banner topbar nav navbar".split())
+# How a comment thread is headed and its posts are signed, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ )?(reader |user )?(comments?|replies)( ?\(\d+\))?:?|\d+ responses?( to .*)?|leave a (comment|reply)",
+    r"(\d+ )?(reader |user )?(comments?|replies|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|\d+ (responses?|thoughts?)( (to|on) .*)?|leave a (comment|reply)",
     re.IGNORECASE,
 )
+_SIGNATURE = re.compile(
+    r"\b(wrote|says|schrieb|sagt|a écrit|dit|escribió|dice) ?:$|\w \d+ (minute|hour|day|week|month)s? ago$"
+    r"|^(reply|antworten|répondre|responder)$",
+    re.IGNORECASE,
+)
+# How adverts are labelled, and what notices with a button are about.
+_ADVERT_LABEL = re.compile(r"advertisement|sponsored( content)?|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
+_NOTICE_TOPIC = re.compile(r"\b(cookies|newsletter|subscribe)\b", re.IGNORECASE)
+_NOTICE_CHARS = 400
 _LEAST_POSTS = 3
 _BYLINE_CHARS = 60
 
@@ -25,21 +37,28 @@ def remove_furniture(page: Page) -> None:
     page.measure()
     outside, ancestors = page.elements[0], set()
     for element in page.elements[:0:-1]:
-        if element in ancestors or (element.furniture and (_wraps_article(element, outside) or _is_chapter(element))):
+        if element in ancestors or (element.furniture and _is_misnamed(element, outside)):
             element.furniture = False
             ancestors.add(element.parent)
     if ancestors:
         page.measure()
     for element in page.elements:
-        if len(element.children) > 1:
-            for comment in _below_comments_heading(element) or _signed_posts(element, outside):
-                comment.furniture = True
+        if element.tag in ("div", "section") and _is_notice(element, outside):
+            element.furniture = True
+        elif len(element.children) > 1:
+            comments = _below_comments_heading(element) or _signed_posts(element, outside)
+            for part in comments + _headings_of_menus(element):
+                part.furniture = True
     for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
-    page.blocks = [block for block in page.blocks if not block.element.furniture]
+    page.blocks = [block for block in page.blocks if not (block.element.furniture or block.is_menu)]
     page.measure()
 
 
+def _is_misnamed(element: Element, outside: Element) -> bool:
+    return _wraps_article(element, outside) or _is_headline(element, outside) or _is_chapter(element)
+
+
 def _wraps_article(element: Element, outside: Element) -> bool:
     """Whether supposed furniture holds the title or the only article, and more prose than the rest of the page."""
     if element.prose_chars <= outside.prose_chars or not element.words.isdisjoint(_TOP_WORDS):
@@ -50,6 +69,16 @@ def _wraps_article(element: Element, outside: Element) -> bool:
     return element.holds_article and not has_rival and not element.words.isdisjoint(_LAYOUT_WORDS)
 
 
+def _is_headline(element: Element, outside: Element) -> bool:
+    """Whether it is a header with the page's only title, right above the paragraphs of an unnamed box."""
+    box = element.parent
+    is_plain_header = element.words - {"div", "page"} == {"header"}
+    if not (is_plain_header and element.holds_title) or element.link_chars or outside.holds_title:
+        return False
+    opens_text = box.opening is not None and box.opening.element.tag == "p" and box.opening.element.parent is box
+    return opens_text and box is not outside and not box.furniture and 2 * box.prose_chars > outside.prose_chars
+
+
 def _is_chapter(element: Element) -> bool:
     """Whether it is a plain section of an article that is named after its own heading, such as `related-work`."""
     return (
@@ -63,6 +92,17 @@ def _is_chapter(element: Element) -> bool:
     )
 
 
+def _is_notice(box: Element, outside: Element) -> bool:
+    """Whether a small unnamed box only labels an advert, explains a form, or asks for consent with a button."""
+    if not 0 < box.chars <= _NOTICE_CHARS or box.holds_title or 2 * box.prose_chars >= outside.prose_chars:
+        return False
+    if box.is_one_block() and _ADVERT_LABEL.fullmatch(box.opening.text):
+        return True
+    tags = {child.tag for child in box.children}
+    asks = "button" in tags and _NOTICE_TOPIC.search(f"{box.opening.text} {box.closing.text}")
+    return not box.holds_article and bool("form" in tags or asks)
+
+
 def _below_comments_heading(parent: Element) -> list[Element]:
     """A heading such as "12 comments" and all after it. Without a number, one above plain paragraphs is a chapter's."""
     for position, (heading, following) in enumerate(pairwise(parent.children)):
@@ -72,16 +112,39 @@ def _below_comments_heading(parent: Element) -> list[Element]:
     return []
 
 
+def _headings_of_menus(parent: Element) -> list[Element]:
+    """Headings such as "More stories" that have nothing but a menu below them."""
+    parts = [child for child in parent.children if child.chars]
+    return [
+        heading
+        for heading, menu, after in zip(parts, parts[1:], [*parts[2:], None], strict=False)
+        if heading.tag in HEADINGS and heading.tag != "h1" and menu.is_menu() and not menu.furniture
+        if after is None or (after.tag in HEADINGS and after.tag <= heading.tag)
+    ]
+
+
 def _signed_posts(parent: Element, outside: Element) -> list[Element]:
-    """A box of like boxes that each open with a short, linked byline, on a page whose titled text lies elsewhere."""
+    """A box of like boxes that each open or close with a byline, on a page whose titled text lies elsewhere."""
     if parent.holds_title or parent.article or not outside.holds_title or parent.prose_chars >= outside.prose_chars:
         return []
     posts = [child for child in parent.children if child.chars and child.tag not in HEADINGS]
-    alike = len(posts) >= _LEAST_POSTS and len({(post.tag, post.classes) for post in posts}) == 1
-    return [parent] if alike and all(map(_is_signed, posts)) else []
+    if len({(post.tag, post.classes) for post in posts}) != 1 or any(map(_lacks_byline, posts)):
+        return []
+    if len(posts) > 1 and all(_is_signature(post.opening) or _is_signature(post.closing) for post in posts):
+        return [parent]
+    # Entries of a list or timeline also open with a link or a date, so only boxes beside a text are judged by that.
+    has_text = outside.prose_chars - parent.prose_chars > _BYLINE_CHARS
+    are_boxes = len(posts) >= _LEAST_POSTS and posts[0].tag in CONTAINERS
+    return [parent] if has_text and are_boxes and all(_is_linked_or_dated(post.opening) for post in posts) else []
+
+
+def _lacks_byline(post: Element) -> bool:
+    return post.is_one_block() or post.opening_heading() is not None
+
+
+def _is_signature(line: Block) -> bool:
+    return len(line.text) <= _BYLINE_CHARS and bool(_SIGNATURE.search(line.text))
 
 
-def _is_signed(post: Element) -> bool:
-    _, byline, link_chars = post.opening
-    is_byline = link_chars > 0 and len(byline) <= _BYLINE_CHARS and not post.opening_heading()
-    return post.tag in CONTAINERS and is_byline and post.chars > len(byline)
+def _is_linked_or_dated(line: Block) -> bool:
+    return len(line.text) <= _BYLINE_CHARS and (line.link_chars > 0 or line.is_dated)

@@ -5,32 +5,35 @@ shares. An element's points are discounted by how much of its text is links. The
 together with those of its siblings that look like more of the same article.
 """
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.frames import pack, read_corpus, unpack
 from rainshed.llm.html_furniture import remove_furniture
-from rainshed.llm.html_tree import CONTAINERS, GROUPINGS, HEADINGS, Element, Page
+from rainshed.llm.html_tree import CONTAINERS, HEADINGS, Block, Element, Page
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
 _ARTICLE_BONUS = 25
-# What a score counts outside the article, on a page that marks one with a title and prose.
+# What a score counts outside the article, on a page that names one with a title and prose.
 _OUTSIDE_WEIGHT = 0.05
 # The share of the best score that a sibling needs. A container with its own title is more likely to be complete.
 _SIBLING_SHARE, _SIBLING_SHARE_IF_TITLED = 0.2, 0.5
-_MENU_TAGS = (CONTAINERS | GROUPINGS) - {"tr", "header"}
-_MENU_LINK_DENSITY = 0.6
+# This many like boxes side by side, with one block each, are the paragraphs of a text.
+_LEAST_PARAGRAPH_BOXES = 3
+_COPYRIGHT_LINE = re.compile(r"©|\(c\) ?\d|copyright (©|\(c\)|\d)", re.IGNORECASE)
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, separated by empty lines."""
     page = Page(html)
     remove_furniture(page)
-    for element, text, link_chars in page.blocks:
-        if element.tag in HEADINGS or 2 * link_chars <= len(text):
-            _pass_points(element, text)
+    for block in page.blocks:
+        if block.element.tag in HEADINGS or 2 * block.link_chars <= len(block.text):
+            _pass_points(block)
     candidates = [element for element in page.elements if element.points]
     if not candidates:
         return ""
@@ -42,30 +45,38 @@ def main_text(html: str) -> str:
         elif element.parent is best.parent:
             element.kept = _continues(element, best, before_best)
         elif element.parent and not element.kept:
-            is_menu = element.tag in _MENU_TAGS and element.link_density() > _MENU_LINK_DENSITY
-            element.kept = element.parent.kept and not is_menu
+            element.kept = element.parent.kept and not element.is_menu()
     return "\n\n".join(block.text for block in page.blocks if block.element.kept)
 
 
-def _pass_points(element: Element, text: str) -> None:
+def _pass_points(block: Block) -> None:
+    text, element = block.text, _container_of(block.element)
     points = min(len(text) / _FULL_PARAGRAPH, 1) + text.count(",") + text.count("，") + min(len(text) / 100, 3)
-    # Lists, tables and quotations are parts of an article, so their points go to what holds them.
-    while element.tag not in CONTAINERS:
-        element = element.parent
-        if element.tag == "td":
-            break
     for share in _ANCESTOR_SHARES:
         element.points += points * share
         if not (element := element.parent):
             break
 
 
+def _container_of(element: Element) -> Element:
+    """Lists, quotations and tables of data are parts of an article. A cell that lays out the page can hold one."""
+    if element.tag == "td" and element.is_one_block() and not element.parent.is_mostly_links():
+        element = element.parent
+    while element.tag not in CONTAINERS and element.tag != "td":
+        element = element.parent
+    return element
+
+
 def _score(element: Element) -> float:
     return element.points * (1 - element.link_density())
 
 
 def _best_container(candidates: list[Element]) -> Element:
-    is_marked = any(one.in_story and one.holds_title and one.prose_chars >= _FULL_PARAGRAPH for one in candidates)
+    """The highest score wins. Beside an `article` element with a title and prose, unnamed boxes do not compete."""
+    titled = [one for one in candidates if one.in_story and one.holds_title and "header" not in one.words]
+    if any(one.tag == "article" and one.prose_chars for one in titled):
+        candidates = [one for one in candidates if one.in_story]
+    is_marked = any(one.prose_chars >= _FULL_PARAGRAPH for one in titled)
 
     def merit(element: Element) -> float:
         score = _score(element) * (_OUTSIDE_WEIGHT if is_marked and not element.in_story else 1)
@@ -75,7 +86,9 @@ def _best_container(candidates: list[Element]) -> Element:
 
 
 def _widen(best: Element) -> Element:
-    """Keep a container, the article that it is a section of, and wrappers that add nothing but its headings."""
+    """Keep a container, the text that it is a paragraph or section of, and wrappers that add only its headings."""
+    if _is_paragraph_box(best):
+        best.parent.points, best = best.points, best.parent
     whole = best if best.tag == "article" else best.article or best
     best.kept = True
     while best.parent and (not whole.kept or _only_wraps(best.parent, best)):
@@ -85,6 +98,13 @@ def _widen(best: Element) -> Element:
     return best
 
 
+def _is_paragraph_box(box: Element) -> bool:
+    if not (box.is_one_block() and box.parent and box.parent.parent):
+        return False
+    alike = (other for other in box.parent.children if (other.tag, other.words) == (box.tag, box.words))
+    return sum(other.is_one_block() and not other.is_mostly_links() for other in alike) >= _LEAST_PARAGRAPH_BOXES
+
+
 def _only_wraps(parent: Element, child: Element) -> bool:
     lacks_heading = not child.opening_heading() and child.tag != "article"
     adds_heading = parent.opening_heading() and parent.prose_chars == child.prose_chars
@@ -93,6 +113,8 @@ def _only_wraps(parent: Element, child: Element) -> bool:
 
 def _continues(sibling: Element, best: Element, comes_before: bool) -> bool:
     """Whether a sibling of the best container is its title, a loose paragraph, or another part of it."""
+    if _stands_apart(sibling, best, comes_before):
+        return False
     if sibling.tag in HEADINGS:
         return comes_before and not best.holds_title if best.is_article else sibling.link_density() < 0.5
     if best.tag in ("article", "main") and sibling.tag != best.tag:
@@ -109,6 +131,16 @@ def _continues(sibling: Element, best: Element, comes_before: bool) -> bool:
     return _score(sibling) > max(2, share * _score(best))
 
 
+def _stands_apart(sibling: Element, best: Element, comes_before: bool) -> bool:
+    """Whether it lies above the article's title, advertises another article, or is the page's copyright line."""
+    if comes_before and best.opening_heading() == "h1":
+        return not (sibling.is_article or _same_kind(sibling, best))
+    if sibling.opening_heading():
+        is_teaser = sibling.tag in CONTAINERS and sibling.opening.link_chars == len(sibling.opening.text)
+        return is_teaser and best.holds_title and not _same_kind(sibling, best)
+    return sibling.is_one_block() and bool(_COPYRIGHT_LINE.match(sibling.opening.text))
+
+
 def _same_kind(first: Element, second: Element) -> bool:
     """Whether they have one tag and class. Without a class, they must be sections or open with like headings."""
     like_headings = first.opening_heading() is not None and first.opening_heading() == second.opening_heading()

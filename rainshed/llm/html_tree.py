@@ -6,42 +6,57 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from rainshed.llm.html_names import (
+    ARTICLE_WORDS,
+    FURNITURE_WORDS,
+    STORY_WORDS,
+    SURE_FURNITURE_WORDS,
+    is_set_aside,
+    telling_words,
+)
+
 # HTML elements, by how they shape the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd th td caption figcaption address summary".split())
 GROUPINGS = frozenset("ul ol dl table thead tbody tfoot tr blockquote figure hgroup details".split())
-CONTAINERS = frozenset("body main article section div center header footer nav aside menu form dialog".split())
+_FURNITURE = frozenset("nav aside footer menu form fieldset dialog".split())
+CONTAINERS = _FURNITURE | frozenset("body main article section div center header".split())
 _BLOCKS = PARAGRAPHS | GROUPINGS | CONTAINERS | {"hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset(
-    "title script style noscript template svg canvas iframe object audio video button select textarea".split()
+    "title script style noscript template svg canvas iframe object audio video button label select textarea".split()
 )
-_FURNITURE = frozenset("nav aside footer menu form dialog".split())
+# Elements and names with which `header` means the head of a text or table, not that of the page.
+_HEADS = HEADINGS | {"thead", "tr", "th"}
+_HEADED_WORDS = STORY_WORDS | {"content", "chapter"}
 # Start tags that end an open element of these kinds.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
-# Words in a tag, class, id or role that mark what surrounds an article, the article itself, and the region it is in.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar topbar masthead
-    foot footer contentinfo copyright
-    sidebar aside complementary widget related recommended trending share sharing social
-    cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search
-    comment comments commentlist reply replies respond responses discussion thread""".split()
-)
-_STORY_WORDS = frozenset("article entry post story".split())
-_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
-# Class names that describe an element's topic or state, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:(?:has|no|with|is|tag|category)[-_]\S*|comments[-_](?:open|closed))")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # No character has such a number, and Python refuses to convert one of thousands of digits.
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What stands between the links of a menu that is written as one line.
+_MENU_SEPARATORS = "|·•›»>/ \t\n\r\xa0"
+_MENU_TAGS = (CONTAINERS | GROUPINGS) - {"tr", "header"}
+_MENU_LINK_DENSITY = 0.6
 
 
 class Block(NamedTuple):
     element: "Element"
     text: str
     link_chars: int
+    is_dated: bool
+    is_menu: bool
+
+
+@dataclass(slots=True)
+class _OpenBlock:
+    """The block that is being read."""
+
+    pieces: list[str] = field(default_factory=list)
+    links: int = 0
+    link_chars: int = 0
+    has_prose: bool = False
+    is_dated: bool = False
+    after_break: bool = False
 
 
 @dataclass(eq=False, repr=False, slots=True)
@@ -62,6 +77,7 @@ class Element:
     article: "Element | None" = None
     # What its subtree holds, as of the last `Page.measure`.
     opening: Block | None = None
+    closing: Block | None = None
     holds_title: bool = False
     holds_article: bool = False
     chars: int = 0
@@ -74,6 +90,17 @@ class Element:
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
 
+    def is_one_block(self) -> bool:
+        return self.opening is not None and self.opening is self.closing
+
+    def is_mostly_links(self) -> bool:
+        return self.link_density() > _MENU_LINK_DENSITY
+
+    def is_menu(self) -> bool:
+        """Whether it is a box or list of mostly links, and more than a linked heading."""
+        is_heading = self.is_one_block() and self.opening_heading()
+        return self.tag in _MENU_TAGS and self.is_mostly_links() and not is_heading
+
     def opening_heading(self) -> str | None:
         """The tag of the heading with which its text begins, if it does."""
         return self.opening.element.tag if self.opening and self.opening.element.tag in HEADINGS else None
@@ -87,7 +114,7 @@ class Page(HTMLParser):
         self.elements = [Element("body", None)]
         self.blocks: list[Block] = []
         self._open, self._open_tags = self.elements[0], Counter()
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+        self._block = _OpenBlock()
         self.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_block()
@@ -99,7 +126,8 @@ class Page(HTMLParser):
         """
         for element in self.elements:
             element.chars = element.link_chars = element.prose_chars = 0
-            element.opening, element.holds_title, element.holds_article = None, False, False
+            element.opening = element.closing = None
+            element.holds_title = element.holds_article = False
         for block in self.blocks:
             element = block.element
             element.chars += len(block.text)
@@ -107,6 +135,10 @@ class Page(HTMLParser):
             element.prose_chars += 0 if element.tag in HEADINGS else len(block.text) - block.link_chars
             while element and not element.opening:
                 element.opening, element = block, None if element.furniture else element.parent
+        for block in reversed(self.blocks):
+            element = block.element
+            while element and not element.closing:
+                element.closing, element = block, None if element.furniture else element.parent
         for element in self.elements[:0:-1]:
             element.holds_title |= element.tag in ("h1", "main") and element.chars > 0
             element.holds_article |= element.is_article and element.prose_chars > 0
@@ -120,10 +152,16 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            if self._after_break:
+            if self._block.after_break:
                 self._end_block()
-            self._pieces.append(" ")
-            self._after_break = True
+            self._block.pieces.append(" ")
+            self._block.after_break = True
+        elif tag == "a":
+            if self._open.tag == "a":
+                self.handle_endtag("a")
+            self._block.links += 1
+        elif tag == "time":
+            self._block.is_dated = True
         elif tag in _BLOCKS and not self._open.silent:
             self._end_block()
             self._end_implied(tag)
@@ -138,7 +176,15 @@ class Page(HTMLParser):
             if (enclosing := (self._open.block or self._open).tag) in ended:
                 self.handle_endtag(enclosing)
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
+        """Browsers take `</br>` for a break, and a `</p>` that ends nothing for an empty paragraph."""
+        if tag in ("br", "p") and not self._open_tags[tag]:
+            self.handle_starttag(tag, [])
         depth = self._open_tags[tag]
         while depth and self._open_tags[tag] == depth:
             if self._open.tag in _BLOCKS and not self._open.silent:
@@ -147,46 +193,59 @@ class Page(HTMLParser):
             self._open = self._open.parent
 
     def handle_data(self, data: str) -> None:
-        if not self._open.silent:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open.in_link else 0
-            self._after_break = self._after_break and data.isspace()
+        if self._open.silent:
+            return
+        block = self._block
+        block.pieces.append(data)
+        block.after_break = block.after_break and data.isspace()
+        if self._open.in_link:
+            block.link_chars += len(data.strip())
+        elif not block.has_prose:
+            block.has_prose = bool(data.strip(_MENU_SEPARATORS))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take `<![...>` for a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open.block or self._open, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars, self._after_break = [], 0, False
-
-
-def name_words(names: str) -> frozenset[str]:
-    """The lower-cased words of names such as `post-body` and `adSlot`."""
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
+        block, self._block = self._block, _OpenBlock()
+        if text := " ".join("".join(block.pieces).split()):
+            element = self._open.block or self._open
+            is_menu = block.links > 1 and not block.has_prose and (element.tag == "p" or element.tag in CONTAINERS)
+            self.blocks.append(Block(element, text, min(block.link_chars, len(text)), block.is_dated, is_menu))
 
 
 def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     element = Element(tag, parent, article=parent if parent.tag == "article" else parent.article)
-    words, hidden = frozenset([tag]), False
+    element.block = None if tag in _BLOCKS else parent.block or parent
     # Within code, names such as `comment` only colour the syntax.
     if attributes and not parent.in_code:
         element.classes = attributes.get("class") or ""
-        # The id of a heading is an anchor that repeats it, and a label of several words is free text.
-        anchor = None if tag in HEADINGS else attributes.get("id")
-        label = attributes.get("aria-label") or ""
-        label = label if tag in CONTAINERS and label.isalpha() else None
-        names = _MODIFIER.sub("", element.classes), anchor, label, attributes.get("role"), attributes.get("itemprop")
-        words |= name_words(" ".join(filter(None, names)))
-        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    page_header = "header" in words and not parent.in_story and words.isdisjoint(_STORY_WORDS | {"content"})
-    element.words = words
-    element.is_article = "header" not in words and not words.isdisjoint(_ARTICLE_WORDS)
-    element.furniture = hidden or page_header or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+        element.words, element.furniture = telling_words(tag, *_names(element, attributes)), is_set_aside(attributes)
+    else:
+        element.words = telling_words(tag) if "-" in tag else frozenset([tag])
+    element.is_article = "header" not in element.words and not element.words.isdisjoint(ARTICLE_WORDS)
+    element.furniture |= _is_named_furniture(element)
     element.silent = parent.silent or tag in _NEVER_TEXT or (element.furniture and tag not in _BLOCKS)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     element.in_code = tag in ("pre", "code") or (parent.in_code and tag not in _BLOCKS)
-    element.in_story = parent.in_story or tag == "main" or not words.isdisjoint(_STORY_WORDS)
-    element.block = None if tag in _BLOCKS else parent.block or parent
+    element.in_story = parent.in_story or tag == "main" or not element.words.isdisjoint(STORY_WORDS)
     return element
+
+
+def _names(element: Element, attributes: dict[str, str | None]) -> list[str | None]:
+    """An id in a heading is an anchor that repeats it, and a label of several words is free text."""
+    anchor = None if (element.block or element).tag in HEADINGS else attributes.get("id")
+    label = attributes.get("aria-label") or ""
+    label = label if element.tag in CONTAINERS and label.isalpha() else None
+    return [element.classes, anchor, label, attributes.get("role"), attributes.get("itemprop")]
+
+
+def _is_named_furniture(element: Element) -> bool:
+    tag, words = element.tag, element.words
+    if element.block and element.block.tag in PARAGRAPHS:
+        return not words.isdisjoint(SURE_FURNITURE_WORDS)
+    if tag in _FURNITURE or not words.isdisjoint(FURNITURE_WORDS):
+        return True
+    heads_content = element.parent.in_story or tag in _HEADS or not words.isdisjoint(_HEADED_WORDS)
+    return "header" in words and not heads_content

@@ -107,6 +107,78 @@ PAGES = {
     ),
     "unclosed and stray tags": (f"<div></span><p><b>{FIRST}<br><p>{SECOND}</i><![odd]>", BOTH),
     "impossible references": (f"a&#{'9' * 5000};b&#xD800;", ["a\ufffdb\ufffd"]),
+    "names that run together": (
+        f"<div id=mainmenu>{FIRST}</div><div id=maincontent>{TITLED}<div class=adbox>Buy</div>"
+        f"<div class=usercomments>{CHATTER}</div></div><div id=leftsidebar>{CHATTER}</div>",
+        STORY,
+    ),
+    "names in other languages": (
+        f"<div>{TITLED}<div class=publicidad>Buy</div></div><div class=commentaires>{CHATTER}</div>"
+        f"<div><h3>9 Kommentare</h3>{CHATTER}</div>",
+        STORY,
+    ),
+    "names that tell a state": (f"<div class='content ad-free share-enabled'>{BODY}</div>", BOTH),
+    "generated names": (f"<div class=css-1ad9x><p id=3ad7>{FIRST}</p><p>{SECOND}</p></div>", BOTH),
+    "custom elements": (f"<site-header>Site</site-header><div>{TITLED}<amp-ad>Buy</amp-ad></div>", STORY),
+    "styled words within a sentence": (
+        f"<div>{BODY}<p>A <span class=search-hit>wet</span> day<span class=ad> Buy</span></p></div>",
+        [*BOTH, "A wet day"],
+    ),
+    "an anchor within a heading": (
+        f"<div>{TITLED}<h2><span id=Social_effects>Social effects</span></h2>{BODY}</div>",
+        [*STORY, "Social effects", *BOTH],
+    ),
+    "heads of chapters and tables": (
+        f"<div>{TITLED}<h2 class=section-header>Day</h2><table><tr class=header><th>a<tr><td>1</table></div>",
+        [*STORY, "Day", "a", "1"],
+    ),
+    "the only title in a header": (f"<div><div class=page-header><h1>Flood</h1></div>{BODY}</div>", STORY),
+    "a linked title": (f"<article><div><h1><a href=/flood>Flood</a></h1></div>{BODY}</article>", STORY),
+    "the site's name and copyright line": (f"<h1>Site</h1><div>{TITLED}</div><p>© 2020 Site, Inc.</p>", STORY),
+    "a menu on one line": (
+        f"<article>{TITLED}<p><a href=/1>Back</a> | <a href=/3>Next</a></p><p>See <a href=/r>the report</a></article>",
+        [*STORY, "See the report"],
+    ),
+    "headings of menus": (
+        f"<div>{TITLED}<h2>See also</h2><ul>{LINKS}</ul></div><h3>More stories</h3><ul>{LINKS}</ul>",
+        STORY,
+    ),
+    "a heading above a menu and more text": (
+        f"<article>{TITLED}<h2>Day</h2><ul>{LINKS}</ul>{BODY}</article>",
+        [*STORY, "Day", *BOTH],
+    ),
+    "boxes as paragraphs": (
+        f"<div><div>{FIRST * 6}</div><div>Wet.</div><div><p>{SECOND}</p></div></div><div>Us</div>",
+        [FIRST * 6, "Wet.", SECOND],
+    ),
+    "bare text in a layout table": (
+        f"<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h1>{FIRST}<br/><br/>{SECOND}<tr><td>Us</table>",
+        STORY,
+    ),
+    "teasers beside the article": (
+        f"<main><article>{TITLED}</article><article class=card><h3><a href=/2>Next</a></h3>{BODY}</article></main>",
+        STORY,
+    ),
+    "a very short article beside long text": (f"<div>{CHATTER}</div><article><h1>Flood</h1>No.", ["Flood", "No."]),
+    "comments signed in words": (f"<div>{TITLED}</div><ol>{f'<li><b>reader</b> wrote:{CHATTER}' * 2}</ol>", STORY),
+    "comments with reply links": (f"<div>{TITLED}</div><div>{f'<div>{CHATTER}<a href=/r>Reply</a></div>' * 2}", STORY),
+    "dated comments": (f"<div>{TITLED}</div><div>{f'<div><time>1 May</time>{CHATTER}</div>' * 3}</div>", STORY),
+    "a declared comment": (f"<div>{TITLED}</div><div itemtype='https://schema.org/Comment'>{CHATTER}</div>", STORY),
+    "a timeline that is no comment thread": (
+        f"<div>{TITLED}<ul>{f'<li><time>1901</time><p>{FIRST}</p></li>' * 3}</ul></div>",
+        [*STORY, *["1901", FIRST] * 3],
+    ),
+    "unnamed notices": (
+        f"<div><p>We use cookies to count, measure and follow you.</p><button>Fine</button></div><div><p>{FIRST}</p>"
+        f"<div>Advertisement</div><p>{SECOND}</p><div><h3>Stay in touch</h3><form><input></form></div></div>",
+        BOTH,
+    ),
+    "form fields and hidden parts": (
+        f"<article>{TITLED}<fieldset><legend>Join</legend></fieldset><label>Mail</label><p aria-hidden=true>no",
+        STORY,
+    ),
+    "a link that the next one ends": (f"<a href=/1>Home<a href=/2>News</a><div>{TITLED}</div>", STORY),
+    "end tags that end nothing": (f"<article>{FIRST}</p>one</br>two</article>", [FIRST, "one two"]),
     "bare text": ("Just words", ["Just words"]),
     "only furniture": (f"<title>T</title><nav>{LINKS}</nav><footer>{FIRST}</footer>", []),
     "only a masthead and comments": (f"<div class=masthead><h1>Site</h1>{FIRST}</div><div id=comments>{CHATTER}", []),
@@ -124,6 +196,7 @@ def test_the_article_is_kept_and_nothing_else(case):
 def test_any_tag_soup_gives_tidy_blocks_of_its_own_words_in_order():
     draw = random.Random(0)
     tags = "p div li ul td tr table h1 h2 article section main nav a b pre br hr form header script body".split()
+    tags += ["time", "button", "side-bar"]
     marks = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href>", "<{}/>")] + ["<![x]>"]
     for _ in range(500):
         text = main_text("".join(draw.choice([*marks, *[f" {no} "] * 40]) for no in range(60)))
