@@ -37,6 +37,24 @@ class Mix:
         copies = F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int")
         return self.documents.select(F.inline(F.array_repeat(F.struct("*"), copies)))
 
+    def blocks(self, tokens: Column | str, *, source: str = "source", id_column: str = "doc_id") -> DataFrame:
+        """One row per `shard`, `source` and `seat`: the `tokens` of its block, and the `ids` of their documents.
+
+        `tokens` gives each document's array, which must be as long as its size. A block opens with the rest of
+        a document that began earlier, and closes with one that goes on. Only the tokens drawn are shuffled.
+        """
+        rows = self.documents.select(source, id_column, "size", "spans", tokens)
+        cut = "slice(tokens, start + 1, stop - start)"
+        piece = f"struct(start = 0 AS begins, stop < size AS goes_on, id, {cut} AS tokens) AS piece"
+        return (
+            rows.toDF("source", "id", "size", "spans", "tokens")
+            .select("*", F.inline("spans"))
+            .selectExpr("shard", "source", "seat", piece)
+            .groupBy("shard", "source", "seat")
+            .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+            .selectExpr("shard", "source", "seat", "pieces.id AS ids", "flatten(pieces.tokens) AS tokens")
+        )
+
 
 def mix_sources(
     docs: DataFrame,
