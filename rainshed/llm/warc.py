@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainshed.llm.files import locate, publish, temporary_name
-from rainshed.llm.frames import join_groups, read_corpus, task_count
+from rainshed.llm.frames import broadcast_if_small, join_groups, read_corpus, task_count
 from rainshed.llm.splitters import MAX_RANGES, choose_splitters
 from rainshed.llm.warc_records import info_record, page_record, read_pages
 from rainshed.sources.storage import JobFolder, full_path, is_committed, stage, store
@@ -176,6 +176,21 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schem
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of an archive (`page_id`, `url`, `html`), each revisit with the html of the page that it refers to.
+
+    They come back as they were archived: null html is empty, and the URL is the record's. Repeats stay repeats.
+    """
+    holder = F.expr("struct(if(record_type = 'revisit', refers_to, page_id) AS id, payload_digest)")
+    records = stage(read_warc(spark, folder).withColumn("holder", holder), "archived-pages")
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    wanted = stage(revisits.groupBy("holder").agg(F.count("*").alias("n_rows")), "revisited-pages")
+    shared = responses.select("holder", "payload").join(broadcast_if_small(wanted), "holder")
+    shared = stage(shared.dropDuplicates(["holder"]), "shared-payloads")
+    resolved = join_groups(revisits.drop("payload"), shared, "holder", spread_by="page_id").drop("n_rows")
+    return responses.unionByName(resolved).select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all crawled pages to the archive `warc`, and list its records as they read back."""
     folder = JobFolder.open(spark, output_dir, "archive-pages").path("warc")
