@@ -120,6 +120,26 @@ def test_gradients_match_finite_differences(architecture, shape):
         assert change / 2 == pytest.approx((gradients[name] * nudge).sum(), rel=1e-4, abs=1e-13), name
 
 
+def assert_batches_share_their_memory(architecture, shape):
+    random, weights, shared, first = np.random.default_rng(0), architecture.initial_weights(0), {}, {}
+
+    def gradients(windows, buffers):
+        run = Pass(weights, np.random.default_rng(1), 0.2, buffers=buffers)
+        outputs, back = architecture.build(run)(windows)
+        back(np.ones_like(outputs))
+        return run.gradients
+
+    for n_windows in (70, 70, 9):
+        windows = random.random((n_windows, *shape), np.float32)
+        np.testing.assert_equal(gradients(windows, shared), gradients(windows, {}))
+        first = first or dict(shared)
+    assert first and all(shared[name] is first[name] for name in shared)
+
+
+def test_recurrent_batches_reuse_their_memory_without_changing_a_gradient():
+    assert_batches_share_their_memory(recurrent.regressor(3), (6, 4))
+
+
 def assert_beats_constant_forecasts(tensors, data_dir):
     """Apply returned tensors to unscaled holdout windows, as the scoring jobs would."""
     heads = {"regressor": {}, "classifier": {}}
