@@ -140,6 +140,10 @@ def test_recurrent_batches_reuse_their_memory_without_changing_a_gradient():
     assert_batches_share_their_memory(recurrent.regressor(3), (6, 4))
 
 
+def test_attention_batches_reuse_their_memory_without_changing_a_gradient():
+    assert_batches_share_their_memory(attention_forecaster(6, 2, width=8, n_heads=2, max_patch=3), (1, 6 + 7 * 2))
+
+
 def assert_beats_constant_forecasts(tensors, data_dir):
     """Apply returned tensors to unscaled holdout windows, as the scoring jobs would."""
     heads = {"regressor": {}, "classifier": {}}
