@@ -4,7 +4,7 @@ There is a folder per month. Within its files, rows are sorted by day and by a h
 so Parquet's statistics let a scan skip the row groups and pages of other days and buckets.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +34,15 @@ def with_place(rows: DataFrame) -> DataFrame:
 
 def on_days_of(wanted: DataFrame) -> Column:
     """A filter that reaches the scan, and holds for all networks on the days of these `ts`."""
-    return _on_days(_days_by_bucket(wanted))
+    (days,) = wanted.agg(F.collect_set(F.col("ts").cast("date").cast("string"))).first()
+    return _on_days(days)
 
 
 def near(wanted: DataFrame) -> Column:
     """A filter that reaches the scan, and holds wherever rows with these `network_id` and `ts` are stored."""
     days_of = _days_by_bucket(wanted)
     spans = (f"bucket = {no} AND day BETWEEN DATE '{min(own)}' AND DATE '{max(own)}'" for no, own in days_of.items())
-    return _on_days(days_of) & F.expr(" OR ".join(spans) or "false")
+    return _on_days(set().union(*days_of.values())) & F.expr(" OR ".join(spans) or "false")
 
 
 def _days_by_bucket(wanted: DataFrame) -> dict[int, list[str]]:
@@ -49,8 +50,8 @@ def _days_by_bucket(wanted: DataFrame) -> dict[int, list[str]]:
     return dict(with_place(wanted).groupBy("bucket").agg(F.collect_set(F.col("day").cast("string"))).collect())
 
 
-def _on_days(days_of: dict[int, list[str]]) -> Column:
-    days = sorted(set().union(*days_of.values()))
+def _on_days(wanted: Iterable[str]) -> Column:
+    days = sorted(wanted)
     months = sorted({f"{day[:-2]}01" for day in days})
     listed = [", ".join(f"DATE '{one}'" for one in dates) or "NULL" for dates in (months, days)]
     return F.expr("month IN ({}) AND day IN ({})".format(*listed))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rainshed.functions.clock import hour_start
 from rainshed.functions.values import named
 from rainshed.operators.resample import is_usable
-from rainshed.operators.skew import lookup_join
-from rainshed.sources.dated import dated_table, touched_by, with_place
+from rainshed.operators.skew import lookup_join, spread_by_size, tasks_for
+from rainshed.sources.dated import dated_table, on_days_of, touched_by, with_place
 from rainshed.sources.storage import JobFolder, stage
 from rainshed.sources.versioned import KeyedTable
 from rainshed.weather import HOURLY_MEAN
@@ -21,6 +21,8 @@ from rainshed.weather import HOURLY_MEAN
 SERIES_KEYS = {"network_id": "bigint", "reading_type": "string"}
 
 _SUMS = {"total": "sum(reading_value)", "n_readings": "count(*)"}
+# Rows that are dealt by these need no further shuffle to be grouped by time or hour.
+_SERIES_DAY = (*SERIES_KEYS, "day")
 
 
 class HourlyStore:
@@ -35,11 +37,33 @@ class HourlyStore:
         """Merge in a batch of readings, unless that has been done already. Versions follow without gaps."""
         if self.hours.has(version):
             return
-        sums = readings.where(is_usable()).groupBy(*self.keys, "ts").agg(*named(**_SUMS))
-        self.moments.write(with_place(sums), version)
+        _add_sums(self.moments, readings.where(is_usable()), version)
         self.hours.write(_hours_of(_in_touched_hours(self.moments, self.keys, version), self.keys), version)
 
 
+class TimestampSums:
+    """Takes the batches of a stream like `HourlyStore`, but gives an hour's means only when asked for them."""
+
+    def __init__(self, folder: JobFolder) -> None:
+        schema = f"{_schema(SERIES_KEYS)}, total double"
+        self.moments = dated_table(folder, "moments", schema, [*SERIES_KEYS, "ts"], F.sum)
+
+    def add(self, readings: DataFrame, version: int) -> None:
+        """Take usable readings. A stream with state cannot rebalance, so ranges of time keep a month's files few."""
+        _add_sums(self.moments, readings.repartitionByRange(tasks_for(readings), "ts", *SERIES_KEYS), version)
+
+    def means(self, hours: DataFrame, version: int) -> DataFrame:
+        """Every series' mean, after a version, in the hours that start at these `ts`. The calendar bounds them."""
+        nearby, wanted = on_days_of(hours), F.broadcast(hours.select(F.col("ts").alias("hour")))
+        latest = self.moments.changes(*range(max(version - 1, 0), version + 1))
+
+        def in_hours(rows: DataFrame) -> DataFrame:
+            found = rows.where(nearby).withColumn("hour", hour_start()).join(wanted, "hour", "semi")
+            return spread_by_size(found, *_SERIES_DAY, like=latest)
+
+        return _hours_of(self.moments.read(version, in_hours), list(SERIES_KEYS))
+
+
 class DeliveredHours:
     """Kept current by deliveries, which may be offered again, and may have grown in between.
 
@@ -72,7 +96,7 @@ class DeliveredHours:
         span = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
         moments = (
             _in_touched_hours(self.moments, list(SERIES_KEYS), version)
-            .groupBy(*SERIES_KEYS, "ts")
+            .groupBy(*_SERIES_DAY, "ts")
             .agg(*named(total="sum(total)", n_readings="sum(n_readings)", **span))
         )
         deliveries = named(first_delivery="min(first_delivery)", last_delivery="max(last_delivery)")
@@ -84,6 +108,10 @@ def _schema(keys: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in keys.items()) + ", ts timestamp_ntz, n_readings bigint"
 
 
+def _add_sums(moments: KeyedTable, usable: DataFrame, version: int) -> None:
+    moments.write(with_place(usable.groupBy(*moments.keys).agg(*named(**_SUMS))), version)
+
+
 def _in_touched_hours(moments: KeyedTable, keys: Sequence[str], version: int) -> DataFrame:
     changes = moments.changes(version)
     if not moments.has(version - 1):
@@ -94,4 +122,4 @@ def _in_touched_hours(moments: KeyedTable, keys: Sequence[str], version: int) ->
 
 def _hours_of(moments: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     means = named(**{HOURLY_MEAN: "avg(total / n_readings)"}, n_timestamps="count(*)", n_readings="sum(n_readings)")
-    return with_place(moments.groupBy(*keys, hour_start().alias("ts")).agg(*means, *more))
+    return with_place(moments.groupBy(*keys, "day", hour_start().alias("ts")).agg(*means, *more))

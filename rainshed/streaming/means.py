@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.clock import HOUR, MICROS_PER_HOUR, clock_time, from_micros, hour_start, to_micros
 from rainshed.operators.resample import is_usable
 from rainshed.session import cached, run_together, small_table
-from rainshed.sources.hourly_store import SERIES_KEYS, HourlyStore
+from rainshed.sources.hourly_store import SERIES_KEYS, HourlyStore, TimestampSums
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.tables import stream_table, table_schema
 from rainshed.sources.versioned import VersionedTable
@@ -95,6 +95,9 @@ def stream_closed_hours(
     wrong clock may move it: a reading dated over `max_ahead_hours` after it was received, or after the present,
     goes to `quarantine`, as does one without a time or value. Readings for an hour that is closed already go
     to `late_readings`. Writes `closed_hours`.
+
+    The stream's state is one count per open clock hour. The sums wait in the table `moments`, since a backfill
+    opens all hours of all series at once, which no executor's memory can hold.
     """
     folder = JobFolder.open(spark, output_dir, "stream_closed_hours")
     folder.pin_settings(watermark_hours=watermark_hours)
@@ -103,6 +106,7 @@ def stream_closed_hours(
     late_readings = VersionedTable(spark, folder.path("late_readings"), table_schema("station_readings"))
     quarantine = VersionedTable(spark, folder.path("quarantine"), f"{late_readings.schema}, reason string")
     newest_times = VersionedTable(spark, folder.path("newest_times"), "micros bigint")
+    sums = TimestampSums(folder)
 
     def apply(batch: DataFrame, version: int) -> None:
         with cached(batch):
@@ -112,11 +116,17 @@ def stream_closed_hours(
             (newest,) = admitted.agg(F.greatest(F.max(to_micros("ts")), F.lit(before.get(version - 1)))).first()
             # The batch before closed its hours by the readings before it, and Spark drops just what falls into those.
             waited = F.lit(before.get(version - 2)) - to_micros("hour") >= (watermark_hours + 1) * MICROS_PER_HOUR
+            judged = admitted.withColumn("hour", hour_start()).withColumn("late", waited.eqNullSafe(True))
+
+            def close_hours() -> None:
+                sums.add(judged.where("NOT late"), version)
+                closed.write(sums.means(batch.where("n_readings IS NOT NULL").select("ts"), version), version)
+
             run_together(
                 spark,
-                lambda: closed.write(batch.where("n_readings IS NOT NULL"), version),
+                close_hours,
                 lambda: quarantine.write(batch.where("reason IS NOT NULL"), version),
-                lambda: late_readings.write(admitted.withColumn("hour", hour_start()).where(waited), version),
+                lambda: late_readings.write(judged.where("late"), version),
                 lambda: newest_times.write(small_table(spark, [(newest,)], newest_times.schema), version),
             )
 
@@ -128,18 +138,14 @@ def stream_closed_hours(
         .when(to_micros("ts") < 0, "before_1970")
     )
     readings = stream_table(spark, data_dir, "station_readings", files_per_batch).withColumn("reason", reason)
-    moments = (
+    hours = (
         readings.where(F.isnull("reason"))
         .withColumn("event_time", F.timestamp_micros(to_micros("ts")))
         .withWatermark("event_time", f"{watermark_hours} hours")
-        .groupBy(*SERIES_KEYS, F.window("event_time", "1 hour"), "ts")
-        .agg(F.avg("reading_value").alias("mean"), F.count("*").alias("n"))
-    )
-    hours = (
-        moments.groupBy(*SERIES_KEYS, F.window("window", "1 hour"))
-        .agg(F.avg("mean").alias(HOURLY_MEAN), F.sum("n").alias("n_readings"))
+        .groupBy(F.window("event_time", "1 hour"))
+        .agg(F.count("*").alias("n_readings"))
         .withColumn("ts", from_micros(F.unix_micros("window.start")))
     )
-    # The readings travel beside the closed hours, so that the batch can set aside those that were left out.
+    # The readings travel beside the clock hours that close, so that the batch can add them up or set them aside.
     consume(hours.drop("window").unionByName(readings, allowMissingColumns=True), folder, apply, every_seconds)
     return closed.changes(*closed.versions()).drop("version")

@@ -183,6 +183,17 @@ def test_closed_hour_is_final(spark, tmp_path):
     assert list(pd.read_parquet(tmp_path / "out/late_readings").reading_value) == [9.0]
 
 
+def test_the_state_of_closing_hours_does_not_grow_with_the_series(spark, tmp_path):
+    def state_bytes(n_networks: int) -> int:
+        folder = tmp_path / str(n_networks)
+        rows = [reading(hour, no / 7, network=no) for hour in (0, 40) for no in range(n_networks)]
+        closed = stream_closed_hours(spark, add_rows(folder, "station_readings", rows), folder / "out")
+        assert_same_rows(closed, [(no, "rainfall", NEW_YEAR, no / 7, 1) for no in range(n_networks)])
+        return sum(file.stat().st_size for file in folder.glob("out/progress/state/**/*.delta"))
+
+    assert state_bytes(2000) < 1.1 * state_bytes(1)
+
+
 def test_a_wrong_clock_closes_nothing_and_every_reading_is_accounted_for(spark, tmp_path):
     # Made up for the test: a reading dated years after its arrival, and one whose arrival is misdated as well.
     strays = [(*reading(62_000, 1.0, network=2)[:-1], NEW_YEAR), reading(900_000, 1.0, network=2), reading(1, None)]
