@@ -13,7 +13,7 @@ from rainshed.models.neural import recurrent
 from rainshed.models.neural.attention import attention_forecaster
 from rainshed.models.neural.forecaster import RecurrentForecaster
 from rainshed.models.neural.layers import Architecture, Pass, linear_shapes
-from rainshed.models.neural.training import Optimizer, Progress, sharded
+from rainshed.models.neural.training import Optimizer, Progress, sharded, squared_error
 from rainshed.models.neural.windows import Model, Windows
 from rainshed.operators.series import PER_NETWORK
 from rainshed.plans.serving.live import live_rain_forecast
@@ -223,6 +223,19 @@ def test_steps_take_the_batch_size_however_many_shards_there_are(spark, n_window
     assert shards.layout.n_shards == n_shards and share > 0.95
 
 
+def test_shards_are_packed_once_and_all_count_when_they_share_tasks(spark):
+    n_shards = 2 * spark.sparkContext.defaultParallelism + 1
+    n_windows = 100 * n_shards
+    architecture = Architecture(linear_shapes("out", 1, 1), lambda run: lambda steps: run.linear("out")(steps[:, 0]))
+    samples = spark.range(n_windows).selectExpr("1 AS network_id", "id AS ts", "array(id) AS sample")
+    windows = Windows.of_samples(samples, PER_NETWORK, "sample")
+    with sharded(windows, n_windows, Optimizer(shard_windows=100), label="sample") as shards:
+        assert sorted(row.shard_no for row in shards.rows.collect()) == list(range(n_shards))
+        start = Progress.start(Model.untrained(architecture, 0))
+        _, loss = shards.train(architecture, start, "label", squared_error, range(1, 2))
+    assert loss == pytest.approx(np.mean(np.arange(n_windows) ** 2), rel=PRECISION)
+
+
 @pytest.mark.parametrize(("networks", "n_shards"), [({4}, 1), ({1, 2, 4}, 5)])
 def test_more_data_is_trained_as_long_in_batches_as_large(spark, odd_dir, tmp_path, networks, n_shards):
     rows = [row for row in table_rows(odd_dir, "hourly_series") if row[0] in networks]
