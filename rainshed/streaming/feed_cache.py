@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.functions.values import all_present
-from rainshed.operators.skew import use_all_cores
+from rainshed.operators.skew import spread_by_size, use_all_cores
 from rainshed.session import cached, run_together
 from rainshed.sources import feed
 from rainshed.sources.dated import PLACE, dated_table, with_place
@@ -12,6 +12,9 @@ from rainshed.sources.tables import stream_table
 from rainshed.sources.versioned import KeyedTable, greatest_by
 from rainshed.streaming.runner import consume
 
+# Pages compress about so many times better than rows of readings.
+_PAGE_WEIGHT = 4
+
 
 def stream_api_cache(
     spark: SparkSession,
@@ -43,7 +46,8 @@ def stream_api_cache(
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        with cached(feed.parse_pages(use_all_cores(batch))) as pages:
+        dealt = spread_by_size(use_all_cores(batch), "page_id", weight=_PAGE_WEIGHT)
+        with cached(feed.parse_pages(dealt)) as pages:
             readings = feed.station_readings(pages).where(all_present(["station_code", "reading_value"]))
             run_together(
                 spark,
