@@ -37,7 +37,7 @@ class HourlyStore:
         """Merge in a batch of readings, unless that has been done already. Versions follow without gaps."""
         if self.hours.has(version):
             return
-        _add_sums(self.moments, readings.where(is_usable()), version)
+        _add_sums(self.moments, spread_by_size(readings.where(is_usable()), *self.moments.keys), version)
         self.hours.write(_hours_of(_in_touched_hours(self.moments, self.keys, version), self.keys), version)
 
 
@@ -115,7 +115,7 @@ def _add_sums(moments: KeyedTable, usable: DataFrame, version: int) -> None:
 def _in_touched_hours(moments: KeyedTable, keys: Sequence[str], version: int) -> DataFrame:
     changes = moments.changes(version)
     if not moments.has(version - 1):
-        return changes
+        return spread_by_size(changes, *_SERIES_DAY)
     others = {name: F.col(name) for name in keys if name != "network_id"}
     return moments.read(version, touched_by(changes, **others, hour=hour_start()))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.clock import HOUR, MICROS_PER_HOUR, clock_time, from_micros, hour_start, to_micros
 from rainshed.operators.resample import is_usable
+from rainshed.operators.skew import spread_by_size
 from rainshed.session import cached, run_together, small_table
 from rainshed.sources.hourly_store import SERIES_KEYS, HourlyStore, TimestampSums
 from rainshed.sources.storage import JobFolder
@@ -71,7 +72,7 @@ def stream_late_readings(
     consume(stream_table(spark, data_dir, "station_readings", files_per_batch), folder, apply, every_seconds)
     hours = store.hours.read()
     published = hours if as_of is None else hours.where(F.col("ts") + delay <= clock_time(as_of))
-    return published.groupBy(*SERIES_KEYS, "ts").agg(
+    return spread_by_size(published, *SERIES_KEYS, "ts").groupBy(*SERIES_KEYS, "ts").agg(
         F.max(F.when(~late, F.col(HOURLY_MEAN))).alias("published_mean"),
         F.sum(F.when(~late, F.col("n_readings")).otherwise(0)).alias("n_on_time"),
         F.sum(F.when(late, F.col("n_readings")).otherwise(0)).alias("n_late"),

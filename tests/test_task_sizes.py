@@ -31,3 +31,9 @@ def test_pages_are_dealt_before_they_are_parsed_and_cached(as_if_large, odd_dir)
     cache, dealt_by = as_if_large("stream_api_cache")
     assert ("page_id",) in dealt_by
     assert_same_rows(cache, run_statement("stream_api_cache", odd_dir))
+
+
+def test_streamed_readings_are_dealt_before_every_grouping(as_if_large, odd_dir):
+    hours, dealt_by = as_if_large("stream_late_readings")
+    assert [keys[2:] for keys in dealt_by] == [("late", "ts"), ("day",), ("ts",)]
+    assert_same_rows(hours, run_statement("stream_late_readings", odd_dir))
