@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.clock import month_start
+from rainshed.operators.skew import spread_by_size
 from rainshed.sources.storage import JobFolder
 from rainshed.sources.versioned import KeyedTable, newest
 
@@ -60,5 +61,5 @@ def _on_days(wanted: Iterable[str]) -> Column:
 def touched_by(changes: DataFrame, **units: Column) -> Callable[[DataFrame], DataFrame]:
     """Picks the rows of a dated table that share a network and a unit within a day, such as an hour, with a change."""
     nearby, key = near(changes), ["network_id", *units]
-    touched = changes.withColumns(units).select(*key).distinct()
+    touched = spread_by_size(changes.withColumns(units).select(*key), *key).distinct()
     return lambda rows: rows.where(nearby).withColumns(units).join(touched, key, "semi")

@@ -91,7 +91,7 @@ class DeliveredHours:
         fresh = stage(unseen, "fresh-arrivals")
         if fresh.isEmpty():
             return
-        due = lookup_join(rows, fresh.select("arrival"), ["arrival"], "semi")
+        due = spread_by_size(lookup_join(rows, fresh.select("arrival"), ["arrival"], "semi"), *self.moments.keys)
         self.moments.write(with_place(due.groupBy(*self.moments.keys, "delivery").agg(*named(**_SUMS))), version)
         span = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
         moments = (
@@ -117,7 +117,8 @@ def _in_touched_hours(moments: KeyedTable, keys: Sequence[str], version: int) ->
     if not moments.has(version - 1):
         return spread_by_size(changes, *_SERIES_DAY)
     others = {name: F.col(name) for name in keys if name != "network_id"}
-    return moments.read(version, touched_by(changes, **others, hour=hour_start()))
+    touched = touched_by(changes, **others, hour=hour_start())
+    return moments.read(version, lambda rows: spread_by_size(touched(rows), *_SERIES_DAY, like=changes))
 
 
 def _hours_of(moments: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:

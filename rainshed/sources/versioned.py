@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rainshed.operators.skew import spread_by_size
 from rainshed.sources.storage import folder_values, is_committed, numbered_folders, write_table
 
 _FILES_PER_PARTITION = 8
@@ -110,9 +111,9 @@ class KeyedTable(VersionedTable):
         if self.merge is newest and not only:
             # The base is most of the table. While the changes are few, Spark need not shuffle it.
             untouched = base.join(changes, list(self.keys), "anti")
-            return untouched.select(*self.columns).unionByName(self.combine(changes))
+            return untouched.select(*self.columns).unionByName(self.combine(spread_by_size(changes, *self.keys)))
         rows = base.unionByName(changes)
-        return self.combine(only(rows) if only else rows)
+        return self.combine(only(rows) if only else spread_by_size(rows, *self.keys))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Merge the rows of each key into one."""

@@ -37,3 +37,9 @@ def test_streamed_readings_are_dealt_before_every_grouping(as_if_large, odd_dir)
     hours, dealt_by = as_if_large("stream_late_readings")
     assert [keys[2:] for keys in dealt_by] == [("late", "ts"), ("day",), ("ts",)]
     assert_same_rows(hours, run_statement("stream_late_readings", odd_dir))
+
+
+def test_deliveries_are_dealt_before_every_grouping(as_if_large, odd_dir):
+    hours, dealt_by = as_if_large("hourly_incremental_upsert")
+    assert {keys[2:] for keys in dealt_by} >= {("ts", "arrival"), ("hour",), ("day",), ("ts",)}
+    assert_same_rows(hours, run_statement("hourly_incremental_upsert", odd_dir))
