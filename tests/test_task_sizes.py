@@ -43,3 +43,10 @@ def test_deliveries_are_dealt_before_every_grouping(as_if_large, odd_dir):
     hours, dealt_by = as_if_large("hourly_incremental_upsert")
     assert {keys[2:] for keys in dealt_by} >= {("ts", "arrival"), ("hour",), ("day",), ("ts",)}
     assert_same_rows(hours, run_statement("hourly_incremental_upsert", odd_dir))
+
+
+def test_window_summaries_are_dealt_before_they_are_cached(spark, as_if_large, odd_dir):
+    with patch("rainshed.plans.training.hurdle._SUMMARY_WEIGHT", 1):
+        forecasts, dealt_by = as_if_large("train_hurdle_ensemble")
+    assert dealt_by[-1] == ("network_id", "split", "ts")
+    assert_same_rows(forecasts, JOBS["train_hurdle_ensemble"](spark, odd_dir).toArrow(), 1e-6)
