@@ -50,3 +50,9 @@ def test_window_summaries_are_dealt_before_they_are_cached(spark, as_if_large, o
         forecasts, dealt_by = as_if_large("train_hurdle_ensemble")
     assert dealt_by[-1] == ("network_id", "split", "ts")
     assert_same_rows(forecasts, JOBS["train_hurdle_ensemble"](spark, odd_dir).toArrow(), 1e-6)
+
+
+def test_segments_are_dealt_before_they_swell_into_samples(as_if_large, odd_dir):
+    samples, dealt_by = as_if_large("encoder_decoder_samples")
+    assert ("network_id", "split", "_segment") in dealt_by
+    assert_same_rows(samples, run_statement("encoder_decoder_samples", odd_dir))
