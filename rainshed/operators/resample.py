@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.clock import MICROS_PER_HOUR, hour_start, micros_between, period_start
 from rainshed.functions.values import all_present, derive, finite, is_finite, named, require_columns, steady_mean
 from rainshed.operators.series import BLOCK, Series
-from rainshed.operators.skew import computed_once, spread_evenly
+from rainshed.operators.skew import computed_once, spread_by_size, spread_evenly
 from rainshed.weather import HOURLY_MEAN, VARIABLES
 
 
@@ -51,7 +51,7 @@ def merge_variables(
     time is averaged rather than multiplied.
     """
     require_columns(long, [*series.keys, "reading_type", "ts", value])
-    spread = long.where(F.col("reading_type").isin(*variables)).withColumns(
+    spread = spread_by_size(long.where(F.col("reading_type").isin(*variables)), *series.keys, "ts").withColumns(
         {name: finite(f"if(reading_type = '{name}', {value}, NULL)") for name in variables}
     )
     return spread.groupBy(*series.keys, "ts").agg(*(steady_mean(name).alias(name) for name in variables))

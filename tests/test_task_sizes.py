@@ -1,11 +1,13 @@
 """Large inputs are dealt into tasks by their size, which changes no result."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from rainshed.jobs import JOBS
 from rainshed.operators.skew import _input_bytes
+from rainshed.plans.inputs import merged_rows
 from tests.support import assert_same_rows, run_statement
 
 
@@ -56,3 +58,13 @@ def test_segments_are_dealt_before_they_swell_into_samples(as_if_large, odd_dir)
     samples, dealt_by = as_if_large("encoder_decoder_samples")
     assert ("network_id", "split", "_segment") in dealt_by
     assert_same_rows(samples, run_statement("encoder_decoder_samples", odd_dir))
+
+
+def test_the_tasks_that_merge_variables_grow_with_the_input(spark, odd_dir):
+    size = sum(file.stat().st_size for file in Path(odd_dir).glob("hourly_series.parquet/*"))
+    cores = spark.sparkContext.defaultParallelism
+    for n_tasks in (2 * cores, 4 * cores):
+        with patch("rainshed.operators.skew.TASK_BYTES", size // n_tasks + 1):
+            merged = merged_rows(spark, odd_dir)
+        assert merged.rdd.getNumPartitions() == n_tasks
+        assert_same_rows(merged, run_statement("merged_rows", odd_dir))
