@@ -68,3 +68,9 @@ def test_the_tasks_that_merge_variables_grow_with_the_input(spark, odd_dir):
             merged = merged_rows(spark, odd_dir)
         assert merged.rdd.getNumPartitions() == n_tasks
         assert_same_rows(merged, run_statement("merged_rows", odd_dir))
+
+
+def test_hourly_values_are_dealt_before_their_repeats_are_averaged(as_if_large, odd_dir):
+    errors, dealt_by = as_if_large("imputation_backtest")
+    assert dealt_by == [("network_id", "reading_type", "ts")]
+    assert_same_rows(errors, run_statement("imputation_backtest", odd_dir))
