@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.values import derive
+from rainshed.operators.skew import spread_by_size
 from rainshed.sources.csv_lines import read_csv_lines, with_fields
 from rainshed.sources.storage import JobFolder
 from rainshed.weather import HOURLY_MEAN
@@ -13,7 +14,9 @@ _VARIABLE_FOLDER = "/reading_type="
 
 def write_hourly_csv(hourly: DataFrame, folder: str) -> None:
     """Write one subfolder of CSV files per variable, in place of an earlier run's."""
-    rows = hourly.select("reading_type", "network_id", F.col("ts").cast("string").alias("timestamp"), HOURLY_MEAN)
+    # Each task sorts all its rows by folder before it writes them.
+    dealt = spread_by_size(hourly, "network_id", "ts")
+    rows = dealt.select("reading_type", "network_id", F.col("ts").cast("string").alias("timestamp"), HOURLY_MEAN)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("reading_type").csv(folder, header=True)
 
