@@ -6,6 +6,8 @@ from unittest.mock import patch
 import pytest
 
 from rainshed.jobs import JOBS
+from rainshed.plans.inputs import complete_rows
+from rainshed.plans.training.quantiles import _cases
 from tests.support import assert_same_rows, run_statement
 
 
@@ -32,3 +34,9 @@ def test_a_session_with_enough_partitions_keeps_them(spark, odd_dir, block_tasks
     session.conf.set("spark.sql.shuffle.partitions", "500")
     with patch("rainshed.operators.skew.tasks_for", return_value=499):
         assert block_tasks(JOBS["encoder_decoder_samples"](session, odd_dir)) == {500}
+
+
+def test_quantile_cases_find_their_previous_rows_in_tasks_that_grow_with_the_input(spark, odd_dir, block_tasks):
+    n_tasks = spark.sparkContext.defaultParallelism + 5
+    with patch("rainshed.operators.skew.tasks_for", return_value=n_tasks):
+        assert block_tasks(_cases(complete_rows(spark, odd_dir), (1, 3))) == {n_tasks}
