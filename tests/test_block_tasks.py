@@ -20,7 +20,7 @@ def block_tasks(capsys):
     return counts
 
 
-@pytest.mark.parametrize("name", ["encoder_decoder_samples"])
+@pytest.mark.parametrize("name", ["encoder_decoder_samples", "scaled_encoder_samples"])
 def test_the_tasks_that_sort_blocks_grow_with_the_input(spark, odd_dir, block_tasks, name):
     n_tasks = spark.sparkContext.defaultParallelism + 5
     with patch("rainshed.operators.skew.tasks_for", return_value=n_tasks):
