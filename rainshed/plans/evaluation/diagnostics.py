@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.distributions import chi_square_tail
 from rainshed.functions.values import derive, named
 from rainshed.models.forest import ForestSettings, removed_error_by_input
+from rainshed.models.forest_scoring import predict_from_saved
 from rainshed.models.persistence import load_model
 from rainshed.models.seasonal.histories import first_order_residuals
 from rainshed.operators.correlation import correlogram
@@ -32,6 +33,7 @@ _IMPORTANCE_SCHEMA = (
     "shuffled_rmse double, rmse_increase double"
 )
 _UNSHUFFLED = ""
+_TRIAL = ("feature", "target")
 # Residuals that span less than this are rounding noise around a constant.
 _FLAT = 1e-9
 
@@ -59,15 +61,18 @@ def forest_feature_importance(
     if mean_target is None or test.isEmpty():
         return folder.store("importance", small_table(spark, [], _IMPORTANCE_SCHEMA))
     if model_dir:
-        model = load_model(model_dir, **features.purpose())
+        # Loading refuses a forest for another target, or with other inputs.
+        load_model(model_dir, **features.purpose())
     else:
         settings = ForestSettings(max_depth=max_depth, min_leaf_rows=min_leaf_rows)
-        model, model_dir = train_and_save_forest(folder, rows, features, holdout, settings), folder.path("model")
+        train_and_save_forest(folder, rows, features, holdout, settings)
+        model_dir = folder.path("model")
 
     groups = {name: (name,) for name in (*features.measurements, "elapsed_time")}
     groups |= {"month": CALENDAR_COLUMNS[:12], "hour": CALENDAR_COLUMNS[12:]}
     measures = rmse("prediction", "target"), F.count("*"), rmse(f"{mean_target}D", "target")
-    trials = model.transform(_shuffled_in_turn(test, groups, seed)).groupBy("feature").agg(F.struct(*measures))
+    scored = predict_from_saved(model_dir, _shuffled_in_turn(test, groups, seed), features.row_inputs, _TRIAL)
+    trials = scored.groupBy("feature").agg(F.struct(*measures))
     errors, removed = dict(trials.collect()), removed_error_by_input(spark, model_dir, features.row_inputs)
     model_rmse, n_test, baseline_rmse = errors[_UNSHUFFLED]
 
