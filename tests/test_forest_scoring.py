@@ -9,6 +9,7 @@ from rainshed.models.persistence import save_and_reload
 from rainshed.operators.features import with_calendar
 from rainshed.operators.series import PER_NETWORK
 from rainshed.plans.evaluation.diagnostics import forest_feature_importance
+from rainshed.plans.training.forest import train_random_forest
 from tests.test_packed_forest import INPUTS, made_up_rows
 
 
@@ -23,3 +24,9 @@ def test_batches_get_exactly_the_forecasts_of_the_loaded_forest(spark, tmp_path)
 def test_shuffled_rows_are_not_scored_one_by_one(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("rows were scored one by one"))
     assert forest_feature_importance(spark, odd_dir, max_depth=1).count() == 13
+
+
+def test_the_holdout_is_not_scored_one_by_one(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("rows were scored one by one"))
+    forecasts = train_random_forest(spark, odd_dir, n_trees=2, max_depth=1)
+    assert forecasts.columns == ["network_id", "ts", "target", "prediction"] and not forecasts.isEmpty()
