@@ -40,3 +40,11 @@ def test_quantile_cases_find_their_previous_rows_in_tasks_that_grow_with_the_inp
     n_tasks = spark.sparkContext.defaultParallelism + 5
     with patch("rainshed.operators.skew.tasks_for", return_value=n_tasks):
         assert block_tasks(_cases(complete_rows(spark, odd_dir), (1, 3))) == {n_tasks}
+
+
+def test_the_tasks_that_sort_a_large_input_for_quantile_cases_are_not_merged(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    with patch("rainshed.operators.skew.tasks_for", return_value=499):
+        _cases(complete_rows(session, odd_dir), (1, 3)).explain()
+    assert set(re.findall(r"_block#\w+, 500\), (REPARTITION\w+)", capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
