@@ -48,3 +48,11 @@ def test_the_tasks_that_sort_a_large_input_for_quantile_cases_are_not_merged(spa
     with patch("rainshed.operators.skew.tasks_for", return_value=499):
         _cases(complete_rows(session, odd_dir), (1, 3)).explain()
     assert set(re.findall(r"_block#\w+, 500\), (REPARTITION\w+)", capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
+
+
+def test_the_tasks_that_sort_a_large_input_for_scaled_samples_are_not_merged(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    with patch("rainshed.operators.skew.tasks_for", return_value=499):
+        JOBS["scaled_encoder_samples"](session, odd_dir).explain()
+    assert set(re.findall(r"_block#\w+, 500\), (REPARTITION\w+)", capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
